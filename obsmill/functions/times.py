@@ -17,15 +17,19 @@ DAY = timedelta(days=1)
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-_TIME_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?\z"
+_LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):\d\d"
 
 
 def parse_timestamp(text: Column) -> Column:
     """Read a full date and time, with optional fraction and zone; anything else gives null.
 
-    A bare cast would also accept dates without a time, padding and zone names.
+    A bare cast would also accept dates without a time, padding and zone names, and would refuse
+    the offsets beyond 18 hours that RFC 3339 allows.
     """
-    return F.regexp_extract(text, _TIME_FORM, 0).try_cast("timestamp")
+    usual = F.regexp_extract(text, rf"{_LOCAL_TIME}(?:Z|{_OFFSET})?\z", 0).try_cast("timestamp")
+    local = F.regexp_extract(text, rf"{_LOCAL_TIME}(?={_OFFSET}\z)", 0).try_cast("timestamp")
+    return F.coalesce(usual, local - F.substring(text, -6, 6).try_cast("interval hour to minute"))
 
 
 def clock_time(clock: datetime | None) -> Column:

@@ -11,11 +11,9 @@ from obsmill.functions.times import ISO_SECONDS
 from obsmill.operators.framing import logged_payloads
 from obsmill.operators.reports import ORDINARY, Dialect, measurements, qualifiers, unpack_reports
 from obsmill.operators.stage import Stage
+from obsmill.schemas import POSITION
 from obsmill.sources.descriptors import DescriptorTables
 
-# Each input offset is widened to this many output offsets, one for each of its features.
-OFFSETS_PER_REPORT = 1 << 24
-
 COUNTERS = {"decoding_errors_total": "count(reason)"}
 FEATURE = {
     "subset_no": "int",
@@ -33,7 +31,7 @@ FEATURE = {
     "observed_unit": "string",
     "description": "string",
 }
-REPORT = {"source_offset": "bigint", **FEATURE}
+REPORT = {"source": "struct<partition_id:bigint,koffset:bigint>", **FEATURE}
 
 
 def features(log: DataFrame, tables: DescriptorTables, dialect: Dialect = ORDINARY) -> DataFrame:
@@ -57,18 +55,14 @@ def decode_stage(tables: DescriptorTables, dialect: Dialect = ORDINARY) -> Stage
             *(F.lit(',"data":'), json_text(_geojson(tables)), F.lit("}")),
         )
         record = named(
-            koffset=F.expr(f"""CASE
-                WHEN NOT decoded THEN koffset
-                WHEN feature_no < {OFFSETS_PER_REPORT} THEN koffset * {OFFSETS_PER_REPORT} + feature_no
-                ELSE raise_error('a report has more features than offsets') END"""),
             record_key=F.expr("concat(data_id, '-', feature_no)"),
             record_json=F.when(decoded, pair).otherwise(F.col("record_json")),
             reason=F.when(~decoded, "decoding error"),
-            source_offset=F.col("koffset"),
+            source=F.struct(*POSITION),
         )
-        return features(log, tables, dialect).select("partition_id", "logged_at", *record, *FEATURE)
+        return features(log, tables, dialect).select(*POSITION, "logged_at", *record, *FEATURE)
 
-    return Stage("decode", apply, COUNTERS)
+    return Stage("decode", apply, COUNTERS, fans_out=True)
 
 
 def _geojson(tables: DescriptorTables) -> Column:

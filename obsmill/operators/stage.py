@@ -17,6 +17,8 @@ from obsmill.sources.logs import ACCEPTED, REJECTED, LogSink
 
 logger = logging.getLogger(__name__)
 
+_IDS_PER_TASK = 1 << 33
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -25,11 +27,14 @@ class Stage:
     `apply` maps input records to outcomes: the log columns, a `reason` that is null for an accepted
     record, and optionally a `detail`. A rejected outcome keeps the input's `record_json`.
     `counters` maps metric names to SQL aggregates over the outcomes.
+
+    An output record keeps the position of its input, unless the stage `fans_out` into several.
     """
 
     name: str
     apply: Callable[[DataFrame], DataFrame]
     counters: Mapping[str, str] = field(default_factory=dict)
+    fans_out: bool = False
 
 
 def run_stage(stage: Stage, records: DataFrame, sink: LogSink, batch: int = 0) -> dict[str, int]:
@@ -44,7 +49,8 @@ def run_stage(stage: Stage, records: DataFrame, sink: LogSink, batch: int = 0) -
     outcomes = stage.apply(records).observe(
         observation, *(F.expr(aggregate).alias(name) for name, aggregate in counters.items())
     )
-    sink.write(route(stage.name, outcomes), batch)
+    routed = route(stage.name, outcomes)
+    sink.write(_with_new_positions(routed, batch) if stage.fans_out else routed, batch)
     totals = {name: total or 0 for name, total in observation.get.items()}
     logger.info("stage %s, batch %d: %s", stage.name, batch, totals)
     return totals
@@ -76,6 +82,17 @@ def error_log(runs: Iterable[tuple[Stage, DataFrame]]) -> DataFrame:
     return reduce(DataFrame.unionByName, (letters(*run) for run in runs))
 
 
+def _with_new_positions(routed: DataFrame, batch: int) -> DataFrame:
+    """Make each task a log partition, whose offsets rise from batch to batch."""
+    offset = f"{batch * _IDS_PER_TASK}L + monotonically_increasing_id() % {_IDS_PER_TASK}"
+    return routed.withColumns(
+        {
+            "partition_id": F.expr("if(reason IS NULL, spark_partition_id(), partition_id)"),
+            "koffset": F.expr(f"if(reason IS NULL, {offset}, koffset)"),
+        }
+    )
+
+
 def _dead_letter(stage_name: str, outcomes: DataFrame) -> Column:
     """The original goes in as a string, so that even unparsable text can be replayed."""
     fields = named(

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from obsmill.operators import content, decode, dedup, flatten
 from obsmill.operators.feed import Feed
+from obsmill.operators.stage import Stage
 from obsmill.sources.descriptors import DescriptorTables
 from obsmill.sources.mirrors import RecordedMirrors
 from obsmill.sources.tables import read_table
@@ -20,3 +22,13 @@ def recorded_mirrors(spark: SparkSession, data_dir: str) -> RecordedMirrors:
 
 def recorded_feed(spark: SparkSession, data_dir: str) -> Feed:
     return Feed(recorded_mirrors(spark, data_dir), DescriptorTables.read(spark, data_dir))
+
+
+def stages_by_input(spark: SparkSession, data_dir: str) -> dict[str, Stage]:
+    """Stages 2 to 5, by the name of the log that each reads."""
+    return {
+        "notification_log": dedup.dedup_stage(),
+        "pending_log": content.content_stage(recorded_mirrors(spark, data_dir)),
+        "content_log": decode.decode_stage(DescriptorTables.read(spark, data_dir, meanings=True)),
+        "feature_log": flatten.flatten_stage(),
+    }

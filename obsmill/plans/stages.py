@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obsmill.operators import content, decode, dedup, flatten, ingest
 from obsmill.operators.rekey import rekey_by_mirror
 from obsmill.operators.stage import Stage, error_log, run_stage
-from obsmill.plans.inputs import recorded_mirrors
+from obsmill.plans.inputs import recorded_mirrors, stages_by_input
 from obsmill.schemas import FLAT_OBSERVATION, LOG_RECORD, POSITION
 from obsmill.sources.descriptors import DescriptorTables
 from obsmill.sources.folders import scratch
@@ -16,16 +16,6 @@ from obsmill.sources.stored import BatchTable
 from obsmill.sources.tables import read_for_parsing
 
 
-def stages_by_input(spark: SparkSession, data_dir: str) -> dict[str, Stage]:
-    """Stages 2 to 5, by the name of the log that each reads."""
-    return {
-        "notification_log": dedup.dedup_stage(),
-        "pending_log": content.content_stage(recorded_mirrors(spark, data_dir)),
-        "content_log": decode.decode_stage(DescriptorTables.read(spark, data_dir, meanings=True)),
-        "feature_log": flatten.flatten_stage(),
-    }
-
-
 def _run(stage: Stage, spark: SparkSession, data_dir: str, table: str) -> FolderSink:
     sink = FolderSink(scratch(spark, stage.name))
     run_stage(stage, read_for_parsing(spark, data_dir, table), sink)
@@ -62,7 +52,7 @@ def decode_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each binary report into one feature per measurement."""
     stage = decode.decode_stage(DescriptorTables.read(spark, data_dir, meanings=True))
     features = _run(stage, spark, data_dir, "content_log").accepted(decode.REPORT)
-    return features.selectExpr("partition_id", "source_offset AS koffset", *decode.FEATURE)
+    return features.select("source.*", *decode.FEATURE)
 
 
 def flatten_observations(spark: SparkSession, data_dir: str) -> DataFrame:

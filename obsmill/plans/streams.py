@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from obsmill.operators.flatten import flatten_stage
 from obsmill.operators.stage import run_stage
-from obsmill.plans.inputs import recorded_feed, recorded_mirrors
-from obsmill.plans.stages import stages_by_input
+from obsmill.plans.inputs import recorded_feed, recorded_mirrors, stages_by_input
 from obsmill.schemas import FLAT_OBSERVATION, POSITION
 from obsmill.sources.folders import scratch
 from obsmill.sources.logs import ACCEPTED, REJECTED, FolderSink, replay_in_segments

@@ -118,10 +118,9 @@ def from_kafka_columns(messages: DataFrame) -> DataFrame:
 
 def read_dead_letters(error_log: DataFrame) -> DataFrame:
     """An error log as columns: the rejected record's position, stage, reason, detail and text."""
-    letter = F.from_json("record_json", ddl(DEAD_LETTER)).alias("letter")
-    return error_log.select(*POSITION, letter).select(
-        "letter.stage", *POSITION, "letter.reason", "letter.detail", "letter.data"
-    )
+    fields = {**DEAD_LETTER, **{name: LOG_RECORD[name] for name in POSITION}}
+    letters = error_log.select(F.from_json("record_json", ddl(fields)).alias("letter"))
+    return letters.select("letter.*").select("stage", *POSITION, "reason", "detail", "data")
 
 
 def replay_in_segments(log: DataFrame, folder: Folder, batches: int) -> DataFrame:

@@ -93,7 +93,8 @@ class Warehouse:
         `since` numbers the marks beyond which the records lie.
         """
         if self._reset_marker(since).exists():
-            records = records.join(self.observations(), list(POSITION), "left_anti")
+            for taken in (self.observations(), self.quarantine.read()):
+                records = records.join(taken, list(POSITION), "left_anti")
         typed = read_flat_records(spread(records)).selectExpr(
             *OBSERVATION, f"if(readable, NULL, struct({', '.join(LOG_RECORD)})) AS unreadable"
         )
