@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsmill.functions.documents import parse_documents
+from obsmill.functions.documents import Json
 from obsmill.operators.validation import is_valid_geometry
-from obsmill.schemas import POSITION
+from obsmill.schemas import NOTIFICATION_JSON, POSITION
 from obsmill.sources.folders import materialize
 
 # Grid cells measure 2^level degrees.
@@ -23,11 +23,13 @@ _ENCLOSES = """aggregate(
 
 def announced_areas(log: DataFrame) -> DataFrame:
     """The `rings` of every record with a well-formed Polygon, whatever else is wrong with it."""
-    records, notice = parse_documents(log)
+    records, notice = NOTIFICATION_JSON.parse(log)
     geometry = notice["geometry"]
-    rings = geometry["coordinates"].cast("array<array<array<double>>>").alias("rings")
+    rings = geometry["coordinates"].each(
+        lambda ring: ring.each(lambda corner: corner.each(Json.number))
+    )
     polygons = records.where((geometry["type"].text() == "Polygon") & is_valid_geometry(geometry))
-    return polygons.select(*POSITION, rings)
+    return polygons.select(*POSITION, rings.alias("rings"))
 
 
 def stations_in_areas(areas: DataFrame, stations: DataFrame) -> DataFrame:

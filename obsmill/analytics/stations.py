@@ -13,6 +13,7 @@ from obsmill.functions.geo import is_valid_position
 from obsmill.functions.times import DAY, HOUR, MINUTE, micros, slot_number, slot_start
 from obsmill.operators.components import with_component
 from obsmill.operators.ordered import runs, with_neighbours, with_preceding
+from obsmill.operators.skew import SaltedGroups
 from obsmill.sources.folders import materialize
 
 
@@ -134,7 +135,6 @@ def id_groups(observations: DataFrame) -> DataFrame:
 
 def name_groups(members: DataFrame, member_id: str, prefix: str) -> DataFrame:
     """Add `<prefix>_id`, the least member of each `component`, and `<prefix>_size`."""
-    groups = members.groupBy("component").agg(
-        F.min(member_id).alias(f"{prefix}_id"), F.count("*").alias(f"{prefix}_size")
-    )
-    return members.join(groups, "component")
+    totals = {f"{prefix}_id": (F.min, member_id), f"{prefix}_size": (F.sum, F.lit(1))}
+    groups = SaltedGroups(materialize(members, "members"), ["component"], piece=member_id)
+    return groups.with_totals(**totals)

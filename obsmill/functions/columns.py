@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 import sys
 from collections.abc import Iterable
@@ -46,6 +47,11 @@ def floor_div(whole_number: Column, divisor: int) -> Column:
     return F.call_function("div", whole_number - F.pmod(whole_number, width), width)
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A list or dict as one literal, without a call into the JVM for every item."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def named(**columns: Column) -> list[Column]:
     """Columns aliased by keyword, for `select`, `agg` and `struct`."""
     return [column.alias(name) for name, column in columns.items()]

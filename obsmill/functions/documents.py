@@ -1,47 +1,60 @@
-"""Strict, type-aware access to JSON documents, on top of Spark's variant type.
+"""Strict, type-aware access to JSON documents.
 
-`from_json` turns numbers into text and cannot tell an absent key from a null one. Validation needs
-both distinctions, so documents are parsed to variants and read through `Json`.
+Spark has two JSON readers. The variant parser keeps every type and tells an absent key from a null
+one. `from_json` is several times faster, but turns numbers into text and nulls into absent keys. So
+a text is first read by `from_json`, in the shape that its log usually has, and is parsed as a
+variant only if that reading may have lost something. `Json` reads whichever of the two a row has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import cache
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import evaluate_once
-from obsmill.functions.times import ISO_MICROS, parse_timestamp
+from obsmill.functions.times import parse_timestamp
 
-_WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": ISO_MICROS}
+# A Spark type name for a scalar, a list of one shape for an array, or a mapping for an object.
+Shape = str | list | Mapping
 
+_STANDARD_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', '_misread')"""
+# A line that `from_json` may have made out of a JSON value that wasn't a string.
+_CONVERTED_LINE = r'\n(?:[\[{"]|(?:true|false|-?\d++(?:\.\d++)?(?:[eE][-+]?\d++)?)\n)'
 
+
+@dataclass(frozen=True, eq=False)
 class Json:
-    """The value at a path in a variant column.
+    """The value at one place in a document: a path in `variant`, or the column `usual`.
 
-    The typed readers give null for an absent path or a value of another JSON type: a number never
+    The typed readers give null for an absent place or a value of another JSON type: a number never
     becomes text, nor text a number.
     """
 
-    def __init__(self, variant: Column, path: str = "$"):
-        self._variant = variant
-        self._path = path
+    variant: Column | None = None
+    path: str = "$"
+    usual: Column | None = None
+    shape: Shape | None = None
 
     def __getitem__(self, step: str | int) -> Json:
-        return Json(self._variant, f"{self._path}[{step!r}]")
-
-    def cast(self, data_type: str) -> Column:
-        """Spark's own lenient conversion, for values whose type is already checked."""
-        return F.try_variant_get(self._variant, self._path, data_type)
+        path = f"{self.path}[{step!r}]"
+        if isinstance(self.shape, Mapping):
+            return Json(self.variant, path, self.usual[step], self.shape[step])
+        if isinstance(self.shape, list):
+            return Json(self.variant, path, F.get(self.usual, step), self.shape[0])
+        return Json(self.variant, path)
 
     def text(self) -> Column:
         # Strings are the only JSON values that Spark will cast to binary.
-        return self.cast("binary").cast("string")
+        return self._usual_if(self.shape == "string", self._cast("binary").cast("string"))
 
     def number(self) -> Column:
-        return F.when(self.is_number(), self.cast("double"))
+        is_number = F.substring_index(self._kind(), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+        return self._usual_if(self.shape == "double", F.when(is_number, self._cast("double")))
 
     def timestamp(self) -> Column:
         return parse_timestamp(self.text())
@@ -51,84 +64,145 @@ class Json:
         readers = {"string": self.text, "double": self.number, "timestamp": self.timestamp}
         return readers[data_type]()
 
-    def items(self) -> Column:
-        return self.cast("array<variant>")
+    def each(self, read: Callable[[Json], Column]) -> Column:
+        """An array of what `read` gives for each item; null for anything but an array."""
+        return self._over_items(F.transform, read, "array<void>")
+
+    def gather(self, read: Callable[[Json], Column]) -> Column:
+        """Like `each` without the nulls, and empty for anything but an array."""
+        return F.coalesce(F.array_compact(self.each(read)), F.array())
 
-    def entries(self) -> Column:
-        return self.cast("map<string,variant>")
+    def length(self) -> Column:
+        """The number of items; null for anything but an array."""
+        return F.array_size(self.each(lambda _: F.lit(0)))
 
-    def texts(self) -> Column:
-        """The strings among an array's items, in order; empty for anything but an array."""
-        strings = F.array_compact(self.cast("array<binary>").cast("array<string>"))
-        return F.coalesce(strings, F.array())
+    def keys(self) -> Column:
+        """The member names of a free-form object, which is one that the shape doesn't describe."""
+        return F.map_keys(self._cast("map<string,variant>"))
 
     def is_present(self) -> Column:
-        """Whether the path exists; a key that holds null does."""
-        return F.isnotnull(self.cast("variant"))
+        """Whether the place exists; a key that holds null does."""
+        return self._is_set(self.usual is not None, "variant")
 
     def is_absent(self) -> Column:
-        return F.isnull(self.cast("variant"))
+        return ~self.is_present()
 
     def is_null(self) -> Column:
-        return F.is_variant_null(self.cast("variant"))
+        return F.is_variant_null(self._cast("variant"))
 
     def is_text(self) -> Column:
-        return F.isnotnull(self.cast("binary"))
+        return self._is_set(self.shape == "string", "binary")
 
     def is_object(self) -> Column:
-        return F.isnotnull(self.cast("struct<>"))
+        return self._is_set(isinstance(self.shape, Mapping), "struct<>")
 
     def is_boolean(self) -> Column:
-        return self._kind() == "BOOLEAN"
+        in_variant = self._kind() == "BOOLEAN"
+        return self.usual.isNotNull() | in_variant if self.shape == "boolean" else in_variant
 
     def is_number(self) -> Column:
-        return F.substring_index(self._kind(), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+        return self.number().isNotNull()
 
     def is_whole_number(self) -> Column:
         return self.number() % 1 == 0
 
     def is_array_of(self, test: Callable[[Json], Column], at_least: int = 0) -> Column:
         """Whether this is an array of at least so many items that all pass `test`."""
-        passes = F.forall(self.items(), lambda item: test(Json(item)))
+        passes = self._over_items(F.forall, test, "boolean")
         return passes & self[at_least - 1].is_present() if at_least else passes
 
-    def with_member(self, keys: Sequence[str], value: Column) -> Column:
-        """This object as a variant, with the variant `value` put at a nested key.
+    def is_object_of(self, test: Callable[[Column, Json], Column]) -> Column:
+        """Whether this is a free-form object in which every name and value pass `test`."""
+        if self.variant is None:
+            return F.lit(False)
+        members = F.map_entries(self._cast("map<string,variant>"))
+        return F.forall(members, lambda member: test(member["key"], Json(member["value"])))
 
-        All other members stay, unknown and null ones included.
-        """
-        key, *deeper = keys
-        member = self[key].with_member(deeper, value) if deeper else value
-        added = F.create_map(F.lit(key), member)
-        others = F.map_filter(self.entries(), lambda name, _: name != key)
-        return F.to_variant_object(F.map_concat(F.coalesce(others, F.create_map()), added))
+    def _cast(self, data_type: str) -> Column:
+        if self.variant is None:
+            return F.lit(None).cast(data_type)
+        return F.try_variant_get(self.variant, self.path, data_type)
 
     def _kind(self) -> Column:
-        return F.schema_of_variant(self.cast("variant"))
+        return F.schema_of_variant(self._cast("variant"))
 
+    def _usual_if(self, applies: bool, otherwise: Column) -> Column:
+        return F.coalesce(self.usual, otherwise) if applies else otherwise
 
-def parse_documents(rows: DataFrame, source: str = "record_json") -> tuple[DataFrame, Json]:
-    """Parse a text column once; the document is absent unless the text is exactly one JSON value.
+    def _is_set(self, usual_counts: bool, data_type: str) -> Column:
+        in_variant = self._cast(data_type).isNotNull()
+        return self.usual.isNotNull() | in_variant if usual_counts else in_variant
 
-    Spark's parser stops after the first value and ignores the rest, so two messages glued together
-    would pass. The text is therefore parsed as `[text, seal]`, where the seal is a hash of the
-    text: it comes back as the second item only if nothing else followed the first.
-    """
-    seal = F.xxhash64(source)
-    wrapped = F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))
-    sealed = F.col("_sealed")
-    intact = Json(sealed)[1].cast("bigint") == seal
-    parsed = evaluate_once(rows, _sealed=F.try_parse_json(wrapped))
-    parsed = evaluate_once(parsed, _document=F.when(intact, sealed))
-    return parsed, parsed_document()
+    def _over_items(self, apply: Callable, read: Callable[[Json], Column], kind: str) -> Column:
+        if self.variant is None:
+            result = F.lit(None).cast(kind)
+        else:
+            result = apply(self._cast("array<variant>"), lambda item: read(Json(item)))
+        if isinstance(self.shape, list):
+            usual = apply(self.usual, lambda item: read(Json(usual=item, shape=self.shape[0])))
+            result = F.coalesce(usual, result)
+        return result
 
 
-@cache
-def parsed_document() -> Json:
-    """The document in rows that went through `parse_documents`."""
-    return Json(F.col("_document"))[0]
+@dataclass(frozen=True, eq=False)
+class JsonReader:
+    """Parses texts that usually hold an object of the given shape, but may hold anything.
 
+    The shape must list every key that will be read, and may leave out all others. Set
+    `null_is_absent` if nothing tells the two apart, so that records with nulls stay fast.
+    """
+
+    shape: Mapping[str, Shape]
+    null_is_absent: bool = False
 
-def json_text(value: Column) -> Column:
-    """Serialise a struct or variant, keeping null fields and microseconds."""
-    return F.to_json(value, _WRITE_OPTIONS)
+    def parse(self, rows: DataFrame, source: str = "record_json") -> tuple[DataFrame, Json]:
+        """Parse a text column. The document is absent unless the text is exactly one JSON value.
+
+        Both of Spark's parsers stop after the first value, so two messages glued together would
+        pass. A seal, the hash of the text, is therefore added at the text's end: the parser returns
+        it only if it got that far.
+        """
+        unclosed = f"string(substring(binary({source}), 1, octet_length({source}) - 1))"
+        sealed_object = f"""concat({unclosed}, ',"_seal":', _seal, '}}')"""
+        sealed_array = f"concat('[', {source}, ',', _seal, ']')"
+        schema = _spark_type({**self.shape, "_seal": "bigint", "_misread": "string"})
+        lines = rf"concat_ws('\n', '', {', '.join(_text_fields(self.shape, '_quick'))}, '')"
+        assurances = [
+            f"endswith({source}, '}}') AND _quick._seal <=> _seal AND _quick._misread IS NULL",
+            f"NOT {lines} RLIKE r'{_CONVERTED_LINE}'",
+            *([] if self.null_is_absent else [f"NOT {source} RLIKE 'null'"]),
+        ]
+        read = rows.selectExpr(
+            "*",
+            f"xxhash64({source}) AS _seal",
+            f"from_json({sealed_object}, '{schema}', {_STANDARD_JSON}) AS _quick",
+            f"{' AND '.join(assurances)} AS _faithful",
+            f"if(_faithful, NULL, try_parse_json({sealed_array})) AS _careful",
+        )
+        parsed = evaluate_once(
+            read,
+            _usual=F.expr("if(_faithful, _quick, NULL)"),
+            _variant=F.expr("if(try_variant_get(_careful, '$[1]', 'long') = _seal, _careful, NULL)"),
+        )
+        return parsed, self._document
+
+    @cached_property
+    def _document(self) -> Json:
+        return Json(F.col("_variant"), "$[0]", F.col("_usual"), self.shape)
+
+
+def _spark_type(shape: Shape) -> str:
+    if isinstance(shape, Mapping):
+        return f"struct<{', '.join(f'`{key}`: {_spark_type(each)}' for key, each in shape.items())}>"
+    return f"array<{_spark_type(shape[0])}>" if isinstance(shape, list) else shape
+
+
+def _text_fields(shape: Shape, field: str) -> Iterator[str]:
+    """SQL for each string, or array of strings, inside a field of the given shape."""
+    if isinstance(shape, Mapping):
+        for key, each in shape.items():
+            yield from _text_fields(each, f"{field}.`{key}`")
+    elif isinstance(shape, list):
+        yield from _text_fields(shape[0], field)
+    elif shape == "string":
+        yield field

@@ -54,6 +54,14 @@ def arc_of(chord_m: Column) -> Column:
     return F.asin(F.least(chord_m / (2 * EARTH_RADIUS_M), F.lit(1.0))) * (2 * EARTH_RADIUS_M)
 
 
+def distance_between(one: tuple[str, str], other: tuple[str, str]) -> Column:
+    """The great-circle distance in metres between two (latitude, longitude) pairs of columns."""
+    north, east, other_north, other_east = map(F.radians, (*one, *other))
+    along, across = F.sin((other_north - north) / 2), F.sin((other_east - east) / 2)
+    haversine = along**2 + F.cos(north) * F.cos(other_north) * across**2
+    return arc_of(2 * EARTH_RADIUS_M * F.sqrt(F.abs(haversine)))
+
+
 def bounding_box() -> list[Column]:
     """Aggregates `low_x` to `high_z` over points."""
     return [F.expr(f"{fold}({axis}) AS {side}_{axis}") for side, fold in _SIDES for axis in AXES]

@@ -27,9 +27,9 @@ def parse_timestamp(text: Column) -> Column:
     A bare cast would also accept dates without a time, padding and zone names, and would refuse
     the offsets beyond 18 hours that RFC 3339 allows.
     """
-    usual = F.regexp_extract(text, rf"{_LOCAL_TIME}(?:Z|{_OFFSET})?\z", 0).try_cast("timestamp")
+    utc = F.regexp_extract(text, rf"{_LOCAL_TIME}(?=Z?\z)", 0).try_cast("timestamp")
     local = F.regexp_extract(text, rf"{_LOCAL_TIME}(?={_OFFSET}\z)", 0).try_cast("timestamp")
-    return F.coalesce(usual, local - F.substring(text, -6, 6).try_cast("interval hour to minute"))
+    return F.coalesce(utc, local - F.substring(text, -6, 6).try_cast("interval hour to minute"))
 
 
 def clock_time(clock: datetime | None) -> Column:

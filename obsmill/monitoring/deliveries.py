@@ -7,7 +7,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsmill.functions.columns import named, not_null
+from obsmill.functions.columns import is_finite, named, not_null
 from obsmill.functions.times import seconds_between
 from obsmill.operators.ordered import magnitude_block, with_preceding
 
@@ -87,3 +87,31 @@ def mismatches(observations: DataFrame) -> DataFrame:
             F.max("gap_s").alias("max_time_gap_s"),
         )
     )
+
+
+def correction_changes(observations: DataFrame) -> DataFrame:
+    """Per property, how often and how much a later publication of a report changes its value.
+
+    `longest_delay_s` tells how long a value stays provisional. Where one publication has several
+    values for a property and period, as with cloud layers, the greatest stands for them.
+    """
+    required = ("wigos_id", "result_time", "notification_data_id", "observed_property")
+    usable = not_null(*required, "notification_pubtime") & is_finite("observed_value")
+    republished = (
+        observations.where(usable & F.expr("notification_data_id != ''"))
+        .groupBy(*required, "phenomenon_time")
+        .agg(
+            F.expr("min(struct(notification_pubtime AS at, -observed_value AS negated)) AS first"),
+            F.expr("max(struct(notification_pubtime AS at, observed_value AS value)) AS last"),
+        )
+        .where("first.at < last.at")
+    )
+    change = F.expr("abs(last.value + first.negated)")
+    summary = named(
+        republished=F.count("*"),
+        changed=F.count_if(change > 0),
+        mean_change=F.avg(F.when(change > 0, change)),
+        max_change=F.max(change),
+        longest_delay_s=F.max(F.when(change > 0, seconds_between("first.at", "last.at"))),
+    )
+    return republished.groupBy("observed_property").agg(*summary)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import evaluate_once, holds, named
-from obsmill.functions.documents import Json, json_text, parse_documents
+from obsmill.functions.documents import Json
+from obsmill.functions.json_text import with_member
 from obsmill.functions.payloads import (
     DIGEST_METHODS,
     base64_text,
@@ -16,7 +17,8 @@ from obsmill.functions.payloads import (
 )
 from obsmill.operators.downloads import download, first_successes, link_rows
 from obsmill.operators.stage import Stage
-from obsmill.schemas import POSITION
+from obsmill.schemas import NOTIFICATION_JSON, POSITION
+from obsmill.sources.logs import FolderSink
 from obsmill.sources.mirrors import Mirrors
 
 REPLAYABLE_OUTCOMES = ("undecodable", "size_mismatch", "checksum_mismatch")
@@ -56,14 +58,14 @@ def claim_columns(notice: Json) -> dict[str, Column]:
 
 def read_claims(log: DataFrame) -> DataFrame:
     """Every record with its claims, its mirror `links` and a `route`: inline, fetched or none."""
-    records, notice = parse_documents(log)
+    records, notice = NOTIFICATION_JSON.parse(log)
     properties = notice["properties"]
     fields = named(
         route=F.when(properties["content"].is_present(), "inline")
         .when(properties.is_object(), "fetched")
         .otherwise("none"),
         data_id=properties["data_id"].text(),
-        links=notice["_meta"]["cache_links"].texts(),
+        links=notice["_meta"]["cache_links"].gather(Json.text),
         **claim_columns(notice),
     )
     return records.select(*POSITION, "logged_at", "record_json", *fields)
@@ -131,16 +133,21 @@ def content_stage(mirrors: Mirrors) -> Stage:
     return Stage("content", apply, COUNTERS)
 
 
+def outcomes(sink: FolderSink) -> DataFrame:
+    """The route and outcome of each readable record that the content stage wrote to `sink`."""
+    return sink.read(REPORT).where("route != 'none'").select(*POSITION, *REPORT)
+
+
 def replay_stage(mirrors: Mirrors) -> Stage:
     """Retry the records whose bytes were wrong, looking for a mirror that has the right ones."""
 
     def apply(log: DataFrame) -> DataFrame:
         failures = fetch_and_verify(log, mirrors).where(F.col("outcome").isin(*REPLAYABLE_OUTCOMES))
-        failures, notice = parse_documents(failures)
+        failures, notice = NOTIFICATION_JSON.parse(failures)
         failures = failures.select(
             *POSITION,
             *("logged_at", "record_json", "data_id", "outcome", "method", "announced"),
-            notice["_meta"]["cache_links"].texts().alias("links"),
+            notice["_meta"]["cache_links"].gather(Json.text).alias("links"),
         )
         answered = mirrors.request_each(link_rows(failures, on_each=["method", "announced"]))
         matches = holds(checksum(F.col("body"), F.col("method")) == F.col("announced"))
@@ -193,6 +200,6 @@ def _with_payload(embed: Column) -> Column:
     content = named(
         encoding=F.lit("base64"), value=base64_text(F.col("payload")), size=F.length("payload")
     )
-    notice = Json(F.try_parse_json("record_json"))
-    embedded = notice.with_member(["properties", "content"], F.to_variant_object(F.struct(*content)))
-    return F.when(embed, json_text(embedded)).otherwise(F.col("record_json"))
+    text = F.col("record_json")
+    embedded = with_member(text, "content", F.struct(*content), parent="properties")
+    return F.when(embed, embedded).otherwise(text)

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import named
-from obsmill.functions.documents import json_text
+from obsmill.functions.json_text import json_text
 from obsmill.functions.times import ISO_SECONDS
 from obsmill.operators.framing import logged_payloads
-from obsmill.operators.reports import ORDINARY, Dialect, measurements, qualifiers, unpack_reports
+from obsmill.operators.measurements import described_qualifiers, list_measurements, measurement_rows
+from obsmill.operators.reports import ORDINARY, Dialect, unpack_reports
 from obsmill.operators.stage import Stage
 from obsmill.schemas import POSITION
 from obsmill.sources.descriptors import DescriptorTables
@@ -35,11 +36,11 @@ REPORT = {"source": "struct<partition_id:bigint,koffset:bigint>", **FEATURE}
 
 
 def features(log: DataFrame, tables: DescriptorTables, dialect: Dialect = ORDINARY) -> DataFrame:
-    """The `measurements` of a log's reports, each with its `report_id` and `feature_id`."""
+    """The measurements of a log's reports, each with its `report_id` and `feature_id`."""
     reports = unpack_reports(logged_payloads(log), tables, dialect)
     time = F.date_format("result_time", "yyyyMMdd'T'HHmmss")
     return (
-        measurements(reports, tables)
+        measurement_rows(list_measurements(reports, with_qualifiers=True), tables)
         .withColumn("report_id", F.concat(F.lit("WIGOS_"), "wigos_id", F.lit("_"), time))
         .withColumn("feature_id", F.expr("concat(report_id, '-', element_index)"))
     )
@@ -79,7 +80,7 @@ def _geojson(tables: DescriptorTables) -> Column:
         value=F.col("observed_value"),
         units=F.col("observed_unit"),
         description=F.col("description"),
-        metadata=F.transform(qualifiers(tables), lambda each: each.dropFields("code")),
+        metadata=F.transform(described_qualifiers(tables), lambda each: each.dropFields("code")),
         index=F.col("element_index"),
         fxxyyy=F.col("fxxyyy"),
     )

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import floor_div, named
-from obsmill.functions.documents import Json, json_text, parse_documents
+from obsmill.functions.json_text import with_member
 from obsmill.operators.notifications import judged_notifications
 from obsmill.operators.ordered import with_preceding
+from obsmill.operators.skew import SaltedGroups
 from obsmill.operators.stage import Stage
-from obsmill.schemas import POSITION
+from obsmill.schemas import NOTIFICATION_JSON, POSITION
 from obsmill.sources.folders import materialize
 
 POLL_SIZE = 50
@@ -52,10 +53,9 @@ def merge_copies(notices: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
-def with_cache_links(notice: Json) -> Column:
-    """The notification as JSON text, with the `cache_links` column stored in its `_meta`."""
-    links = F.to_variant_object("cache_links")
-    return json_text(notice.with_member(["_meta", "cache_links"], links))
+def with_cache_links() -> Column:
+    """`record_json`, with the `cache_links` column stored in the notification's `_meta`."""
+    return with_member(F.col("record_json"), "cache_links", F.col("cache_links"), parent="_meta")
 
 
 def dedup_stage() -> Stage:
@@ -66,10 +66,10 @@ def dedup_stage() -> Stage:
         # An invalid record forms a group of its own, so the log is read and validated only once.
         alone = F.when(~valid, F.struct(*POSITION)).alias("alone")
         merged = merge_copies(judged_notifications(log), "valid", "data_id", alone)
-        survivors, notice = parse_documents(merged.select("*", "survivor.*"))
+        survivors, notice = NOTIFICATION_JSON.parse(merged.select("*", "survivor.*"))
         fields = named(
             record_key=F.col("data_id"),
-            record_json=F.when(valid, with_cache_links(notice)).otherwise(F.col("record_json")),
+            record_json=F.when(valid, with_cache_links()).otherwise(F.col("record_json")),
             reason=F.when(~valid, "non valid"),
             notice_id=notice["id"].text(),
             pubtime=notice["properties"]["pubtime"].text(),
@@ -106,6 +106,7 @@ def merge_within_polls(log: DataFrame, poll_size: int = POLL_SIZE) -> DataFrame:
             F.size(links).cast("bigint").alias("link_count"),
         )
     )
-    firsts = numbered.where("valid").groupBy("data_id").agg(F.min(F.struct(*POSITION)).alias("kept"))
-    leaked = (F.struct(*POSITION) != F.col("kept")).alias("leaked")
-    return polls.join(firsts, "data_id").select(*polls.columns, leaked)
+    position = F.struct(*POSITION)
+    copies = SaltedGroups(materialize(polls, "polls"), ["data_id"], piece="poll_no")
+    leaked = (position != F.col("first")).alias("leaked")
+    return copies.with_totals(first=(F.min, position)).select(*polls.columns, leaked)

@@ -13,16 +13,24 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsmill.functions.columns import named, not_null
-from obsmill.functions.documents import json_text, parse_documents
+from obsmill.functions.columns import floor_div, not_null
+from obsmill.functions.json_text import json_text
 from obsmill.functions.text import is_subscribed
 from obsmill.functions.times import slot_number
 from obsmill.operators import content, ingest
+from obsmill.operators.measurements import (
+    COORDINATES,
+    count_measurements,
+    list_measurements,
+    measurement_rows,
+)
 from obsmill.operators.notifications import canonical_links
-from obsmill.operators.reports import COORDINATES, count_measurements, measurements, unpack_reports
+from obsmill.operators.reports import unpack_reports
+from obsmill.operators.skew import SaltedGroups
 from obsmill.operators.validation import is_valid_notification
-from obsmill.schemas import DEAD_LETTER, FLAT_OBSERVATION
+from obsmill.schemas import DEAD_LETTER, FLAT_OBSERVATION, NOTIFICATION_JSON
 from obsmill.sources.descriptors import DescriptorTables
+from obsmill.sources.folders import materialize
 from obsmill.sources.mirrors import Mirrors
 
 SCREENED = {
@@ -57,6 +65,8 @@ REJECT = {"message_id": "bigint", **DEAD_LETTER}
 
 # Copies merge if they agree in these. A generated id never merges with one that a publisher sent.
 COPY_KEY = ["data_id", "generated", "poll"]
+ARRIVAL = ("received_at", "message_id")
+MESSAGES_PER_PIECE = 256
 
 MESSAGE_COUNTERS = {
     **ingest.COUNTERS,
@@ -100,46 +110,49 @@ def screen(messages: DataFrame, feed: Feed, poll: timedelta | None = None) -> Da
 
 
 def settle(screened: DataFrame, feed: Feed) -> DataFrame:
-    """One row per surviving message, with its unpacked `subsets` and the columns of `VERDICT`.
+    """One row per surviving message, with its `measured` list and the columns of `VERDICT`.
 
     `screened` is read several times, so it should be a stored table.
     """
     valid = screened.where("valid")
     survivors = _survivors(valid, "inline", "topic", "broker", "text")
-    survivors, notice = parse_documents(_with_downloads(survivors, valid, feed.mirrors), "text")
+    downloads = materialize(_downloads(valid, feed.mirrors), "downloads")
+    survivors, notice = NOTIFICATION_JSON.parse(survivors.join(downloads, COPY_KEY, "left"), "text")
     properties = notice["properties"]
-    fields = named(
-        route=F.expr("if(inline, 'inline', 'fetched')"),
-        notification_data_id=F.expr("if(generated, NULL, data_id)"),
-        notification_pubtime=properties["pubtime"].timestamp(),
-        notification_datetime=properties["datetime"].timestamp(),
-        notification_wigos_id=properties["wigos_station_identifier"].text(),
-        meta_broker=F.col("broker"),
-        meta_topic=F.col("topic"),
-        meta_time_received=F.col("received_at"),
-        **content.claim_columns(notice),
-    )
-    claims = survivors.select("message_id", "text", "copies", "failed_tries", "body", *fields)
+    announcement = {
+        "notification_data_id": F.expr("if(generated, NULL, data_id)"),
+        "notification_pubtime": properties["pubtime"].timestamp(),
+        "notification_datetime": properties["datetime"].timestamp(),
+        "notification_wigos_id": properties["wigos_station_identifier"].text(),
+        "meta_broker": F.col("broker"),
+        "meta_topic": F.col("topic"),
+        "meta_time_received": F.col("received_at"),
+    }
+    route = F.expr("if(inline, 'inline', 'fetched')")
+    claims = survivors.withColumns({**announcement, **content.claim_columns(notice), "route": route})
     obtained = claims.withColumn("payload", F.coalesce("body", content.inline_bytes()))
-    verified = content.verify(obtained).withColumn("payload", F.expr("if(outcome = 'ok', payload, NULL)"))
-    reports = unpack_reports(verified.drop("body", "content_value"), feed.tables)
+    verified = content.verify(obtained).selectExpr(
+        *("message_id", "text", "copies", "failed_tries", "outcome", *announcement),
+        "if(outcome = 'ok', payload, NULL) AS payload",
+    )
+    reports = list_measurements(unpack_reports(verified, feed.tables))
     fate = """CASE
         WHEN outcome = 'no_mirror' THEN 'no_mirror'
         WHEN outcome != 'ok' THEN 'integrity_error'
-        WHEN subsets IS NULL THEN 'undecodable'
+        WHEN NOT decoded THEN 'undecodable'
         WHEN stored_rows > 0 THEN 'stored'
         WHEN unplaced_rows > 0 THEN 'no_position'
         ELSE 'no_measurements' END"""
     counts = {"stored_rows": count_measurements(True), "unplaced_rows": count_measurements(False)}
     # Only a dead letter needs the message's text from here on.
     return reports.withColumns(counts).withColumns(
-        {"fate": F.expr(fate), "text": F.expr("if(subsets IS NULL, text, NULL)")}
+        {"fate": F.expr(fate), "text": F.expr("if(decoded, NULL, text)")}
     )
 
 
 def observations(settled: DataFrame, feed: Feed) -> DataFrame:
     """The measurements that have a whole position, in the columns of `STORED_ROW`."""
-    return measurements(settled, feed.tables).where(not_null(*COORDINATES)).select(*STORED_ROW)
+    return measurement_rows(settled, feed.tables).where(not_null(*COORDINATES)).select(*STORED_ROW)
 
 
 def rejects(screened: DataFrame, settled: DataFrame, feed: Feed) -> DataFrame:
@@ -153,7 +166,7 @@ def rejects(screened: DataFrame, settled: DataFrame, feed: Feed) -> DataFrame:
         "text",
     )
     unusable = (
-        settled.where("subsets IS NULL")
+        settled.where("NOT decoded")
         .withColumns(content.rejection_columns())
         .selectExpr(
             "message_id",
@@ -164,7 +177,7 @@ def rejects(screened: DataFrame, settled: DataFrame, feed: Feed) -> DataFrame:
         )
     )
     unplaced = (
-        measurements(settled.where("unplaced_rows > 0"), feed.tables)
+        measurement_rows(settled.where("unplaced_rows > 0"), feed.tables)
         .where(~not_null(*COORDINATES))
         .withColumn("row", json_text(F.struct(*STORED_ROW)))
         .selectExpr("message_id", "'flatten'", "'not parsed'", "string(NULL)", "row")
@@ -176,35 +189,34 @@ def counters(screened: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The operating counters as rows of `metric` and `total`, with 0 where nothing occurred."""
 
     def totals(rows: DataFrame, aggregates: dict[str, str]) -> DataFrame:
-        wide = rows.selectExpr(*(f"coalesce({sql}, 0) AS {name}" for name, sql in aggregates.items()))
-        return wide.unpivot([], list(aggregates), "metric", "total")
+        columns = (f"coalesce({sql}, 0) AS {name}" for name, sql in aggregates.items())
+        return rows.selectExpr(*columns).unpivot([], list(aggregates), "metric", "total")
 
     return totals(screened, MESSAGE_COUNTERS).union(totals(verdicts, SURVIVOR_COUNTERS))
 
 
 def fates(screened: DataFrame, settled: DataFrame) -> DataFrame:
-    """Every screened message with its `fate`, its `stored_rows` and, if merged, its `survivor_id`."""
+    """Each screened message with its `fate`, its `stored_rows` and, if merged, a `survivor_id`."""
     receipt = ("message_id", "topic", "received_at")
     unread = screened.where("NOT valid").selectExpr(
         *receipt, "if(outcome IN ('empty', 'bad_json'), outcome, 'invalid') AS fate"
     )
-    valid = screened.where("valid")
-    kept = _survivors(valid).where("copies > 1").selectExpr(*COPY_KEY, "message_id AS survivor_id")
     merged = (
-        valid.join(kept, COPY_KEY)
-        .where("message_id != survivor_id")
-        .selectExpr(*receipt, "'merged' AS fate", "survivor_id")
-    )
-    followed = settled.selectExpr(
-        "message_id", "meta_topic AS topic", "meta_time_received AS received_at", "fate", "stored_rows"
+        _copies(screened.where("valid"))
+        .with_totals(first=(F.min, F.struct(*ARRIVAL)))
+        .where("message_id != first.message_id")
+        .selectExpr(*receipt, "'merged' AS fate", "first.message_id AS survivor_id")
     )
-    return _stacked(unread, merged, followed)
+    followed = settled.select("message_id", "meta_topic", "meta_time_received", "fate", "stored_rows")
+    return _stacked(unread, merged, followed.toDF(*receipt, "fate", "stored_rows"))
 
 
 def with_off_topic(traced: DataFrame, messages: DataFrame, feed: Feed) -> DataFrame:
     """Complete `fates` with the messages outside the subscription."""
     outside = messages.where(~is_subscribed(F.col("topic"), feed.subscription))
-    return _stacked(traced, outside.selectExpr("message_id", "topic", "received_at", "'off_topic' AS fate"))
+    return _stacked(
+        traced, outside.selectExpr("message_id", "topic", "received_at", "'off_topic' AS fate")
+    )
 
 
 def _stacked(*parts: DataFrame) -> DataFrame:
@@ -213,28 +225,30 @@ def _stacked(*parts: DataFrame) -> DataFrame:
 
 
 def _survivors(valid: DataFrame, *columns: str) -> DataFrame:
-    first = F.min(F.struct("received_at", "message_id", *columns)).alias("first")
+    """The first copy per key. The aggregate combines before the shuffle, however many follow."""
+    first = F.min(F.struct(*ARRIVAL, *columns)).alias("first")
     merged = valid.groupBy(*COPY_KEY).agg(first, F.count("*").alias("copies"))
     return merged.select(*COPY_KEY, "copies", "first.*")
 
 
-def _with_downloads(survivors: DataFrame, valid: DataFrame, mirrors: Mirrors) -> DataFrame:
-    """Add `body` and `failed_tries` to the survivors that have no inline content.
+def _copies(valid: DataFrame) -> SaltedGroups:
+    return SaltedGroups(valid, COPY_KEY, piece=floor_div(F.col("message_id"), MESSAGES_PER_PIECE))
+
+
+def _downloads(valid: DataFrame, mirrors: Mirrors) -> DataFrame:
+    """The `body` and `failed_tries` of each key whose first copy has no inline content.
 
     The links of all copies are tried in sorted order. They stay one row each and are never gathered
     into a list, because an id that many reports share, such as the empty one, has no end of them.
     """
-    wanting = _survivors(valid, "inline").where("NOT inline")
-    links = valid.select(*COPY_KEY, F.explode("links").alias("url")).distinct()
-    answered = mirrors.request_in_turn(links.join(wanting, COPY_KEY, "left_semi"), COPY_KEY, "url")
-    success = F.min(F.struct("url", "body")).alias("success")
-    successes = answered.where("ok").groupBy(*COPY_KEY).agg(success)
-    failures = (
-        answered.where("NOT ok")
-        .join(successes, COPY_KEY, "left")
-        .where("success IS NULL OR url < success.url")
+    copies = _copies(valid)
+    wanting = copies.totals(first=(F.min, F.struct(*ARRIVAL, "inline"))).where("NOT first.inline")
+    links = copies.join(wanting, "left_semi").select(*COPY_KEY, F.explode("links").alias("url"))
+    answered = mirrors.request_in_turn(links.distinct(), COPY_KEY, "url")
+    return (
+        SaltedGroups(answered, COPY_KEY, piece="url")
+        .with_totals(served_by=(F.min, F.expr("if(ok, url, NULL)")))
+        .where("served_by IS NULL OR url <= served_by")
         .groupBy(*COPY_KEY)
-        .agg(F.count("*").alias("failed_tries"))
+        .agg(F.max("body").alias("body"), F.expr("count_if(NOT ok) AS failed_tries"))
     )
-    served = survivors.join(successes, COPY_KEY, "left").withColumn("body", F.col("success.body"))
-    return served.join(failures, COPY_KEY, "left")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import holds, named
-from obsmill.functions.documents import Json, json_text, parse_documents
+from obsmill.functions.documents import Json
+from obsmill.functions.json_text import json_text
 from obsmill.operators.stage import Stage
-from obsmill.schemas import FLAT_OBSERVATION, OBSERVATION, POSITION
+from obsmill.schemas import FEATURE_PAIR_JSON, FLAT_JSON, FLAT_OBSERVATION, OBSERVATION, POSITION
 
 ABSENT_KEY_PART = "None"
 
@@ -47,9 +48,9 @@ def flatten_stage(latitude_first: bool = False) -> Stage:
     """
 
     def apply(log: DataFrame) -> DataFrame:
-        records, pair = parse_documents(log)
+        records, pair = FEATURE_PAIR_JSON.parse(log)
         sources = _sources(pair, latitude_first)
-        placed = holds(F.size(pair["data"]["geometry"]["coordinates"].items()) == 3)
+        placed = holds(pair["data"]["geometry"]["coordinates"].length() == 3)
         key_parts = (sources[name] for name in ("wigos_id", "notification_data_id", "result_time"))
         key = F.concat_ws("-", *(F.coalesce(p.text(), F.lit(ABSENT_KEY_PART)) for p in key_parts))
         fields = named(
@@ -66,7 +67,7 @@ def flatten_stage(latitude_first: bool = False) -> Stage:
 
 def read_flat_records(log: DataFrame) -> DataFrame:
     """Every record of the flat log, typed; `readable` is false for those that aren't objects."""
-    records, record = parse_documents(log)
+    records, record = FLAT_JSON.parse(log)
     fields = named(
         ktimestamp=F.unix_millis("logged_at"),
         **{name: record[name].typed(kind) for name, kind in FLAT_OBSERVATION.items()},

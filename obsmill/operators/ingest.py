@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import evaluate_once, named
-from obsmill.functions.documents import Json, json_text, parse_documents
+from obsmill.functions.documents import Json
+from obsmill.functions.json_text import with_member
 from obsmill.functions.text import is_blank, is_subscribed, payload_text
 from obsmill.functions.times import ISO_MICROS
 from obsmill.operators.stage import Stage
+from obsmill.schemas import NOTIFICATION_JSON
 
 # Surface reports from any publisher, whose name takes one or two topic levels.
 SURFACE_REPORTS = (
@@ -42,7 +44,7 @@ def subscribed(messages: DataFrame, subscription: str = SURFACE_REPORTS) -> Data
 def read_messages(messages: DataFrame) -> tuple[DataFrame, Json]:
     """Parse each payload, adding its `text`, its `outcome` and its own or a generated data id."""
     texts = messages.withColumn("text", payload_text(F.col("payload"))).drop("payload")
-    rows, message = parse_documents(texts, "text")
+    rows, message = NOTIFICATION_JSON.parse(texts, "text")
     properties = message["properties"]
     lacks_id = properties["data_id"].is_absent() & (properties.is_object() | properties.is_absent())
     outcome = (
@@ -63,7 +65,12 @@ def ingest_stage(subscription: str = SURFACE_REPORTS, log_partitions: int = 8) -
     """
 
     def apply(messages: DataFrame) -> DataFrame:
-        rows, message = read_messages(subscribed(messages, subscription))
+        rows, _ = read_messages(subscribed(messages, subscription))
+        text, generated = F.col("text"), F.col("generated_id")
+        identified = with_member(text, "data_id", generated, parent="properties")
+        rows = rows.withColumn("text", F.when(generated.isNull(), text).otherwise(identified))
+        received = F.date_format("received_at", ISO_MICROS).alias("time_received")
+        stamped = with_member(text, "_meta", F.struct(received, "broker", "topic"))
         passed_on = F.col("outcome").isin(*PASSED_ON)
         key = F.coalesce("data_id", "generated_id")
         record = named(
@@ -71,7 +78,7 @@ def ingest_stage(subscription: str = SURFACE_REPORTS, log_partitions: int = 8) -
             koffset=F.col("message_id"),
             logged_at=F.col("received_at"),
             record_key=key,
-            record_json=F.when(passed_on, _stamped(message)).otherwise(F.col("text")),
+            record_json=F.when(passed_on, stamped).otherwise(text),
             reason=F.when(~passed_on, F.col("outcome")),
         )
         return rows.select(*record, *REPORT)
@@ -83,15 +90,3 @@ def _receipt_id() -> Column:
     """A UUID-shaped hash of the receipt. A random id would differ when a task is retried."""
     receipt = F.concat_ws("/", "broker", F.unix_micros("received_at"), "message_id")
     return F.regexp_replace(F.md5(receipt), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
-
-
-def _stamped(message: Json) -> Column:
-    received = F.date_format("received_at", ISO_MICROS).alias("time_received")
-    receipt = F.to_variant_object(F.struct(received, "broker", "topic"))
-    generated = F.col("generated_id")
-    identified = Json(message.with_member(["properties", "data_id"], generated.cast("variant")))
-    return json_text(
-        F.when(generated.isNull(), message.with_member(["_meta"], receipt)).otherwise(
-            identified.with_member(["_meta"], receipt)
-        )
-    )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from obsmill.functions.columns import all_of, any_of, holds
+from obsmill.functions.columns import constant, holds
 from obsmill.functions.documents import Json
 
 # Required and optional keys of each scheme type and each OAuth flow.
@@ -31,52 +31,37 @@ EXTENSION_PREFIX = "x-"
 def is_valid_security(security: Json) -> Column:
     """True for an object in which every properly named entry is a scheme or points to one."""
 
-    def entry_is_valid(entry: Column) -> Column:
-        value = Json(entry["value"])
-        return ~entry["key"].rlike(SCHEME_NAME) | value["$ref"].is_text() | _is_scheme(value)
+    def is_entry(name: Column, value: Json) -> Column:
+        return ~name.rlike(SCHEME_NAME) | value["$ref"].is_text() | _is_scheme(value)
 
-    return holds(F.forall(F.map_entries(security.entries()), entry_is_valid))
+    return holds(security.is_object_of(is_entry))
 
 
 def _is_scheme(scheme: Json) -> Column:
-    kind = scheme["type"].text()
     place, bearer_format, flows = scheme["in"], scheme["bearerFormat"], scheme["flows"]
-    return all_of(
-        [
-            any_of((kind == name) & _has_keys(scheme, *keys) for name, keys in SCHEME_KEYS.items()),
-            _members_are_text(scheme, but="flows"),
-            place.is_absent() | place.text().isin(*API_KEY_PLACES),
-            bearer_format.is_absent() | (scheme["scheme"].text() == "bearer"),
-            flows.is_absent() | F.forall(F.map_entries(flows.entries()), _is_flow_or_extension),
-        ]
+    return (
+        _has_members(scheme, SCHEME_KEYS, scheme["type"].text(), nested="flows")
+        & (place.is_absent() | place.text().isin(*API_KEY_PLACES))
+        & (bearer_format.is_absent() | (scheme["scheme"].text() == "bearer"))
+        & (flows.is_absent() | flows.is_object_of(_is_flow_or_extension))
     )
 
 
-def _is_flow_or_extension(entry: Column) -> Column:
-    kind, flow = entry["key"], Json(entry["value"])
+def _is_flow_or_extension(kind: Column, flow: Json) -> Column:
     scopes = flow["scopes"]
-    return kind.startswith(EXTENSION_PREFIX) | all_of(
-        [
-            any_of((kind == name) & _has_keys(flow, *keys) for name, keys in FLOW_KEYS.items()),
-            _members_are_text(flow, but="scopes"),
-            scopes.is_absent() | F.forall(F.map_values(_text_members(scopes)), F.isnotnull),
-        ]
+    return kind.startswith(EXTENSION_PREFIX) | (
+        _has_members(flow, FLOW_KEYS, kind, nested="scopes")
+        & (scopes.is_absent() | scopes.is_object_of(lambda _, scope: scope.is_text()))
     )
 
 
-def _text_members(value: Json) -> Column:
-    """An object as a map in which every member that isn't a string is null."""
-    return value.cast("map<string,binary>")
+def _has_members(value: Json, keys_by_kind: Mapping, kind: Column, nested: str) -> Column:
+    """Whether an object has the keys of its kind, all but the `nested` one holding a string."""
+    keys = F.try_element_at(constant(keys_by_kind, "map<string,array<array<string>>>"), kind)
+    required, allowed = keys[0], F.flatten(keys)
 
+    def is_allowed(name: Column, member: Json) -> Column:
+        is_known = F.array_contains(allowed, name) & (member.is_text() | (name == nested))
+        return is_known | name.startswith(EXTENSION_PREFIX)
 
-def _has_keys(value: Json, required: Sequence[str], optional: Sequence[str]) -> Column:
-    allowed = rf"\A(?:{EXTENSION_PREFIX}|(?:{'|'.join([*required, *optional])})\z)"
-    only_allowed = F.forall(F.map_keys(value.entries()), lambda key: key.rlike(allowed))
-    return all_of([only_allowed, *(value[key].is_present() for key in required)])
-
-
-def _members_are_text(value: Json, but: str) -> Column:
-    def is_other(key: Column, text: Column) -> Column:
-        return F.isnull(text) & (key != but) & ~key.startswith(EXTENSION_PREFIX)
-
-    return F.size(F.map_filter(_text_members(value), is_other)) == 0
+    return value.is_object_of(is_allowed) & (F.size(F.array_except(required, value.keys())) == 0)

@@ -6,22 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import evaluate_once, named
-from obsmill.functions.documents import Json, parse_documents
+from obsmill.functions.documents import Json
 from obsmill.functions.times import parse_timestamp
 from obsmill.operators.validation import is_valid_notification
-from obsmill.schemas import LOG_RECORD, POSITION
+from obsmill.schemas import LOG_RECORD, NOTIFICATION_JSON, POSITION
 
 
 def canonical_links(notice: Json) -> Column:
     """The `href` of each link whose `rel` is `canonical`, in order; empty if there is none."""
-    links = notice["links"].cast("array<struct<rel:string,href:binary>>")
-    hrefs = F.filter(links, lambda link: link["rel"] == "canonical")["href"]
-    return F.coalesce(F.array_compact(hrefs.cast("array<string>")), F.array())
+    return notice["links"].gather(
+        lambda link: F.when(link["rel"].text() == "canonical", link["href"].text())
+    )
 
 
 def typed_notifications(log: DataFrame) -> DataFrame:
     """The main fields of every record that is a JSON object, valid or not."""
-    records, notice = parse_documents(log)
+    records, notice = NOTIFICATION_JSON.parse(log)
     properties, geometry = notice["properties"], notice["geometry"]
     instant = properties["datetime"]
     is_point = geometry["type"].text() == "Point"
@@ -49,7 +49,7 @@ def typed_notifications(log: DataFrame) -> DataFrame:
 
 def judged_notifications(log: DataFrame) -> DataFrame:
     """Every record with its `valid` verdict and the fields by which copies are compared."""
-    records, notice = parse_documents(log)
+    records, notice = NOTIFICATION_JSON.parse(log)
     properties = notice["properties"]
     fields = named(
         data_id=properties["data_id"].text(),

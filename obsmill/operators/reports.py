@@ -1,7 +1,6 @@
-"""Binary reports as rows: subsets, elements, measurements, and what qualifies each measurement.
+"""Binary reports unpacked into subsets and elements.
 
-A subset's elements stay together in three parallel arrays, `codes`, `numbers` and `texts`. Whatever
-a measurement inherits from earlier elements is an array lookup, so decoding needs no shuffle.
+A subset's elements stay together in three parallel arrays: `codes`, `numbers` and `texts`.
 """
 
 from __future__ import annotations
@@ -12,25 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.bits import unpacker
-from obsmill.functions.columns import named
 from obsmill.functions.templates import Field
-from obsmill.functions.times import ISO_SECONDS
 from obsmill.operators.framing import ALL_EDITIONS, CURRENT_EDITION, IS_COMPRESSED, split_sections
 from obsmill.schemas import POSITION
 from obsmill.sources.descriptors import DescriptorTables
 
-# Units and descriptors (FXXYYY as integers) to which the BUFR standard gives a fixed role.
+# Units to which the BUFR standard gives a fixed role.
 TEXT_UNIT = "CCITT IA5"
 CODED_UNITS = ("CODE TABLE", "FLAG TABLE")
-BLOCK_AND_STATION = (1001, 1002)
-STATION_ID_NUMBERS, STATION_ID_TEXT = (1125, 1126, 1127), 1128
-YEAR_TO_MINUTE = (4001, 4002, 4003, 4004, 4005)
-PERIOD_HOURS, PERIOD_MINUTES = 4024, 4025
-COORDINATES = {"latitude": 5001, "longitude": 6001, "altitude": 7030}
-TEMPERATURE_CHANGE = 12049
-QUALIFIER_CLASSES = (1, 2, 3, 5, 6, 7, 8, 9)
-FIRST_MEASUREMENT, LAST_MEASUREMENT = 10_000, 30_999
-ZERO_CELSIUS = 273.15
 
 ELEMENT_KEY = (*POSITION, "subset_no", "element_index")
 
@@ -52,10 +40,7 @@ ANY_TEMPLATE = Dialect(ALL_EDITIONS, "true", extended=True)
 def unpack_reports(
     payloads: DataFrame, tables: DescriptorTables, dialect: Dialect = ORDINARY
 ) -> DataFrame:
-    """Replace `payload` by `subsets`, which is null where the report is undecodable.
-
-    Beside its element arrays, each subset has `measured`: the indexes of its measurements.
-    """
+    """Replace `payload` by `subsets`, which is null where the report is undecodable."""
     fields = {
         code: Field(
             code,
@@ -69,15 +54,9 @@ def unpack_reports(
     }
     unpack = unpacker(fields, tables.sequences, dialect.extended)
     wanted = F.expr(f"if({dialect.condition}, description, NULL)")
-    sections = split_sections(payloads, dialect.editions)
-    subsets = f"""transform(unpacked, s -> struct(s.codes, s.numbers, s.texts, filter(
-        sequence(0, size(s.codes)),
-        i -> get(s.numbers, i) IS NOT NULL
-            AND s.codes[i] >= {FIRST_MEASUREMENT} AND s.codes[i] <= {LAST_MEASUREMENT}
-    ) AS measured))"""
-    unpacked = sections.withColumn("unpacked", unpack(wanted, F.col("data_bits")))
     kept = [name for name in payloads.columns if name != "payload"]
-    return unpacked.select(*kept, F.expr(subsets).alias("subsets"))
+    sections = split_sections(payloads, dialect.editions)
+    return sections.select(*kept, unpack(wanted, F.col("data_bits")).alias("subsets"))
 
 
 def elements(reports: DataFrame) -> DataFrame:
@@ -94,140 +73,5 @@ def elements(reports: DataFrame) -> DataFrame:
     )
 
 
-def measurements(reports: DataFrame, tables: DescriptorTables) -> DataFrame:
-    """One row per measurement of unpacked reports, with its station, place, time and period.
-
-    An undecodable report keeps one row, in which `decoded` is false and the rest is null.
-    """
-    kept = [name for name in reports.columns if name != "subsets"]
-    subsets = reports.selectExpr(
-        *kept,
-        "subsets IS NOT NULL AS decoded",
-        "transform(subsets, s -> size(s.measured)) AS counts",
-        "subsets",
-    ).selectExpr(*kept, "decoded", "counts", "posexplode_outer(subsets) AS (subset_no, s)")
-    station = ", '-', ".join(f"bigint({_first('s', code)})" for code in STATION_ID_NUMBERS)
-    year, *month_to_minute = (f"int({_first('s', code)})" for code in YEAR_TO_MINUTE)
-    headed = subsets.selectExpr(
-        *kept,
-        *("decoded", "subset_no", "s.*"),
-        "aggregate(slice(counts, 1, subset_no), 0, (total, n) -> total + n) AS earlier_features",
-        f"concat({station}, '-', {_first('s', STATION_ID_TEXT, 'texts')}) AS wigos_id",
-        f"try_make_timestamp(nullif({year}, 0), {', '.join(month_to_minute)}, 0) AS result_time",
-        *(f"{_first('s', code)} AS {name}" for name, code in COORDINATES.items()),
-    )
-    rows = (
-        headed.select("*", F.posexplode_outer("measured").alias("measurement_no", "element_index"))
-        .where("element_index IS NOT NULL OR NOT decoded")
-        .selectExpr(
-            "*",
-            "earlier_features + measurement_no AS feature_no",
-            "codes[element_index] AS code",
-            "numbers[element_index] AS number",
-            "reverse(slice(codes, 1, element_index)) AS codes_behind",
-        )
-    )
-    return _with_periods(rows).withColumns(_naming(tables))
-
-
-def count_measurements(placed: bool) -> Column:
-    """How many measurements in `subsets` have a whole position, or how many lack one."""
-    whole = " AND ".join(f"{_first('s', code)} IS NOT NULL" for code in COORDINATES.values())
-    counted = f"if(({whole}) = {placed}, size(s.measured), 0)"
-    return F.expr(f"coalesce(aggregate(subsets, 0L, (total, s) -> total + {counted}), 0)")
-
-
-def qualifiers(tables: DescriptorTables) -> Column:
-    """For a row of `measurements`, the qualifiers in force, in the order of the report.
-
-    The latest earlier occurrence of a descriptor counts, and a missing value there cancels it.
-    """
-    fixed_roles = {*BLOCK_AND_STATION, *STATION_ID_NUMBERS, STATION_ID_TEXT, *COORDINATES.values()}
-    known = [c for c in tables.elements if c // 1000 in QUALIFIER_CLASSES and c not in fixed_roles]
-    in_force = F.expr(f"""array_sort(filter(
-        transform(
-            array_intersect(codes_behind, array({", ".join(map(str, known))})),
-            q -> element_index - int(array_position(codes_behind, q))),
-        i -> numbers[i] IS NOT NULL OR texts[i] IS NOT NULL))""")
-
-    def described(index: Column) -> Column:
-        code, number, text = (F.get(name, index) for name in ("codes", "numbers", "texts"))
-        fields = named(
-            code=code,
-            name=tables.name_of(code),
-            value=number,
-            units=tables.unit_of(code),
-            description=F.coalesce(text, tables.meaning_of(code, number)),
-        )
-        return F.struct(*fields)
-
-    return F.transform(in_force, described)
-
-
-def qualifier_rows(measured: DataFrame, tables: DescriptorTables) -> DataFrame:
-    """One row per measurement of log records and qualifier in force."""
-    return measured.select(*ELEMENT_KEY, F.inline(qualifiers(tables))).select(
-        *ELEMENT_KEY,
-        six_digits(F.col("code")).alias("qualifier"),
-        F.expr("name AS qualifier_name"),
-        F.expr("value AS qualifier_value"),
-        F.expr("units AS qualifier_unit"),
-        "description",
-    )
-
-
 def six_digits(code: Column) -> Column:
     return F.lpad(code.cast("string"), 6, "0")
-
-
-def _first(subset: str, code: int, values: str = "numbers") -> str:
-    """SQL for the value at a descriptor's first occurrence in a subset; null if it has none."""
-    return f"get({subset}.{values}, int(array_position({subset}.codes, {code})) - 1)"
-
-
-def _naming(tables: DescriptorTables) -> dict[str, Column]:
-    code, number = F.col("code"), F.col("number")
-    unit = tables.unit_of(code)
-    absolute = (unit == "K") & (code != TEMPERATURE_CHANGE)
-    return {
-        "fxxyyy": six_digits(code),
-        "observed_property": tables.name_of(code),
-        "observed_value": F.when(absolute, F.round(number - ZERO_CELSIUS, 2)).otherwise(number),
-        "observed_unit": F.when(absolute, "Celsius").otherwise(unit),
-        "description": tables.meaning_of(code, number),
-    }
-
-
-def _with_periods(rows: DataFrame) -> DataFrame:
-    """Add the period that the last run of period elements before each measurement sets.
-
-    Each element shifts the report's time. A lone one runs to the report's time, and of a longer run
-    the last two are the bounds. Without a run, or if a bound is missing, the period is an instant.
-    """
-
-    def distance(code: int) -> str:
-        return f"nullif(int(array_position(codes_behind, {code})), 0)"
-
-    def minutes(index: str) -> str:
-        return f"""CASE get(codes, {index})
-            WHEN {PERIOD_HOURS} THEN numbers[{index}] * 60
-            WHEN {PERIOD_MINUTES} THEN numbers[{index}]
-            ELSE 0 END"""
-
-    def bound(pick: str) -> str:
-        shift = f"if(one_shift + other_shift IS NULL, 0, {pick}(one_shift, other_shift))"
-        return f"timestamp_seconds(unix_seconds(result_time) + bigint(60 * {shift}))"
-
-    bounded = rows.selectExpr(
-        "*",
-        f"element_index - least({distance(PERIOD_HOURS)}, {distance(PERIOD_MINUTES)}) AS run_end",
-        f"{minutes('run_end')} AS one_shift",
-        f"{minutes('run_end - 1')} AS other_shift",
-        f"{bound('least')} AS period_start",
-        f"{bound('greatest')} AS period_end",
-    )
-    start, end = (F.date_format(name, ISO_SECONDS) for name in ("period_start", "period_end"))
-    is_instant = F.expr("period_start = period_end")
-    return bounded.withColumn(
-        "phenomenon_time", F.when(is_instant, start).otherwise(F.concat(start, F.lit("/"), end))
-    )

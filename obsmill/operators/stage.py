@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import named
-from obsmill.functions.documents import json_text
+from obsmill.functions.json_text import json_text
 from obsmill.schemas import POSITION
 from obsmill.sources.logs import ACCEPTED, REJECTED, LogSink
 

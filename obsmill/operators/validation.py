@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import all_of, holds
-from obsmill.functions.documents import Json, parse_documents
+from obsmill.functions.documents import Json
 from obsmill.functions.payloads import DIGEST_METHODS, ENCODINGS
 from obsmill.operators.link_security import is_valid_security
-from obsmill.schemas import POSITION
+from obsmill.schemas import NOTIFICATION_JSON, POSITION
 
 Rules = dict[str, Column]
 
@@ -118,9 +118,9 @@ def is_valid_notification(notice: Json, id_column: str | None = None) -> Column:
     return holds(all_of(rules.values()))
 
 
-def _broken(rules: Rules) -> Column:
+def _broken(rules: Rules, prefix: str = "") -> Column:
     """The names of the unmet rules, with a null in place of each rule that is met."""
-    return F.array(*(F.when(rule, None).otherwise(name) for name, rule in rules.items()))
+    return F.array(*(F.when(rule, None).otherwise(prefix + name) for name, rule in rules.items()))
 
 
 def _only(rule: str) -> Column:
@@ -133,7 +133,7 @@ def _rule_rows(rows: DataFrame, broken: Column, *keys: str) -> DataFrame:
 
 def envelope_faults(log: DataFrame) -> DataFrame:
     """One row per record and top-level rule that it breaks."""
-    records, notice = parse_documents(log)
+    records, notice = NOTIFICATION_JSON.parse(log)
     broken = F.when(notice.is_object(), _broken(envelope_rules(notice)))
     return _rule_rows(records, broken.otherwise(_only("not_object")))
 
@@ -149,14 +149,14 @@ def payload_faults(log: DataFrame) -> DataFrame:
 
 
 def _faults_in_properties(log: DataFrame, rules: Callable[[Json], Rules]) -> DataFrame:
-    records, notice = parse_documents(log)
+    records, notice = NOTIFICATION_JSON.parse(log)
     properties = notice["properties"]
     return _rule_rows(records.where(properties.is_object()), _broken(rules(properties)))
 
 
 def geometry_verdicts(log: DataFrame) -> DataFrame:
     """The shape of each record's geometry, and whether it is well formed."""
-    records, notice = parse_documents(log)
+    records, notice = NOTIFICATION_JSON.parse(log)
     geometry = notice["geometry"]
     kind = geometry["type"].text()
     shape = F.when(kind.isin("Point", "Polygon"), kind).when(geometry.is_null(), "null")
@@ -169,26 +169,51 @@ def geometry_verdicts(log: DataFrame) -> DataFrame:
 
 def link_faults(log: DataFrame) -> DataFrame:
     """One row per record, link and broken rule; a record without links has `link_no` -1."""
-    links, link = _numbered_links(log)
-    broken = (
-        F.when(link.is_object(), _broken(link_rules(link)))
-        .when(link.is_present(), _only("not_object"))
-        .otherwise(_only("no_links"))
-    )
-    return _rule_rows(links, broken, "link_no")
+    links = _per_link(log, _broken_by_link, "broken").fillna({"link_no": -1})
+    return _rule_rows(links, F.coalesce("broken", _only("no_links")), "link_no")
 
 
 def link_security_verdicts(log: DataFrame) -> DataFrame:
     """For each link that declares access schemes, whether they are well formed."""
-    links, link = _numbered_links(log)
-    return links.where(link["security"].is_present()).select(
-        *POSITION, "link_no", is_valid_security(link["security"]).alias("valid")
-    )
 
+    def verdict(link: Json) -> Column:
+        return F.when(link["security"].is_present(), is_valid_security(link["security"]))
+
+    return _per_link(log, verdict, "valid").where("valid IS NOT NULL")
+
+
+def fault_summary(log: DataFrame) -> DataFrame:
+    """Per topic, how many records break each rule, so that a publisher can be told what to mend.
 
-def _numbered_links(log: DataFrame) -> tuple[DataFrame, Json]:
-    records, notice = parse_documents(log)
-    links = records.where(notice["links"].is_present()).select(
-        *POSITION, F.posexplode_outer(notice["links"].items()).alias("link_no", "link")
+    Rules inside `properties` and `links` carry that prefix. A record counts once per rule.
+    """
+    records, notice = NOTIFICATION_JSON.parse(log)
+    properties, links = notice["properties"], notice["links"]
+    outer = envelope_rules(notice)
+    outer |= {"geometry": is_valid_geometry(notice["geometry"]), "links": links.length() > 0}
+    inner = _broken(property_rules(properties) | payload_rules(properties), "properties.")
+
+    def broken_by(link: Json) -> Column:
+        rules = link_rules(link) | {"security": _optional(link["security"], is_valid_security)}
+        return F.when(link.is_object(), _broken(rules, "links.")).otherwise(_only("links"))
+
+    broken = F.concat(
+        _broken(outer),
+        F.when(properties.is_object(), inner).otherwise(F.array()),
+        F.flatten(links.gather(broken_by)),
     )
-    return links.fillna({"link_no": -1}), Json(F.col("link"))
+    rules = F.when(notice.is_object(), F.array_distinct(broken)).otherwise(_only("not_object"))
+    topics = records.withColumn("topic", notice["_meta"]["topic"].text())
+    faults = _rule_rows(topics, rules, "topic")
+    return faults.groupBy("topic", "rule").agg(F.count("*").alias("records"))
+
+
+def _broken_by_link(link: Json) -> Column:
+    return F.when(link.is_object(), _broken(link_rules(link))).otherwise(_only("not_object"))
+
+
+def _per_link(log: DataFrame, read: Callable[[Json], Column], name: str) -> DataFrame:
+    records, notice = NOTIFICATION_JSON.parse(log)
+    links = notice["links"]
+    numbered = F.posexplode_outer(links.each(read)).alias("link_no", name)
+    return records.where(links.is_present()).select(*POSITION, numbered)

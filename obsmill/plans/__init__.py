@@ -1,5 +1,6 @@
 """Ready-made jobs over a data folder. Each takes `(spark, data_dir)` and returns a DataFrame.
 
-The folder holds the tables of `obsmill.schemas.TABLES` as `<name>.parquet`. Jobs that write put
-their logs and tables in scratch space and return what they read back from there.
+The folder holds the tables of `obsmill.schemas.TABLES` as `<name>.parquet`, and is never changed. A
+job that writes returns what it reads back. It writes to the folder `output`, where a later run goes
+on from the earlier one, or without that to scratch space that ends with the application.
 """

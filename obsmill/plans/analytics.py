@@ -147,19 +147,25 @@ def fit_temperature_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_gradients(stored_observations(spark, data_dir))
 
 
-def forecast_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_temperature(
+    spark: SparkSession, data_dir: str, *, train_before: datetime = WEATHER_TRAINING_END
+) -> DataFrame:
     """Six-hour forecasts for the days after training, beside the actual and yesterday's value."""
-    return forecast(stored_observations(spark, data_dir), WEATHER_TRAINING_END)
+    return forecast(stored_observations(spark, data_dir), train_before)
 
 
-def predict_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_precipitation(
+    spark: SparkSession, data_dir: str, *, train_before: datetime = WEATHER_TRAINING_END
+) -> DataFrame:
     """The chance of precipitation for each report after training."""
-    return precipitation_chances(stored_observations(spark, data_dir), WEATHER_TRAINING_END)
+    return precipitation_chances(stored_observations(spark, data_dir), train_before)
 
 
-def predict_mirror_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_mirror_failures(
+    spark: SparkSession, data_dir: str, *, train_before: datetime = MIRROR_TRAINING_END
+) -> DataFrame:
     """The chance of failure for each mirror request after training."""
-    return failure_chances(read_table(spark, data_dir, "mirror_responses"), MIRROR_TRAINING_END)
+    return failure_chances(read_table(spark, data_dir, "mirror_responses"), train_before)
 
 
 def cluster_station_climates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,29 +2,44 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from obsmill.analytics.stations import property_summary
 from obsmill.monitoring import traffic
 from obsmill.operators import feed as steps
 from obsmill.operators.feed import Feed
-from obsmill.plans.inputs import recorded_feed
-from obsmill.sources.folders import materialize, scratch
+from obsmill.operators.ingest import SURFACE_REPORTS
+from obsmill.plans.inputs import feed_settings, output_folder
+from obsmill.sources.folders import materialize
 from obsmill.sources.tables import read_for_parsing, read_table
 from obsmill.warehouse.feed_runs import FeedRuns
 
 
 def _trace(spark: SparkSession, data_dir: str) -> tuple[Feed, DataFrame, DataFrame]:
-    feed = recorded_feed(spark, data_dir)
+    feed = feed_settings(spark, data_dir)
     messages = read_for_parsing(spark, data_dir, "raw_messages")
     screened = materialize(steps.screen(messages, feed), "screened")
     return feed, screened, steps.settle(screened, feed)
 
 
-def messages_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the verified, deduplicated observations of all raw messages, and read them back."""
-    runs = FeedRuns(scratch(spark, "feed"))
-    runs.run(read_for_parsing(spark, data_dir, "raw_messages"), recorded_feed(spark, data_dir))
+def messages_to_observations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    subscription: str = SURFACE_REPORTS,
+    clock: datetime | None = None,
+    live_mirrors: bool = False,
+) -> DataFrame:
+    """Store the verified, deduplicated observations of all raw messages, and read them back.
+
+    The dead letters of all stages and the run's counters, stamped with `clock`, are stored too.
+    """
+    feed = feed_settings(spark, data_dir, subscription, live_mirrors)
+    runs = FeedRuns(output_folder(spark, output))
+    runs.run(read_for_parsing(spark, data_dir, "raw_messages"), feed, clock)
     return runs.observations()
 
 

@@ -1,4 +1,4 @@
-"""The inputs that several jobs take from a data folder."""
+"""The inputs and outputs that several jobs have in common."""
 
 from __future__ import annotations
 
@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from obsmill.operators import content, decode, dedup, flatten
 from obsmill.operators.feed import Feed
+from obsmill.operators.ingest import SURFACE_REPORTS
 from obsmill.operators.stage import Stage
 from obsmill.sources.descriptors import DescriptorTables
-from obsmill.sources.mirrors import RecordedMirrors
+from obsmill.sources.folders import Folder, scratch
+from obsmill.sources.http_mirrors import HttpMirrors
+from obsmill.sources.mirrors import Mirrors, RecordedMirrors
 from obsmill.sources.tables import read_table
+from obsmill.warehouse.loader import Warehouse
+
+
+def output_folder(spark: SparkSession, output: str | None) -> Folder:
+    return Folder(spark, output) if output else scratch(spark, "output")
 
 
 def stored_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,15 +28,37 @@ def recorded_mirrors(spark: SparkSession, data_dir: str) -> RecordedMirrors:
     return RecordedMirrors(read_table(spark, data_dir, "mirror_responses"))
 
 
-def recorded_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(recorded_mirrors(spark, data_dir), DescriptorTables.read(spark, data_dir))
+def feed_settings(
+    spark: SparkSession,
+    data_dir: str,
+    subscription: str = SURFACE_REPORTS,
+    live_mirrors: bool = False,
+) -> Feed:
+    tables = DescriptorTables.read(spark, data_dir)
+    return Feed(_mirrors(spark, data_dir, live_mirrors), tables, subscription)
 
 
-def stages_by_input(spark: SparkSession, data_dir: str) -> dict[str, Stage]:
+def stages_by_input(
+    spark: SparkSession, data_dir: str, live_mirrors: bool = False
+) -> dict[str, Stage]:
     """Stages 2 to 5, by the name of the log that each reads."""
     return {
         "notification_log": dedup.dedup_stage(),
-        "pending_log": content.content_stage(recorded_mirrors(spark, data_dir)),
+        "pending_log": content.content_stage(_mirrors(spark, data_dir, live_mirrors)),
         "content_log": decode.decode_stage(DescriptorTables.read(spark, data_dir, meanings=True)),
         "feature_log": flatten.flatten_stage(),
     }
+
+
+def marked_warehouse(
+    spark: SparkSession, data_dir: str, output: str | None, history: DataFrame | None = None
+) -> Warehouse:
+    """A warehouse that starts at the data folder's marks, unless it has its own already."""
+    warehouse = Warehouse(output_folder(spark, output), history)
+    if not warehouse.offsets.batches():
+        warehouse.set_marks(read_table(spark, data_dir, "load_offsets"))
+    return warehouse
+
+
+def _mirrors(spark: SparkSession, data_dir: str, live: bool) -> Mirrors:
+    return HttpMirrors() if live else recorded_mirrors(spark, data_dir)

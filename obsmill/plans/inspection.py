@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsmill.operators import content, decode, framing, reports, validation
+from obsmill.operators import content, decode, framing, measurements, reports, validation
 from obsmill.operators.flatten import typed_observations
 from obsmill.operators.notifications import typed_notifications
 from obsmill.schemas import POSITION
@@ -52,6 +52,11 @@ def check_link_security(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.link_security_verdicts(read_for_parsing(spark, data_dir, "notification_log"))
 
 
+def schema_fault_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, how many notifications break each schema rule."""
+    return validation.fault_summary(read_for_parsing(spark, data_dir, "notification_log"))
+
+
 def decode_inline_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and SHA-256 of each inline payload, whatever its encoding."""
     return content.inline_contents(read_for_parsing(spark, data_dir, "pending_log"))
@@ -89,15 +94,15 @@ def decode_compressed_bulletins(spark: SparkSession, data_dir: str) -> DataFrame
 def measurement_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualifiers in force for each measurement, such as station name and sensor height."""
     tables = DescriptorTables.read(spark, data_dir, meanings=True)
-    measured = reports.measurements(_unpacked(spark, data_dir, tables, reports.ORDINARY), tables)
-    return reports.qualifier_rows(measured, tables)
+    return measurements.qualifier_rows(_unpacked(spark, data_dir, tables, reports.ORDINARY), tables)
 
 
 def measurement_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instant or period that each measurement describes."""
     tables = DescriptorTables.read(spark, data_dir)
-    measured = reports.measurements(_unpacked(spark, data_dir, tables, reports.ORDINARY), tables)
-    return measured.where("element_index IS NOT NULL").select(
+    listed = measurements.list_measurements(_unpacked(spark, data_dir, tables, reports.ORDINARY))
+    rows = measurements.measurement_rows(listed, tables).where("element_index IS NOT NULL")
+    return rows.select(
         *reports.ELEMENT_KEY, "observed_property", "period_start", "period_end", "phenomenon_time"
     )
 

@@ -1,13 +1,15 @@
-"""Reports on brokers, publishers and mirrors."""
+"""Reports on brokers, publishers, mirrors and logs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsmill.monitoring import deliveries, mirrors, sketches, traffic
+from obsmill.monitoring import deliveries, logs, mirrors, reports, sketches, traffic
 from obsmill.operators.content import needing_download
 from obsmill.operators.downloads import attempts
 from obsmill.plans.inputs import recorded_mirrors, stored_observations
+from obsmill.schemas import LOGS
+from obsmill.sources.descriptors import DescriptorTables
 from obsmill.sources.tables import read_for_parsing, read_table
 
 CANDIDATE_SUBSCRIPTIONS = (
@@ -77,6 +79,33 @@ def notice_payload_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.mismatches(stored_observations(spark, data_dir))
 
 
+def notice_position_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, how often a notification places its station elsewhere than the report does."""
+    log = read_for_parsing(spark, data_dir, "content_log")
+    return reports.position_mismatches(log, DescriptorTables.read(spark, data_dir))
+
+
+def correction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per property, how often, how much and how late corrections change a value."""
+    return deliveries.correction_changes(stored_observations(spark, data_dir))
+
+
+def unknown_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The descriptors that reports use and the decoding tables lack."""
+    tables = (read_table(spark, data_dir, name) for name in ("bufr_elements", "bufr_sequences"))
+    return reports.unknown_descriptors(read_for_parsing(spark, data_dir, "content_log"), *tables)
+
+
+def log_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each log's records are spread over its partitions."""
+    return logs.partition_balance({name: read_table(spark, data_dir, name) for name in LOGS})
+
+
+def flat_field_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and column, how many flat records load with a null, and why."""
+    return logs.field_losses(read_for_parsing(spark, data_dir, "observation_log"))
+
+
 def approx_distinct_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct stations and data ids per topic and day, per topic and overall."""
     return sketches.distinct_traffic(stored_observations(spark, data_dir))

@@ -1,4 +1,7 @@
-"""Each processing stage run on its own log."""
+"""Each processing stage run once on its own log.
+
+An `output` folder that already holds the run is left as it is.
+"""
 
 from __future__ import annotations
 
@@ -7,71 +10,95 @@ from pyspark.sql import DataFrame, SparkSession
 from obsmill.operators import content, decode, dedup, flatten, ingest
 from obsmill.operators.rekey import rekey_by_mirror
 from obsmill.operators.stage import Stage, error_log, run_stage
-from obsmill.plans.inputs import recorded_mirrors, stages_by_input
+from obsmill.plans.inputs import output_folder, recorded_mirrors, stages_by_input
 from obsmill.schemas import FLAT_OBSERVATION, LOG_RECORD, POSITION
 from obsmill.sources.descriptors import DescriptorTables
-from obsmill.sources.folders import scratch
+from obsmill.sources.http_mirrors import HttpMirrors
 from obsmill.sources.logs import FolderSink, read_dead_letters
 from obsmill.sources.stored import BatchTable
 from obsmill.sources.tables import read_for_parsing
 
 
-def _run(stage: Stage, spark: SparkSession, data_dir: str, table: str) -> FolderSink:
-    sink = FolderSink(scratch(spark, stage.name))
-    run_stage(stage, read_for_parsing(spark, data_dir, table), sink)
+def _run(stage: Stage, records: DataFrame, output: str | None) -> FolderSink:
+    sink = FolderSink(output_folder(records.sparkSession, output))
+    run_stage(stage, records, sink)
     return sink
 
 
-def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_messages(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    subscription: str = ingest.SURFACE_REPORTS,
+) -> DataFrame:
     """Write the subscribed messages to a keyed log, and list what became of each."""
-    sink = _run(ingest.ingest_stage(), spark, data_dir, "raw_messages")
+    messages = read_for_parsing(spark, data_dir, "raw_messages")
+    sink = _run(ingest.ingest_stage(subscription), messages, output)
     return sink.read(ingest.REPORT).select(*ingest.REPORT)
 
 
-def validate_and_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_and_dedup(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Keep the first valid notification of each data id, with the mirror links of all copies."""
-    sink = _run(dedup.dedup_stage(), spark, data_dir, "notification_log")
+    sink = _run(dedup.dedup_stage(), read_for_parsing(spark, data_dir, "notification_log"), output)
     return sink.accepted(dedup.REPORT).select(*dedup.REPORT)
 
 
-def fetch_and_verify_content(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_and_verify_content(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Obtain and verify each notification's payload, and list route and outcome."""
     stage = content.content_stage(recorded_mirrors(spark, data_dir))
-    outcomes = _run(stage, spark, data_dir, "pending_log").read(content.REPORT)
-    return outcomes.where("route != 'none'").select(*POSITION, *content.REPORT)
+    return content.outcomes(_run(stage, read_for_parsing(spark, data_dir, "pending_log"), output))
+
+
+def fetch_from_live_mirrors(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Obtain and verify each payload like `fetch_and_verify_content`, but download over HTTP."""
+    stage = content.content_stage(HttpMirrors())
+    return content.outcomes(_run(stage, read_for_parsing(spark, data_dir, "pending_log"), output))
 
 
-def replay_integrity_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_integrity_failures(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Look for a mirror with the right bytes for each payload that failed verification."""
     stage = content.replay_stage(recorded_mirrors(spark, data_dir))
-    outcomes = _run(stage, spark, data_dir, "pending_log").read(content.REPLAY_REPORT)
-    return outcomes.select(*POSITION, *content.REPLAY_REPORT)
+    sink = _run(stage, read_for_parsing(spark, data_dir, "pending_log"), output)
+    return sink.read(content.REPLAY_REPORT).select(*POSITION, *content.REPLAY_REPORT)
 
 
-def decode_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_reports(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Expand each binary report into one feature per measurement."""
     stage = decode.decode_stage(DescriptorTables.read(spark, data_dir, meanings=True))
-    features = _run(stage, spark, data_dir, "content_log").accepted(decode.REPORT)
-    return features.select("source.*", *decode.FEATURE)
+    sink = _run(stage, read_for_parsing(spark, data_dir, "content_log"), output)
+    return sink.accepted(decode.REPORT).select("source.*", *decode.FEATURE)
 
 
-def flatten_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_observations(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Turn each feature and its notification into a flat observation row."""
-    rows = _run(flatten.flatten_stage(), spark, data_dir, "feature_log").accepted(FLAT_OBSERVATION)
+    sink = _run(flatten.flatten_stage(), read_for_parsing(spark, data_dir, "feature_log"), output)
+    rows = sink.accepted(FLAT_OBSERVATION)
     return rows.selectExpr(*POSITION, "record_key AS flat_key", *FLAT_OBSERVATION)
 
 
-def run_custom_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_custom_stage(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Run a caller-defined stage, here one that keys notifications by their first mirror."""
-    sink = _run(Stage("rekey", rekey_by_mirror), spark, data_dir, "pending_log")
+    log = read_for_parsing(spark, data_dir, "pending_log")
+    sink = _run(Stage("rekey", rekey_by_mirror), log, output)
     return sink.read({"reason": "string"}).selectExpr(*POSITION, "record_key AS new_key", "reason")
 
 
-def dead_letter_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_log(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Gather the rejects of stages 2 to 5 in one error log, each with its original record."""
     stages = stages_by_input(spark, data_dir)
     runs = [(stage, read_for_parsing(spark, data_dir, log)) for log, stage in stages.items()]
-    errors = BatchTable(scratch(spark, "errors"), LOG_RECORD)
+    errors = BatchTable(output_folder(spark, output), LOG_RECORD)
     errors.write(error_log(runs), batch=0)
     return read_dead_letters(errors.read())
 

@@ -1,42 +1,67 @@
-"""The streaming jobs, each run until it has caught up with a table of the data folder."""
+"""The streaming jobs, each following a table of the data folder.
+
+A job stops once it has caught up, unless it is told to take a batch `every` so often.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from obsmill.operators.flatten import flatten_stage
-from obsmill.operators.stage import run_stage
-from obsmill.plans.inputs import recorded_feed, recorded_mirrors, stages_by_input
-from obsmill.schemas import FLAT_OBSERVATION, POSITION
-from obsmill.sources.folders import scratch
-from obsmill.sources.logs import ACCEPTED, REJECTED, FolderSink, replay_in_segments
+from obsmill.operators.ingest import SURFACE_REPORTS
+from obsmill.operators.stage import Stage, run_stage
+from obsmill.plans.inputs import (
+    feed_settings,
+    marked_warehouse,
+    output_folder,
+    recorded_mirrors,
+    stages_by_input,
+)
+from obsmill.schemas import FLAT_OBSERVATION, LOGS, POSITION
+from obsmill.sources import logs
+from obsmill.sources.folders import Folder, scratch
+from obsmill.sources.logs import ACCEPTED, REJECTED, FolderSink, KafkaSink, LogSink
 from obsmill.sources.tables import read_table, stream_table
 from obsmill.streaming.cache_delay import CacheDelays
 from obsmill.streaming.conditions import HourlyStatistics, LatestConditions
 from obsmill.streaming.feed import FeedStream
 from obsmill.streaming.health import ContentHealth, TopicSilences
 from obsmill.streaming.loading import start_loading
-from obsmill.streaming.runner import UNTIL_CAUGHT_UP, start, start_stage
+from obsmill.streaming.runner import UNTIL_CAUGHT_UP, run_together, start, start_stage, trigger_of
 from obsmill.streaming.sessions import CopySessions
 from obsmill.warehouse.loader import Warehouse
 
+ERROR_TOPIC = "error_log"
+
 
-def stream_messages_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_messages_to_observations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    subscription: str = SURFACE_REPORTS,
+    live_mirrors: bool = False,
+) -> DataFrame:
     """The observation table after streaming the raw messages, with copies merged per poll."""
-    job = FeedStream(scratch(spark, "feed-stream"), recorded_feed(spark, data_dir))
-    job.catch_up(stream_table(spark, data_dir, "raw_messages"))
+    feed = feed_settings(spark, data_dir, subscription, live_mirrors)
+    job = FeedStream(output_folder(spark, output), feed)
+    job.follow(stream_table(spark, data_dir, "raw_messages"), every)
     return job.observations()
 
 
-def stream_load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_observations(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Load the flat log continuously into an empty table, starting at the stored marks."""
-    warehouse = Warehouse(scratch(spark, "warehouse"))
-    warehouse.set_marks(read_table(spark, data_dir, "load_offsets"))
+    warehouse = marked_warehouse(spark, data_dir, output)
     log = stream_table(spark, data_dir, "observation_log")
-    start_loading(log, warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    start_loading(log, warehouse, trigger_of(every)).awaitTermination()
     return warehouse.observations()
 
 
@@ -48,7 +73,7 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch(spark, "drill")
     stage, sink, checkpoint = flatten_stage(), FolderSink(folder / "flat"), folder / "checkpoint"
     features = read_table(spark, data_dir, "feature_log")
-    log = replay_in_segments(features, folder / "input", batches=2)
+    log = logs.replay_in_segments(features, folder / "input", batches=2)
 
     def write_then_stop(records: DataFrame, batch: int) -> None:
         run_stage(stage, records, sink, batch)
@@ -70,74 +95,117 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_on_live_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run stages 2 to 6 side by side, each following its own log, and count what each passed on."""
-    folder = scratch(spark, "live")
-    warehouse = Warehouse(folder / "warehouse")
-    sinks, running = {}, []
-    try:
-        for name, stage in stages_by_input(spark, data_dir).items():
-            sink = sinks[stage.name] = FolderSink(folder / stage.name)
-            log, checkpoint = stream_table(spark, data_dir, name), folder / "positions" / stage.name
-            running.append(start_stage(stage, log, sink, checkpoint, UNTIL_CAUGHT_UP))
-        flat_log = stream_table(spark, data_dir, "observation_log")
-        running.append(start_loading(flat_log, warehouse, UNTIL_CAUGHT_UP))
-        for query in running:
-            query.awaitTermination()
-    finally:
-        for query in running:
-            query.stop()
+def run_on_live_logs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    live_mirrors: bool = False,
+) -> DataFrame:
+    """Run stages 2 to 6 side by side, each following its own log, and count their records."""
+    folder, stages = output_folder(spark, output), stages_by_input(spark, data_dir, live_mirrors)
+    sinks = {log: FolderSink(folder / stage.name) for log, stage in stages.items()}
+    warehouse = _run_stages(stages, partial(stream_table, spark, data_dir), sinks, folder, every)
+    errors = reduce(DataFrame.union, (sink.rejected() for sink in sinks.values()))
+    accepted = {stages[log].name: sink.accepted() for log, sink in sinks.items()}
+    accepted["load"] = warehouse.observations()
     outcomes = [
-        *(
-            sink.read({"reason": "string"}).selectExpr(f"'{name}' AS stage", "channel", "reason")
-            for name, sink in sinks.items()
-        ),
-        warehouse.observations().selectExpr("'load'", f"'{ACCEPTED}'", "NULL"),
+        logs.read_dead_letters(errors).selectExpr("stage", f"'{REJECTED}' AS channel", "reason"),
         warehouse.quarantine.read().selectExpr("'load'", f"'{REJECTED}'", "'unreadable'"),
+        *(rows.selectExpr(f"'{name}'", f"'{ACCEPTED}'", "NULL") for name, rows in accepted.items()),
     ]
     counts = reduce(DataFrame.union, outcomes).groupBy("stage", "channel", "reason").count()
     return counts.withColumnRenamed("count", "records")
 
 
-def stream_dedup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_on_kafka(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    servers: str,
+    output: str,
+    every: str | None = None,
+    live_mirrors: bool = False,
+) -> DataFrame:
+    """Run stages 2 to 6 between Kafka topics named after the logs, and return the load marks.
+
+    Each stage writes to the next one's topic, and its dead letters to the shared `error_log`. Needs
+    Spark's Kafka connector. The data folder supplies only the descriptor tables and recordings.
+    """
+    stages = stages_by_input(spark, data_dir, live_mirrors)
+    sinks = {log: KafkaSink(servers, following, ERROR_TOPIC) for log, following in pairwise(LOGS)}
+    follow = partial(logs.stream_kafka_log, spark, servers)
+    return _run_stages(stages, follow, sinks, Folder(spark, output), every).marks()
+
+
+def _run_stages(
+    stages: Mapping[str, Stage],
+    follow: Callable[[str], DataFrame],
+    sinks: Mapping[str, LogSink],
+    folder: Folder,
+    every: str | None,
+) -> Warehouse:
+    trigger, warehouse = trigger_of(every), Warehouse(folder / "warehouse")
+    starts = [
+        partial(start_stage, stage, follow(log), sinks[log], folder / "positions" / log, trigger)
+        for log, stage in stages.items()
+    ]
+    run_together([*starts, partial(start_loading, follow("observation_log"), warehouse, trigger)])
+    return warehouse
+
+
+def stream_dedup_sessions(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Sessions of copies per data id, each with its first copy and all mirror links."""
-    job = CopySessions(scratch(spark, "sessions"))
-    job.catch_up(stream_table(spark, data_dir, "notification_log"))
+    job = CopySessions(output_folder(spark, output))
+    job.follow(stream_table(spark, data_dir, "notification_log"), every)
     job.finish()
     return job.sessions()
 
 
-def stream_content_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_content_health(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Hourly counts of download and verification outcomes."""
-    job = ContentHealth(scratch(spark, "content-health"), recorded_mirrors(spark, data_dir))
-    job.catch_up(stream_table(spark, data_dir, "pending_log"))
+    job = ContentHealth(output_folder(spark, output), recorded_mirrors(spark, data_dir))
+    job.follow(stream_table(spark, data_dir, "pending_log"), every)
     return job.counts()
 
 
-def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_conditions(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """The latest value of every station and property."""
-    job = LatestConditions(scratch(spark, "conditions"))
-    job.catch_up(stream_table(spark, data_dir, "observation_log"))
+    job = LatestConditions(output_folder(spark, output))
+    job.follow(stream_table(spark, data_dir, "observation_log"), every)
     return job.conditions()
 
 
-def stream_hourly_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_statistics(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Hourly statistics per topic and property, kept right under repeats and late reports."""
-    job = HourlyStatistics(scratch(spark, "hourly"))
-    job.catch_up(stream_table(spark, data_dir, "observation_log"))
+    job = HourlyStatistics(output_folder(spark, output))
+    job.follow(stream_table(spark, data_dir, "observation_log"), every)
     return job.statistics()
 
 
-def stream_topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_topic_silences(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """The times at which a topic was silent for more than five minutes."""
-    job = TopicSilences(scratch(spark, "silences"))
+    job = TopicSilences(output_folder(spark, output))
     messages = stream_table(spark, data_dir, "raw_messages")
-    job.catch_up(messages.select("message_id", "topic", "received_at"))
+    job.follow(messages.select("message_id", "topic", "received_at"), every)
     return job.alerts()
 
 
-def stream_origin_cache_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_origin_cache_delay(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """For each publisher's own announcement, how often and how soon the mirrors repeated it."""
-    job = CacheDelays(scratch(spark, "cache-delays"))
-    job.catch_up(stream_table(spark, data_dir, "raw_messages"))
+    job = CacheDelays(output_folder(spark, output))
+    job.follow(stream_table(spark, data_dir, "raw_messages"), every)
     return job.delays()

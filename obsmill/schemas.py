@@ -1,9 +1,11 @@
-"""Declared schemas of the feed, as ordered maps from column name to Spark type."""
+"""Declared schemas of the feed's tables, and the shapes that its JSON records usually have."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+from obsmill.functions.documents import JsonReader
+
 Schema = Mapping[str, str]
 
 POSITION = ("partition_id", "koffset")
@@ -75,13 +77,12 @@ BUFR_SEQUENCE = {"fxxyyy": "string", "members": "array<string>"}
 
 BUFR_CODE = {"fxxyyy": "string", "code_figure": "int", "meaning": "string"}
 
+# The inputs of stages 2 to 6, in order.
+LOGS = ("notification_log", "pending_log", "content_log", "feature_log", "observation_log")
+
 TABLES: Mapping[str, Schema] = {
     "raw_messages": RAW_MESSAGE,
-    "notification_log": LOG_RECORD,
-    "pending_log": LOG_RECORD,
-    "content_log": LOG_RECORD,
-    "feature_log": LOG_RECORD,
-    "observation_log": LOG_RECORD,
+    **dict.fromkeys(LOGS, LOG_RECORD),
     "mirror_responses": MIRROR_RESPONSE,
     "observations": OBSERVATION,
     "load_offsets": LOAD_OFFSET,
@@ -91,6 +92,54 @@ TABLES: Mapping[str, Schema] = {
 }
 
 
+def _texts(*keys: str) -> dict[str, str]:
+    return dict.fromkeys(keys, "string")
+
+
+_ANNOUNCEMENT = _texts("data_id", "pubtime", "datetime", "wigos_station_identifier")
+_RECEIPT = _texts("time_received", "broker", "topic")
+
+NOTIFICATION_JSON = JsonReader(
+    {
+        **_texts("id", "type", "version"),
+        "conformsTo": ["string"],
+        "geometry": {"type": "string", "coordinates": ["double"]},
+        "properties": {
+            **_ANNOUNCEMENT,
+            **_texts("start_datetime", "end_datetime", "metadata_id", "producer"),
+            "cache": "boolean",
+            "integrity": _texts("method", "value"),
+            "content": {**_texts("encoding", "value"), "size": "double"},
+        },
+        # Access schemes are rare and free-form. Declaring them as text leaves them to the variant.
+        "links": [
+            {**_texts("rel", "href", "type", "hreflang", "title", "security"), "length": "double"}
+        ],
+        "_meta": {**_RECEIPT, "cache_links": ["string"]},
+    }
+)
+
+FEATURE_PAIR_JSON = JsonReader(
+    {
+        "notification": {"properties": _ANNOUNCEMENT, "_meta": _RECEIPT},
+        "data": {
+            "geometry": {"coordinates": ["double"]},
+            "properties": {
+                **_texts("wigos_station_identifier", "resultTime", "phenomenonTime"),
+                **_texts("name", "units"),
+                "value": "double",
+            },
+        },
+    },
+    null_is_absent=True,
+)
+
+FLAT_JSON = JsonReader(
+    {name: "string" if kind == "timestamp" else kind for name, kind in FLAT_OBSERVATION.items()},
+    null_is_absent=True,
+)
+
+
 def ddl(schema: Schema) -> str:
     """The schema as the DDL text that Spark's readers accept."""
     return ", ".join(f"{name} {data_type}" for name, data_type in schema.items())

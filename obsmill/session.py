@@ -1,4 +1,4 @@
-"""Session settings that the results depend on."""
+"""Session settings that the jobs depend on."""
 
 from __future__ import annotations
 
@@ -7,18 +7,31 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-SQL_SETTINGS = {
+REQUIRED_SETTINGS = {
     # Every date, hour and zoneless timestamp in the feed is UTC.
     "spark.sql.session.timeZone": "UTC",
     # Of a JSON key given twice the last counts; by default Spark rejects the whole text.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+DEFAULT_SETTINGS = {
+    # A task writes its records and its dead letters side by side instead of sorting them apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Stream state lives on the executors' disks, so that it can outgrow their memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required SQL settings to a session that someone else may have opened."""
-    for name, value in SQL_SETTINGS.items():
+    """Apply the required settings to a session, and the defaults that its owner hasn't set."""
+    for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

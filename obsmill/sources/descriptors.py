@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from obsmill.functions.columns import constant
 from obsmill.sources.tables import read_table
 
 # A descriptor has 16 bits, so the format itself keeps these tables small, however large the feed.
@@ -67,6 +67,6 @@ def _bounded(table: DataFrame) -> list[Row]:
 
 def _look_up(values: dict, code: Column, value_type: str = "string") -> Column:
     """Look a descriptor up in a map that Catalyst folds into one literal."""
-    keys = F.from_json(F.lit(json.dumps(list(values))), "array<int>")
-    items = F.from_json(F.lit(json.dumps(list(values.values()))), f"array<{value_type}>")
+    keys = constant(list(values), "array<int>")
+    items = constant(list(values.values()), f"array<{value_type}>")
     return F.try_element_at(F.map_from_arrays(keys, items), code)

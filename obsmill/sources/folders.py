@@ -11,12 +11,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_parent: ContextVar[Folder | None] = ContextVar("scratch_parent", default=None)
+
 
 class Folder:
     """A path on any file system that Spark can reach."""
@@ -69,10 +72,14 @@ class Folder:
             self._fs.rename(swallowed._path, self._path)
             raise FileExistsError(target.uri)
 
+    def new_child(self, prefix: str) -> Folder:
+        """A child with a name that nothing else has."""
+        return self / f"{prefix}-{uuid.uuid4().hex}"
+
     @contextmanager
     def temporary_child(self, prefix: str = "_staging") -> Iterator[Folder]:
         """A new child that Spark's readers ignore, removed afterwards unless it was published."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        child = self.new_child(prefix)
         try:
             yield child
         finally:
@@ -80,29 +87,49 @@ class Folder:
 
     def session_child(self, prefix: str) -> Folder:
         """A new child that is removed when the application ends."""
-        child = (self / f"{prefix}-{uuid.uuid4().hex}").create()
+        child = self.new_child(prefix).create()
         self._fs.deleteOnExit(child._path)
         return child
 
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach. Only a local session may go without one."""
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+        return Folder(spark, configured)
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if configured is None and context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="obsmill-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="obsmill-"))
     return Folder(spark, context.getCheckpointDir())
 
 
 def scratch(spark: SparkSession, purpose: str) -> Folder:
-    """A new, empty folder in the shared folder that lasts as long as the application."""
+    """A new, empty folder in the shared folder.
+
+    It lasts to the end of the enclosing `scratch_scope`, or else as long as the application.
+    """
+    if parent := _scratch_parent.get():
+        return parent.new_child(purpose).create()
     return shared_folder(spark).session_child(purpose)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, so that a stream leaves none."""
+    with shared_folder(spark).temporary_child("scope") as parent:
+        token = _scratch_parent.set(parent)
+        try:
+            yield
+        finally:
+            _scratch_parent.reset(token)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into a scratch table, which outlives the loss of any executor."""
+    """Compute `rows` once into a scratch table, which outlives the loss of any executor.
+
+    The planner then also knows the table's true size, and broadcasts it only if that is small.
+    """
     table = scratch(rows.sparkSession, purpose) / "rows"
     rows.write.parquet(table.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.uri)

@@ -24,26 +24,32 @@ _ANSWER_TYPE = pa.struct(
     {"http_status": pa.int32(), "latency_ms": pa.float64(), "ok": pa.bool_(), "body": pa.binary()}
 )
 _NOT_TRIED = {"ok": False}
+_CHUNK_BYTES = 1024
 
 
 @dataclass(frozen=True)
 class HttpMirrors:
     """Requests each link at most once, with `tasks * connections` requests in flight at most.
 
+    By default there is one task per core. Give fewer to spare the mirrors a large cluster's load.
+
     Downloading is a side effect that recomputation would repeat with other results, so the answers
     are written to the shared folder before anything reads them.
     """
 
-    tasks: int = 32
+    tasks: int | None = None
     connections: int = 8
     open_session: Callable[[], requests.Session] = requests.Session
 
     def request_each(self, links: DataFrame) -> DataFrame:
-        return self._request(links.repartition(self.tasks), keys=())
+        return self._request(self._spread(links, ["url"]), keys=())
 
     def request_in_turn(self, links: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-        in_turn = links.repartition(self.tasks, *keys).sortWithinPartitions(*keys, order)
-        return self._request(in_turn, keys)
+        return self._request(self._spread(links, keys).sortWithinPartitions(*keys, order), keys)
+
+    def _spread(self, links: DataFrame, keys: Sequence[str]) -> DataFrame:
+        tasks = self.tasks or links.sparkSession.sparkContext.defaultParallelism
+        return links.repartition(tasks, *keys)
 
     def _request(self, links: DataFrame, keys: Sequence[str]) -> DataFrame:
         open_session, connections = self.open_session, self.connections
@@ -91,12 +97,22 @@ def _in_turn(session: requests.Session, urls: list[str | None], served: bool) ->
 
 
 def _get(session: requests.Session, url: str) -> dict:
-    started = time.monotonic()
+    started, timeout = time.monotonic(), TIMEOUT_MS / 1000
     try:
-        response = session.get(url, timeout=TIMEOUT_MS / 1000)
-        status, body = response.status_code, response.content
+        with session.get(url, timeout=timeout, stream=True) as response:
+            status = response.status_code
+            body = _body(response, started + timeout) if status < FIRST_ERROR_STATUS else None
     except (requests.RequestException, ValueError):
         status, body = None, None
-    ok = status is not None and status < FIRST_ERROR_STATUS
     latency_ms = (time.monotonic() - started) * 1000
-    return {"http_status": status, "latency_ms": latency_ms, "ok": ok, "body": body if ok else None}
+    return {"http_status": status, "latency_ms": latency_ms, "ok": body is not None, "body": body}
+
+
+def _body(response: requests.Response, deadline: float) -> bytes:
+    """The timeout of `requests` limits only silence, so a trickling mirror needs a deadline."""
+    body = bytearray()
+    for chunk in response.iter_content(_CHUNK_BYTES):
+        if time.monotonic() > deadline:
+            raise requests.Timeout(response.url)
+        body += chunk
+    return bytes(body)

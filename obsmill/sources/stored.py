@@ -12,11 +12,17 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from obsmill.schemas import Schema, ddl
 from obsmill.sources.folders import Folder
 
+WRITE_OPTIONS = {
+    "parquet": {"compression": "zstd"},
+    # String dictionaries double the time of writing and, after zstd, save only a tenth of the size.
+    "orc": {"compression": "zstd", "orc.dictionary.key.threshold": "0"},
+}
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -24,6 +30,9 @@ class _Table:
     schema: Schema
     file_format: str = "parquet"
 
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).options(**WRITE_OPTIONS[self.file_format])
+
     def _load(self, folders: Sequence[Folder], **options: str) -> DataFrame:
         spark = self.folder.spark
         if not folders:
@@ -62,8 +71,7 @@ class BatchTable(_Table):
             staging.publish_as(self.batch_folder(batch))
 
     def save(self, rows: DataFrame, staging: Folder, partition_by: Sequence[str] = ()) -> None:
-        writer = rows.write.format(self.file_format).partitionBy(*partition_by)
-        writer.save((staging / self.part).uri)
+        self.writer(rows).partitionBy(*partition_by).save((staging / self.part).uri)
 
     def write(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
         """Publish `rows` as a batch, unless an earlier attempt already has."""
@@ -73,7 +81,7 @@ class BatchTable(_Table):
 
     def read(self) -> DataFrame:
         """All batches. A schema that declares a `batch` column gets each row's number in it."""
-        every_batch = [self.folder / "batch=*" / self.part] if self.batches() else []
+        every_batch = [self.batch_folder(batch) / self.part for batch in self.batches()]
         return self._load(every_batch, basePath=self.folder.uri)
 
     def read_batch(self, batch: int) -> DataFrame:
@@ -108,8 +116,7 @@ class SlottedTable(_Table):
     def revise(self, rows: DataFrame, batch: int) -> None:
         """Make `rows` the content of the slots that their `slot` column names."""
         with self.folder.temporary_child() as staging:
-            writer = rows.hint("rebalance", "slot").write.format(self.file_format)
-            writer.partitionBy("slot").save(staging.uri)
+            self.writer(rows).partitionBy("slot").save(staging.uri)
             for written in staging.children("slot="):
                 snapshots = self._snapshots(_label(written))
                 snapshots.folder.create()
@@ -131,7 +138,7 @@ class Ledger(_Table):
         """Publish `rows` as a batch, unless an earlier attempt has, and read them back."""
         if batch not in self._spans():
             with self.folder.temporary_child("writing") as staging:
-                rows.select(*self.schema).write.format(self.file_format).save(staging.uri)
+                self.writer(rows.select(*self.schema)).save(staging.uri)
                 bounds = (f"coalesce(unix_seconds({edge}({time})), 0)" for edge in ("min", "max"))
                 first, last = self._load([staging]).selectExpr(*bounds).first()
                 staging.publish_as(self.folder / f"span={batch}_{first}_{last}")

@@ -7,14 +7,15 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from obsmill.functions.columns import evaluate_once, named, not_null, snap_to_zero
 from obsmill.functions.times import HOUR, seconds_between
 from obsmill.operators.flatten import read_flat_records
-from obsmill.schemas import OBSERVATION
+from obsmill.schemas import OBSERVATION, POSITION
 from obsmill.sources.folders import Folder
-from obsmill.sources.stored import Ledger, SlottedTable
-from obsmill.streaming.runner import StreamJob
+from obsmill.sources.stored import SlottedTable
+from obsmill.streaming.runner import EVERY_MINUTE, StreamJob, Trigger, start
 from obsmill.streaming.upsert import fold_into
 
 SENSOR = ("wigos_id", "observed_property")
@@ -71,35 +72,50 @@ class LatestConditions(StreamJob):
 class HourlyStatistics(StreamJob):
     """Statistics per topic, property and hour of observation that count each measurement once.
 
-    A repeat may come days after the original, so the measurements seen are kept in a ledger, and a
-    batch adds only those that the ledger lacks. A measurement is late until some record of it
-    proves to have been logged within `deadline`, in whatever order its records arrive.
+    Spark's stream state remembers the measurements seen, so a batch costs the same however long the
+    history is. A repeat may come days after the original, so by default none is forgotten. Give a
+    `memory` to bound the state; a repeat logged later than that may then count again.
+
+    A measurement is late until some record of it proves to have been logged within `deadline`.
     """
 
-    def __init__(self, folder: Folder, deadline: timedelta = 3 * HOUR):
+    def __init__(
+        self, folder: Folder, deadline: timedelta = 3 * HOUR, memory: timedelta | None = None
+    ):
         super().__init__(folder)
-        self._deadline = deadline
-        columns = {name: OBSERVATION[name] for name in MEASUREMENT}
-        self._seen = Ledger(folder / "measurements", {**columns, "timely": "boolean"})
+        self._deadline, self._memory = deadline, memory
         self._totals = SlottedTable(folder / "statistics", HOURLY_TOTAL)
 
+    def start(self, stream: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
+        # Parsing precedes the state here, so a batch of few files cannot be spread afterwards.
+        cores = stream.sparkSession.sparkContext.defaultParallelism
+        facts = self._new_facts(stream.repartition(cores, *POSITION))
+        return start(facts, self.process, self.checkpoint, trigger)
+
+    def _new_facts(self, log: DataFrame) -> DataFrame:
+        """A record shows that its measurement `exists`, and perhaps that it was `timely`.
+
+        Each fact passes only once, so the totals are the same in whatever order the records come.
+        """
+        in_time = seconds_between("result_time", "logged_at") <= self._deadline.total_seconds()
+        shown = F.when(in_time, F.lit(["exists", "timely"])).otherwise(F.lit(["exists"]))
+        records = _complete_rows(log, (*MEASUREMENT, "logged_at"), REQUIRED)
+        facts = records.withColumn("fact", F.explode(shown))
+        if self._memory is None:
+            return facts.drop("logged_at").dropDuplicates()
+        remembered = facts.withWatermark("logged_at", f"{self._memory.total_seconds()} seconds")
+        return remembered.dropDuplicatesWithinWatermark([*MEASUREMENT, "fact"])
+
     def process(self, rows: DataFrame, batch: int) -> None:
-        timely = seconds_between("result_time", "logged_at") <= self._deadline.total_seconds()
-        records = _complete_rows(rows, (*MEASUREMENT, "logged_at"), REQUIRED)
-        arrived = records.groupBy(*MEASUREMENT).agg(F.max(timely).alias("timely"))
-        arrived = self._seen.append(arrived, batch, "result_time")
-        known = self._seen.earlier(batch).groupBy(*MEASUREMENT).agg(F.max("timely").alias("was"))
-        same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in MEASUREMENT))
-        compared = arrived.alias("new").join(known.alias("old"), same, "left")
-        changes = compared.select("new.*", "was").selectExpr(
+        changes = rows.selectExpr(
             "meta_topic",
             "observed_property",
             "date_trunc('hour', result_time) AS hour_start",
-            "bigint(was IS NULL) AS measurements",
-            "bigint(timely AND was IS NOT TRUE) AS timely",
+            "bigint(fact = 'exists') AS measurements",
+            "bigint(fact = 'timely') AS timely",
             "observed_value AS min_value",
             "observed_value AS max_value",
-            "if(was IS NULL, observed_value, 0) AS value_sum",
+            "if(fact = 'exists', observed_value, 0) AS value_sum",
         )
         totals = named(
             measurements=F.sum("measurements"),

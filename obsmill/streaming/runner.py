@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from obsmill.operators.stage import Stage, run_stage
-from obsmill.sources.folders import Folder
+from obsmill.sources.folders import Folder, scratch_scope
 from obsmill.sources.logs import LogSink
 from obsmill.sources.tables import spread
 
@@ -18,6 +19,11 @@ EVERY_MINUTE: Trigger = {"processingTime": "1 minute"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 
+def trigger_of(every: str | None) -> Trigger:
+    """A batch at every interval, such as `1 minute`; without one, only until caught up."""
+    return {"processingTime": every} if every else UNTIL_CAUGHT_UP
+
+
 def start(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],
@@ -29,8 +35,13 @@ def start(
     The position is kept in `checkpoint`. After a stop, the last unfinished batch comes again with
     the same number and rows, so `handle` must give the same result when repeated.
     """
+
+    def handle_and_tidy(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(checkpoint.spark):
+            handle(rows, batch)
+
     writer = stream.writeStream.option("checkpointLocation", checkpoint.uri)
-    return writer.foreachBatch(handle).trigger(**trigger).start()
+    return writer.foreachBatch(handle_and_tidy).trigger(**trigger).start()
 
 
 def start_stage(
@@ -46,11 +57,23 @@ def start_stage(
     )
 
 
+def run_together(starts: Iterable[Callable[[], StreamingQuery]]) -> None:
+    """Start several streams and wait until all have ended. If one fails, the others are stopped."""
+    with ExitStack() as cleanup:
+        running = []
+        for start_one in starts:
+            running.append(start_one())
+            cleanup.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+
+
 class StreamJob:
     """A job that keeps its tables, and its position in the stream, in one folder."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self.checkpoint = folder / "checkpoint"
 
     def process(self, rows: DataFrame, batch: int) -> None:
         """Take one batch into the tables; taking it again must change nothing."""
@@ -60,8 +83,8 @@ class StreamJob:
         def handle(rows: DataFrame, batch: int) -> None:
             self.process(spread(rows), batch)
 
-        return start(stream, handle, self.folder / "checkpoint", trigger)
+        return start(stream, handle, self.checkpoint, trigger)
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process all input that is there now, and stop."""
-        self.start(stream, UNTIL_CAUGHT_UP).awaitTermination()
+    def follow(self, stream: DataFrame, every: str | None = None) -> None:
+        """Process all input that is there now and stop, or keep going at `every` interval."""
+        self.start(stream, trigger_of(every)).awaitTermination()

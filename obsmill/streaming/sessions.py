@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import named
-from obsmill.functions.documents import Json
 from obsmill.functions.times import HOUR, MINUTE, slot_number
 from obsmill.operators.dedup import merge_copies, with_cache_links
 from obsmill.operators.notifications import valid_notifications
@@ -92,11 +91,10 @@ class CopySessions(StreamJob):
         over = sessions.where(is_over)
         # The survivor log holds the text, so closed sessions go without it.
         bare = F.col("survivor").withField("record_json", F.lit(None).cast("string"))
-        notice = Json(F.try_parse_json("record_json"))
         survivors = (
             self._unannounced(over)
             .select("*", "survivor.*")
-            .withColumns({"record_key": F.col("data_id"), "record_json": with_cache_links(notice)})
+            .withColumns({"record_key": F.col("data_id"), "record_json": with_cache_links()})
         )
         with self._open.staged(step) as staging:
             self._open.save(sessions.where(~is_over), staging)

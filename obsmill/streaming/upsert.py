@@ -26,4 +26,5 @@ def fold_into(
     with cached(fold(rows)) as changes:
         slots = [value for (value,) in changes.select(slot.cast("string")).distinct().collect()]
         stored = table.read(slots, before=batch)
-        table.revise(fold(changes.unionByName(stored)).withColumn("slot", slot), batch)
+        revised = fold(changes.unionByName(stored)).withColumn("slot", slot)
+        table.revise(revised.hint("rebalance", "slot"), batch)

@@ -8,35 +8,29 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsmill.schemas import POSITION
+from obsmill.sources.folders import materialize
 from obsmill.warehouse.loader import Warehouse
+from obsmill.warehouse.positions import WORD, is_held, position_words, with_word_no
 
 
 def load_summary(warehouse: Warehouse, batch: int) -> DataFrame:
     """What one load did to each partition, read back from the warehouse."""
-
-    def per_partition(rows: DataFrame, *aggregates: str) -> DataFrame:
-        return rows.groupBy("partition_id").agg(*map(F.expr, aggregates))
-
-    parts = [
+    added = _per_partition(
+        warehouse.rows.read_batch(batch),
+        "count(*) AS rows_added",
+        "count(DISTINCT wigos_id) AS stations_added",
+        "max(result_time) AS latest_result_time",
+    )
+    accounts = _side_by_side(
         warehouse.offsets.latest(batch).selectExpr("partition_id", "max_offset AS old_offset"),
         warehouse.offsets.read_batch(batch).selectExpr("partition_id", "max_offset AS new_offset"),
-        per_partition(warehouse.quarantine.read_batch(batch), "count(*) AS rows_quarantined"),
-        per_partition(warehouse.observations(), "count(*) AS rows_stored"),
-        per_partition(
-            warehouse.rows.read_batch(batch),
-            "count(*) AS rows_added",
-            "count(DISTINCT wigos_id) AS stations_added",
-            "max(result_time) AS latest_result_time",
-        ),
-    ]
-    counts = ("rows_added", "rows_quarantined", "rows_stored", "stations_added")
-    return per_partition(
-        reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts),
-        "max(old_offset) AS old_offset",
-        "max(new_offset) AS new_offset",
-        *(f"coalesce(max({name}), 0) AS {name}" for name in counts),
-        "max(latest_result_time) AS latest_result_time",
+        _per_partition(warehouse.quarantine.read_batch(batch), "count(*) AS rows_quarantined"),
+        _per_partition(warehouse.observations(), "count(*) AS rows_stored"),
+        added,
+    )
+    counts = ["rows_added", "rows_quarantined", "rows_stored", "stations_added"]
+    return accounts.fillna(0, counts).select(
+        "partition_id", "old_offset", "new_offset", *counts, "latest_result_time"
     )
 
 
@@ -45,32 +39,26 @@ def reconcile(log: DataFrame, observations: DataFrame, marks: DataFrame) -> Data
 
     A record is lost if the table lacks it although its partition's mark has passed it.
     """
-    sightings = log.selectExpr(*POSITION, "logged_at", "0 AS stored").union(
-        observations.selectExpr(*POSITION, "NULL", "1")
+    marks = marks.select("partition_id", "max_offset")
+    words = materialize(position_words(observations), "positions")
+    state = F.when(is_held(), "loaded").when(F.expr("koffset <= max_offset"), "lost")
+    records = (
+        with_word_no(log)
+        .join(words, WORD, "left")
+        .join(marks, "partition_id", "left")
+        .withColumn("state", state.otherwise("backlog"))
     )
-    positions = sightings.groupBy(*POSITION).agg(
-        F.max("logged_at").alias("logged_at"), F.sum("stored").alias("stored")
+    logged = _per_partition(
+        records,
+        "count(*) AS log_records",
+        *(f"count_if(state = '{name}') AS {name}" for name in ("loaded", "lost", "backlog")),
+        "min(if(state = 'backlog', logged_at, NULL)) AS oldest_backlog",
     )
-    unloaded = "logged_at IS NOT NULL AND stored = 0"
-    waiting = f"{unloaded} AND (koffset <= max_offset) IS NOT TRUE"
-    totals = {
-        "log_records": "count(logged_at)",
-        "loaded": "count_if(logged_at IS NOT NULL AND stored > 0)",
-        "lost": f"count_if({unloaded} AND koffset <= max_offset)",
-        "backlog": f"count_if({waiting})",
-        "oldest_backlog": f"min(if({waiting}, logged_at, NULL))",
-        "stored_rows": "sum(stored)",
-        "surplus_rows": "sum(greatest(stored - 1, 0))",
-    }
-    marks = marks.select("partition_id", "max_offset")
-    # A marked partition without records still gets its row. An outer join would shuffle by partition.
-    idle = marks.selectExpr("*", "0L AS stored")
-    return (
-        positions.join(marks, "partition_id", "left")
-        .unionByName(idle, allowMissingColumns=True)
-        .groupBy("partition_id", "max_offset")
-        .agg(*(F.expr(sql).alias(name) for name, sql in totals.items()))
+    stored = _per_partition(
+        words, "sum(row_count) AS stored_rows", "sum(row_count - bit_count(bits)) AS surplus_rows"
     )
+    counts = ["log_records", "loaded", "lost", "backlog", "stored_rows", "surplus_rows"]
+    return _side_by_side(marks, logged, stored).fillna(0, counts)
 
 
 def count_recent(
@@ -86,3 +74,13 @@ def count_recent(
     return recent.agg(F.count("*").alias("recent_records")).select(
         as_of.alias("as_of"), cut_off.alias("cut_off"), "recent_records"
     )
+
+
+def _per_partition(rows: DataFrame, *aggregates: str) -> DataFrame:
+    return rows.groupBy("partition_id").agg(*map(F.expr, aggregates))
+
+
+def _side_by_side(*accounts: DataFrame) -> DataFrame:
+    """The full outer join of tables with one row per partition, in a single shuffle."""
+    stacked = reduce(lambda top, each: top.unionByName(each, allowMissingColumns=True), accounts)
+    return _per_partition(stacked, *(f"max({name}) AS {name}" for name in stacked.columns[1:]))

@@ -6,16 +6,23 @@ that share publication and receipt time. The best one is the latest correction a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from obsmill.operators.skew import SaltedGroups
 from obsmill.schemas import OBSERVATION, POSITION
 from obsmill.sources.folders import Folder, materialize
 from obsmill.sources.stored import BatchTable, SlottedTable
+from obsmill.warehouse.positions import not_held_by, position_words
 
 REPORT = ["wigos_id", "result_time", "notification_data_id"]
 DELIVERY = ["notification_pubtime", "meta_time_received"]
 
+# A file holds runs of 2^20 offsets, and a flooded report is cut into pieces of 2^8.
+RUN_BITS, PIECE_BITS = 20, 8
+# More rows than this on 64 neighbouring offsets are a flood of repeats.
+FLOODED_WORD = 1024
+
 _IN_REPORT = "wigos_id IS NOT NULL AND result_time IS NOT NULL AND notification_data_id != ''"
 
 
@@ -27,29 +34,36 @@ def _merit() -> Column:
 def drop_superseded(rows: DataFrame) -> DataFrame:
     """Keep each report's best delivery whole, and every row that belongs to no report.
 
-    The best is found by aggregation rather than a window, so a flooded report isn't sorted in one
-    task, and only the few reports with more than one delivery take part in the join.
+    Only the few reports with more than one delivery take part in the join.
     """
-    contested = (
-        rows.where(_IN_REPORT)
-        .groupBy(*REPORT)
-        .agg(F.max(_merit()).alias("best"), F.min(_merit()).alias("worst"))
-        .where("best != worst")
-    )
+    reports = SaltedGroups(rows, REPORT, piece=F.shiftright("koffset", PIECE_BITS))
+    merits = reports.totals(best=(F.max, _merit()), worst=(F.min, _merit()))
+    contested = materialize(merits.where(f"{_IN_REPORT} AND best != worst"), "contested")
     is_best = F.isnull("best") | (F.col("best") == _merit())
-    return rows.join(contested, REPORT, "left").where(is_best).select(*rows.columns)
+    return reports.join(contested, "left").where(is_best).select(*rows.columns)
 
 
 def compact(observations: DataFrame) -> DataFrame:
-    """Remove replaced and redelivered reports, and rows that were loaded twice."""
-    return drop_superseded(observations).dropDuplicates(list(POSITION))
+    """Remove replaced and redelivered reports, and rows that were loaded twice.
+
+    One shuffle, into runs of offsets per date, both brings repeated rows together and lays the
+    result out for writing. If a count shows that repeats would flood a run, they are removed by a
+    shuffle of their own first, which drops most of them before it sends anything.
+    """
+    rows = drop_superseded(observations)
+    if not position_words(observations).where(F.col("row_count") > FLOODED_WORD).isEmpty():
+        rows = _one_row_per(rows, *POSITION)
+    run = ("slot", "partition_id", "run_no")
+    runs = _dated(rows).withColumn("run_no", F.shiftright("koffset", RUN_BITS)).repartition(*run)
+    return _one_row_per(runs, *run, "koffset").select(*observations.columns)
 
 
 def merge_actions(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """For each report that `changes` touch, whether a merge inserts, replaces or keeps it."""
-    tagged = stored.selectExpr("*", "true AS old").unionByName(changes.selectExpr("*", "false AS old"))
     deliveries = (
-        tagged.where(_IN_REPORT)
+        stored.withColumn("old", F.lit(True))
+        .unionByName(changes.withColumn("old", F.lit(False)))
+        .where(_IN_REPORT)
         .groupBy(*REPORT, *DELIVERY)
         .agg(F.count_if("old").alias("old_rows"), F.count("*").alias("all_rows"))
     )
@@ -79,6 +93,9 @@ class CompactedTable:
     def __init__(self, folder: Folder):
         self._generations = BatchTable(folder, OBSERVATION, "orc")
 
+    def exists(self) -> bool:
+        return bool(self._generations.batches())
+
     def read(self) -> DataFrame:
         return self._current().read()
 
@@ -88,14 +105,22 @@ class CompactedTable:
             _by_date(staging.create()).revise(_dated(compact(observations)), batch=0)
 
     def merge(self, changes: DataFrame) -> DataFrame:
-        """Merge rows at distinct positions, rewriting only their dates; returns `merge_actions`."""
+        """Merge rows at distinct positions, and return the `merge_actions`.
+
+        Only the dates that gain a row are written again. Their stored rows are compacted already,
+        so they merely lose the reports that were replaced.
+        """
         table = self._current()
         changes = materialize(changes, "changes")
-        dates = [row.slot for row in _dated(changes).select("slot").distinct().collect()]
-        stored = table.read(dates)
-        unseen = changes.join(stored, list(POSITION), "left_anti")
-        table.revise(_dated(drop_superseded(stored.unionByName(unseen))), table.next_batch())
-        return merge_actions(stored, unseen)
+        stored = table.read(_dates(changes))
+        unseen = not_held_by(stored, changes)
+        actions = materialize(merge_actions(stored, unseen), "actions")
+        replaced = materialize(actions.where("action = 'replaced'"), "replaced")
+        gained = _without_losers(unseen, actions)
+        kept = _without_losers(table.read(_dates(gained)), replaced)
+        clustered = _dated(gained).hint("rebalance", "slot").sortWithinPartitions("slot", *POSITION)
+        table.revise(_dated(kept).unionByName(clustered), table.next_batch())
+        return actions
 
     def _current(self) -> SlottedTable:
         generation = max(self._generations.batches(), default=0)
@@ -108,3 +133,20 @@ def _by_date(folder: Folder) -> SlottedTable:
 
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "coalesce(string(date(result_time)), 'undated') AS slot")
+
+
+def _dates(rows: DataFrame) -> list[str]:
+    """The slots that rows fall in. The calendar bounds their number."""
+    return [row.slot for row in _dated(rows).select("slot").distinct().collect()]
+
+
+def _one_row_per(rows: DataFrame, *keys: str) -> DataFrame:
+    copy_no = F.row_number().over(Window.partitionBy(*keys).orderBy("ktimestamp"))
+    return rows.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
+
+
+def _without_losers(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """Drop the rows whose report `winners` lists with another delivery."""
+    best = winners.select(F.struct(*REPORT).alias("report"), _merit().alias("best"))
+    same_report = [F.col(name) == F.col(f"report.{name}") for name in REPORT]
+    return rows.join(best, [*same_report, F.col("best") != _merit()], "left_anti")

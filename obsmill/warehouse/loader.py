@@ -15,6 +15,7 @@ from obsmill.sources.folders import Folder, cached
 from obsmill.sources.stored import BatchTable
 from obsmill.sources.tables import spread
 from obsmill.warehouse.offsets import advance_marks, beyond_marks, first_marks, within_marks
+from obsmill.warehouse.positions import not_held_by
 
 LOG_VIEW = "typed_observation_log"
 LEASE = timedelta(minutes=10)
@@ -92,15 +93,17 @@ class Warehouse:
 
         `since` numbers the marks beyond which the records lie.
         """
+        records = spread(records)
         if self._reset_marker(since).exists():
-            for taken in (self.observations(), self.quarantine.read()):
-                records = records.join(taken, list(POSITION), "left_anti")
-        typed = read_flat_records(spread(records)).selectExpr(
-            *OBSERVATION, f"if(readable, NULL, struct({', '.join(LOG_RECORD)})) AS unreadable"
+            stored, quarantined = self.observations(), self.quarantine.read()
+            taken = stored.select(*POSITION).union(quarantined.select(*POSITION))
+            records = not_held_by(taken, records)
+        typed = read_flat_records(records).selectExpr(
+            *OBSERVATION, f"if(readable, NULL, struct({', '.join(LOG_RECORD)})) AS rejected"
         )
         with cached(typed):
-            self.rows.write(typed.where("unreadable IS NULL").drop("unreadable"), batch)
-            self.quarantine.write(typed.where("unreadable IS NOT NULL").select("unreadable.*"), batch)
+            self.rows.write(typed.where("rejected IS NULL").drop("rejected"), batch)
+            self.quarantine.write(typed.where("rejected IS NOT NULL").select("rejected.*"), batch)
 
     @contextmanager
     def exclusive(self) -> Iterator[None]:

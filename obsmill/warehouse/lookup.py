@@ -61,14 +61,12 @@ class LookupTable:
         self._versions = BatchTable(folder, {**OBSERVATION, "report_date": "date"}, "orc")
 
     def rebuild(self, observations: DataFrame) -> None:
-        clustered = (
-            observations.withColumn("report_date", F.to_date("result_time"))
-            .hint("rebalance", "report_date", "observed_property")
-            .sortWithinPartitions("report_date", "observed_property", "meta_topic", "wigos_id", "result_time")
-        )
+        order = ["report_date", "observed_property", "meta_topic", "wigos_id", "result_time"]
+        dated = observations.withColumn("report_date", F.to_date("result_time"))
+        clustered = dated.hint("rebalance", *order[:2]).sortWithinPartitions(*order)
         with self._versions.staged(self._versions.next_batch()) as staging:
-            writer = clustered.write.option("orc.bloom.filter.columns", "wigos_id,meta_topic")
-            writer.partitionBy("report_date").orc(staging.uri)
+            writer = self._versions.writer(clustered).partitionBy("report_date")
+            writer.option("orc.bloom.filter.columns", "wigos_id,meta_topic").save(staging.uri)
 
     def find(self, lookup: Lookup = Lookup()) -> DataFrame:
         return self._versions.latest().where(lookup.condition()).drop("report_date")

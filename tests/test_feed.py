@@ -4,7 +4,7 @@ from obsmill.monitoring.traffic import FATE_GROUPS
 from obsmill.operators.ingest import ingest_stage
 from obsmill.operators.stage import run_stage
 from obsmill.plans import feed
-from obsmill.plans.inputs import recorded_feed, stages_by_input
+from obsmill.plans.inputs import feed_settings, stages_by_input
 from obsmill.schemas import FLAT_OBSERVATION
 from obsmill.sources.logs import FolderSink
 from obsmill.sources.tables import read_table
@@ -72,7 +72,7 @@ def test_scorecard(spark, data):
 
 
 def test_rerun_leaves_the_same_tables(spark, awkward, folder):
-    runs, settings = FeedRuns(folder), recorded_feed(spark, awkward.path)
+    runs, settings = FeedRuns(folder), feed_settings(spark, awkward.path)
     messages = read_table(spark, awkward.path, "raw_messages")
     runs.run(messages, settings)
 

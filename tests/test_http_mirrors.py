@@ -1,11 +1,14 @@
 """Live downloads, with a stand-in session so that no request leaves the process."""
 
+import io
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
 import requests
 
 from obsmill.operators.content import fetch_and_verify
+from obsmill.sources import http_mirrors
 from obsmill.sources.http_mirrors import HttpMirrors
 from tests.support.builders import log_record, notification
 from tests.support.tables import frame
@@ -15,14 +18,16 @@ def made_up_web(journal):
     """Sessions that answer by a url's last word, and note every request in a file."""
 
     class Session(requests.Session):
-        def get(self, url, timeout):
+        def send(self, request, timeout, **_):
             assert timeout == 10
             with open(journal, "a") as file:
-                file.write(url + "\n")
-            if url.endswith("timeout"):
-                raise requests.Timeout(url)
-            status = 500 if url.endswith("error") else 200
-            return SimpleNamespace(status_code=status, content=b"report")
+                file.write(request.url + "\n")
+            if request.url.endswith("timeout"):
+                raise requests.Timeout(request.url)
+            response = requests.Response()
+            response.status_code = 500 if request.url.endswith("error") else 200
+            response.raw = io.BytesIO(b"report")
+            return response
 
     return Session
 
@@ -57,12 +62,21 @@ def test_each_link_is_tried_once_until_one_succeeds(spark, tmp_path, tiny_arrow_
 
 
 def test_every_link_can_be_requested(spark, tmp_path):
-    links = spark.createDataFrame([("a/good",), ("b/good",), ("c/error",), (None,)], "url string")
-    mirrors = HttpMirrors(tasks=1, open_session=made_up_web(str(tmp_path / "requests.txt")))
-    answers = {row.url: (row.ok, row.http_status, row.body) for row in mirrors.request_each(links).collect()}
-    assert answers == {
-        "a/good": (True, 200, b"report"),
-        "b/good": (True, 200, b"report"),
-        "c/error": (False, 500, None),
+    expected = {
+        "https://a.example/good": (True, 200, b"report"),
+        "https://b.example/good": (True, 200, b"report"),
+        "https://c.example/error": (False, 500, None),
+        "no-scheme/good": (False, None, None),
         None: (False, None, None),
     }
+    links = spark.createDataFrame([(url,) for url in expected], "url string")
+    mirrors = HttpMirrors(tasks=1, open_session=made_up_web(str(tmp_path / "requests.txt")))
+    answers = mirrors.request_each(links).collect()
+    assert {row.url: (row.ok, row.http_status, row.body) for row in answers} == expected
+
+
+def test_body_that_trickles_in_for_too_long_is_given_up(tmp_path, monkeypatch):
+    monkeypatch.setattr(http_mirrors, "time", SimpleNamespace(monotonic=count(step=11).__next__))
+    session = made_up_web(tmp_path / "requests.txt")()
+    answer = http_mirrors._get(session, "https://a.example/good")
+    assert (answer["ok"], answer["body"]) == (False, None)

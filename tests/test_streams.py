@@ -12,7 +12,7 @@ from statistics import fmean
 import pytest
 
 from obsmill.plans import streams
-from obsmill.plans.inputs import recorded_feed, recorded_mirrors
+from obsmill.plans.inputs import feed_settings, recorded_mirrors
 from obsmill.sources.tables import read_table, stream_table
 from obsmill.streaming.cache_delay import CacheDelays
 from obsmill.streaming.conditions import HourlyStatistics, LatestConditions
@@ -173,21 +173,21 @@ def test_stages_side_by_side(spark, data):
 )
 def test_result_does_not_depend_on_the_batches(folder, awkward, pieces, job_type, table, result, expected):
     for stream in pieces(table):
-        job_type(folder).catch_up(stream)
+        job_type(folder).follow(stream)
     assert_rows(result(job_type(folder)), expected(awkward))
 
 
 def test_content_health_counts_nothing_twice(spark, folder, awkward, pieces):
     job = ContentHealth(folder, recorded_mirrors(spark, awkward.path))
     for stream in pieces("pending_log"):
-        job.catch_up(stream)
+        job.follow(stream)
     assert_rows(job.counts(), content_counts(awkward))
 
 
 def test_feed_amends_polls_that_get_late_copies(spark, folder, awkward, pieces):
-    job = FeedStream(folder, recorded_feed(spark, awkward.path))
+    job = FeedStream(folder, feed_settings(spark, awkward.path))
     for stream in pieces("raw_messages"):
-        job.catch_up(stream)
+        job.follow(stream)
     run = plain.whole_run(awkward, POLL)
     assert_rows(job.observations(), run.rows)
     assert dict(job.counters().collect()) == plain.run_counters(awkward, POLL)
