@@ -62,7 +62,7 @@ def clipped_statistics(
     values = readings(observations, properties).select(*SENSOR, "observed_value")
     values = materialize(values, "sensor-values")
     sizes = values.groupBy(*SENSOR).agg(F.count("*").alias("total"))
-    busy = sizes.where(F.col("total") > values_per_row)
+    busy = materialize(sizes.where(F.col("total") > values_per_row), "busy-sensors")
     parts = [_clip_in_tasks(values.join(busy, SENSOR, "left_anti")), *_clip_in_passes(values, busy)]
     return reduce(DataFrame.unionByName, parts).select(
         *SENSOR,

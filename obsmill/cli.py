@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from obsmill.plans.catalogue import jobs
+from obsmill.session import session_builder
 
 
 def utc_time(text: str) -> datetime:
@@ -26,7 +27,7 @@ OPTIONS = {
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute', say"},
     "live_mirrors": {"action": "store_true", "help": "download over HTTP, not from recordings"},
     "jdbc_url": {"metavar": "URL", "help": "the database to fill, instead of an embedded one"},
-    "servers": {"metavar": "HOSTS", "help": "Kafka bootstrap servers"},
+    "servers": {"metavar": "HOSTS", "help": "keep the logs in Kafka, on these bootstrap servers"},
 }
 
 
@@ -41,12 +42,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="FOLDER", help="write the result here as Parquet")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    default=argparse.SUPPRESS,
-                    required=parameter.default is parameter.empty,
-                    **OPTIONS[parameter.name],
-                )
+                flag = f"--{parameter.name.replace('_', '-')}"
+                command.add_argument(flag, default=parameter.default, **OPTIONS[parameter.name])
     return parser
 
 
@@ -56,14 +53,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     name, save = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("obsmill").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or _open_session(name)
+    spark = SparkSession.getActiveSession() or session_builder(f"obsmill {name}").getOrCreate()
     result = jobs()[name](spark, **arguments)
     if save:
         result.write.parquet(save)
     else:
         result.show(truncate=48)
-
-
-def _open_session(job: str) -> SparkSession:
-    builder = SparkSession.builder.appName(f"obsmill {job}")
-    return builder.config("spark.ui.enabled", "false").getOrCreate()

@@ -185,7 +185,8 @@ def _place_columns(run: _Run, subsets: list, data: bytes, bit: int, end: int) ->
 
 def _bits(data: bytes, start: int, width: int) -> int:
     stop = start + width
-    return int.from_bytes(data[start >> 3 : (stop + 7) >> 3], "big") >> (-stop & 7) & (1 << width) - 1
+    whole_bytes = int.from_bytes(data[start >> 3 : (stop + 7) >> 3], "big")
+    return (whole_bytes >> (-stop & 7)) & ((1 << width) - 1)
 
 
 def _text(data: bytes, start: int, width: int) -> str | None:

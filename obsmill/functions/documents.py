@@ -179,10 +179,11 @@ class JsonReader:
             f"{' AND '.join(assurances)} AS _faithful",
             f"if(_faithful, NULL, try_parse_json({sealed_array})) AS _careful",
         )
+        intact = "try_variant_get(_careful, '$[1]', 'bigint') = _seal"
         parsed = evaluate_once(
             read,
             _usual=F.expr("if(_faithful, _quick, NULL)"),
-            _variant=F.expr("if(try_variant_get(_careful, '$[1]', 'long') = _seal, _careful, NULL)"),
+            _variant=F.expr(f"if({intact}, _careful, NULL)"),
         )
         return parsed, self._document
 
@@ -193,7 +194,8 @@ class JsonReader:
 
 def _spark_type(shape: Shape) -> str:
     if isinstance(shape, Mapping):
-        return f"struct<{', '.join(f'`{key}`: {_spark_type(each)}' for key, each in shape.items())}>"
+        fields = (f"`{key}`: {_spark_type(each)}" for key, each in shape.items())
+        return f"struct<{', '.join(fields)}>"
     return f"array<{_spark_type(shape[0])}>" if isinstance(shape, list) else shape
 
 

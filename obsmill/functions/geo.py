@@ -21,7 +21,7 @@ def is_valid_position(latitude: str = "latitude", longitude: str = "longitude")
 
 
 def degree_cell() -> list[Column]:
-    """The one-degree cell of a valid position; the north pole and 180° east have no cell of their own."""
+    """The one-degree cell of a valid position; 90° north and 180° east have none of their own."""
     return [
         F.expr("least(int(floor(latitude)), 89) AS cell_lat"),
         F.expr("if(longitude = 180, -180, int(floor(longitude))) AS cell_lon"),

@@ -41,7 +41,7 @@ def timeliness(observations: DataFrame) -> DataFrame:
         .groupBy(*keys, "lag_s")
         .agg(F.count("*").alias("times"))
     )
-    totals = lags.groupBy(*keys).agg(F.sum("times").alias("deliveries"), F.max("lag_s").alias("max_s"))
+    totals = lags.groupBy(*keys).agg(*named(deliveries=F.sum("times"), max_s=F.max("lag_s")))
     ranked = with_preceding(lags, keys, magnitude_block(F.col("lag_s")), ["lag_s"], F.sum, "times")
     reached = "100 * (coalesce(preceding, 0) + times)"
     return (

@@ -45,9 +45,8 @@ def field_losses(log: DataFrame) -> DataFrame:
     def losses(name: str, kind: str) -> Column:
         value = record[name]
         missing = value.is_absent() | value.is_null()
-        counts = named(
-            missing=F.count_if(missing), unreadable=F.count_if(value.typed(kind).isNull() & ~missing)
-        )
+        unreadable = value.typed(kind).isNull() & ~missing
+        counts = named(missing=F.count_if(missing), unreadable=F.count_if(unreadable))
         return F.struct(F.lit(name).alias("column_name"), *counts)
 
     columns = F.array(*(losses(name, kind) for name, kind in FLAT_OBSERVATION.items()))

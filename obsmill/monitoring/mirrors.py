@@ -40,7 +40,7 @@ def download_latency(attempts: DataFrame) -> DataFrame:
 
 
 def cache_reliability(log: DataFrame, mirrors: Mirrors) -> DataFrame:
-    """Per hour, how many downloads were wanted and how many tries they took; a mean of 1 is best."""
+    """Per hour, the downloads that were wanted and the tries they took; a mean of 1 is best."""
     wanted = needing_download(log).select(*POSITION, "logged_at", "links")
     return (
         download(wanted, mirrors)

@@ -33,8 +33,9 @@ def distinct_traffic(observations: DataFrame) -> DataFrame:
             ),
         )
     )
+    grain = "CASE grouping_id() WHEN 0 THEN 'topic_day' WHEN 1 THEN 'topic' ELSE 'all' END"
     grains = daily.rollup("meta_topic", "report_date").agg(
-        F.expr("CASE grouping_id() WHEN 0 THEN 'topic_day' WHEN 1 THEN 'topic' ELSE 'all' END AS grain"),
+        F.expr(grain).alias("grain"),
         F.sum("row_count").alias("row_count"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
     )
@@ -46,8 +47,9 @@ def value_quantiles(
 ) -> DataFrame:
     """Daily percentiles of each property, off by at most 1/`QUANTILE_ACCURACY` in rank."""
     fractions = [percent / 100 for percent in percents]
+    usable = not_null("observed_property", "result_time") & is_finite("observed_value")
     groups = (
-        observations.where(not_null("observed_property", "result_time") & is_finite("observed_value"))
+        observations.where(usable)
         .groupBy("observed_property", F.to_date("result_time").alias("report_date"))
         .agg(
             F.count("*").alias("value_count"),
@@ -72,5 +74,7 @@ def flooding_keys(log: DataFrame, share: float = 0.002) -> DataFrame:
         F.count("*").alias("total_records"),
         F.expr(f"approx_top_k(record_key, {most_keys}, {tracked}) AS frequent"),
     )
-    keys = summary.selectExpr("inline(frequent) AS (record_key, estimated_records)", "total_records")
+    keys = summary.selectExpr(
+        "inline(frequent) AS (record_key, estimated_records)", "total_records"
+    )
     return keys.where(F.col("estimated_records") >= 0.75 * share * F.col("total_records"))

@@ -79,7 +79,8 @@ def conflicting_copies(log: DataFrame) -> DataFrame:
         "stack(2, method, announced, NULL, pubtime) AS (method, choice)",
     )
     tallies = ballots.groupBy("data_id", "method", "choice").agg(
-        F.count("method").alias("votes"), F.expr("min(if(method IS NULL, NULL, arrival)) AS arrival")
+        F.count("method").alias("votes"),
+        F.expr("min(if(method IS NULL, NULL, arrival)) AS arrival"),
     )
     ids = tallies.groupBy("data_id").agg(
         F.sum("votes").alias("copies"),

@@ -57,8 +57,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def drawn(end: str) -> str:
         return f"named_struct('lot', xxhash64({seed}, {end}), 'node', {end})"
 
-    best = edges.selectExpr("explode(array(a, b)) AS node", f"least({drawn('a')}, {drawn('b')}) AS best")
-    return best.groupBy("node").agg(F.min("best")["node"].alias("leader"))
+    best = f"least({drawn('a')}, {drawn('b')}) AS best"
+    offers = edges.selectExpr("explode(array(a, b)) AS node", best)
+    return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

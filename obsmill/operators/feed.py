@@ -129,7 +129,7 @@ def settle(screened: DataFrame, feed: Feed) -> DataFrame:
         "meta_time_received": F.col("received_at"),
     }
     route = F.expr("if(inline, 'inline', 'fetched')")
-    claims = survivors.withColumns({**announcement, **content.claim_columns(notice), "route": route})
+    claims = survivors.withColumns(announcement | content.claim_columns(notice) | {"route": route})
     obtained = claims.withColumn("payload", F.coalesce("body", content.inline_bytes()))
     verified = content.verify(obtained).selectExpr(
         *("message_id", "text", "copies", "failed_tries", "outcome", *announcement),
@@ -207,8 +207,9 @@ def fates(screened: DataFrame, settled: DataFrame) -> DataFrame:
         .where("message_id != first.message_id")
         .selectExpr(*receipt, "'merged' AS fate", "first.message_id AS survivor_id")
     )
-    followed = settled.select("message_id", "meta_topic", "meta_time_received", "fate", "stored_rows")
-    return _stacked(unread, merged, followed.toDF(*receipt, "fate", "stored_rows"))
+    renamed = {"meta_topic": "topic", "meta_time_received": "received_at"}
+    followed = settled.withColumnsRenamed(renamed).select(*receipt, "fate", "stored_rows")
+    return _stacked(unread, merged, followed)
 
 
 def with_off_topic(traced: DataFrame, messages: DataFrame, feed: Feed) -> DataFrame:

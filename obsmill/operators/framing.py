@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from obsmill.operators.content import inline_bytes, read_claims
 from obsmill.schemas import POSITION
@@ -47,14 +46,14 @@ def split_sections(rows: DataFrame, editions: Sequence[int] = CURRENT_EDITION) -
                 AND substring(payload, -4) = binary('7777') THEN 'ok'
             ELSE 'bad_frame' END""",
     }
+    sections = {
+        "identification": "substring(payload, 9, size_1)",
+        "description": "substring(payload, start_3 + 1, size_3)",
+        "data_bits": "substring(payload, start_3 + size_3 + 5, size_4 - 4)",
+    }
     measured = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in steps.items()))
-    return measured.selectExpr(
-        *rows.columns,
-        "status",
-        "if(status = 'ok', substring(payload, 9, size_1), NULL) AS identification",
-        "if(status = 'ok', substring(payload, start_3 + 1, size_3), NULL) AS description",
-        "if(status = 'ok', substring(payload, start_3 + size_3 + 5, size_4 - 4), NULL) AS data_bits",
-    )
+    cut = (f"if(status = 'ok', {sql}, NULL) AS {name}" for name, sql in sections.items())
+    return measured.selectExpr(*rows.columns, "status", *cut)
 
 
 def logged_payloads(log: DataFrame) -> DataFrame:

@@ -61,8 +61,9 @@ def with_neighbours(
         blocked.groupBy(*keys, "_block")
         .agg(F.min("_point").alias("head"), F.max("_point").alias("tail"))
         .withColumn("beside", F.array(F.lag("tail").over(across), F.lead("head").over(across)))
-        .select(*keys, "_block", F.explode("beside").alias("_point"), F.lit(True).alias("_borrowed"))
+        .select(*keys, "_block", F.explode("beside").alias("_point"))
         .where("_point IS NOT NULL")
+        .withColumn("_borrowed", F.lit(True))
     )
     within = Window.partitionBy(*keys, "_block").orderBy("_point")
     beside = {"previous": F.lag("_point").over(within), "next": F.lead("_point").over(within)}

@@ -34,7 +34,8 @@ class SaltedGroups:
             *(fold(value).alias(name) for name, (fold, value) in totals.items())
         )
         group = Window.partitionBy(*self._keys)
-        return pieces.withColumns({name: fold(name).over(group) for name, (fold, _) in totals.items()})
+        whole = {name: fold(name).over(group) for name, (fold, _) in totals.items()}
+        return pieces.withColumns(whole)
 
     def join(self, totals: DataFrame, how: str = "inner") -> DataFrame:
         """The rows with their `totals`, which may be cut down to the groups of interest first."""

@@ -5,16 +5,15 @@ A job stops once it has caught up, unless it is told to take a batch `every` so
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial, reduce
-from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from obsmill.operators.flatten import flatten_stage
-from obsmill.operators.ingest import SURFACE_REPORTS
-from obsmill.operators.stage import Stage, run_stage
+from obsmill.operators.ingest import SURFACE_REPORTS, ingest_stage
+from obsmill.operators.stage import run_stage
 from obsmill.plans.inputs import (
     feed_settings,
     marked_warehouse,
@@ -24,8 +23,8 @@ from obsmill.plans.inputs import (
 )
 from obsmill.schemas import FLAT_OBSERVATION, LOGS, POSITION
 from obsmill.sources import logs
-from obsmill.sources.folders import Folder, scratch
-from obsmill.sources.logs import ACCEPTED, REJECTED, FolderSink, KafkaSink, LogSink
+from obsmill.sources.folders import scratch
+from obsmill.sources.logs import ACCEPTED, REJECTED, FolderSink, KafkaSink
 from obsmill.sources.tables import read_table, stream_table
 from obsmill.streaming.cache_delay import CacheDelays
 from obsmill.streaming.conditions import HourlyStatistics, LatestConditions
@@ -104,14 +103,24 @@ def run_on_live_logs(
     live_mirrors: bool = False,
 ) -> DataFrame:
     """Run stages 2 to 6 side by side, each following its own log, and count their records."""
-    folder, stages = output_folder(spark, output), stages_by_input(spark, data_dir, live_mirrors)
-    sinks = {log: FolderSink(folder / stage.name) for log, stage in stages.items()}
-    warehouse = _run_stages(stages, partial(stream_table, spark, data_dir), sinks, folder, every)
-    errors = reduce(DataFrame.union, (sink.rejected() for sink in sinks.values()))
-    accepted = {stages[log].name: sink.accepted() for log, sink in sinks.items()}
+    folder, trigger = output_folder(spark, output), trigger_of(every)
+    warehouse, sinks = Warehouse(folder / "warehouse"), {}
+    flat_log = stream_table(spark, data_dir, "observation_log")
+    starts = [partial(start_loading, flat_log, warehouse, trigger)]
+    for name, stage in stages_by_input(spark, data_dir, live_mirrors).items():
+        sink = sinks[stage.name] = FolderSink(folder / stage.name)
+        log, checkpoint = stream_table(spark, data_dir, name), folder / "positions" / stage.name
+        starts.append(partial(start_stage, stage, log, sink, checkpoint, trigger))
+    run_together(starts)
+    return _record_counts(sinks, warehouse)
+
+
+def _record_counts(sinks: Mapping[str, FolderSink], warehouse: Warehouse) -> DataFrame:
+    errors = logs.read_dead_letters(logs.shared_error_log(sinks.values()))
+    accepted = {name: sink.accepted() for name, sink in sinks.items()}
     accepted["load"] = warehouse.observations()
     outcomes = [
-        logs.read_dead_letters(errors).selectExpr("stage", f"'{REJECTED}' AS channel", "reason"),
+        errors.selectExpr("stage", f"'{REJECTED}' AS channel", "reason"),
         warehouse.quarantine.read().selectExpr("'load'", f"'{REJECTED}'", "'unreadable'"),
         *(rows.selectExpr(f"'{name}'", f"'{ACCEPTED}'", "NULL") for name, rows in accepted.items()),
     ]
@@ -119,40 +128,38 @@ def run_on_live_logs(
     return counts.withColumnRenamed("count", "records")
 
 
-def run_on_kafka(
+def stream_through_logs(
     spark: SparkSession,
     data_dir: str,
     *,
-    servers: str,
-    output: str,
+    output: str | None = None,
     every: str | None = None,
+    subscription: str = SURFACE_REPORTS,
     live_mirrors: bool = False,
+    servers: str | None = None,
 ) -> DataFrame:
-    """Run stages 2 to 6 between Kafka topics named after the logs, and return the load marks.
+    """Take the raw messages through all six stages, each a stream on the log of the one before.
 
-    Each stage writes to the next one's topic, and its dead letters to the shared `error_log`. Needs
-    Spark's Kafka connector. The data folder supplies only the descriptor tables and recordings.
+    This costs more than the single job, but other consumers can follow the logs in between. Copies
+    merge within a batch. With Kafka `servers` the logs are topics, and the dead letters of all
+    stages go to the topic `error_log`.
     """
-    stages = stages_by_input(spark, data_dir, live_mirrors)
-    sinks = {log: KafkaSink(servers, following, ERROR_TOPIC) for log, following in pairwise(LOGS)}
-    follow = partial(logs.stream_kafka_log, spark, servers)
-    return _run_stages(stages, follow, sinks, Folder(spark, output), every).marks()
-
-
-def _run_stages(
-    stages: Mapping[str, Stage],
-    follow: Callable[[str], DataFrame],
-    sinks: Mapping[str, LogSink],
-    folder: Folder,
-    every: str | None,
-) -> Warehouse:
-    trigger, warehouse = trigger_of(every), Warehouse(folder / "warehouse")
-    starts = [
-        partial(start_stage, stage, follow(log), sinks[log], folder / "positions" / log, trigger)
-        for log, stage in stages.items()
-    ]
-    run_together([*starts, partial(start_loading, follow("observation_log"), warehouse, trigger)])
-    return warehouse
+    folder, trigger = output_folder(spark, output), trigger_of(every)
+    stages = [ingest_stage(subscription), *stages_by_input(spark, data_dir, live_mirrors).values()]
+    log, starts = stream_table(spark, data_dir, "raw_messages"), []
+    for stage, name in zip(stages, LOGS):
+        sink = KafkaSink(servers, name, ERROR_TOPIC) if servers else FolderSink(folder / name)
+        checkpoint = folder / "positions" / stage.name
+        starts.append(partial(start_stage, stage, log, sink, checkpoint, trigger))
+        log = logs.stream_kafka_log(spark, servers, name) if servers else sink.follow()
+    warehouse = Warehouse(folder / "warehouse")
+    starts.append(partial(start_loading, log, warehouse, trigger))
+    if every:
+        run_together(starts)
+    else:
+        for start_next in starts:
+            start_next().awaitTermination()
+    return warehouse.observations().select(*FLAT_OBSERVATION)
 
 
 def stream_dedup_sessions(

@@ -3,38 +3,62 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# The results depend on these.
 REQUIRED_SETTINGS = {
     # Every date, hour and zoneless timestamp in the feed is UTC.
     "spark.sql.session.timeZone": "UTC",
     # Of a JSON key given twice the last counts; by default Spark rejects the whole text.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
-DEFAULT_SETTINGS = {
-    # A task writes its records and its dead letters side by side instead of sorting them apart.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Stream state lives on the executors' disks, so that it can outgrow their memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+# These only save time, and are left alone in a session that someone else opened.
+PREFERRED_SETTINGS = {
+    # One batch of the feed generates more than the 100 classes that Spark keeps by default, so a
+    # stream would compile all of them again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting where each column was built doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Parquet keeps no minimum and maximum for the default timestamp type.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.ui.enabled": "false",
 }
 
 
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """A builder for a session of the library's own."""
+    return SparkSession.builder.appName(app_name).config(map=REQUIRED_SETTINGS | PREFERRED_SETTINGS)
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session, and the defaults that its owner hasn't set."""
+    """Apply the required settings to a session that someone else may have opened."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
     return spark
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within a block, use those of the settings that the session's owner hasn't chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code inside the tasks that use it, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

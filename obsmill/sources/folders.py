@@ -16,6 +16,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from obsmill.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_parent: ContextVar[Folder | None] = ContextVar("scratch_parent", default=None)
@@ -56,8 +58,13 @@ class Folder:
 
     def children(self, prefix: str) -> list[Folder]:
         """The entries whose names start with `prefix`; none if this folder is absent."""
-        statuses = self._fs.listStatus(self._path) if self.exists() else []
-        names = sorted(status.getPath().getName() for status in statuses)
+        if not self.exists():
+            return []
+        # The JVM joins the paths, because a call per entry is slow once a stream has many batches.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        lines = jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
+        names = sorted(line.rpartition("/")[2] for line in lines)
         return [self / name for name in names if name.startswith(prefix)]
 
     def publish_as(self, target: Folder) -> None:
@@ -98,7 +105,7 @@ def shared_folder(spark: SparkSession) -> Folder:
         return Folder(spark, configured)
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="obsmill-"))
     return Folder(spark, context.getCheckpointDir())

@@ -6,7 +6,9 @@ and its dead letters, told apart by a `channel` column so that one pass over the
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,6 +118,11 @@ def from_kafka_columns(messages: DataFrame) -> DataFrame:
     )
 
 
+def shared_error_log(sinks: Iterable[FolderSink]) -> DataFrame:
+    """The dead letters of several stages as one log."""
+    return reduce(DataFrame.union, (sink.rejected() for sink in sinks))
+
+
 def read_dead_letters(error_log: DataFrame) -> DataFrame:
     """An error log as columns: the rejected record's position, stage, reason, detail and text."""
     fields = {**DEAD_LETTER, **{name: LOG_RECORD[name] for name in POSITION}}
@@ -126,7 +133,8 @@ def read_dead_letters(error_log: DataFrame) -> DataFrame:
 def replay_in_segments(log: DataFrame, folder: Folder, batches: int) -> DataFrame:
     """Stream a stored log in about `batches` steps, however few files it came in."""
     spark = log.sparkSession
-    per_batch = max(log.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism) // batches + 1
+    files = max(log.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    per_batch = files // batches + 1
     log.repartition(per_batch * batches, *POSITION).write.parquet(folder.uri)
     reader = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(folder.uri)

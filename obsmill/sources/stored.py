@@ -15,6 +15,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from obsmill.schemas import Schema, ddl
+from obsmill.session import defaults
 from obsmill.sources.folders import Folder
 
 WRITE_OPTIONS = {
@@ -22,6 +23,8 @@ WRITE_OPTIONS = {
     # String dictionaries double the time of writing and, after zstd, save only a tenth of the size.
     "orc": {"compression": "zstd", "orc.dictionary.key.threshold": "0"},
 }
+# Lets a task write to a few partition folders side by side, instead of sorting its rows first.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,8 @@ class BatchTable(_Table):
             staging.publish_as(self.batch_folder(batch))
 
     def save(self, rows: DataFrame, staging: Folder, partition_by: Sequence[str] = ()) -> None:
-        self.writer(rows).partitionBy(*partition_by).save((staging / self.part).uri)
+        with defaults(rows.sparkSession, UNSORTED_WRITES):
+            self.writer(rows).partitionBy(*partition_by).save((staging / self.part).uri)
 
     def write(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
         """Publish `rows` as a batch, unless an earlier attempt already has."""

@@ -74,7 +74,8 @@ class HourlyStatistics(StreamJob):
 
     Spark's stream state remembers the measurements seen, so a batch costs the same however long the
     history is. A repeat may come days after the original, so by default none is forgotten. Give a
-    `memory` to bound the state; a repeat logged later than that may then count again.
+    `memory` to bound the state. A repeat logged later than that may then count again, and a record
+    whose log time trails the newest by more than that is dropped.
 
     A measurement is late until some record of it proves to have been logged within `deadline`.
     """

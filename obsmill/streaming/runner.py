@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from obsmill.operators.stage import Stage, run_stage
+from obsmill.session import defaults
 from obsmill.sources.folders import Folder, scratch_scope
 from obsmill.sources.logs import LogSink
 from obsmill.sources.tables import spread
@@ -18,6 +19,15 @@ Trigger = Mapping[str, object]
 EVERY_MINUTE: Trigger = {"processingTime": "1 minute"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+# Stream state lives on the executors' disks, so that it can outgrow their memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def trigger_of(every: str | None) -> Trigger:
     """A batch at every interval, such as `1 minute`; without one, only until caught up."""
@@ -41,7 +51,8 @@ def start(
             handle(rows, batch)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint.uri)
-    return writer.foreachBatch(handle_and_tidy).trigger(**trigger).start()
+    with defaults(stream.sparkSession, STATE_ON_DISK):
+        return writer.foreachBatch(handle_and_tidy).trigger(**trigger).start()
 
 
 def start_stage(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from obsmill.sources.folders import materialize
 from obsmill.warehouse.loader import Warehouse
+from obsmill.warehouse.offsets import with_coverage
 from obsmill.warehouse.positions import WORD, is_held, position_words, with_word_no
 
 
@@ -41,11 +42,10 @@ def reconcile(log: DataFrame, observations: DataFrame, marks: DataFrame) -> Data
     """
     marks = marks.select("partition_id", "max_offset")
     words = materialize(position_words(observations), "positions")
-    state = F.when(is_held(), "loaded").when(F.expr("koffset <= max_offset"), "lost")
+    state = F.when(is_held(), "loaded").when(F.col("covered"), "lost")
     records = (
-        with_word_no(log)
+        with_word_no(with_coverage(log, marks))
         .join(words, WORD, "left")
-        .join(marks, "partition_id", "left")
         .withColumn("state", state.otherwise("backlog"))
     )
     logged = _per_partition(

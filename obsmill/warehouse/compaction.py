@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from obsmill.operators.skew import SaltedGroups
 from obsmill.schemas import OBSERVATION, POSITION
+from obsmill.session import defaults
 from obsmill.sources.folders import Folder, materialize
-from obsmill.sources.stored import BatchTable, SlottedTable
+from obsmill.sources.stored import UNSORTED_WRITES, BatchTable, SlottedTable
 from obsmill.warehouse.positions import not_held_by, position_words
 
 REPORT = ["wigos_id", "result_time", "notification_data_id"]
@@ -44,7 +45,12 @@ def drop_superseded(rows: DataFrame) -> DataFrame:
 
 
 def compact(observations: DataFrame) -> DataFrame:
-    """Remove replaced and redelivered reports, and rows that were loaded twice.
+    """Remove replaced and redelivered reports, and rows that were loaded twice."""
+    return _compacted_by_date(observations).drop("slot")
+
+
+def _compacted_by_date(observations: DataFrame) -> DataFrame:
+    """The compacted rows with their `slot`, sorted by it within each task.
 
     One shuffle, into runs of offsets per date, both brings repeated rows together and lays the
     result out for writing. If a count shows that repeats would flood a run, they are removed by a
@@ -55,7 +61,7 @@ def compact(observations: DataFrame) -> DataFrame:
         rows = _one_row_per(rows, *POSITION)
     run = ("slot", "partition_id", "run_no")
     runs = _dated(rows).withColumn("run_no", F.shiftright("koffset", RUN_BITS)).repartition(*run)
-    return _one_row_per(runs, *run, "koffset").select(*observations.columns)
+    return _one_row_per(runs, *run, "koffset").drop("run_no")
 
 
 def merge_actions(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -102,7 +108,7 @@ class CompactedTable:
     def rebuild(self, observations: DataFrame) -> None:
         """Replace the whole table by the compaction of `observations`, once that is complete."""
         with self._generations.staged(self._generations.next_batch()) as staging:
-            _by_date(staging.create()).revise(_dated(compact(observations)), batch=0)
+            _by_date(staging.create()).revise(_compacted_by_date(observations), batch=0)
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """Merge rows at distinct positions, and return the `merge_actions`.
@@ -119,7 +125,8 @@ class CompactedTable:
         gained = _without_losers(unseen, actions)
         kept = _without_losers(table.read(_dates(gained)), replaced)
         clustered = _dated(gained).hint("rebalance", "slot").sortWithinPartitions("slot", *POSITION)
-        table.revise(_dated(kept).unionByName(clustered), table.next_batch())
+        with defaults(kept.sparkSession, UNSORTED_WRITES):
+            table.revise(_dated(kept).unionByName(clustered), table.next_batch())
         return actions
 
     def _current(self) -> SlottedTable:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsmill.schemas import POSITION
+
 MAX_MARKS_IN_FILTER = 64
 
 
@@ -15,27 +17,29 @@ def first_marks(log: DataFrame) -> DataFrame:
 
 def advance_marks(marks: DataFrame, records: DataFrame) -> DataFrame:
     """Marks at each partition's newest record. An idle partition keeps the mark it has."""
-    reached = marks.select("partition_id", "max_offset").union(records.select("partition_id", "koffset"))
+    reached = marks.select("partition_id", "max_offset").union(records.select(*POSITION))
     return reached.groupBy("partition_id").agg(F.max("max_offset").alias("max_offset"))
 
 
 def beyond_marks(log: DataFrame, marks: DataFrame) -> DataFrame:
     """The records above their partition's mark, and all those of partitions without a mark."""
-    return _split(log, marks, covered=False)
+    return with_coverage(log, marks).where("NOT covered").drop("covered")
 
 
 def within_marks(log: DataFrame, marks: DataFrame) -> DataFrame:
     """The records at or below their partition's mark."""
-    return _split(log, marks, covered=True)
+    return with_coverage(log, marks).where("covered").drop("covered")
+
 
+def with_coverage(log: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add `covered`: whether a record lies at or below its partition's mark.
 
-def _split(log: DataFrame, marks: DataFrame, covered: bool) -> DataFrame:
-    """A few marks become a filter, with which the scan skips loaded files. More are joined."""
-    marks = marks.selectExpr("partition_id AS marked", "max_offset")
+    A few marks become an expression, with which the scan can skip loaded files. More are joined.
+    """
+    marks = marks.select("partition_id", "max_offset")
     listed = marks.take(MAX_MARKS_IN_FILTER + 1)
     if len(listed) > MAX_MARKS_IN_FILTER:
-        is_covered = F.expr("partition_id = marked AND koffset <= max_offset")
-        return log.join(marks, is_covered, "left_semi" if covered else "left_anti")
-    terms = [f"(partition_id = {marked} AND koffset <= {offset})" for marked, offset in listed]
-    is_covered = F.expr(" OR ".join(terms) or "false")
-    return log.where(is_covered if covered else ~is_covered)
+        marked = log.join(marks, "partition_id", "left")
+        return marked.selectExpr(*log.columns, "(koffset <= max_offset) IS TRUE AS covered")
+    terms = [f"(partition_id = {partition} AND koffset <= {mark})" for partition, mark in listed]
+    return log.withColumn("covered", F.expr(" OR ".join(terms) or "false"))

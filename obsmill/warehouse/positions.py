@@ -32,4 +32,5 @@ def is_held() -> Column:
 def not_held_by(table: DataFrame, records: DataFrame) -> DataFrame:
     """The records at positions that `table` lacks."""
     words = materialize(position_words(table), "positions")
-    return with_word_no(records).join(words, WORD, "left").where(~is_held()).select(*records.columns)
+    compared = with_word_no(records).join(words, WORD, "left")
+    return compared.where(~is_held()).select(*records.columns)

@@ -11,10 +11,11 @@ from obsmill.schemas import POSITION
 
 
 def _with_fixes(observations: DataFrame) -> DataFrame:
+    wraps = F.expr("longitude <= 360") & is_valid_position("latitude", "longitude - 360")
     fix = (
         F.when(~not_null("latitude", "longitude") | is_valid_position(), None)
         .when(is_valid_position("longitude", "latitude"), "swapped")
-        .when(F.expr("longitude <= 360") & is_valid_position("latitude", "longitude - 360"), "wrapped")
+        .when(wraps, "wrapped")
         .otherwise("unfixable")
     )
     latitude = "CASE fix WHEN 'unfixable' THEN NULL WHEN 'swapped' THEN longitude ELSE latitude END"

@@ -2,14 +2,15 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from obsmill.session import configure
+from obsmill.session import session_builder
 from obsmill.sources.folders import Folder
 from tests.support.awkward import write_awkward_tables
 from tests.support.tables import DataSet
 
 AWKWARD = "awkward"
+# On data this small, the JVM's optimising compiler costs more time than it saves.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 def pytest_addoption(parser):
@@ -29,16 +30,16 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("obsmill tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    return configure(session)
+    return session
 
 
 @pytest.fixture(scope="session")

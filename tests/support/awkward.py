@@ -10,7 +10,7 @@ import math
 import random
 from datetime import timedelta
 
-from obsmill.schemas import FLAT_OBSERVATION
+from obsmill.schemas import FLAT_OBSERVATION, TABLES
 from tests.support import builders as build
 from tests.support.builders import HEAD, TOPIC, after, head_bits, notification, temperature_report
 from tests.support.plain_json import ABSENT, METHODS, as_text, at
@@ -20,13 +20,15 @@ from tests.support.tables import write_table
 SUBSTITUTES = [ABSENT, None, True, 7, 4.0, 1.5, "7", "", [], {}, ["x"], {"x-note": 1}]
 BROKEN_TEXTS = [
     *(None, "", " \t\n", "\u2003\u00a0", "null", "12", '"text"', "[{}]", "{", '{"id": "cut'),
-    *("{}{}", "{},{}", "{}]", "{} x", "{'id': 'x'}", '{"a": NaN}', '{"a": 1,}', "\ufeff{}", " {}\n"),
+    *("{}{}", "{},{}", "{}]", "{} x", "{'id': 'x'}", '{"a": NaN}', '{"a": 1,}'),
+    *("\ufeff{}", " {}\n"),
 ]
 TIMES = [
     *("2024-02-27 06:00:00.123", "2024-02-27T06:00:00.123456789Z", "2024-02-27T06:00:00-05:30"),
     *("2024-02-27T06:00:00.12345678901234Z", "2024-02-27T06:00:00+19:00", "1969-12-31T23:59:58.5Z"),
     *("2024-02-30T06:00:00Z", "2024-02-27T24:00:00Z", "2024-02-27T06:00:60Z", "2024-02-27"),
-    *("2024-02-27T06:00Z", " 2024-02-27T06:00:00Z", "2024-02-27T06:00:00Z\n", "0000-01-01T00:00:00"),
+    *("2024-02-27T06:00Z", " 2024-02-27T06:00:00Z", "2024-02-27T06:00:00Z\n"),
+    "0000-01-01T00:00:00",
     *("2024-02-27t06:00:00z", "2024-02-27T06:00:00+0100", "2024-02-27T06:00:00.Z", "now"),
 ]
 TOPICS = [
@@ -102,7 +104,8 @@ def notices():
     areas = [plain | {"geometry": {"type": "Polygon", "coordinates": rings}} for rings in RINGS]
     yield from [*areas, *areas, *mutations(areas[0], ["geometry"])]
     for scheme in SCHEMES:
-        secured = changed(plain, ["links", 0, "security"], {"main": scheme, "not checked": 1, "": 1})
+        security = {"main": scheme, "not checked": 1, "": 1}
+        secured = changed(plain, ["links", 0, "security"], security)
         yield from [secured, *mutations(secured, ["links", 0, "security", "main"])]
     for each in SUBSTITUTES:
         yield changed(plain, ["links", 1, "security"], each)
@@ -113,7 +116,8 @@ def payloads():
     good = temperature_report()
     yield from (good, b"", b"BUFR", b"plain text, no report", good[:-9], good + b"\0")
     yield from (good[:7] + b"\3" + good[8:], good[:-1] + b"6", good[:10] + b"\5" + good[11:])
-    yield from (temperature_report(None), temperature_report(27_315), temperature_report(height=None))
+    yield from (temperature_report(None), temperature_report(27_315))
+    yield temperature_report(height=None)
     yield from (temperature_report(station=name) for name in (None, "", "A B\0", "\xe5"))
     yield from (temperature_report(date=date) for date in [(2023, 2, 29), (0, 1, 1), (None, 1, 1)])
     reading = head_bits() + bits_of(28_000, 16)
@@ -136,7 +140,8 @@ def payloads():
         codes = dice.choices(list(widths), k=25)
         stored = [dice.choice([None, 1, 5, 2040 if code < "005" else 60]) for code in codes]
         bits = "".join(bits_of(value, widths[code]) for value, code in zip(stored, codes))
-        yield frame_report([*HEAD, "001015", *codes], head_bits() + bits_of("Test Hill", 160) + bits)
+        name = bits_of("Test Hill", 160)
+        yield frame_report([*HEAD, "001015", *codes], head_bits() + name + bits)
     columns = [
         bits_of(0, 128) + bits_of(2, 6) + bits_of("AB", 16) + bits_of(None, 16) + bits_of("C", 16),
         bits_of("Same", 160) + bits_of(0, 6),
@@ -184,7 +189,8 @@ def pending_notices():
     for value in (in_hex, in_hex.upper()):
         yield changed(inline, ["properties", "integrity", "value"], value)
     zipped = notification(encoding="gzip")["properties"]["content"]["value"]
-    values = ["QQ", "QQ=", "QQ==", "QR==", "Q Q\n=*=", "QUJD=", "Q===", "QQ==QQ==", "QUJD\u00e9", "===="]
+    values = ["QQ", "QQ=", "QQ==", "QR==", "Q Q\n=*=", "QUJD="]
+    values += ["Q===", "QQ==QQ==", "QUJD\u00e9", "===="]
     for encoding in ("BASE64", "gzip", "UTF8", "rot13"):
         for value in [*values, zipped, zipped[:40], zipped[:20] + "AAAA" + zipped[24:]]:
             content = {"encoding": encoding, "value": value, "size": 1}
@@ -236,7 +242,8 @@ def stations():
     places |= {"east": (-17.0, 179.99), "west": (-17.01, -179.98), "line": (-17.2, 180.0)}
     places |= {"north": (90.0, 0.0), "north-2": (89.95, 100.0), "south": (-90.0, -180.0)}
     places |= {"swapped": (120.0, 45.0), "wrapped": (45.0, 350.0), "lost": (95.0, 400.0)}
-    return places | {"": (10.5, 20.5), "nan": (math.nan, 1.0), "\uff5e": (0, 0), "\U0001f327": (0, 0)}
+    places |= {"": (10.5, 20.5), "nan": (math.nan, 1.0)}
+    return places | {"\uff5e": (0, 0), "\U0001f327": (0, 0)}
 
 
 def observations():
@@ -256,6 +263,7 @@ def observations():
     times["town-1"] = [after(days=-19_780, minutes=97 * step - 200) for step in range(5)]
     times["town-2"] = times["town-2"][6:9]
     for station, (latitude, longitude) in stations().items():
+        announced = [station] * 40 + [f" {station.upper()}", "east"]
         for time in [time for time in times[station] if dice.random() < 0.9]:
             began = time - timedelta(hours=dice.choice([0, 1, 6, 12, 24]))
             shared = {
@@ -263,7 +271,7 @@ def observations():
                 "longitude": longitude,
                 "altitude": dice.choice([len(station) * 90.0] * 9 + [None]),
                 "phenomenon_time": f"{began:%Y-%m-%dT%H:%M:%SZ}/{time:%Y-%m-%dT%H:%M:%SZ}",
-                "notification_wigos_id": dice.choice([station] * 40 + [f" {station.upper()}", "east"]),
+                "notification_wigos_id": dice.choice(announced),
                 "meta_topic": f"topic-{len(station) % 3}",
             }
             for delay in dice.choice([[60]] * 6 + [[-5, 60], [60, 60], [3600, 3601]]):
@@ -299,7 +307,7 @@ def as_log(values):
 
 
 def with_shared_ids(values, copies):
-    """Give each few neighbouring notifications the same data id; the first few get the empty one."""
+    """Give each few neighbouring notifications one data id; the first few get the empty one."""
     for number, value in enumerate(values):
         if at(value, "properties", "data_id") == "report-1":
             group = number // copies
@@ -312,7 +320,8 @@ def with_shared_ids(values, copies):
 def raw_messages():
     reports = [notification(f"report/{n}", payload) for n, payload in enumerate(payloads())]
     text = build.as_json(notification("caf\u00e9 \ufffd")).encode()
-    invalid_bytes = [text.replace(b"caf", b"c\xffa\xe2\x82f\xed\xa0\x80"), b"\xff \xfe", b"\xc3" + text]
+    garbled = text.replace(b"caf", b"c\xffa\xe2\x82f\xed\xa0\x80")
+    invalid_bytes = [garbled, b"\xff \xfe", b"\xc3" + text]
     values = [*with_shared_ids([*notices(), *pending_notices()], 3), *reports, *invalid_bytes]
     dice = random.Random(8)
     for number, value in enumerate(values):
@@ -341,7 +350,7 @@ def write_awkward_tables(folder, descriptors_from):
             {"partition_id": partition, "max_offset": mark, "insert_time": after()}
             for partition, mark in marks.items()
         ],
-        **{name: descriptors_from[name] for name in ("bufr_elements", "bufr_sequences", "bufr_codes")},
+        **{name: descriptors_from[name] for name in TABLES if name.startswith("bufr_")},
     }
     for name, rows in tables.items():
         write_table(folder, name, rows)

@@ -6,7 +6,9 @@ from datetime import UTC, datetime
 
 ABSENT = object()
 METHODS = ("sha256", "sha384", "sha512", "sha3-256", "sha3-384", "sha3-512")
-TIME = re.compile(r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?", re.A)
+TIME = re.compile(
+    r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?", re.A
+)
 
 
 def parse(text):

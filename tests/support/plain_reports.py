@@ -134,7 +134,8 @@ class Decoder:
             elif textual:
                 value = stored[-1].to_bytes(len(bits) // 8).decode("latin-1").rstrip(" \0")
             else:
-                value = float(f"{stored[-1] + element['reference_value']}e{-element['decimal_scale']}")
+                digits = stored[-1] + element["reference_value"]
+                value = float(f"{digits}e{-element['decimal_scale']}")
             subset.append((code, value))
         return stored[0]
 

@@ -8,10 +8,10 @@ from tests.support.tables import land, rows_of, write_table
 
 
 def test_job_takes_only_its_own_options(capsys):
-    for wrong in ("wind_roses data --output out", "run_on_kafka data", "no_such_job data"):
+    for wrong in ("wind_roses data --output out", "wind_roses", "no_such_job data"):
         with pytest.raises(SystemExit):
             build_parser().parse_args(wrong.split())
-    assert "--servers" in capsys.readouterr().err
+    assert "unrecognized arguments: --output" in capsys.readouterr().err
 
 
 def test_feed_run_with_subscription_and_clock(sample, tmp_path, folder, capsys):

@@ -29,7 +29,8 @@ def test_merge_actions(spark, data):
         before = best_delivery(old_reports.get(key, []))
         now = best_delivery(before + changes)
         action = "inserted" if not before else "kept" if now[0] is before[0] else "replaced"
-        expected.append(now[0] | {"action": action, "rows_before": len(before), "rows_after": len(now)})
+        sizes = {"rows_before": len(before), "rows_after": len(now)}
+        expected.append(now[0] | sizes | {"action": action})
     assert_rows(jobs.upsert_corrections(spark, data.path), expected)
 
 

@@ -1,4 +1,5 @@
 from collections import Counter
+from operator import itemgetter
 
 from obsmill.monitoring.traffic import FATE_GROUPS
 from obsmill.operators.ingest import ingest_stage
@@ -42,7 +43,7 @@ def test_counters(spark, data):
 def test_summary_per_station_and_property(spark, data):
     expected = []
     rows = plain.whole_run(data).rows
-    for own in plain.grouped(rows, lambda row: (row["wigos_id"], row["observed_property"])).values():
+    for own in plain.grouped(rows, itemgetter("wigos_id", "observed_property")).values():
         values = [row["observed_value"] for row in own]
         times = [row["result_time"] for row in own if row["result_time"]]
         summary = {

@@ -41,7 +41,8 @@ def tiny_arrow_batches(spark):
 
 
 def test_each_link_is_tried_once_until_one_succeeds(spark, tmp_path, tiny_arrow_batches):
-    words = [["timeout", "error", "good", "spare", "spare-too", "last"], ["good", "spare"], ["error"], []]
+    many = ["timeout", "error", "good", "spare", "spare-too", "last"]
+    words = [many, ["good", "spare"], ["error"], []]
     links = [[f"https://m.example/{n}/{word}" for word in each] for n, each in enumerate(words)]
     notices = [notification("id", b"report", each, encoding=None) for each in links]
     notices.append(notification("inline", b"report", ["https://m.example/unneeded"]))

@@ -21,7 +21,8 @@ def test_outcomes_and_ids(spark, data):
     assert_rows(result.drop("generated_id"), subscribed)
     generated = {row["generated_id"]: row["outcome"] for row in rows_of(result)}
     del generated[None]
-    assert list(generated.values()) == [r["outcome"] for r in subscribed if r["outcome"] == "id_generated"]
+    without_id = sum(row["outcome"] == "id_generated" for row in subscribed)
+    assert list(generated.values()) == ["id_generated"] * without_id
 
 
 def test_throughput_counts_what_is_passed_on(spark, data):
@@ -42,7 +43,8 @@ def test_log_is_stamped_and_keeps_unknown_and_null_members(spark, folder):
     # The last two payloads are broken on purpose.
     values = [own, {"properties": {"pubtime": "kept"}}, {"topic": "not the transport's"}, " ", "{"]
     received = after(microseconds=7)
-    messages = frame(spark, "raw_messages", [raw_message(*each, received) for each in enumerate(values)])
+    rows = [raw_message(number, value, received) for number, value in enumerate(values)]
+    messages = frame(spark, "raw_messages", rows)
     sink = FolderSink(folder)
 
     counters = run_stage(ingest_stage(), messages, sink)
@@ -71,7 +73,7 @@ def test_log_is_stamped_and_keeps_unknown_and_null_members(spark, folder):
 
 
 def test_only_invalid_bytes_are_deleted(spark):
-    edges = [0x41, 0x80, 0x8F, 0x90, 0x9F, 0xA0, 0xBD, 0xBF, 0xC1, 0xC2, 0xE0, 0xED, 0xEF, 0xF0, 0xF4]
+    edges = bytes.fromhex("41 80 8F 90 9F A0 BD BF C1 C2 E0 ED EF F0 F4")
     payloads = [bytes([a, b, c, 0x80, 0x42]) for a in edges for b in edges for c in edges]
     rows = spark.createDataFrame([(payload,) for payload in payloads], "payload binary")
     for payload, text in rows.withColumn("text", payload_text(F.col("payload"))).collect():

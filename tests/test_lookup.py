@@ -19,14 +19,19 @@ def test_standing_requests(spark, data):
         wanted = ("0-31000-0-MAST1", "air_temperature", date(2024, 2, 29))
         return (row["wigos_id"], row["observed_property"], day) == wanted
 
+    def is_received_at_six(row):
+        return after(hours=6) <= (row["meta_time_received"] or after()) < after(hours=7)
+
     requests = {
         "station": is_mast_on_leap_day,
         "property": lambda row: row["observed_property"] == "precipitation_24h",
         "topic": lambda row: row["meta_topic"] == quietest,
-        "received": lambda row: after(hours=6) <= (row["meta_time_received"] or after()) < after(hours=7),
+        "received": is_received_at_six,
         "logged": lambda row: row["ktimestamp"] > last_logged - 3_600_000,
     }
-    expected = [row | {"request": name} for name, test in requests.items() for row in filter(test, rows)]
+    expected = [
+        row | {"request": name} for name, test in requests.items() for row in filter(test, rows)
+    ]
     assert_rows(jobs.lookup_observations(spark, data.path), expected)
 
 
@@ -37,7 +42,8 @@ def test_filters_combine_and_reach_the_files(spark, awkward, folder, capsys):
 
     found = table.find(Lookup(station="town-0", topic="topic-0", observed=(start, end)))
 
-    own = [r for r in awkward["observations"] if (r["wigos_id"], r["meta_topic"]) == ("town-0", "topic-0")]
+    own = [row for row in awkward["observations"] if row["wigos_id"] == "town-0"]
+    own = [row for row in own if row["meta_topic"] == "topic-0"]
     assert_rows(found, [row for row in own if start <= (row["result_time"] or end) < end])
     assert table.find().count() == len(awkward["observations"])
     found.explain("formatted")

@@ -1,4 +1,5 @@
 from datetime import timedelta
+from itertools import product
 from statistics import fmean
 
 import numpy as np
@@ -42,7 +43,10 @@ def test_forecast_beats_yesterday(spark, data, awkward):
     rows = rows_of(result)
     assert all(plain.is_finite(row["predicted"]) for row in rows)
     if data is not awkward and len(rows) >= 200:
-        model, baseline = (fmean(abs(r[c] - r["actual"]) for r in rows) for c in ("predicted", "baseline"))
+        model, baseline = (
+            fmean(abs(row[column] - row["actual"]) for row in rows)
+            for column in ("predicted", "baseline")
+        )
         assert model <= 0.95 * baseline
 
 
@@ -76,7 +80,8 @@ def test_precipitation_chances(spark, data, awkward):
 
 
 def test_mirror_failure_chances(spark, data, awkward):
-    cases = [row | {"failed": not request(data, row["url"])["ok"]} for row in data["mirror_responses"]]
+    responses = data["mirror_responses"]
+    cases = [row | {"failed": not request(data, row["url"])["ok"]} for row in responses]
     split = grouped(cases, lambda case: case["requested_at"] < MIRROR_TRAINING_END)
     result = analytics.predict_mirror_failures(spark, data.path)
     assert_rows(result.drop("probability"), split[False])
@@ -94,7 +99,8 @@ def test_failure_chance_ignores_the_request_itself_and_later_ones(spark, sample)
 
     def chances(rows):
         result = failure_chances(rows, MIRROR_TRAINING_END).drop("failed")
-        return sorted(result.join(rows.where(F.col("requested_at") <= since), "url", "semi").collect())
+        until_then = rows.where(F.col("requested_at") <= since)
+        return sorted(result.join(until_then, "url", "semi").collect())
 
     assert chances(responses.withColumn("http_status", status)) == chances(responses)
 
@@ -105,7 +111,10 @@ def test_gradients_match_least_squares(spark, data):
     expected = []
     for day, rows in grouped(usable, lambda row: row["result_time"].date()).items():
         stations = grouped(rows, lambda row: row["wigos_id"]).values()
-        terms = [[(1, r["altitude"] / 1000, abs(r["latitude"]), r["observed_value"]) for r in own] for own in stations]
+        terms = [
+            [(1, r["altitude"] / 1000, abs(r["latitude"]), r["observed_value"]) for r in own]
+            for own in stations
+        ]
         points = np.array([np.mean(own, axis=0) for own in terms])
         weights, squares, rank, _ = np.linalg.lstsq(points[:, :3], points[:, 3])
         fit = [None] * 4
@@ -119,10 +128,12 @@ def test_gradients_match_least_squares(spark, data):
 @pytest.mark.parametrize("metres_per_degree", [0, 37.3])
 def test_gradients_are_null_without_a_unique_fit(spark, metres_per_degree):
     rows = [
-        observation(n, f"s{n}", START, float(n % 4), latitude=1.1 * n, altitude=0.1 + metres_per_degree * n)
+        observation(n, f"s{n}", START, float(n % 4))
+        | {"latitude": 1.1 * n, "altitude": 0.1 + metres_per_degree * n}
         for n in range(12)
     ]
-    assert daily_gradients(frame(spark, "observations", rows)).first()[1:] == (12, None, None, None, None)
+    fit = daily_gradients(frame(spark, "observations", rows)).first()
+    assert fit[1:] == (12, None, None, None, None)
 
 
 def test_climate_clusters(spark, data):
@@ -131,7 +142,8 @@ def test_climate_clusters(spark, data):
         for column, name in MEANS.items()
     }
     expected = [
-        {"wigos_id": station} | {c: fmean(value for _, value in own[station]) for c, own in series.items()}
+        {"wigos_id": station}
+        | {column: fmean(value for _, value in own[station]) for column, own in series.items()}
         for station in set.intersection(*map(set, series.values()))
     ]
     result = analytics.cluster_station_climates(spark, data.path)
@@ -151,8 +163,10 @@ def test_climate_clusters(spark, data):
 
 @pytest.mark.parametrize("distinct", [0, 1, 3])
 def test_one_cluster_per_point_when_there_are_few(spark, distinct):
-    readings = [(f"s{n}", name, float(n % distinct)) for n in range(4 * distinct) for name in MEANS.values()]
-    rows = [observation(n, station, START, value, name) for n, (station, name, value) in enumerate(readings)]
+    rows = [
+        observation(offset, f"s{station}", START, float(station % distinct), name)
+        for offset, (station, name) in enumerate(product(range(4 * distinct), MEANS.values()))
+    ]
     result = station_climates(frame(spark, "observations", rows)).collect()
     assert {row.cluster_no for row in result} == set(range(distinct))
     assert len({(row.mean_wind, row.cluster_no) for row in result}) == distinct

@@ -74,7 +74,8 @@ def test_buddy_medians_stay_exact_in_crowds(spark, crowds):
     dice = random.Random(12)
     rows = [
         observation(number, name, START, float(dice.randrange(-8, 9)))
-        | {"latitude": place[0], "longitude": place[1], "altitude": dice.choice([0.0, 130.0, 900.0])}
+        | {"latitude": place[0], "longitude": place[1]}
+        | {"altitude": dice.choice([0.0, 130.0, 900.0])}
         for number, (name, place) in enumerate(crowds.items())
     ]
     expected = []
@@ -86,7 +87,8 @@ def test_buddy_medians_stay_exact_in_crowds(spark, crowds):
             if other is not row and metres_between(place, crowds[other["wigos_id"]]) <= 100_000
         ]
         if len(adjusted) > 1:
-            verdict = {"expected": median(adjusted), "suspect": round(abs(value - median(adjusted)), 6) > 5}
+            middle = median(adjusted)
+            verdict = {"expected": middle, "suspect": round(abs(value - middle), 6) > 5}
             expected.append(row | verdict | {"temperature": value, "buddies": len(adjusted)})
     assert_rows(buddy_check(frame(spark, "observations", rows)), expected)
 

@@ -1,5 +1,6 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from operator import itemgetter
 from statistics import fmean, pstdev
 
 import pytest
@@ -17,7 +18,7 @@ from tests.support.tables import assert_rows, frame, rows_of
 def clipped(rows):
     expected = []
     for name in CLIPPED_PROPERTIES:
-        for own in grouped(plain.readings(rows, name).values(), lambda row: row["wigos_id"]).values():
+        for own in grouped(plain.readings(rows, name).values(), itemgetter("wigos_id")).values():
             kept, passes = [row["observed_value"] for row in own], 0
             while True:
                 mean, deviation = fmean(kept), pstdev(kept)
@@ -31,14 +32,21 @@ def clipped(rows):
 
 
 def test_clipped_statistics(spark, data):
-    assert_rows(analytics.clipped_station_statistics(spark, data.path), clipped(data["observations"]))
+    result = analytics.clipped_station_statistics(spark, data.path)
+    assert_rows(result, clipped(data["observations"]))
 
 
 @pytest.mark.parametrize("values_per_row", [0, 32])
 def test_busy_sensors_are_clipped_in_distributed_passes(spark, values_per_row):
-    series = {"busy": [0.1] * 40 + [10.0, -1e3, 1e5], "steady": [1.0, 2.0] * 20, "small": [0.0] * 20 + [9.0]}
+    series = {
+        "busy": [0.1] * 40 + [10.0, -1e3, 1e5],
+        "steady": [1.0, 2.0] * 20,
+        "small": [0.0] * 20 + [9.0],
+    }
     readings = [(name, value) for name, values in series.items() for value in values]
-    rows = [observation(n, name, after(minutes=n), value) for n, (name, value) in enumerate(readings)]
+    rows = [
+        observation(n, name, after(minutes=n), value) for n, (name, value) in enumerate(readings)
+    ]
     result = clipped_statistics(frame(spark, "observations", rows), values_per_row=values_per_row)
     assert_rows(result, clipped(rows))
 
@@ -48,14 +56,17 @@ def test_id_groups(spark, data):
     ids = {name for pair in pairs for name in pair if name}
     stored = Counter(row["wigos_id"] for row in data["observations"])
     expected = [
-        {"station_id": name, "group_id": min(group), "group_size": len(group), "stored_rows": stored[name]}
+        {"station_id": name, "stored_rows": stored[name]}
+        | {"group_id": min(group), "group_size": len(group)}
         for name, group in plain.components(ids, filter(all, pairs)).items()
     ]
     assert_rows(analytics.station_id_groups(spark, data.path), expected)
 
 
 def test_distinct_estimates(spark, data):
-    rows = [row for row in data["observations"] if row["meta_topic"] is not None and row["result_time"]]
+    rows = [
+        row for row in data["observations"] if row["meta_topic"] is not None and row["result_time"]
+    ]
     groups = {
         **grouped(rows, lambda row: ("topic_day", row["meta_topic"], row["result_time"].date())),
         **grouped(rows, lambda row: ("topic", row["meta_topic"], None)),
@@ -64,7 +75,8 @@ def test_distinct_estimates(spark, data):
     for row in monitoring.approx_distinct_traffic(spark, data.path).collect():
         own = groups.pop((row.grain, row.meta_topic, row.report_date))
         assert row.row_count == len(own)
-        for estimate, column in ((row.stations, "wigos_id"), (row.data_ids, "notification_data_id")):
+        estimates = {"wigos_id": row.stations, "notification_data_id": row.data_ids}
+        for column, estimate in estimates.items():
             exact = len({each[column] for each in own} - {None})
             assert abs(estimate - exact) <= (max(0.05 * exact, 2) if exact else 0)
     assert not groups

@@ -4,12 +4,14 @@ import json
 import random
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 from operator import itemgetter
 from pathlib import Path
 from statistics import fmean
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from obsmill.plans import streams
 from obsmill.plans.inputs import feed_settings, recorded_mirrors
@@ -19,7 +21,7 @@ from obsmill.streaming.conditions import HourlyStatistics, LatestConditions
 from obsmill.streaming.feed import POLL, FeedStream
 from obsmill.streaming.health import ContentHealth, TopicSilences
 from obsmill.streaming.loading import start_loading
-from obsmill.streaming.runner import UNTIL_CAUGHT_UP
+from obsmill.streaming.runner import UNTIL_CAUGHT_UP, run_together, start
 from obsmill.streaming.sessions import CopySessions
 from obsmill.warehouse.loader import LoadInProgress, Warehouse
 from tests.support import plain_feed as plain
@@ -85,14 +87,13 @@ def latest_conditions(data):
 
 
 def hourly_statistics(data):
-    identity = itemgetter(
-        "meta_topic", "wigos_id", "observed_property", "result_time", "observed_value", "phenomenon_time"
-    )
+    series = ("meta_topic", "observed_property")
+    identity = itemgetter(*series, "wigos_id", "result_time", "observed_value", "phenomenon_time")
     repeats = plain.grouped(complete_rows(data, "meta_topic"), identity).values()
     firsts = [min(own, key=itemgetter("logged_at")) for own in repeats]
     hourly = [row | {"hour_start": plain.hour_of(row["result_time"])} for row in firsts]
     expected = []
-    for own in plain.grouped(hourly, itemgetter("meta_topic", "observed_property", "hour_start")).values():
+    for own in plain.grouped(hourly, itemgetter(*series, "hour_start")).values():
         values = [row["observed_value"] for row in own]
         late = sum(row["logged_at"] - row["result_time"] > timedelta(hours=3) for row in own)
         spread = {"min_value": min(values), "max_value": max(values), "mean_value": fmean(values)}
@@ -161,6 +162,42 @@ def test_stages_side_by_side(spark, data):
     assert not spark.streams.active
 
 
+def test_chain_of_streams_gives_the_rows_of_the_single_job(spark, sample):
+    loaded = streams.stream_through_logs(spark, sample.path)
+    # The single job stores null for a generated data id, while the logs carry the id itself.
+    assert_rows(loaded.drop("notification_data_id"), plain.whole_run(sample).rows)
+
+
+def test_one_failing_stream_stops_the_others(spark, folder, tmp_path):
+    def fail(rows, batch):
+        raise InterruptedError
+
+    land(tmp_path, "pending_log", [log_record(0, {})])
+    log = stream_table(spark, str(tmp_path), "pending_log")
+    handlers = {"healthy": lambda rows, batch: None, "failing": fail}
+    with pytest.raises(StreamingQueryException):
+        run_together(partial(start, log, each, folder / name) for name, each in handlers.items())
+    assert not spark.streams.active
+
+
+def test_bounded_memory_forgets_old_measurements(spark, folder, tmp_path):
+    job = HourlyStatistics(folder, memory=timedelta(hours=1))
+    measured = {"meta_topic": "t", "wigos_id": "s", "result_time": "2024-02-27T00:00:00Z"}
+
+    def counts_after(*arrivals):
+        records = [
+            log_record(hour, measured | {"observed_property": name, "observed_value": 1})
+            | {"logged_at": after(hours=hour)}
+            for name, hour in arrivals
+        ]
+        land(tmp_path, "observation_log", records)
+        job.follow(stream_table(spark, str(tmp_path), "observation_log"))
+        return dict(job.statistics().select("observed_property", "measurements").collect())
+
+    assert counts_after(("old", 0), ("old", 1), ("recent", 9)) == {"old": 1, "recent": 1}
+    assert counts_after(("old", 10), ("recent", 11)) == {"old": 2, "recent": 1}
+
+
 @pytest.mark.parametrize(
     ("job_type", "table", "result", "expected"),
     [
@@ -171,7 +208,9 @@ def test_stages_side_by_side(spark, data):
         (CopySessions, "notification_log", CopySessions.sessions, sessions_of),
     ],
 )
-def test_result_does_not_depend_on_the_batches(folder, awkward, pieces, job_type, table, result, expected):
+def test_result_does_not_depend_on_the_batches(
+    folder, awkward, pieces, job_type, table, result, expected
+):
     for stream in pieces(table):
         job_type(folder).follow(stream)
     assert_rows(result(job_type(folder)), expected(awkward))
@@ -192,7 +231,7 @@ def test_feed_amends_polls_that_get_late_copies(spark, folder, awkward, pieces):
     assert_rows(job.observations(), run.rows)
     assert dict(job.counters().collect()) == plain.run_counters(awkward, POLL)
     harmless = ("off_topic", "merged", "stored", "no_measurements", "no_position")
-    rejected = [{"message_id": number} for number, fate in run.fates.items() if fate not in harmless]
+    rejected = [{"message_id": n} for n, fate in run.fates.items() if fate not in harmless]
     assert_rows(job.dead_letters().where("stage != 'flatten'").select("message_id"), rejected)
 
 
@@ -217,7 +256,8 @@ def test_alert_opens_during_a_silence_and_a_late_message_removes_it(spark, folde
     def alerts_after(batch, *arrivals):
         rows = [raw_message(0, "", after(minutes=minute), topic) for topic, minute in arrivals]
         job.process(frame(spark, "raw_messages", rows), batch)
-        return [(r["resumed_at"], r["silent_s"]) for r in rows_of(job.alerts().where("topic = 'a'"))]
+        alerts = rows_of(job.alerts().where("topic = 'a'"))
+        return [(alert["resumed_at"], alert["silent_s"]) for alert in alerts]
 
     assert alerts_after(0, ("a", 0), ("b", 6)) == [(None, 360)]
     assert alerts_after(1, ("a", 9)) == [(after(minutes=9), 540)]

@@ -34,7 +34,8 @@ def test_first_marks(spark, data):
     marks = jobs.warehouse_setup(spark, data.path)
     expected = [{"partition_id": key, "max_offset": offset - 1} for key, offset in oldest.items()]
     assert_rows(marks.drop("insert_time"), expected)
-    assert marks.selectExpr("count(insert_time) = count(*)", "count(DISTINCT insert_time)").first() == (True, 1)
+    stamps = marks.selectExpr("count(insert_time) = count(*)", "count(DISTINCT insert_time)")
+    assert stamps.first() == (True, 1)
 
 
 def test_incremental_load(spark, data):
