@@ -35,12 +35,14 @@ FEATURE = {
 REPORT = {"source": "struct<partition_id:bigint,koffset:bigint>", **FEATURE}
 
 
-def features(log: DataFrame, tables: DescriptorTables, dialect: Dialect = ORDINARY) -> DataFrame:
+def features(
+    log: DataFrame, tables: DescriptorTables, dialect: Dialect, with_qualifiers: bool = False
+) -> DataFrame:
     """The measurements of a log's reports, each with its `report_id` and `feature_id`."""
     reports = unpack_reports(logged_payloads(log), tables, dialect)
     time = F.date_format("result_time", "yyyyMMdd'T'HHmmss")
     return (
-        measurement_rows(list_measurements(reports, with_qualifiers=True), tables)
+        measurement_rows(list_measurements(reports, with_qualifiers), tables)
         .withColumn("report_id", F.concat(F.lit("WIGOS_"), "wigos_id", F.lit("_"), time))
         .withColumn("feature_id", F.expr("concat(report_id, '-', element_index)"))
     )
@@ -61,7 +63,8 @@ def decode_stage(tables: DescriptorTables, dialect: Dialect = ORDINARY) -> Stage
             reason=F.when(~decoded, "decoding error"),
             source=F.struct(*POSITION),
         )
-        return features(log, tables, dialect).select(*POSITION, "logged_at", *record, *FEATURE)
+        rows = features(log, tables, dialect, with_qualifiers=True)
+        return rows.select(*POSITION, "logged_at", *record, *FEATURE)
 
     return Stage("decode", apply, COUNTERS, fans_out=True)
 

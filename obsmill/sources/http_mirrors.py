@@ -42,12 +42,12 @@ class HttpMirrors:
     open_session: Callable[[], requests.Session] = requests.Session
 
     def request_each(self, links: DataFrame) -> DataFrame:
-        return self._request(self._spread(links, ["url"]), keys=())
+        return self._request(self._spread(links), keys=())
 
     def request_in_turn(self, links: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-        return self._request(self._spread(links, keys).sortWithinPartitions(*keys, order), keys)
+        return self._request(self._spread(links, *keys).sortWithinPartitions(*keys, order), keys)
 
-    def _spread(self, links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _spread(self, links: DataFrame, *keys: str) -> DataFrame:
         tasks = self.tasks or links.sparkSession.sparkContext.defaultParallelism
         return links.repartition(tasks, *keys)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from obsmill.operators import feed as steps
 from obsmill.operators.feed import COPY_KEY, Feed
 from obsmill.schemas import Schema
-from obsmill.sources.folders import Folder, cached
+from obsmill.sources.folders import Folder, materialize
 from obsmill.sources.stored import BatchTable, Ledger
 from obsmill.streaming.runner import StreamJob
 
@@ -44,16 +44,13 @@ class FeedStream(StreamJob):
         screened = self._messages.append(steps.screen(rows, feed, self._poll), batch, "received_at")
         earlier = self._messages.earlier(batch, margin=self._poll)
         revisited = earlier.where("valid").join(screened.where("valid"), COPY_KEY, "left_semi")
-        with (
-            cached(steps.settle(screened.unionByName(revisited), feed)) as settled,
-            self._observations.staged(batch) as staging,
-        ):
+        settled = materialize(steps.settle(screened.unionByName(revisited), feed), "settled")
+        with self._observations.staged(batch) as staging:
             self._observations.save(steps.observations(settled, feed), staging)
             self._dead_letters.save(steps.rejects(screened, settled, feed), staging)
             self._verdicts.save(settled.select(*steps.VERDICT), staging)
             self._withdrawn.save(revisited.select("message_id"), staging)
-            counted = steps.counters(screened, settled).collect()
-        logger.info("feed batch %d: %s", batch, dict(counted))
+        logger.info("feed batch %d: %s", batch, dict(steps.counters(screened, settled).collect()))
 
     def observations(self) -> DataFrame:
         return self._current(self._observations)

@@ -13,7 +13,7 @@ from obsmill.operators.dedup import merge_copies, with_cache_links
 from obsmill.operators.notifications import valid_notifications
 from obsmill.operators.ordered import number_sessions
 from obsmill.schemas import LOG_RECORD
-from obsmill.sources.folders import Folder, cached
+from obsmill.sources.folders import Folder, materialize
 from obsmill.sources.stored import BatchTable
 from obsmill.streaming.runner import StreamJob
 
@@ -48,10 +48,11 @@ class CopySessions(StreamJob):
             return
         slot = slot_number("logged_at", self._gap).alias("slot")
         arrived = merge_copies(valid_notifications(rows), "data_id", slot).drop("slot")
-        with cached(self._stitched(arrived.unionByName(self._open.latest(step)))) as sessions:
-            clock = sessions.agg(F.max("last_seen")).scalar()
-            is_over = F.col("last_seen") + F.lit(self._gap + self._patience) < clock
-            self._publish(sessions, is_over, step)
+        pieces = arrived.unionByName(self._open.latest(step))
+        sessions = materialize(self._stitched(pieces), "sessions")
+        clock = sessions.agg(F.max("last_seen")).scalar()
+        is_over = F.col("last_seen") + F.lit(self._gap + self._patience) < clock
+        self._publish(sessions, is_over, step)
 
     def finish(self) -> None:
         """Close the open sessions, when the stream has stopped and no more input is expected."""

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
-from obsmill.sources.folders import cached
+from obsmill.sources.folders import materialize
 from obsmill.sources.stored import SlottedTable
 
 
@@ -20,11 +20,10 @@ def fold_into(
     """Combine `rows` with the stored rows of the slots that they touch.
 
     `fold` reduces rows in the table's columns to one per key, in any grouping and order, and `slot`
-    is a function of that key. A batch always starts from the table as it was before that batch, so
-    a replay computes the same rows again instead of counting twice.
+    is a function of that key with few values, such as a date. A batch always starts from the table
+    as it was before that batch, so a replay computes the same rows again instead of counting twice.
     """
-    with cached(fold(rows)) as changes:
-        slots = [value for (value,) in changes.select(slot.cast("string")).distinct().collect()]
-        stored = table.read(slots, before=batch)
-        revised = fold(changes.unionByName(stored)).withColumn("slot", slot)
-        table.revise(revised.hint("rebalance", "slot"), batch)
+    changes = materialize(fold(rows), "changes")
+    slots = [value for (value,) in changes.select(slot.cast("string")).distinct().collect()]
+    revised = fold(changes.unionByName(table.read(slots, before=batch))).withColumn("slot", slot)
+    table.revise(revised.hint("rebalance", "slot"), batch)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from obsmill.operators.skew import SaltedGroups
 from obsmill.schemas import OBSERVATION, POSITION
 from obsmill.session import defaults
-from obsmill.sources.folders import Folder, materialize
+from obsmill.sources.folders import Folder, materialize, scratch_scope
 from obsmill.sources.stored import UNSORTED_WRITES, BatchTable, SlottedTable
 from obsmill.warehouse.positions import not_held_by, position_words
 
@@ -107,7 +107,8 @@ class CompactedTable:
 
     def rebuild(self, observations: DataFrame) -> None:
         """Replace the whole table by the compaction of `observations`, once that is complete."""
-        with self._generations.staged(self._generations.next_batch()) as staging:
+        generation = self._generations.staged(self._generations.next_batch())
+        with scratch_scope(observations.sparkSession), generation as staging:
             _by_date(staging.create()).revise(_compacted_by_date(observations), batch=0)
 
     def merge(self, changes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from obsmill.functions.times import clock_time
 from obsmill.operators import feed as steps
 from obsmill.operators.feed import Feed
-from obsmill.sources.folders import Folder, materialize
+from obsmill.sources.folders import Folder, materialize, scratch_scope
 from obsmill.sources.stored import BatchTable
 
 logger = logging.getLogger(__name__)
@@ -28,10 +28,11 @@ class FeedRuns:
 
     def run(self, messages: DataFrame, feed: Feed, clock: datetime | None = None) -> dict[str, int]:
         """Process raw messages, merging copies over all of them, and return the stage counters."""
-        screened = materialize(steps.screen(messages, feed), "screened")
-        settled = materialize(steps.settle(screened, feed), "settled")
-        counters = steps.counters(screened, settled).withColumn("run_at", clock_time(clock))
-        with self._observations.staged(self._observations.next_batch()) as staging:
+        batch = self._observations.next_batch()
+        with scratch_scope(messages.sparkSession), self._observations.staged(batch) as staging:
+            screened = materialize(steps.screen(messages, feed), "screened")
+            settled = materialize(steps.settle(screened, feed), "settled")
+            counters = steps.counters(screened, settled).withColumn("run_at", clock_time(clock))
             self._observations.save(steps.observations(settled, feed), staging)
             self._dead_letters.save(steps.rejects(screened, settled, feed), staging)
             self._counters.save(counters, staging)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,8 @@ from pyspark.sql import DataFrame
 from obsmill.functions.times import clock_time
 from obsmill.operators.flatten import read_flat_records, typed_observations
 from obsmill.schemas import LOAD_OFFSET, LOG_RECORD, OBSERVATION, POSITION
-from obsmill.sources.folders import Folder, cached
+from obsmill.sources.folders import Folder, cached, scratch_scope
+from obsmill.sources.leases import LeaseTaken, hold_lease
 from obsmill.sources.stored import BatchTable
 from obsmill.sources.tables import spread
 from obsmill.warehouse.offsets import advance_marks, beyond_marks, first_marks, within_marks
@@ -21,10 +21,6 @@ LOG_VIEW = "typed_observation_log"
 LEASE = timedelta(minutes=10)
 
 
-class LoadInProgress(RuntimeError):
-    """Another load holds the warehouse."""
-
-
 class Warehouse:
     """An observation table with its quarantine and its load marks, under one folder.
 
@@ -76,7 +72,7 @@ class Warehouse:
 
     def load(self, log: DataFrame, clock: datetime | None = None) -> int:
         """Append the records beyond the marks and advance the marks; returns the batch number."""
-        with self.exclusive():
+        with self.exclusive(), scratch_scope(self.folder.spark):
             batch = self.offsets.next_batch()
             if self.has_unfinished_load():
                 self._complete(beyond_marks(log, self.marks()), batch)
@@ -105,18 +101,11 @@ class Warehouse:
             self.rows.write(typed.where("rejected IS NULL").drop("rejected"), batch)
             self.quarantine.write(typed.where("rejected IS NOT NULL").select("rejected.*"), batch)
 
-    @contextmanager
-    def exclusive(self) -> Iterator[None]:
-        """Hold a lease on the warehouse. That of a killed process expires by itself."""
+    def exclusive(self) -> AbstractContextManager[None]:
+        """Hold the warehouse for a block, or raise `LeaseTaken` if another load does."""
         if self.stream_folder.exists():
-            raise LoadInProgress(f"a stream loads {self.folder.uri}")
-        leases = self.folder / "leases"
-        with leases.temporary_child("lease") as own:
-            oldest_live = own.create().modified_ms() - self._lease / timedelta(milliseconds=1)
-            for other in leases.children("lease"):
-                if other.name != own.name and other.modified_ms() > oldest_live:
-                    raise LoadInProgress(self.folder.uri)
-            yield
+            raise LeaseTaken(f"a stream loads {self.folder.uri}")
+        return hold_lease(self.folder / "leases", self._lease)
 
     def _complete(self, new: DataFrame, batch: int) -> None:
         self.append(within_marks(new, self._intents.read_batch(batch)), batch, since=batch - 1)

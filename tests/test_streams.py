@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 
 from obsmill.plans import streams
 from obsmill.plans.inputs import feed_settings, recorded_mirrors
+from obsmill.sources.leases import LeaseTaken
 from obsmill.sources.tables import read_table, stream_table
 from obsmill.streaming.cache_delay import CacheDelays
 from obsmill.streaming.conditions import HourlyStatistics, LatestConditions
@@ -23,7 +24,7 @@ from obsmill.streaming.health import ContentHealth, TopicSilences
 from obsmill.streaming.loading import start_loading
 from obsmill.streaming.runner import UNTIL_CAUGHT_UP, run_together, start
 from obsmill.streaming.sessions import CopySessions
-from obsmill.warehouse.loader import LoadInProgress, Warehouse
+from obsmill.warehouse.loader import Warehouse
 from tests.support import plain_feed as plain
 from tests.support.builders import after, log_record, notification, raw_message
 from tests.support.tables import assert_rows, frame, land, rows_of
@@ -246,7 +247,7 @@ def test_loading_takes_offsets_in_any_order(spark, folder, awkward, pieces):
     assert warehouse.quarantine.read().count() == len(new) - len(readable)
     marks = dict(warehouse.marks().drop("insert_time").collect())
     assert marks == plain.marks(awkward) | dict(sorted(map(plain.position, new)))
-    with pytest.raises(LoadInProgress):
+    with pytest.raises(LeaseTaken):
         warehouse.load(read_table(spark, awkward.path, "observation_log"))
 
 

@@ -1,3 +1,4 @@
+import time
 from collections import Counter
 from datetime import timedelta
 
@@ -7,11 +8,12 @@ from obsmill.operators.flatten import typed_observations
 from obsmill.plans import warehouse as jobs
 from obsmill.schemas import FLAT_OBSERVATION, OBSERVATION
 from obsmill.sources.folders import Folder
+from obsmill.sources.leases import LeaseTaken
 from obsmill.sources.relational import RENAMED, RelationalTable
 from obsmill.sources.stored import BatchTable
 from obsmill.sources.tables import read_table
 from obsmill.warehouse import audit, offsets, repair
-from obsmill.warehouse.loader import LOG_VIEW, LoadInProgress, Warehouse
+from obsmill.warehouse.loader import LOG_VIEW, Warehouse
 from tests.support import plain_feed as plain
 from tests.support.builders import START, after, log_record
 from tests.support.tables import assert_rows, frame, rows_of
@@ -113,12 +115,20 @@ def test_load_that_stopped_midway_is_completed(spark, folder, monkeypatch, stop_
 def test_loads_do_not_overlap_until_a_lease_expires(spark, folder):
     log = frame(spark, "observation_log", RECORDS)
     with Warehouse(folder).exclusive():
-        with pytest.raises(LoadInProgress):
+        with pytest.raises(LeaseTaken):
             Warehouse(folder).load(log)
         Warehouse(folder, lease=timedelta(0)).load(log)
     assert marks_of(Warehouse(folder)) == {0: 6, 1: 2}
 
 
+def test_load_that_outlasts_its_lease_keeps_it(folder):
+    term = timedelta(seconds=2)
+    with Warehouse(folder, lease=term).exclusive():
+        time.sleep(3)
+        with pytest.raises(LeaseTaken), Warehouse(folder, lease=term).exclusive():
+            pass
+
+
 @pytest.mark.parametrize("listed_marks", [0, 64])
 def test_marks_split_the_log_as_a_filter_and_as_a_join(spark, awkward, monkeypatch, listed_marks):
     monkeypatch.setattr(offsets, "MAX_MARKS_IN_FILTER", listed_marks)
