@@ -6,7 +6,7 @@ all reports at once. What the values mean is worked out in Spark.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -20,20 +20,38 @@ from obsmill.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 SUBSETS_TYPE = "array<struct<codes:array<int>,numbers:array<double>,texts:array<string>>>"
+# Few enough for the intermediate arrays to stay in the processor's cache.
 REPORTS_PER_PASS = 512
 INCREMENT_WIDTH_BITS = 6
+COMPRESSED_FLAG = 0x40
 
 
 class _Run(NamedTuple):
-    """Adjacent fields, which are rows `first` onwards of the field table."""
+    """Adjacent fields of a template, which are rows `first` onwards of the field table."""
 
     first: int
     fields: list[Field]
     bits: int
 
 
+class _Span(NamedTuple):
+    """Where the values of `size` adjacent fields start in the data.
+
+    A compressed value is a span of its own: an increment of `stored_width` bits on a `base`.
+    """
+
+    first: int
+    size: int
+    bit: int
+    stored_width: int = 0
+    base: int = 0
+
+
 class _Stuck(Exception):
-    """A report cannot be read further: its bits ran out, or the descriptor in `args` is unknown."""
+    """A report cannot be read further: its bits ran out, or it reached an unknown descriptor."""
+
+    def __init__(self, at_local_descriptor: bool = False):
+        self.at_local_descriptor = at_local_descriptor
 
 
 def unpacker(
@@ -57,6 +75,8 @@ def unpacker(
 
 
 class _Reader:
+    """Serves one task. The field table grows by the fields of each new template that it meets."""
+
     def __init__(self, fields, sequences, extended):
         self._lay_out = lambda codes: lay_out(codes, fields, sequences, {} if extended else None)
         self._extended = extended
@@ -64,6 +84,8 @@ class _Reader:
         self._table = []
 
     def read(self, reports: list[tuple[bytes | None, bytes | None]]) -> pa.Array:
+        """The subsets of each pair of section 3 and data bits."""
+        # The padding lets even the last value be read as part of a 64-bit word.
         data = b"".join(stream or b"" for _, stream in reports) + bytes(8)
         spans, subset_ends, report_ends, failed, end = [], [0], [0], [], 0
         for description, stream in reports:
@@ -74,16 +96,16 @@ class _Reader:
                 subset_ends.append(len(spans))
             report_ends.append(len(subset_ends) - 1)
             failed.append(subsets is None)
-        spans = np.array(spans, np.int64).reshape(-1, 5)
+        spans = np.fromiter(chain.from_iterable(spans), np.int64).reshape(-1, len(_Span._fields))
         offsets = pa.array(np.append(0, spans[:, 1].cumsum())[subset_ends], pa.int32())
         columns = [pa.ListArray.from_arrays(offsets, each) for each in self._values(data, spans)]
         subsets = pa.StructArray.from_arrays(columns, ["codes", "numbers", "texts"])
         return pa.ListArray.from_arrays(report_ends, subsets, mask=pa.array(failed, pa.bool_()))
 
     def _locate(self, description: bytes, data: bytes, bit: int, end: int) -> list[list] | None:
-        """Each subset as spans: (first field, fields, bit, stored width or 0, base to add)."""
+        """The spans of each subset of one report, or None if it is undecodable."""
         subsets = [[] for _ in range(int.from_bytes(description[4:6], "big"))]
-        compressed = description[6] & 0x40
+        compressed = description[6] & COMPRESSED_FLAG
         try:
             steps = self._template(description[7:]) if subsets else []
             if compressed:
@@ -92,8 +114,9 @@ class _Reader:
                 for subset in subsets:
                     bit = _follow(steps, _place_row, subset, data, bit, end)
         except _Stuck as stuck:
-            at_local = self._extended and stuck.args and stuck.args[0].is_local
-            return subsets if at_local and (compressed or len(subsets) == 1) else None
+            all_subsets_reached = compressed or len(subsets) == 1
+            usable = self._extended and stuck.at_local_descriptor and all_subsets_reached
+            return subsets if usable else None
         except RecursionError:
             return None
         return subsets
@@ -121,6 +144,8 @@ class _Reader:
     def _values(self, data: bytes, spans: np.ndarray) -> list[pa.Array]:
         """The descriptor, number and text of every element in the spans."""
         code, width, scale, reference, is_text, _ = np.array(self._table, np.int64).reshape(-1, 6).T
+
+        # From one entry per span to one per element: its row in the field table and its first bit.
         sizes = spans[:, 1]
         first, _, start, stored, base = np.repeat(spans.T, sizes, axis=1)
         row = first + np.arange(len(first)) - np.repeat(sizes.cumsum() - sizes, sizes)
@@ -128,15 +153,17 @@ class _Reader:
         bit = start + bits_before[row] - bits_before[first]
         stored = np.where(stored > 0, stored, width[row])
 
+        # A number lies within the 64-bit word that starts at its first byte.
         words = np.ndarray(len(data) - 7, ">i8", data, strides=1)[bit >> 3]
         taken = np.minimum(stored, MAX_NUMBER_BITS)
         all_ones = (1 << taken) - 1
         raw = (words >> (64 - taken - (bit & 7))) & all_ones
-        textual = is_text[row] == 1
         missing = (raw == all_ones) | (raw + base == ((1 << width) - 1)[row])
+        # Dividing by 100 rounds correctly, whereas multiplying by 0.01 doesn't.
         up, down = 10.0 ** np.maximum(-scale, 0), 10.0 ** np.maximum(scale, 0)
         numbers = (raw + base + reference[row]) * up[row] / down[row]
 
+        textual = is_text[row] == 1
         places = zip(bit[textual].tolist(), stored[textual].tolist())
         texts = pa.array([_text(data, *place) for place in places], pa.string())
         return [
@@ -148,15 +175,15 @@ class _Reader:
 
 def _follow(steps: list, place: Callable, target: list, data: bytes, bit: int, end: int) -> int:
     """Place each run of a template in turn, and return the bit after the last."""
-    last = None
+    last_bit = last_width = last_base = 0
     for step in steps:
         if type(step) is _Run:
-            bit, last = place(step, target, data, bit, end)
+            bit, (last_bit, last_width, last_base) = place(step, target, data, bit, end)
         elif type(step) is Repeat:
-            for _ in range(step.times or _bits(data, *last[:2]) + last[2]):
+            for _ in range(step.times or _bits(data, last_bit, last_width) + last_base):
                 bit = _follow(step.body, place, target, data, bit, end)
         else:
-            raise _Stuck(step)
+            raise _Stuck(at_local_descriptor=step.is_local)
     return bit
 
 
@@ -165,7 +192,7 @@ def _place_row(run: _Run, subset: list, data: bytes, bit: int, end: int) -> tupl
     after, last_width = bit + run.bits, run.fields[-1].width
     if after > end:
         raise _Stuck
-    subset.append((run.first, len(run.fields), bit, 0, 0))
+    subset.append(_Span(run.first, len(run.fields), bit))
     return after, (after - last_width, last_width, 0)
 
 
@@ -175,11 +202,13 @@ def _place_columns(run: _Run, subsets: list, data: bytes, bit: int, end: int) ->
         step = _bits(data, bit + field.width, INCREMENT_WIDTH_BITS) * (8 if field.is_text else 1)
         increments = bit + field.width + INCREMENT_WIDTH_BITS
         base = _bits(data, bit, field.width) if step and not field.is_text else 0
-        start, bit = increments if step else bit, increments + step * len(subsets)
-        if bit > end or step > MAX_NUMBER_BITS and not field.is_text:
+        # Without increments, every subset reads the base itself.
+        start = increments if step else bit
+        bit = increments + step * len(subsets)
+        if bit > end or (step > MAX_NUMBER_BITS and not field.is_text):
             raise _Stuck
         for number, subset in enumerate(subsets):
-            subset.append((row, 1, start + step * number, step, base))
+            subset.append(_Span(row, 1, start + step * number, step, base))
     return bit, (start, step or field.width, base)
 
 

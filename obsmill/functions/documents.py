@@ -23,8 +23,10 @@ Shape = str | list | Mapping
 
 _STANDARD_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', '_misread')"""
-# A line that `from_json` may have made out of a JSON value that wasn't a string.
-_CONVERTED_LINE = r'\n(?:[\[{"]|(?:true|false|-?\d++(?:\.\d++)?(?:[eE][-+]?\d++)?)\n)'
+# All text fields are searched at once. A long separator lets the search skip ahead within them.
+_SEPARATOR = r"\n" * 8
+# A field that `from_json` may have made out of a JSON value that wasn't a string.
+_CONVERTED = _SEPARATOR + r'(?:[\[{"]|(?:true|false|-?\d++(?:\.\d++)?(?:[eE][-+]?\d++)?)\n)'
 
 
 @dataclass(frozen=True, eq=False)
@@ -166,10 +168,10 @@ class JsonReader:
         sealed_object = f"""concat({unclosed}, ',"_seal":', _seal, '}}')"""
         sealed_array = f"concat('[', {source}, ',', _seal, ']')"
         schema = _spark_type({**self.shape, "_seal": "bigint", "_misread": "string"})
-        lines = rf"concat_ws('\n', '', {', '.join(_text_fields(self.shape, '_quick'))}, '')"
+        texts = ", ".join(_text_fields(self.shape, "_quick"))
         assurances = [
             f"endswith({source}, '}}') AND _quick._seal <=> _seal AND _quick._misread IS NULL",
-            f"NOT {lines} RLIKE r'{_CONVERTED_LINE}'",
+            f"NOT concat_ws('{_SEPARATOR}', '', {texts}, '') RLIKE r'{_CONVERTED}'",
             *([] if self.null_is_absent else [f"NOT {source} RLIKE 'null'"]),
         ]
         read = rows.selectExpr(

@@ -13,9 +13,14 @@ from obsmill.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 REPEAT_COUNTS = (31000, 31001, 31002)
+UNCHANGEABLE_CLASS = 31
+# What a 64-bit word holds of a number that starts at the last bit of a byte.
 MAX_NUMBER_BITS = 57
 MAX_UNROLLED_FIELDS = 4096
 
+# The first digit, F, of the descriptors that no table lists.
+REPEAT, OPERATOR = 1, 2
+
 # Operator descriptors 2XXYYY of the BUFR standard, by XX.
 CHANGE_WIDTH, CHANGE_SCALE, ASSOCIATED_FIELD, INSERT_TEXT, LOCAL_WIDTH = 1, 2, 4, 5, 6
 RAISE_PRECISION, TEXT_WIDTH = 7, 8
@@ -65,11 +70,12 @@ def lay_out(
     while pending:
         code = pending.pop()
         kind, xx, yyy = code // 100_000, code // 1000 % 100, code % 1000
+        count_follows = bool(pending) and pending[-1] in fields.keys() & REPEAT_COUNTS
         if code in fields:
             layout += _under_operators(fields[code], operators or {})
         elif code in sequences:
             layout += lay_out(sequences[code], fields, sequences, operators)
-        elif kind == 1 and (yyy or pending and pending[-1] in fields.keys() & REPEAT_COUNTS):
+        elif kind == REPEAT and (yyy or count_follows):
             layout += [] if yyy else [fields[pending.pop()]]
             members = [pending.pop() for _ in range(min(xx, len(pending)))]
             body = lay_out(members, fields, sequences, operators)
@@ -77,7 +83,7 @@ def lay_out(
                 layout += body * yyy
             elif body:
                 layout.append(Repeat(yyy or None, body))
-        elif kind != 2 or operators is None:
+        elif kind != OPERATOR or operators is None:
             layout.append(Undefined(code))
         elif xx in (CHANGE_WIDTH, CHANGE_SCALE, ASSOCIATED_FIELD, RAISE_PRECISION, TEXT_WIDTH):
             operators[xx] = yyy
@@ -92,7 +98,8 @@ def lay_out(
 
 
 def _under_operators(field: Field, operators: Mapping[int, int]) -> list[Field | Undefined]:
-    if field.code // 1000 == 31:
+    """The field as the operators in force change it, after its associated field if it has one."""
+    if field.code // 1000 == UNCHANGEABLE_CLASS:
         return [field]
     if field.is_text:
         field = field._replace(width=8 * operators.get(TEXT_WIDTH, 0) or field.width)

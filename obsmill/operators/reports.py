@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.bits import unpacker
+from obsmill.functions.columns import evaluate_once
 from obsmill.functions.templates import Field
 from obsmill.operators.framing import ALL_EDITIONS, CURRENT_EDITION, IS_COMPRESSED, split_sections
 from obsmill.schemas import POSITION
@@ -56,7 +57,8 @@ def unpack_reports(
     wanted = F.expr(f"if({dialect.condition}, description, NULL)")
     kept = [name for name in payloads.columns if name != "payload"]
     sections = split_sections(payloads, dialect.editions)
-    return sections.select(*kept, unpack(wanted, F.col("data_bits")).alias("subsets"))
+    unpacked = evaluate_once(sections, subsets=unpack(wanted, F.col("data_bits")))
+    return unpacked.select(*kept, "subsets")
 
 
 def elements(reports: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tests.support.awkward import write_awkward_tables
 from tests.support.tables import DataSet
 
 AWKWARD = "awkward"
+TASK_ATTEMPTS = 2
 # On data this small, the JVM's optimising compiler costs more time than it saves.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -31,7 +32,7 @@ def pytest_generate_tests(metafunc):
 def spark():
     session = (
         session_builder("obsmill tests")
-        .master("local[*]")
+        .master(f"local[*,{TASK_ATTEMPTS}]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
