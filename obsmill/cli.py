@@ -26,6 +26,8 @@ OPTIONS = {
     "train_before": {"type": utc_time, "metavar": "TIME", "help": "the end of the training data"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute', say"},
     "live_mirrors": {"action": "store_true", "help": "download over HTTP, not from recordings"},
+    "any_template": {"action": "store_true", "help": "decode older and compressed reports too"},
+    "latitude_first": {"action": "store_true", "help": "take the first coordinate as latitude"},
     "jdbc_url": {"metavar": "URL", "help": "the database to fill, instead of an embedded one"},
     "servers": {"metavar": "HOSTS", "help": "keep the logs in Kafka, on these bootstrap servers"},
 }

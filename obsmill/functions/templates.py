@@ -24,6 +24,8 @@ REPEAT, OPERATOR = 1, 2
 # Operator descriptors 2XXYYY of the BUFR standard, by XX.
 CHANGE_WIDTH, CHANGE_SCALE, ASSOCIATED_FIELD, INSERT_TEXT, LOCAL_WIDTH = 1, 2, 4, 5, 6
 RAISE_PRECISION, TEXT_WIDTH = 7, 8
+# Operators that announce quality information and its bit maps, and take up no bits themselves.
+MARKERS = (222_000, 235_000, 236_000, 237_000, 237_255)
 
 
 class Field(NamedTuple):
@@ -92,7 +94,7 @@ def lay_out(
         elif xx == LOCAL_WIDTH and pending:
             known = fields.get(pending.pop())
             layout.append(_readable(known if known and known.width == yyy else Field(code, yyy)))
-        else:
+        elif code not in MARKERS:
             layout.append(Undefined(code))
     return layout
 

@@ -25,7 +25,7 @@ from obsmill.operators.measurements import (
     measurement_rows,
 )
 from obsmill.operators.notifications import canonical_links
-from obsmill.operators.reports import unpack_reports
+from obsmill.operators.reports import ORDINARY, Dialect, unpack_reports
 from obsmill.operators.skew import SaltedGroups
 from obsmill.operators.validation import is_valid_notification
 from obsmill.schemas import DEAD_LETTER, FLAT_OBSERVATION, NOTIFICATION_JSON
@@ -89,6 +89,7 @@ class Feed:
     mirrors: Mirrors
     tables: DescriptorTables
     subscription: str = ingest.SURFACE_REPORTS
+    dialect: Dialect = ORDINARY
 
 
 def screen(messages: DataFrame, feed: Feed, poll: timedelta | None = None) -> DataFrame:
@@ -135,7 +136,7 @@ def settle(screened: DataFrame, feed: Feed) -> DataFrame:
         *("message_id", "text", "copies", "failed_tries", "outcome", *announcement),
         "if(outcome = 'ok', payload, NULL) AS payload",
     )
-    reports = list_measurements(unpack_reports(verified, feed.tables))
+    reports = list_measurements(unpack_reports(verified, feed.tables, feed.dialect))
     fate = """CASE
         WHEN outcome = 'no_mirror' THEN 'no_mirror'
         WHEN outcome != 'ok' THEN 'integrity_error'

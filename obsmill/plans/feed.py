@@ -32,12 +32,13 @@ def messages_to_observations(
     subscription: str = SURFACE_REPORTS,
     clock: datetime | None = None,
     live_mirrors: bool = False,
+    any_template: bool = False,
 ) -> DataFrame:
     """Store the verified, deduplicated observations of all raw messages, and read them back.
 
     The dead letters of all stages and the run's counters, stamped with `clock`, are stored too.
     """
-    feed = feed_settings(spark, data_dir, subscription, live_mirrors)
+    feed = feed_settings(spark, data_dir, subscription, live_mirrors, any_template)
     runs = FeedRuns(output_folder(spark, output))
     runs.run(read_for_parsing(spark, data_dir, "raw_messages"), feed, clock)
     return runs.observations()

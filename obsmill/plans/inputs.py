@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obsmill.operators import content, decode, dedup, flatten
 from obsmill.operators.feed import Feed
 from obsmill.operators.ingest import SURFACE_REPORTS
+from obsmill.operators.reports import ANY_TEMPLATE, ORDINARY
 from obsmill.operators.stage import Stage
 from obsmill.sources.descriptors import DescriptorTables
 from obsmill.sources.folders import Folder, scratch
@@ -33,9 +34,11 @@ def feed_settings(
     data_dir: str,
     subscription: str = SURFACE_REPORTS,
     live_mirrors: bool = False,
+    any_template: bool = False,
 ) -> Feed:
     tables = DescriptorTables.read(spark, data_dir)
-    return Feed(_mirrors(spark, data_dir, live_mirrors), tables, subscription)
+    dialect = ANY_TEMPLATE if any_template else ORDINARY
+    return Feed(_mirrors(spark, data_dir, live_mirrors), tables, subscription, dialect)
 
 
 def stages_by_input(

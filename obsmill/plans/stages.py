@@ -6,15 +6,18 @@ An `output` folder that already holds the run is left as it is.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obsmill.operators import content, decode, dedup, flatten, ingest
 from obsmill.operators.rekey import rekey_by_mirror
+from obsmill.operators.reports import ANY_TEMPLATE
 from obsmill.operators.stage import Stage, error_log, run_stage
 from obsmill.plans.inputs import output_folder, recorded_mirrors, stages_by_input
 from obsmill.schemas import FLAT_OBSERVATION, LOG_RECORD, POSITION
 from obsmill.sources.descriptors import DescriptorTables
+from obsmill.sources.folders import materialize
 from obsmill.sources.http_mirrors import HttpMirrors
-from obsmill.sources.logs import FolderSink, read_dead_letters
+from obsmill.sources.logs import ACCEPTED, FolderSink, read_dead_letters, rejected_records
 from obsmill.sources.stored import BatchTable
 from obsmill.sources.tables import read_for_parsing
 
@@ -78,12 +81,29 @@ def decode_reports(spark: SparkSession, data_dir: str, *, output: str | None = N
     return sink.accepted(decode.REPORT).select("source.*", *decode.FEATURE)
 
 
-def flatten_observations(
+def replay_decoding_failures(
     spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Run the decode stage's dead letters through the wider decoder, and list what each gives.
+
+    Older editions and compressed bulletins reach the feature log; the rest stay dead letters.
+    """
+    tables = DescriptorTables.read(spark, data_dir, meanings=True)
+    stage = decode.decode_stage(tables)
+    errors = error_log([(stage, read_for_parsing(spark, data_dir, "content_log"))])
+    records = rejected_records(materialize(errors, "errors"), stage.name)
+    sink = _run(decode.decode_stage(tables, ANY_TEMPLATE), records, output)
+    outcomes = sink.read(decode.REPORT).groupBy("source.partition_id", "source.koffset")
+    recovered = F.bool_and(F.col("channel") == ACCEPTED)
+    return outcomes.agg(recovered.alias("recovered"), F.count("feature_no").alias("features"))
+
+
+def flatten_observations(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, latitude_first: bool = False
 ) -> DataFrame:
     """Turn each feature and its notification into a flat observation row."""
-    sink = _run(flatten.flatten_stage(), read_for_parsing(spark, data_dir, "feature_log"), output)
-    rows = sink.accepted(FLAT_OBSERVATION)
+    log = read_for_parsing(spark, data_dir, "feature_log")
+    rows = _run(flatten.flatten_stage(latitude_first), log, output).accepted(FLAT_OBSERVATION)
     return rows.selectExpr(*POSITION, "record_key AS flat_key", *FLAT_OBSERVATION)
 
 

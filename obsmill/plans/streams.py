@@ -46,9 +46,10 @@ def stream_messages_to_observations(
     every: str | None = None,
     subscription: str = SURFACE_REPORTS,
     live_mirrors: bool = False,
+    any_template: bool = False,
 ) -> DataFrame:
     """The observation table after streaming the raw messages, with copies merged per poll."""
-    feed = feed_settings(spark, data_dir, subscription, live_mirrors)
+    feed = feed_settings(spark, data_dir, subscription, live_mirrors, any_template)
     job = FeedStream(output_folder(spark, output), feed)
     job.follow(stream_table(spark, data_dir, "raw_messages"), every)
     return job.observations()

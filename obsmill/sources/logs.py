@@ -125,9 +125,19 @@ def shared_error_log(sinks: Iterable[FolderSink]) -> DataFrame:
 
 def read_dead_letters(error_log: DataFrame) -> DataFrame:
     """An error log as columns: the rejected record's position, stage, reason, detail and text."""
+    return _opened(error_log).select("stage", *POSITION, "reason", "detail", "data")
+
+
+def rejected_records(error_log: DataFrame, stage: str) -> DataFrame:
+    """The records that a stage rejected, as a log without keys that a stage can take again."""
+    letters = _opened(error_log).where(F.col("stage") == stage)
+    return letters.withColumnRenamed("data", "record_json").select(*LOG_RECORD)
+
+
+def _opened(error_log: DataFrame) -> DataFrame:
     fields = {**DEAD_LETTER, **{name: LOG_RECORD[name] for name in POSITION}}
-    letters = error_log.select(F.from_json("record_json", ddl(fields)).alias("letter"))
-    return letters.select("letter.*").select("stage", *POSITION, "reason", "detail", "data")
+    letters = error_log.withColumn("letter", F.from_json("record_json", ddl(fields)))
+    return letters.select("logged_at", "record_key", "letter.*")
 
 
 def replay_in_segments(log: DataFrame, folder: Folder, batches: int) -> DataFrame:

@@ -3,7 +3,16 @@ import pytest
 from obsmill.cli import build_parser, main
 from obsmill.warehouse.feed_runs import FeedRuns
 from obsmill.warehouse.loader import Warehouse
-from tests.support.builders import START, TOPIC, log_record, notification, raw_message
+from tests.support.builders import (
+    HEAD,
+    START,
+    TOPIC,
+    head_bits,
+    log_record,
+    notification,
+    raw_message,
+)
+from tests.support.plain_reports import bits_of, frame_report
 from tests.support.tables import land, rows_of, write_table
 
 
@@ -14,15 +23,19 @@ def test_job_takes_only_its_own_options(capsys):
     assert "unrecognized arguments: --output" in capsys.readouterr().err
 
 
-def test_feed_run_with_subscription_and_clock(sample, tmp_path, folder, capsys):
+def test_feed_run_with_its_settings(sample, tmp_path, folder, capsys):
     for name in ("bufr_elements", "bufr_sequences", "mirror_responses"):
         write_table(tmp_path, name, sample[name])
     topics = ("wanted/here", TOPIC)
-    messages = [raw_message(n, notification(topic), topic=topic) for n, topic in enumerate(topics)]
+    older = frame_report([*HEAD, "012101"], head_bits() + bits_of(28_535, 16), edition=3)
+    messages = [
+        raw_message(number, notification(topic, older), topic=topic)
+        for number, topic in enumerate(topics)
+    ]
     write_table(tmp_path, "raw_messages", messages)
     options = ["--output", folder.uri, "--subscription", "x, wanted/#", "--clock", "2024-02-27"]
 
-    main(["messages_to_observations", str(tmp_path), *options])
+    main(["messages_to_observations", str(tmp_path), *options, "--any-template"])
 
     assert "air_temperature" in capsys.readouterr().out
     runs = FeedRuns(folder)

@@ -8,6 +8,7 @@ from obsmill.functions.text import is_subscribed, payload_text
 from obsmill.operators.ingest import ingest_stage
 from obsmill.operators.stage import run_stage
 from obsmill.plans import monitoring, stages
+from obsmill.sources.captures import read_capture
 from obsmill.sources.logs import FolderSink, read_dead_letters
 from tests.support import plain_feed as plain
 from tests.support.awkward import TOPICS
@@ -72,6 +73,18 @@ def test_log_is_stamped_and_keeps_unknown_and_null_members(spark, folder):
     assert_rows(again.select("partition_id", "koffset", "record_key"), records)
 
 
+def test_captured_lines_become_raw_messages(spark, tmp_path):
+    payloads = [b'{"a":\n\t"\xff"}', b""]
+    capture = tmp_path / "capture.txt"
+    capture.write_text("".join(f"1708992000.000007999\t{TOPIC}\t{p.hex()}\n" for p in payloads))
+    messages = read_capture(spark, str(capture), "broker.example", first_id=10)
+    expected = [
+        raw_message(number, payload, after(microseconds=7)) | {"broker": "broker.example"}
+        for number, payload in enumerate(payloads, start=10)
+    ]
+    assert_rows(messages, expected)
+
+
 def test_only_invalid_bytes_are_deleted(spark):
     edges = bytes.fromhex("41 80 8F 90 9F A0 BD BF C1 C2 E0 ED EF F0 F4")
     payloads = [bytes([a, b, c, 0x80, 0x42]) for a in edges for b in edges for c in edges]

@@ -139,6 +139,12 @@ def test_marks_split_the_log_as_a_filter_and_as_a_join(spark, awkward, monkeypat
     assert_rows(offsets.within_marks(log, marks), loaded)
 
 
+def test_marks_reach_the_file_scan(spark, awkward, capsys):
+    log, marks = (read_table(spark, awkward.path, t) for t in ("observation_log", "load_offsets"))
+    typed_observations(offsets.beyond_marks(log, marks)).explain("formatted")
+    assert "GreaterThan(koffset,6100)" in capsys.readouterr().out.partition("PushedFilters")[2]
+
+
 def test_recent_records_by_a_given_clock(spark):
     times = [after(microseconds=999), after(milliseconds=1), after(days=1)]
     log = frame(spark, "observation_log", [log_record(n, None, t) for n, t in enumerate(times)])
