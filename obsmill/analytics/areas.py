@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsmill.functions.documents import Json
+from obsmill.functions.documents import Json, parse_json
 from obsmill.operators.validation import is_valid_geometry
-from obsmill.schemas import NOTIFICATION_JSON, POSITION
+from obsmill.schemas import POSITION
 from obsmill.sources.folders import materialize
 
 # Grid cells measure 2^level degrees.
@@ -23,7 +23,7 @@ _ENCLOSES = """aggregate(
 
 def announced_areas(log: DataFrame) -> DataFrame:
     """The `rings` of every record with a well-formed Polygon, whatever else is wrong with it."""
-    records, notice = NOTIFICATION_JSON.parse(log)
+    records, notice = parse_json(log)
     geometry = notice["geometry"]
     rings = geometry["coordinates"].each(
         lambda ring: ring.each(lambda corner: corner.each(Json.number))

@@ -1,9 +1,12 @@
 """Strict, type-aware access to JSON documents.
 
 Spark has two JSON readers. The variant parser keeps every type and tells an absent key from a null
-one. `from_json` is several times faster, but turns numbers into text and nulls into absent keys. So
-a text is first read by `from_json`, in the shape that its log usually has, and is parsed as a
-variant only if that reading may have lost something. `Json` reads whichever of the two a row has.
+one, but each field taken from a variant is costly. `from_json` gives all fields at once, but turns
+numbers into text and nulls into absent keys.
+
+`parse_json` uses the variant alone, which is fastest for reading part of a document. To read most
+of it, a `JsonReader` tries `from_json` first, and parses a variant only where that may have lost
+something. `Json` reads whichever of the two a row has.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from obsmill.functions.times import parse_timestamp
 # A Spark type name for a scalar, a list of one shape for an array, or a mapping for an object.
 Shape = str | list | Mapping
 
+_IF_SEALED = "if(try_variant_get(_careful, '$[1]', 'bigint') = _seal, _careful, NULL)"
 _STANDARD_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', '_misread')"""
 # All text fields are searched at once. A long separator lets the search skip ahead within them.
@@ -146,6 +150,20 @@ class Json:
         return result
 
 
+# Takes rows and the name of their text column, and gives the parsed rows and their document.
+Parser = Callable[[DataFrame, str], tuple[DataFrame, Json]]
+
+
+def parse_json(rows: DataFrame, source: str = "record_json") -> tuple[DataFrame, Json]:
+    """Parse a text column. The document is absent unless the text is exactly one JSON value.
+
+    Spark's parsers stop after the first value, so two messages glued together would pass. A seal,
+    the hash of the text, is therefore added at the end: a parser returns it only if it got there.
+    """
+    read = rows.selectExpr("*", f"xxhash64({source}) AS _seal", f"{_careful(source)} AS _careful")
+    return evaluate_once(read, _variant=F.expr(_IF_SEALED)), Json(F.col("_variant"), "$[0]")
+
+
 @dataclass(frozen=True, eq=False)
 class JsonReader:
     """Parses texts that usually hold an object of the given shape, but may hold anything.
@@ -158,15 +176,9 @@ class JsonReader:
     null_is_absent: bool = False
 
     def parse(self, rows: DataFrame, source: str = "record_json") -> tuple[DataFrame, Json]:
-        """Parse a text column. The document is absent unless the text is exactly one JSON value.
-
-        Both of Spark's parsers stop after the first value, so two messages glued together would
-        pass. A seal, the hash of the text, is therefore added at the text's end: the parser returns
-        it only if it got that far.
-        """
+        """Parse a text column, with the same result as `parse_json`."""
         unclosed = f"string(substring(binary({source}), 1, octet_length({source}) - 1))"
-        sealed_object = f"""concat({unclosed}, ',"_seal":', _seal, '}}')"""
-        sealed_array = f"concat('[', {source}, ',', _seal, ']')"
+        sealed = f"""concat({unclosed}, ',"_seal":', _seal, '}}')"""
         schema = _spark_type({**self.shape, "_seal": "bigint", "_misread": "string"})
         texts = ", ".join(_text_fields(self.shape, "_quick"))
         assurances = [
@@ -177,23 +189,23 @@ class JsonReader:
         read = rows.selectExpr(
             "*",
             f"xxhash64({source}) AS _seal",
-            f"from_json({sealed_object}, '{schema}', {_STANDARD_JSON}) AS _quick",
+            f"from_json({sealed}, '{schema}', {_STANDARD_JSON}) AS _quick",
             f"{' AND '.join(assurances)} AS _faithful",
-            f"if(_faithful, NULL, try_parse_json({sealed_array})) AS _careful",
-        )
-        intact = "try_variant_get(_careful, '$[1]', 'bigint') = _seal"
-        parsed = evaluate_once(
-            read,
-            _usual=F.expr("if(_faithful, _quick, NULL)"),
-            _variant=F.expr(f"if({intact}, _careful, NULL)"),
+            f"if(_faithful, NULL, {_careful(source)}) AS _careful",
         )
-        return parsed, self._document
+        usual = F.expr("if(_faithful, _quick, NULL)")
+        return evaluate_once(read, _usual=usual, _variant=F.expr(_IF_SEALED)), self._document
 
     @cached_property
     def _document(self) -> Json:
         return Json(F.col("_variant"), "$[0]", F.col("_usual"), self.shape)
 
 
+def _careful(source: str) -> str:
+    """SQL for the variant `[text, seal]`."""
+    return f"try_parse_json(concat('[', {source}, ',', _seal, ']'))"
+
+
 def _spark_type(shape: Shape) -> str:
     if isinstance(shape, Mapping):
         fields = (f"`{key}`: {_spark_type(each)}" for key, each in shape.items())

@@ -20,7 +20,7 @@ def with_member(text: Column, key: str, value: Column, parent: str | None = None
 
     All other members stay, unknown and null ones included. Usually the new member is inserted after
     the opening brace. Where the key may exist already, or the text alone doesn't show which brace
-    is meant, the object is taken apart and written anew, which costs ten times as much.
+    is meant, the object is taken apart and written anew, which costs several times as much.
     """
     label = f'"{parent}"'
     opening = (rf"{label}\s*:" if parent else r"\A") + r'\s*\{(?=\s*")'
@@ -43,7 +43,7 @@ def _rewritten(text: Column, key: str, value: Column, parent: str | None) -> Col
         others = F.coalesce(F.map_filter(members, lambda other, _: other != name), F.create_map())
         return F.to_variant_object(F.map_concat(others, F.create_map(F.lit(name), member)))
 
-    # Spark converts only collections to variants with their field names, hence the detour.
+    # `to_variant_object` refuses a plain string, but takes any value inside an array.
     added = F.variant_get(F.to_variant_object(F.array(value)), "$[0]", "variant")
     if parent:
         return json_text(extended("$", parent, extended(f"$.{parent}", key, added)))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import named, not_null
+from obsmill.functions.documents import parse_json
 from obsmill.functions.geo import distance_between
 from obsmill.operators.content import claim_columns, inline_bytes
 from obsmill.operators.framing import report_headers
 from obsmill.operators.measurements import COORDINATES, first_value
 from obsmill.operators.reports import ANY_TEMPLATE, unpack_reports
-from obsmill.schemas import NOTIFICATION_JSON
 from obsmill.sources.descriptors import DescriptorTables
 
 
@@ -40,7 +40,7 @@ def position_mismatches(
     Subscribers choose by that Point, so they miss a report whose Point has its axes `swapped` or
     lies `elsewhere`.
     """
-    records, notice = NOTIFICATION_JSON.parse(log)
+    records, notice = parse_json(log)
     geometry = notice["geometry"]
     announced = named(
         topic=notice["_meta"]["topic"].text(),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import evaluate_once, holds, named
-from obsmill.functions.documents import Json
+from obsmill.functions.documents import Json, parse_json
 from obsmill.functions.json_text import with_member
 from obsmill.functions.payloads import (
     DIGEST_METHODS,
@@ -17,7 +17,7 @@ from obsmill.functions.payloads import (
 )
 from obsmill.operators.downloads import download, first_successes, link_rows
 from obsmill.operators.stage import Stage
-from obsmill.schemas import NOTIFICATION_JSON, POSITION
+from obsmill.schemas import POSITION
 from obsmill.sources.logs import FolderSink
 from obsmill.sources.mirrors import Mirrors
 
@@ -58,7 +58,7 @@ def claim_columns(notice: Json) -> dict[str, Column]:
 
 def read_claims(log: DataFrame) -> DataFrame:
     """Every record with its claims, its mirror `links` and a `route`: inline, fetched or none."""
-    records, notice = NOTIFICATION_JSON.parse(log)
+    records, notice = parse_json(log)
     properties = notice["properties"]
     fields = named(
         route=F.when(properties["content"].is_present(), "inline")
@@ -143,7 +143,7 @@ def replay_stage(mirrors: Mirrors) -> Stage:
 
     def apply(log: DataFrame) -> DataFrame:
         failures = fetch_and_verify(log, mirrors).where(F.col("outcome").isin(*REPLAYABLE_OUTCOMES))
-        failures, notice = NOTIFICATION_JSON.parse(failures)
+        failures, notice = parse_json(failures)
         failures = failures.select(
             *POSITION,
             *("logged_at", "record_json", "data_id", "outcome", "method", "announced"),

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import floor_div, named
+from obsmill.functions.documents import parse_json
 from obsmill.functions.json_text import with_member
 from obsmill.operators.notifications import judged_notifications
 from obsmill.operators.ordered import with_preceding
 from obsmill.operators.skew import SaltedGroups
 from obsmill.operators.stage import Stage
-from obsmill.schemas import NOTIFICATION_JSON, POSITION
+from obsmill.schemas import POSITION
 from obsmill.sources.folders import materialize
 
 POLL_SIZE = 50
@@ -66,7 +67,7 @@ def dedup_stage() -> Stage:
         # An invalid record forms a group of its own, so the log is read and validated only once.
         alone = F.when(~valid, F.struct(*POSITION)).alias("alone")
         merged = merge_copies(judged_notifications(log), "valid", "data_id", alone)
-        survivors, notice = NOTIFICATION_JSON.parse(merged.select("*", "survivor.*"))
+        survivors, notice = parse_json(merged.select("*", "survivor.*"))
         fields = named(
             record_key=F.col("data_id"),
             record_json=F.when(valid, with_cache_links()).otherwise(F.col("record_json")),

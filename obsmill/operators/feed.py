@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import floor_div, not_null
+from obsmill.functions.documents import parse_json
 from obsmill.functions.json_text import json_text
 from obsmill.functions.text import is_subscribed
 from obsmill.functions.times import slot_number
@@ -97,7 +98,8 @@ def screen(messages: DataFrame, feed: Feed, poll: timedelta | None = None) -> Da
 
     Copies will merge within windows of receipt time of length `poll`, or else over all messages.
     """
-    rows, notice = ingest.read_messages(ingest.subscribed(messages, feed.subscription))
+    subscribed = ingest.subscribed(messages, feed.subscription)
+    rows, notice = ingest.read_messages(subscribed, NOTIFICATION_JSON.parse)
     identified = rows.withColumn("data_id", F.coalesce("data_id", "generated_id"))
     return identified.withColumns(
         {
@@ -118,7 +120,7 @@ def settle(screened: DataFrame, feed: Feed) -> DataFrame:
     valid = screened.where("valid")
     survivors = _survivors(valid, "inline", "topic", "broker", "text")
     downloads = materialize(_downloads(valid, feed.mirrors), "downloads")
-    survivors, notice = NOTIFICATION_JSON.parse(survivors.join(downloads, COPY_KEY, "left"), "text")
+    survivors, notice = parse_json(survivors.join(downloads, COPY_KEY, "left"), "text")
     properties = notice["properties"]
     announcement = {
         "notification_data_id": F.expr("if(generated, NULL, data_id)"),

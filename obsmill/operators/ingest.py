@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import evaluate_once, named
-from obsmill.functions.documents import Json
+from obsmill.functions.documents import Json, Parser, parse_json
 from obsmill.functions.json_text import with_member
 from obsmill.functions.text import is_blank, is_subscribed, payload_text
 from obsmill.functions.times import ISO_MICROS
 from obsmill.operators.stage import Stage
-from obsmill.schemas import NOTIFICATION_JSON
 
 # Surface reports from any publisher, whose name takes one or two topic levels.
 SURFACE_REPORTS = (
@@ -41,10 +40,10 @@ def subscribed(messages: DataFrame, subscription: str = SURFACE_REPORTS) -> Data
     return messages.where(is_subscribed(F.col("topic"), subscription))
 
 
-def read_messages(messages: DataFrame) -> tuple[DataFrame, Json]:
+def read_messages(messages: DataFrame, parse: Parser = parse_json) -> tuple[DataFrame, Json]:
     """Parse each payload, adding its `text`, its `outcome` and its own or a generated data id."""
     texts = messages.withColumn("text", payload_text(F.col("payload"))).drop("payload")
-    rows, message = NOTIFICATION_JSON.parse(texts, "text")
+    rows, message = parse(texts, "text")
     properties = message["properties"]
     lacks_id = properties["data_id"].is_absent() & (properties.is_object() | properties.is_absent())
     outcome = (

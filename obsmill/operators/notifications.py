@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import evaluate_once, named
-from obsmill.functions.documents import Json
+from obsmill.functions.documents import Json, parse_json
 from obsmill.functions.times import parse_timestamp
 from obsmill.operators.validation import is_valid_notification
 from obsmill.schemas import LOG_RECORD, NOTIFICATION_JSON, POSITION
@@ -21,7 +21,7 @@ def canonical_links(notice: Json) -> Column:
 
 def typed_notifications(log: DataFrame) -> DataFrame:
     """The main fields of every record that is a JSON object, valid or not."""
-    records, notice = NOTIFICATION_JSON.parse(log)
+    records, notice = parse_json(log)
     properties, geometry = notice["properties"], notice["geometry"]
     instant = properties["datetime"]
     is_point = geometry["type"].text() == "Point"

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import named
+from obsmill.functions.documents import parse_json
 from obsmill.functions.text import link_host
-from obsmill.schemas import NOTIFICATION_JSON, POSITION
+from obsmill.schemas import POSITION
 
 
 def rekey_by_mirror(log: DataFrame) -> DataFrame:
     """Key each record by the host of its first mirror link, leaving the record as it is."""
-    records, notice = NOTIFICATION_JSON.parse(log)
+    records, notice = parse_json(log)
     host = link_host(notice["_meta"]["cache_links"][0].text())
     reason = F.when(host != "", None).when(notice.is_object(), "no link").otherwise("unreadable")
     return records.select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import all_of, holds
-from obsmill.functions.documents import Json
+from obsmill.functions.documents import Json, parse_json
 from obsmill.functions.payloads import DIGEST_METHODS, ENCODINGS
 from obsmill.operators.link_security import is_valid_security
 from obsmill.schemas import NOTIFICATION_JSON, POSITION
@@ -133,7 +133,7 @@ def _rule_rows(rows: DataFrame, broken: Column, *keys: str) -> DataFrame:
 
 def envelope_faults(log: DataFrame) -> DataFrame:
     """One row per record and top-level rule that it breaks."""
-    records, notice = NOTIFICATION_JSON.parse(log)
+    records, notice = parse_json(log)
     broken = F.when(notice.is_object(), _broken(envelope_rules(notice)))
     return _rule_rows(records, broken.otherwise(_only("not_object")))
 
@@ -149,14 +149,14 @@ def payload_faults(log: DataFrame) -> DataFrame:
 
 
 def _faults_in_properties(log: DataFrame, rules: Callable[[Json], Rules]) -> DataFrame:
-    records, notice = NOTIFICATION_JSON.parse(log)
+    records, notice = parse_json(log)
     properties = notice["properties"]
     return _rule_rows(records.where(properties.is_object()), _broken(rules(properties)))
 
 
 def geometry_verdicts(log: DataFrame) -> DataFrame:
     """The shape of each record's geometry, and whether it is well formed."""
-    records, notice = NOTIFICATION_JSON.parse(log)
+    records, notice = parse_json(log)
     geometry = notice["geometry"]
     kind = geometry["type"].text()
     shape = F.when(kind.isin("Point", "Polygon"), kind).when(geometry.is_null(), "null")
@@ -213,7 +213,7 @@ def _broken_by_link(link: Json) -> Column:
 
 
 def _per_link(log: DataFrame, read: Callable[[Json], Column], name: str) -> DataFrame:
-    records, notice = NOTIFICATION_JSON.parse(log)
+    records, notice = parse_json(log)
     links = notice["links"]
     numbered = F.posexplode_outer(links.each(read)).alias("link_no", name)
     return records.where(links.is_present()).select(*POSITION, numbered)

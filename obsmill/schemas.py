@@ -96,17 +96,14 @@ def _texts(*keys: str) -> dict[str, str]:
     return dict.fromkeys(keys, "string")
 
 
-_ANNOUNCEMENT = _texts("data_id", "pubtime", "datetime", "wigos_station_identifier")
-_RECEIPT = _texts("time_received", "broker", "topic")
-
 NOTIFICATION_JSON = JsonReader(
     {
         **_texts("id", "type", "version"),
         "conformsTo": ["string"],
         "geometry": {"type": "string", "coordinates": ["double"]},
         "properties": {
-            **_ANNOUNCEMENT,
-            **_texts("start_datetime", "end_datetime", "metadata_id", "producer"),
+            **_texts("data_id", "metadata_id", "producer"),
+            **_texts("pubtime", "datetime", "start_datetime", "end_datetime"),
             "cache": "boolean",
             "integrity": _texts("method", "value"),
             "content": {**_texts("encoding", "value"), "size": "double"},
@@ -115,13 +112,16 @@ NOTIFICATION_JSON = JsonReader(
         "links": [
             {**_texts("rel", "href", "type", "hreflang", "title", "security"), "length": "double"}
         ],
-        "_meta": {**_RECEIPT, "cache_links": ["string"]},
+        "_meta": _texts("topic"),
     }
 )
 
 FEATURE_PAIR_JSON = JsonReader(
     {
-        "notification": {"properties": _ANNOUNCEMENT, "_meta": _RECEIPT},
+        "notification": {
+            "properties": _texts("data_id", "pubtime", "datetime", "wigos_station_identifier"),
+            "_meta": _texts("time_received", "broker", "topic"),
+        },
         "data": {
             "geometry": {"coordinates": ["double"]},
             "properties": {

@@ -89,8 +89,7 @@ class HourlyStatistics(StreamJob):
 
     def start(self, stream: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
         # Parsing precedes the state here, so a batch of few files cannot be spread afterwards.
-        cores = stream.sparkSession.sparkContext.defaultParallelism
-        facts = self._new_facts(stream.repartition(cores, *POSITION))
+        facts = self._new_facts(stream.repartition(*POSITION))
         return start(facts, self.process, self.checkpoint, trigger)
 
     def _new_facts(self, log: DataFrame) -> DataFrame:
@@ -101,7 +100,9 @@ class HourlyStatistics(StreamJob):
         in_time = seconds_between("result_time", "logged_at") <= self._deadline.total_seconds()
         shown = F.when(in_time, F.lit(["exists", "timely"])).otherwise(F.lit(["exists"]))
         records = _complete_rows(log, (*MEASUREMENT, "logged_at"), REQUIRED)
-        facts = records.withColumn("fact", F.explode(shown))
+        # The state compares bytes. Adding zero turns -0.0 into the 0.0 that it equals.
+        value = F.col("observed_value") + 0.0
+        facts = records.withColumn("observed_value", value).withColumn("fact", F.explode(shown))
         if self._memory is None:
             return facts.drop("logged_at").dropDuplicates()
         remembered = facts.withWatermark("logged_at", f"{self._memory.total_seconds()} seconds")

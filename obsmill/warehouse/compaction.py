@@ -19,8 +19,8 @@ from obsmill.warehouse.positions import not_held_by, position_words
 REPORT = ["wigos_id", "result_time", "notification_data_id"]
 DELIVERY = ["notification_pubtime", "meta_time_received"]
 
-# A file holds runs of 2^20 offsets, and a flooded report is cut into pieces of 2^8.
-RUN_BITS, PIECE_BITS = 20, 8
+# A file holds runs of 2^18 offsets, and a flooded report is cut into pieces of 2^8.
+RUN_BITS, PIECE_BITS = 18, 8
 # More rows than this on 64 neighbouring offsets are a flood of repeats.
 FLOODED_WORD = 1024
 

@@ -224,6 +224,7 @@ def flat_records():
     record = written(build.observation(0, "flat", after(hours=-3), 1.5))
     yield from [*BROKEN_TEXTS, *mutations(record), record | {"WIGOS_ID": "other", "extra": [1]}]
     yield from (record | {"result_time": time} for time in TIMES)
+    yield from (record | {"observed_value": zero} for zero in (0, 0.0, -0.0))
     for length in (10, 11):
         yield record | {"observed_unit": "\U0001f327" * length}
         yield record | {"meta_topic": "\U0001f327" * (length + 245), "meta_broker": "padded  "}

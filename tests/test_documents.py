@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from obsmill.functions.documents import Json, JsonReader
+from obsmill.functions.documents import Json, JsonReader, parse_json
 from obsmill.functions.json_text import with_member
 from tests.support.awkward import BROKEN_TEXTS, changed, mutations
 from tests.support.plain_json import ABSENT, as_list, as_number, as_text, at, is_object, parse
@@ -41,13 +41,16 @@ def damaged_texts():
         yield text[:start] + patch + text[start + dice.randrange(3) :]
 
 
-@pytest.mark.parametrize("null_is_absent", [False, True])
-def test_both_readers_together_read_like_a_strict_parser(spark, null_is_absent):
+@pytest.mark.parametrize(
+    ("parser", "null_is_absent"),
+    [(parse_json, False), (JsonReader(SHAPE).parse, False), (JsonReader(SHAPE, True).parse, True)],
+)
+def test_documents_read_as_with_a_strict_parser(spark, parser, null_is_absent):
     places = (["name"], ["inner", "size"], ["inner", "tags", 0], ["on"])
     values = [changed(DOCUMENT, place, text) for place in places for text in LOOK_ALIKES]
     texts = [*map(json.dumps, [*values, *mutations(DOCUMENT)]), *BROKEN_TEXTS, *HANDWRITTEN]
     rows = spark.createDataFrame([(text,) for text in [*texts, *damaged_texts()]], "text string")
-    parsed, document = JsonReader(SHAPE, null_is_absent).parse(rows, "text")
+    parsed, document = parser(rows, "text")
     name = document["name"]
     read = parsed.select(
         "text",
