@@ -56,14 +56,17 @@ def clipped_statistics(
 ) -> DataFrame:
     """Mean and deviation per sensor, after removing outliers again and again until none is left.
 
-    A sensor counted at no more than `values_per_row` readings is clipped to the end in one task.
-    The readings of a busier one stay distributed, and each of its passes is an aggregation.
+    Instruments report in fixed steps, so a tally of equal values shrinks even the busiest sensor. A
+    sensor counted at no more than `values_per_row` distinct values is then clipped in one task. The
+    readings of any other stay distributed, and each of its passes is an aggregation.
     """
     values = readings(observations, properties).select(*SENSOR, "observed_value")
-    values = materialize(values, "sensor-values")
-    sizes = values.groupBy(*SENSOR).agg(F.count("*").alias("total"))
-    busy = materialize(sizes.where(F.col("total") > values_per_row), "busy-sensors")
-    parts = [_clip_in_tasks(values.join(busy, SENSOR, "left_anti")), *_clip_in_passes(values, busy)]
+    tallies = materialize(values.groupBy(*SENSOR, "observed_value").count(), "sensor-tallies")
+    sizes = tallies.groupBy(*SENSOR).agg(F.sum("count").alias("total"), F.count("*").alias("steps"))
+    busy = materialize(sizes.where(F.col("steps") > values_per_row).drop("steps"), "busy-sensors")
+    parts = [_clip_in_tasks(tallies.join(busy, SENSOR, "left_anti"))]
+    if not busy.isEmpty():
+        parts += _clip_in_passes(materialize(values.join(busy, SENSOR, "left_semi"), "busy"), busy)
     return reduce(DataFrame.unionByName, parts).select(
         *SENSOR,
         "kept",
@@ -73,27 +76,32 @@ def clipped_statistics(
     )
 
 
-def _clip(values: np.ndarray) -> tuple[int, int, float, float]:
+def _clip(values: np.ndarray, counts: np.ndarray) -> tuple[int, int, float, float]:
+    """Readings kept, passes, mean and deviation, for distinct values that occur `counts` times."""
     passes = 0
     while True:
-        mean, deviation = values.mean(), values.std()
+        weights = counts / counts.sum()
+        mean = (weights * values).sum()
+        deviation = np.sqrt((weights * (values - mean) ** 2).sum())
         outliers = np.abs(values - mean) > CLIP_DEVIATIONS * deviation + CLIP_SLACK
         if not outliers.any():
-            return len(values), passes, mean, deviation if np.ptp(values) else 0.0
-        values, passes = values[~outliers], passes + 1
+            return counts.sum(), passes, mean, deviation
+        values, counts, passes = values[~outliers], counts[~outliers], passes + 1
 
 
-def _clip_in_tasks(values: DataFrame) -> DataFrame:
+def _clip_in_tasks(tallies: DataFrame) -> DataFrame:
     @F.arrow_udf("kept bigint, rounds int, mean_value double, deviation double")
-    def clip(series: pa.Array) -> pa.Array:
+    def clip(sensors: pa.Array) -> pa.Array:
         counts = {"kept": pa.int64(), "rounds": pa.int32()}
         result = pa.struct({**counts, "mean_value": pa.float64(), "deviation": pa.float64()})
-        return pa.array([_clip(np.sort(each.values.to_numpy())) for each in series], result)
+        clipped = (_clip(*map(np.asarray, tally.values.flatten())) for tally in sensors)
+        return pa.array(clipped, result)
 
+    tally = F.sort_array(F.collect_list(F.struct("observed_value", "count")))
     return (
-        values.groupBy(*SENSOR)
-        .agg(F.collect_list("observed_value").alias("series"))
-        .select(*SENSOR, F.size("series").alias("total"), clip("series").alias("result"))
+        tallies.groupBy(*SENSOR)
+        .agg(F.sum("count").alias("total"), tally.alias("tally"))
+        .select(*SENSOR, "total", clip("tally").alias("result"))
         .select(*SENSOR, "total", "result.*")
     )
 

@@ -36,7 +36,7 @@ def test_clipped_statistics(spark, data):
     assert_rows(result, clipped(data["observations"]))
 
 
-@pytest.mark.parametrize("values_per_row", [0, 32])
+@pytest.mark.parametrize("values_per_row", [0, 3, 32])
 def test_busy_sensors_are_clipped_in_distributed_passes(spark, values_per_row):
     series = {
         "busy": [0.1] * 40 + [10.0, -1e3, 1e5],
