@@ -48,6 +48,15 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return rows.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
 
 
+def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Hook the larger root of every edge under the smaller, and flatten, until all edges agree."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return materialize(ordered.distinct(), "edges")
@@ -63,16 +72,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the larger root of every edge under the smaller, and flatten, until all edges agree."""
     batches = list(batches)
     if not batches:
         return
     ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches])
     nodes = ends.dictionary_encode()
     a, b = nodes.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(nodes.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = join_roots(np.arange(len(nodes.dictionary)), a, b)
     yield pa.record_batch([nodes.dictionary, nodes.dictionary.take(root)], ["node", "component"])

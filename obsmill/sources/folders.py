@@ -16,7 +16,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsmill.session import is_local
+from obsmill.session import is_local, shuffle_partitions
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -142,6 +142,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(table.uri)
 
 
+def materialize_bucketed(rows: DataFrame, purpose: str, key: str, **options: str) -> DataFrame:
+    """Like `materialize`, in buckets of `key`, so that a join on it moves only the other side."""
+    spark = rows.sparkSession
+    folder = scratch(spark, purpose)
+    name = folder.name.replace("-", "_")
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer = rows.write.bucketBy(min(shuffle_partitions(spark), most), key).options(**options)
+    writer.saveAsTable(name, format="parquet", path=(folder / "rows").uri)
+    table = spark.table(name)
+    # Only the catalog can describe buckets. The plan has them now, and the files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several actions read them."""

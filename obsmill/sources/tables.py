@@ -30,9 +30,12 @@ def stream_table(
     return reader.option("maxBytesPerTrigger", max_bytes).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Shuffle messages or log records only if their scan would leave most cores idle."""
+def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
+    """Shuffle rows only if their scan would leave most cores idle.
+
+    Messages and log records need no `key`: they are dealt by their position.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() * 2 > cores:
         return rows
-    return rows.repartition(cores, "koffset" if "koffset" in rows.columns else "message_id")
+    return rows.repartition(cores, key or ("koffset" if "koffset" in rows.columns else "message_id"))
