@@ -45,6 +45,10 @@ class Folder:
     def name(self) -> str:
         return self.uri.rpartition("/")[2]
 
+    def qualified_uri(self) -> str:
+        """The full, escaped URI, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
