@@ -12,11 +12,13 @@ import numpy as np
 from obsmill.llm.batches import owners_of, ranges
 from obsmill.llm.string_kernel import SYMBOL_BITS, Strings
 
-CUE_LENGTHS = (4, 5, 6, 7)
+CUE_LENGTHS = (4, 5, 6, 8)
 MAX_CUES = 500
-# In documents: what a cue must explain, and what it loses for each clean one that holds it.
-MIN_GAIN = 0.95
-CLEAN_PENALTY = 1.0
+# The log-likelihood ratio against chance that a cue needs; some million sequences compete.
+MIN_SURPRISE = 13.0
+# What a cue must explain, in documents, and what it loses per occurrence that chance would give it.
+MIN_GAIN = 0.2
+CHANCE_PENALTY = 2.0
 
 
 def suspect_strings(
@@ -25,13 +27,17 @@ def suspect_strings(
     """Whether each string holds a cue, given that document `holder[i]` has string `held[i]`.
 
     Every suspect string in a toxic document halves what is left to explain of it. So a frequent
-    insult is chosen even beside others, and the rare words of a long document are not.
+    insult is chosen even beside others, and the rare words of a much copied document are not.
     """
     in_toxic = toxic[holder]
     suspect = np.zeros(len(strings.lengths), bool)
+    if in_toxic.all() or not in_toxic.any():
+        return suspect
+    share = in_toxic.mean()
     toxic_count = np.bincount(held[in_toxic], minlength=len(suspect))
     clean_count = np.bincount(held[~in_toxic], minlength=len(suspect))
-    cue, string, penalty = _candidates(strings, toxic_count, clean_count)
+    cue, string, in_clean = _candidates(strings, toxic_count, clean_count, share)
+    penalty = CHANCE_PENALTY * in_clean * share / (1 - share)
     holders_by_string = holder[in_toxic][np.argsort(held[in_toxic], kind="stable")]
     first_holder = np.cumsum(toxic_count) - toxic_count
     document = holders_by_string[ranges(first_holder[string], toxic_count[string])]
@@ -42,6 +48,7 @@ def suspect_strings(
         pair_cue, pair_document = np.divmod(pairs, len(toxic))
         explained = unexplained[pair_document] * (1 - 0.5**found)
         gain = np.bincount(pair_cue, explained, len(penalty)) - penalty
+        gain *= _surprising(np.bincount(cue, minlength=len(penalty)), in_clean, share)
         if gain.max(initial=0) < MIN_GAIN:
             break
         best = gain.argmax()
@@ -53,12 +60,22 @@ def suspect_strings(
     return suspect
 
 
+def _surprising(in_toxic: np.ndarray, in_clean: np.ndarray, share: float) -> np.ndarray:
+    """Whether so many occurrences are in toxic documents, which hold `share` of all strings."""
+    total = np.maximum(in_toxic + in_clean, 1)
+    surprise = sum(
+        count * np.log(np.maximum(count, 1) / (total * expected))
+        for count, expected in ((in_toxic, share), (in_clean, 1 - share))
+    )
+    return (in_toxic > total * share) & (surprise >= MIN_SURPRISE)
+
+
 def _candidates(
-    strings: Strings, toxic_count: np.ndarray, clean_count: np.ndarray
+    strings: Strings, toxic_count: np.ndarray, clean_count: np.ndarray, share: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of a promising cue and a string that holds it, and the penalty of each cue."""
+    """Pairs of a surprising cue and a string that holds it, and each cue's clean occurrences."""
     owner = owners_of(strings.bounds).astype(np.int32)
-    cues, holding, penalties = [], [], []
+    cues, holding, clean = [], [], []
     for length in CUE_LENGTHS:
         starts = np.flatnonzero(owner[: 1 - length] == owner[length - 1 :])
         codes = np.zeros(len(starts), np.int64)
@@ -67,10 +84,10 @@ def _candidates(
         order = np.argsort(codes)
         string, codes = owner[starts[order]], codes[order]
         cue = np.cumsum(np.diff(codes, prepend=codes[:1]) > 0)
-        penalty = CLEAN_PENALTY * np.bincount(cue, clean_count[string])
-        promising = np.bincount(cue, toxic_count[string]) / 2 - penalty >= MIN_GAIN
-        number = sum(map(len, penalties)) + np.cumsum(promising) - 1
+        in_clean = np.bincount(cue, clean_count[string])
+        promising = _surprising(np.bincount(cue, toxic_count[string]), in_clean, share)
+        number = sum(map(len, clean)) + np.cumsum(promising) - 1
         cues.append(number[cue[promising[cue]]])
         holding.append(string[promising[cue]])
-        penalties.append(penalty[promising])
-    return np.concatenate(cues), np.concatenate(holding), np.concatenate(penalties)
+        clean.append(in_clean[promising])
+    return np.concatenate(cues), np.concatenate(holding), np.concatenate(clean)

@@ -3,7 +3,7 @@
 A sentence is as toxic as its worst word, which makes this a multiple-instance SVM (Andrews,
 Tsochantaridis and Hofmann, 2002). Words compare by shared subsequences, so a known insult is still
 recognised with letters inserted, doubled or spaced out. A document's score is a logistic function
-of its two greatest margins, so a long text can't dilute an insult.
+of its greatest margin and of how many of its words offend.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from obsmill.llm.batches import (
     doc_id,
     owners_of,
     ranges,
-    run_bounds,
     share,
     slices,
     text_bytes,
@@ -37,11 +36,13 @@ ship_with_tasks(__name__)
 
 SAMPLE_ROWS = 4000
 SAMPLE_BYTES = 12 << 20
-LANDMARKS = 640
-PASSES = 4
+LANDMARKS = 512
+PASSES = 3
 NEW_EXAMPLES_PER_PASS = 1000
 MAX_TOXIC_EXAMPLES = 4000
-COST = 10.0
+COST = 5.0
+# How strongly the calibration is drawn towards its prior.
+PULL = 0.3
 THRESHOLD = 0.5
 
 # Margins count from -1, which is clean, to 1, which is toxic.
@@ -194,27 +195,26 @@ def _greatest(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _evidence(margins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each text, its greatest margin, its second greatest, and a constant."""
-    evidence = np.tile([_CLEAN, _CLEAN, 1.0], (len(bounds) - 1, 1))
+    """For each text: its greatest margin, how many of its words offend, their share, and 1."""
     places = np.flatnonzero(margins > _CLEAN)
-    if len(places):
-        texts, values = np.searchsorted(bounds, places, "right") - 1, margins[places]
-        for column in (0, 1):
-            greatest = _greatest(values, run_bounds(texts))
-            evidence[texts[greatest], column] = np.minimum(values[greatest], _TOXIC)
-            values[greatest] = _CLEAN
-    return evidence
+    texts = np.searchsorted(bounds, places, "right") - 1
+    values = np.minimum(margins[places], _TOXIC)
+    worst = np.full(len(bounds) - 1, _CLEAN)
+    np.maximum.at(worst, texts, values)
+    offences = np.bincount(texts, np.clip(values + 0.5, 0, 1), len(worst))
+    per_hundred = 100 * offences / (np.diff(bounds) + 100)
+    return np.column_stack([worst, np.log1p(offences), np.log1p(per_hundred), np.ones(len(worst))])
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Logistic regression, drawn towards the machine's own verdict on the worst word."""
-    prior = np.array([4.0, 0.0, 0.0])
+    prior = np.array([2.0, 0.0, 0.0, 0.0])
     # No curvature of the loss exceeds this one, so every step improves the fit.
-    step = np.linalg.inv(evidence.T @ evidence / 4 + np.eye(len(prior)))
+    step = np.linalg.inv(evidence.T @ evidence / 4 + PULL * np.eye(len(prior)))
     weights = prior
     for _ in range(500):
         errors = _logistic(evidence @ weights) - toxic
-        weights = weights - step @ (evidence.T @ errors + weights - prior)
+        weights = weights - step @ (evidence.T @ errors + PULL * (weights - prior))
     return weights
 
 
