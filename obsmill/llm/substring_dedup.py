@@ -31,6 +31,7 @@ ship_with_tasks(__name__)
 MIN_WORDS = 50
 # A cut has the least hash within so many bytes on both sides, so chunks average twice that.
 CUT_RADIUS = 24
+MAX_CHUNK_BYTES = 128
 # How far a run of chunks may grow at each end.
 REACH_BYTES = 400
 
@@ -79,7 +80,14 @@ def chunk_bounds(text: bytes) -> list[int]:
         least, width = np.minimum(least[:-step], least[step:]), width + step
     around = np.minimum(least[: -CUT_RADIUS - 1], least[CUT_RADIUS + 1 :])
     cuts = np.flatnonzero(hashes[CUT_RADIUS:-CUT_RADIUS] < around) + CUT_RADIUS
-    return [0, *cuts.tolist(), len(text)] if text else [0]
+    bounds = [0]
+    for cut in [*cuts.tolist(), len(text)] if text else []:
+        # Text that repeats every few bytes has no lone minimum, so a long chunk takes its first.
+        while cut - bounds[-1] > MAX_CHUNK_BYTES:
+            middle = bounds[-1] + MAX_CHUNK_BYTES // 2
+            bounds.append(middle + int(hashes[middle : bounds[-1] + MAX_CHUNK_BYTES].argmin()))
+        bounds.append(cut)
+    return bounds
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
