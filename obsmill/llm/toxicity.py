@@ -89,8 +89,8 @@ def fit_toxicity(
     """Learn from the documents, or single sentences, that `labels` (`doc_id`, `toxic`) cover.
 
     Of each label, a sample of at most `sample_rows` distinct whole texts and `sample_bytes` is
-    collected. Null labels and ids are ignored, and an id with both labels is toxic. Without toxic
-    examples the model calls everything clean. Other columns of both tables are ignored.
+    collected. Null labels and ids are ignored, and an id with both labels is toxic. Without
+    examples of both labels the model calls everything clean. Other columns are ignored.
     """
     sample = _sample(docs, labels, sample_rows, sample_bytes).toArrow().sort_by("lot")
     toxic = sample["toxic"].to_numpy()
@@ -209,6 +209,8 @@ def _evidence(margins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Logistic regression, drawn towards the machine's own verdict on the worst word."""
     prior = np.array([2.0, 0.0, 0.0, 0.0])
+    if toxic.all():
+        return prior
     # No curvature of the loss exceeds this one, so every step improves the fit.
     step = np.linalg.inv(evidence.T @ evidence / 4 + PULL * np.eye(len(prior)))
     weights = prior
