@@ -5,8 +5,9 @@ the data moves everything after it. Python only follows those counts; numpy then
 all reports at once. What the values mean is worked out in Spark.
 """
 
+from collections import ChainMap
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import chain, groupby
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,19 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from obsmill.functions.templates import MAX_NUMBER_BITS, Field, Repeat, lay_out
+from obsmill.functions.templates import (
+    NEW_REFERENCE,
+    PLAIN,
+    REBASED,
+    REPEAT_COUNTS,
+    SKIPPED,
+    Field,
+    Operators,
+    Repeat,
+    Undecodable,
+    expand,
+    lay_out,
+)
 from obsmill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,6 +37,18 @@ SUBSETS_TYPE = "array<struct<codes:array<int>,numbers:array<double>,texts:array<
 REPORTS_PER_PASS = 512
 INCREMENT_WIDTH_BITS = 6
 COMPRESSED_FLAG = 0x40
+# Within these, doubles are exact. Python's integers read the rare numbers beyond them.
+EXACT_BITS, EXACT_DIGITS = 50, 22
+# A few malformed bytes can describe more values, or idle repeats, than any task could hold.
+MAX_STEPS_PER_REPORT = 1 << 21
+MAX_CACHED_FIELDS = 1 << 16
+
+
+class Table(NamedTuple):
+    """The entries of one table version."""
+
+    fields: Mapping[int, Field]
+    sequences: Mapping[int, Sequence[int]]
 
 
 class _Run(NamedTuple):
@@ -32,184 +57,249 @@ class _Run(NamedTuple):
     first: int
     fields: list[Field]
     bits: int
+    operators_after: Operators | None
 
 
 class _Span(NamedTuple):
     """Where the values of `size` adjacent fields start in the data.
 
-    A compressed value is a span of its own: an increment of `stored_width` bits on a `base`.
+    A compressed value is a span of its own: an increment of `stored_width` bits on the base that
+    starts at `base_bit`.
     """
 
     first: int
     size: int
     bit: int
     stored_width: int = 0
-    base: int = 0
-
-
-class _Stuck(Exception):
-    """A report cannot be read further: its bits ran out, or it reached an unknown descriptor."""
-
-    def __init__(self, at_local_descriptor: bool = False):
-        self.at_local_descriptor = at_local_descriptor
+    base_bit: int = 0
 
 
 def unpacker(
-    fields: Mapping[int, Field], sequences: Mapping[int, Sequence[int]], extended: bool
-) -> Callable[[Column, Column], Column]:
-    """A function from a report's section 3 and data bits to its subsets, null if undecodable.
+    common: Table, versions: Mapping[int, Table], extended: bool
+) -> Callable[[Column, Column, Column], Column]:
+    """A function from a report's section 3, data bits and table keys to `subsets` or a `fault`.
 
-    Each subset lists its elements in three parallel arrays. `extended` follows operator
-    descriptors, and keeps what precedes an unknown local descriptor if no subset comes after it.
+    Each subset lists its elements in three parallel arrays. A report is read whole or not at all.
+    It takes each descriptor from the first of its `versions` that has it, else from the `common`
+    table. `extended` follows operator descriptors.
     """
 
-    @F.arrow_udf(SUBSETS_TYPE)
-    def unpack_bits(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        reader = _Reader(fields, sequences, extended)
-        for descriptions, streams in batches:
-            reports = list(zip(descriptions.to_pylist(), streams.to_pylist()))
+    @F.arrow_udf(f"struct<subsets:{SUBSETS_TYPE},fault:string>")
+    def unpack_bits(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        reader = _Reader(common, versions, extended)
+        for columns in batches:
+            reports = list(zip(*(column.to_pylist() for column in columns)))
             starts = range(0, len(reports) or 1, REPORTS_PER_PASS)
             yield pa.concat_arrays([reader.read(reports[i : i + REPORTS_PER_PASS]) for i in starts])
 
     return unpack_bits
 
 
+class _Stretch(dict):
+    """The run of some descriptors under each set of operators that reports reach them with."""
+
+    def __init__(self, codes: Sequence[int], fields: Mapping[int, Field], table: list[Field]):
+        self._codes, self._fields, self._table = codes, fields, table
+
+    def __missing__(self, operators: Operators | None) -> _Run:
+        fields, after = lay_out(self._codes, self._fields, operators)
+        self[operators] = _Run(len(self._table), fields, sum(each.width for each in fields), after)
+        self._table.extend(fields)
+        return self[operators]
+
+
 class _Reader:
-    """Serves one task. The field table grows by the fields of each new template that it meets."""
+    """Serves one task. The field table grows by the fields of each new run that it meets."""
 
-    def __init__(self, fields, sequences, extended):
-        self._lay_out = lambda codes: lay_out(codes, fields, sequences, {} if extended else None)
-        self._extended = extended
-        self._templates = {}
-        self._table = []
+    def __init__(self, common: Table, versions: Mapping[int, Table], extended: bool):
+        self._common, self._versions, self._extended = common, versions, extended
+        self._templates, self._table = {}, []
 
-    def read(self, reports: list[tuple[bytes | None, bytes | None]]) -> pa.Array:
-        """The subsets of each pair of section 3 and data bits."""
+    def read(self, reports: list[tuple[bytes | None, bytes | None, list | None]]) -> pa.Array:
+        if len(self._table) > MAX_CACHED_FIELDS:
+            self._templates, self._table = {}, []
         # The padding lets even the last value be read as part of a 64-bit word.
-        data = b"".join(stream or b"" for _, stream in reports) + bytes(8)
-        spans, subset_ends, report_ends, failed, end = [], [0], [0], [], 0
-        for description, stream in reports:
+        data = b"".join(stream or b"" for _, stream, _ in reports) + bytes(8)
+        spans, subset_ends, report_ends, faults, end = [], [0], [0], [], 0
+        for description, stream, keys in reports:
             start, end = end, end + 8 * len(stream or b"")
-            subsets = description and self._locate(description, data, start, end)
-            for subset in subsets or ():
-                spans += subset
-                subset_ends.append(len(spans))
+            try:
+                for subset in self._locate(description, keys or (), _Cursor(data, start, end)):
+                    spans += subset
+                    subset_ends.append(len(spans))
+                faults.append(None)
+            except (Undecodable, RecursionError) as fault:
+                faults.append(str(fault))
             report_ends.append(len(subset_ends) - 1)
-            failed.append(subsets is None)
         spans = np.fromiter(chain.from_iterable(spans), np.int64).reshape(-1, len(_Span._fields))
-        offsets = pa.array(np.append(0, spans[:, 1].cumsum())[subset_ends], pa.int32())
-        columns = [pa.ListArray.from_arrays(offsets, each) for each in self._values(data, spans)]
+        is_element, values = self._values(data, spans)
+        ends = np.append(0, spans[:, 1].cumsum())[subset_ends]
+        offsets = pa.array(np.append(0, is_element.cumsum())[ends], pa.int32())
+        columns = [pa.ListArray.from_arrays(offsets, each.filter(is_element)) for each in values]
         subsets = pa.StructArray.from_arrays(columns, ["codes", "numbers", "texts"])
-        return pa.ListArray.from_arrays(report_ends, subsets, mask=pa.array(failed, pa.bool_()))
-
-    def _locate(self, description: bytes, data: bytes, bit: int, end: int) -> list[list] | None:
-        """The spans of each subset of one report, or None if it is undecodable."""
+        faults = pa.array(faults, pa.string())
+        listed = pa.ListArray.from_arrays(report_ends, subsets, mask=faults.is_valid())
+        return pa.StructArray.from_arrays([listed, faults], ["subsets", "fault"])
+
+    def _locate(self, description: bytes | None, keys: Sequence[int], cursor: "_Cursor") -> list:
+        """The spans of each subset of one report."""
+        if description is None:
+            raise Undecodable("not a report of this kind")
         subsets = [[] for _ in range(int.from_bytes(description[4:6], "big"))]
-        compressed = description[6] & COMPRESSED_FLAG
-        try:
-            steps = self._template(description[7:]) if subsets else []
-            if compressed:
-                _follow(steps, _place_columns, subsets, data, bit, end)
-            else:
-                for subset in subsets:
-                    bit = _follow(steps, _place_row, subset, data, bit, end)
-        except _Stuck as stuck:
-            all_subsets_reached = compressed or len(subsets) == 1
-            usable = self._extended and stuck.at_local_descriptor and all_subsets_reached
-            return subsets if usable else None
-        except RecursionError:
-            return None
+        steps = self._template(description[7:], *keys) if subsets else []
+        operators = Operators() if self._extended else None
+        if description[6] & COMPRESSED_FLAG:
+            cursor.follow(steps, operators, cursor.place_columns, subsets)
+        else:
+            for subset in subsets:
+                cursor.follow(steps, operators, cursor.place_row, subset)
         return subsets
 
-    def _template(self, packed: bytes) -> list:
-        if packed not in self._templates:
+    def _template(self, packed: bytes, *keys: int) -> list:
+        if (packed, keys) not in self._templates:
+            own = [self._versions[key] for key in keys if key in self._versions]
+            fields, sequences = (ChainMap(*each) for each in zip(*own, self._common))
             pairs = zip(packed[::2], packed[1::2])
             codes = [(high >> 6) * 100_000 + (high & 63) * 1000 + low for high, low in pairs]
-            self._templates[packed] = self._in_runs(self._lay_out(codes))
-        return self._templates[packed]
-
-    def _in_runs(self, layout: list) -> list:
-        steps = []
-        for kind, group in groupby(layout, type):
-            if kind is Field:
-                fields = list(group)
-                steps.append(_Run(len(self._table), fields, sum(each.width for each in fields)))
-                self._table += fields
-            elif kind is Repeat:
-                steps += [Repeat(each.times, self._in_runs(each.body)) for each in group]
-            else:
-                steps += group
-        return steps
+            self._templates[packed, keys] = self._bound(expand(codes, sequences), fields)
+        return self._templates[packed, keys]
+
+    def _bound(self, steps: list, fields: Mapping[int, Field]) -> list:
+        return [
+            Repeat(step.times, self._bound(step.body, fields))
+            if isinstance(step, Repeat)
+            else _Stretch(step, fields, self._table)
+            for step in steps
+        ]
 
-    def _values(self, data: bytes, spans: np.ndarray) -> list[pa.Array]:
-        """The descriptor, number and text of every element in the spans."""
-        code, width, scale, reference, is_text, _ = np.array(self._table, np.int64).reshape(-1, 6).T
+    def _values(self, data: bytes, spans: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+        """For every field in the spans: whether it is an element, and its code, number and text."""
+        table = np.array(list(map(_in_words, self._table)), np.int64).reshape(-1, 7)
+        code, width, role, is_text, is_exact, scale, reference = table.T
 
-        # From one entry per span to one per element: its row in the field table and its first bit.
+        # From one entry per span to one per field: its row in the field table and its first bit.
         sizes = spans[:, 1]
-        first, _, start, stored, base = np.repeat(spans.T, sizes, axis=1)
+        first, _, start, step, base_bit = np.repeat(spans.T, sizes, axis=1)
         row = first + np.arange(len(first)) - np.repeat(sizes.cumsum() - sizes, sizes)
         bits_before = width.cumsum() - width
         bit = start + bits_before[row] - bits_before[first]
-        stored = np.where(stored > 0, stored, width[row])
-
-        # A number lies within the 64-bit word that starts at its first byte.
-        words = np.ndarray(len(data) - 7, ">i8", data, strides=1)[bit >> 3]
-        taken = np.minimum(stored, MAX_NUMBER_BITS)
-        all_ones = (1 << taken) - 1
-        raw = (words >> (64 - taken - (bit & 7))) & all_ones
-        missing = (raw == all_ones) | (raw + base == ((1 << width) - 1)[row])
+        stored = np.where(step > 0, step, width[row])
+
+        raw, all_ones = _words(data, bit, stored)
+        missing = raw == all_ones
+        on_base = np.flatnonzero(step)
+        base, all_ones = _words(data, base_bit[on_base], width[row[on_base]])
+        raw[on_base] += base
+        missing[on_base] |= raw[on_base] == all_ones
+        if self._extended:
+            missing &= ~np.isin(code, REPEAT_COUNTS)[row]
         # Dividing by 100 rounds correctly, whereas multiplying by 0.01 doesn't.
         up, down = 10.0 ** np.maximum(-scale, 0), 10.0 ** np.maximum(scale, 0)
-        numbers = (raw + base + reference[row]) * up[row] / down[row]
+        numbers = (raw + reference[row]) * up[row] / down[row]
+
+        is_number, references = ((is_text == 0) & (role != SKIPPED))[row], {}
+        for at in np.flatnonzero(is_number & ((is_exact[row] == 0) | (step > EXACT_BITS))):
+            place = int(bit[at]), int(step[at]), int(base_bit[at])
+            numbers[at], missing[at] = _number(data, self._table[row[at]], *place, references)
 
-        textual = is_text[row] == 1
+        is_element = ((role == PLAIN) | (role == REBASED))[row]
+        textual = is_element & ~is_number
         places = zip(bit[textual].tolist(), stored[textual].tolist())
         texts = pa.array([_text(data, *place) for place in places], pa.string())
-        return [
+        return is_element, [
             pa.array(code[row], pa.int32()),
             pa.array(numbers, mask=missing | textual),
             texts.take(pa.array(textual.cumsum() - 1, mask=~textual)),
         ]
 
 
-def _follow(steps: list, place: Callable, target: list, data: bytes, bit: int, end: int) -> int:
-    """Place each run of a template in turn, and return the bit after the last."""
-    last_bit = last_width = last_base = 0
-    for step in steps:
-        if type(step) is _Run:
-            bit, (last_bit, last_width, last_base) = place(step, target, data, bit, end)
-        elif type(step) is Repeat:
-            for _ in range(step.times or _bits(data, last_bit, last_width) + last_base):
-                bit = _follow(step.body, place, target, data, bit, end)
-        else:
-            raise _Stuck(at_local_descriptor=step.is_local)
-    return bit
-
-
-def _place_row(run: _Run, subset: list, data: bytes, bit: int, end: int) -> tuple[int, tuple]:
-    """Uncompressed fields lie side by side. Returns the next bit and where the last value is."""
-    after, last_width = bit + run.bits, run.fields[-1].width
-    if after > end:
-        raise _Stuck
-    subset.append(_Span(run.first, len(run.fields), bit))
-    return after, (after - last_width, last_width, 0)
-
-
-def _place_columns(run: _Run, subsets: list, data: bytes, bit: int, end: int) -> tuple[int, tuple]:
-    """A compressed field is a base, an increment width, and then one increment per subset."""
-    for row, field in enumerate(run.fields, run.first):
-        step = _bits(data, bit + field.width, INCREMENT_WIDTH_BITS) * (8 if field.is_text else 1)
-        increments = bit + field.width + INCREMENT_WIDTH_BITS
-        base = _bits(data, bit, field.width) if step and not field.is_text else 0
-        # Without increments, every subset reads the base itself.
-        start = increments if step else bit
-        bit = increments + step * len(subsets)
-        if bit > end or (step > MAX_NUMBER_BITS and not field.is_text):
-            raise _Stuck
-        for number, subset in enumerate(subsets):
-            subset.append(_Span(row, 1, start + step * number, step, base))
-    return bit, (start, step or field.width, base)
+class _Cursor:
+    """Walks through the bits of one report."""
+
+    def __init__(self, data: bytes, bit: int, end: int):
+        self._data, self._bit, self._end = data, bit, end
+        self._steps = 0
+        # The width, bit, increment width and base bit of the latest value.
+        self._latest = None
+
+    def follow(self, steps: list, operators: Operators | None, place: Callable, target: list):
+        """Place each run of a template in turn, and return the operators in force after it."""
+        for step in steps:
+            if type(step) is Repeat:
+                times = step.times or _stored(self._data, *self._latest)[0]
+                self._spend(times)
+                for _ in range(times):
+                    operators = self.follow(step.body, operators, place, target)
+            else:
+                run = step[operators]
+                operators = run.operators_after
+                if run.fields:
+                    place(run, target)
+        return operators
+
+    def place_row(self, run: _Run, subset: list) -> None:
+        """Uncompressed fields lie side by side."""
+        subset.append(_Span(run.first, len(run.fields), self._take(run.bits)))
+        self._latest = run.fields[-1].width, self._bit - run.fields[-1].width, 0, 0
+
+    def place_columns(self, run: _Run, subsets: list) -> None:
+        """A compressed field is a base, an increment width, and then one increment per subset."""
+        self._spend(len(run.fields) * len(subsets))
+        for row, field in enumerate(run.fields, run.first):
+            base = self._take(field.width)
+            step = _bits(self._data, self._take(INCREMENT_WIDTH_BITS), INCREMENT_WIDTH_BITS)
+            step *= 8 if field.is_text else 1
+            # Without increments, every subset reads the base itself.
+            start = self._take(step * len(subsets)) if step else base
+            for number, subset in enumerate(subsets):
+                subset.append(_Span(row, 1, start + step * number, step, base))
+            self._latest = field.width, start, step, base
+
+    def _take(self, bits: int) -> int:
+        self._bit += bits
+        if self._bit > self._end:
+            raise Undecodable("too few bits")
+        return self._bit - bits
+
+    def _spend(self, steps: int) -> None:
+        self._steps += steps
+        if self._steps > MAX_STEPS_PER_REPORT:
+            raise Undecodable("too many values for one row")
+
+
+def _in_words(field: Field) -> tuple[int, ...]:
+    """A field as a row of the field table. One that numpy cannot read exactly has no scaling."""
+    fits = max(field.width, field.reference.bit_length()) <= EXACT_BITS
+    is_exact = field.role == PLAIN and fits and abs(field.scale) <= EXACT_DIGITS
+    scaling = (field.scale, field.reference) if is_exact else (0, 0)
+    return field.code, field.width, field.role, field.is_text, is_exact, *scaling
+
+
+def _words(data: bytes, bit: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Narrow numbers, each within the word at its first byte, and all ones of their widths."""
+    words = np.ndarray(len(data) - 7, ">i8", data, strides=1)[bit >> 3]
+    taken = np.minimum(width, EXACT_BITS)
+    all_ones = (1 << taken) - 1
+    return (words >> (64 - taken - (bit & 7))) & all_ones, all_ones
+
+
+def _number(
+    data: bytes, field: Field, bit: int, step: int, base_bit: int, references: dict[int, int]
+) -> tuple[float, bool]:
+    """Any number, and whether it is missing. A new reference value is noted in `references`."""
+    value, missing = _stored(data, field.width, bit, step, base_bit)
+    if field.role == NEW_REFERENCE:
+        negative, magnitude = divmod(value, 1 << (field.width - 1))
+        references[field.code] = -magnitude if negative else magnitude
+    reference = field.reference * (references[field.code] if field.role == REBASED else 1)
+    return float(f"{value + reference}e{-field.scale}"), missing
+
+
+def _stored(data: bytes, width: int, bit: int, step: int, base_bit: int) -> tuple[int, bool]:
+    """The integer of a field, with its base if it has one, and whether it stands for missing."""
+    raw = _bits(data, bit, step or width)
+    value = raw + _bits(data, base_bit, width) if step else raw
+    return value, raw == (1 << (step or width)) - 1 or value == (1 << width) - 1
 
 
 def _bits(data: bytes, start: int, width: int) -> int:

@@ -82,9 +82,12 @@ class Json:
         """The number of items; null for anything but an array."""
         return F.array_size(self.each(lambda _: F.lit(0)))
 
+    def members(self) -> Column:
+        """A map of the variants in a free-form object, one that the shape doesn't describe."""
+        return self._cast("map<string,variant>")
+
     def keys(self) -> Column:
-        """The member names of a free-form object, which is one that the shape doesn't describe."""
-        return F.map_keys(self._cast("map<string,variant>"))
+        return F.map_keys(self.members())
 
     def is_present(self) -> Column:
         """Whether the place exists; a key that holds null does."""
@@ -121,7 +124,7 @@ class Json:
         """Whether this is a free-form object in which every name and value pass `test`."""
         if self.variant is None:
             return F.lit(False)
-        members = F.map_entries(self._cast("map<string,variant>"))
+        members = F.map_entries(self.members())
         return F.forall(members, lambda member: test(member["key"], Json(member["value"])))
 
     def _cast(self, data_type: str) -> Column:

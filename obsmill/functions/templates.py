@@ -1,11 +1,13 @@
 """The bit layout that a report's descriptors stand for.
 
-A feed carries few distinct templates, so each is laid out once per task and shared by its reports.
+A template is stretches of descriptors and the repeats between them. What a stretch means depends
+on the operators in force when the data reaches it, so the two are laid out together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from obsmill.session import ship_with_tasks
@@ -14,22 +16,30 @@ ship_with_tasks(__name__)
 
 REPEAT_COUNTS = (31000, 31001, 31002)
 UNCHANGEABLE_CLASS = 31
-# What a 64-bit word holds of a number that starts at the last bit of a byte.
-MAX_NUMBER_BITS = 57
 MAX_UNROLLED_FIELDS = 4096
+MAX_NESTED_MARKS = 255
 
-# The first digit, F, of the descriptors that no table lists.
-REPEAT, OPERATOR = 1, 2
+# The first digit, F, of a descriptor.
+ELEMENT, REPEAT, OPERATOR = 0, 1, 2
 
 # Operator descriptors 2XXYYY of the BUFR standard, by XX.
-CHANGE_WIDTH, CHANGE_SCALE, ASSOCIATED_FIELD, INSERT_TEXT, LOCAL_WIDTH = 1, 2, 4, 5, 6
-RAISE_PRECISION, TEXT_WIDTH = 7, 8
+CHANGE_WIDTH, CHANGE_SCALE, CHANGE_REFERENCE, ADD_MARK = 1, 2, 3, 4
+INSERT_TEXT, LOCAL_WIDTH, RAISE_PRECISION, TEXT_WIDTH = 5, 6, 7, 8
+END_OF_REFERENCES = 255
 # Operators that announce quality information and its bit maps, and take up no bits themselves.
 MARKERS = (222_000, 235_000, 236_000, 237_000, 237_255)
 
+# What a field holds: an element, an element whose reference value the data has set, such a new
+# reference value, or bits that are passed over. Only the first two are elements of the result.
+PLAIN, REBASED, NEW_REFERENCE, SKIPPED = range(4)
+
+
+class Undecodable(Exception):
+    """Says why one report cannot be read."""
+
 
 class Field(NamedTuple):
-    """How one element is stored."""
+    """How one value is stored. If it is `REBASED`, `reference` is a factor on the new one."""
 
     code: int
     width: int
@@ -37,6 +47,7 @@ class Field(NamedTuple):
     reference: int = 0
     is_text: bool = False
     is_coded: bool = False
+    role: int = PLAIN
 
 
 class Repeat(NamedTuple):
@@ -46,78 +57,123 @@ class Repeat(NamedTuple):
     body: list
 
 
-class Undefined(NamedTuple):
-    """A descriptor of unknown width. It only matters if a report reaches it."""
+class Operators(NamedTuple):
+    """The effect of the operators in force. A subset starts with none."""
 
-    code: int
+    wider: int = 0
+    finer: int = 0
+    digits: int = 0
+    text_bytes: int = 0
+    marks: tuple[int, ...] = ()
+    reference_bits: int = 0
+    rebased: frozenset[int] = frozenset()
+    next_width: int | None = None
 
-    @property
-    def is_local(self) -> bool:
-        """Whether it lies in the ranges that the standard leaves to each centre."""
-        is_table_entry = self.code // 100_000 in (0, 3)
-        return is_table_entry and (self.code // 1000 % 100 >= 48 or self.code % 1000 >= 192)
+
+def expand(
+    descriptors: Sequence[int], sequences: Mapping[int, Sequence[int]]
+) -> list[tuple[int, ...] | Repeat]:
+    """A template with its sequences and short fixed repeats written out."""
+    return _in_stretches(_written_out(descriptors, sequences))
 
 
 def lay_out(
-    descriptors: Sequence[int],
-    fields: Mapping[int, Field],
-    sequences: Mapping[int, Sequence[int]],
-    operators: dict[int, int] | None = None,
-) -> list[Field | Repeat | Undefined]:
-    """Expand sequences and short fixed repeats.
-
-    `operators` holds the operand of each operator in force. Without it, operators are undefined.
-    """
-    layout, pending = [], list(reversed(descriptors))
+    stretch: Sequence[int], fields: Mapping[int, Field], operators: Operators | None
+) -> tuple[list[Field], Operators | None]:
+    """The fields of a stretch, and the operators after it. With None, operators are unknown."""
+    layout = []
+    for code in stretch:
+        kind = code // 100_000
+        if operators is not None and kind == OPERATOR:
+            if code // 1000 % 100 == INSERT_TEXT:
+                layout.append(Field(code, 8 * (code % 1000), is_text=True, role=SKIPPED))
+            elif code not in MARKERS:
+                operators = _after_operator(operators, code)
+        elif code in fields:
+            more, operators = _under_operators(fields[code], operators)
+            layout += more
+        elif operators is not None and operators.next_width is not None and kind == ELEMENT:
+            layout += [*_mark(operators), Field(code, operators.next_width, role=SKIPPED)]
+            operators = operators._replace(next_width=None)
+        else:
+            raise _unknown(code)
+    return layout, operators
+
+
+def _written_out(descriptors: Sequence[int], sequences: Mapping[int, Sequence[int]]) -> list:
+    steps, pending = [], list(reversed(descriptors))
     while pending:
         code = pending.pop()
-        kind, xx, yyy = code // 100_000, code // 1000 % 100, code % 1000
-        count_follows = bool(pending) and pending[-1] in fields.keys() & REPEAT_COUNTS
-        if code in fields:
-            layout += _under_operators(fields[code], operators or {})
-        elif code in sequences:
-            layout += lay_out(sequences[code], fields, sequences, operators)
-        elif kind == REPEAT and (yyy or count_follows):
-            layout += [] if yyy else [fields[pending.pop()]]
-            members = [pending.pop() for _ in range(min(xx, len(pending)))]
-            body = lay_out(members, fields, sequences, operators)
-            if yyy and yyy * len(body) <= MAX_UNROLLED_FIELDS and Repeat not in map(type, body):
-                layout += body * yyy
+        kind, size, times = code // 100_000, code // 1000 % 100, code % 1000
+        if code in sequences:
+            steps += _written_out(sequences[code], sequences)
+        elif kind == REPEAT and (times or (pending and pending[-1] in REPEAT_COUNTS)):
+            steps += [] if times else [pending.pop()]
+            body = _written_out([pending.pop() for _ in range(min(size, len(pending)))], sequences)
+            if 0 < times * len(body) <= MAX_UNROLLED_FIELDS and Repeat not in map(type, body):
+                steps += body * times
             elif body:
-                layout.append(Repeat(yyy or None, body))
-        elif kind != OPERATOR or operators is None:
-            layout.append(Undefined(code))
-        elif xx in (CHANGE_WIDTH, CHANGE_SCALE, ASSOCIATED_FIELD, RAISE_PRECISION, TEXT_WIDTH):
-            operators[xx] = yyy
-        elif xx == INSERT_TEXT:
-            layout.append(_readable(Field(code, 8 * yyy, is_text=True)))
-        elif xx == LOCAL_WIDTH and pending:
-            known = fields.get(pending.pop())
-            layout.append(_readable(known if known and known.width == yyy else Field(code, yyy)))
-        elif code not in MARKERS:
-            layout.append(Undefined(code))
-    return layout
-
-
-def _under_operators(field: Field, operators: Mapping[int, int]) -> list[Field | Undefined]:
-    """The field as the operators in force change it, after its associated field if it has one."""
-    if field.code // 1000 == UNCHANGEABLE_CLASS:
-        return [field]
+                steps.append(Repeat(times or None, _in_stretches(body)))
+        else:
+            steps.append(code)
+    return steps
+
+
+def _in_stretches(steps: list) -> list:
+    grouped = groupby(steps, lambda step: isinstance(step, Repeat))
+    return [step for repeats, group in grouped for step in (group if repeats else [tuple(group)])]
+
+
+def _after_operator(operators: Operators, code: int) -> Operators:
+    operator, operand = code // 1000 % 100, code % 1000
+    changes = {
+        CHANGE_WIDTH: {"wider": operand and operand - 128},
+        CHANGE_SCALE: {"finer": operand and operand - 128},
+        CHANGE_REFERENCE: {
+            "reference_bits": 0 if operand == END_OF_REFERENCES else operand,
+            "rebased": operators.rebased if operand else frozenset(),
+        },
+        ADD_MARK: {"marks": (*operators.marks, operand) if operand else operators.marks[:-1]},
+        LOCAL_WIDTH: {"next_width": operand},
+        RAISE_PRECISION: {"digits": operand},
+        TEXT_WIDTH: {"text_bytes": operand},
+    }
+    if operator not in changes:
+        raise _unknown(code)
+    if len(operators.marks) > MAX_NESTED_MARKS:
+        raise Undecodable("marks that never end")
+    return operators._replace(**changes[operator])
+
+
+def _under_operators(
+    field: Field, operators: Operators | None
+) -> tuple[list[Field], Operators | None]:
+    """What stands in the data for an element, and the operators after it."""
+    if operators is None or field.code // 1000 == UNCHANGEABLE_CLASS:
+        return [field], operators
+    if operators.reference_bits:
+        definition = Field(field.code, operators.reference_bits, role=NEW_REFERENCE)
+        return [definition], operators._replace(rebased=operators.rebased | {field.code})
     if field.is_text:
-        field = field._replace(width=8 * operators.get(TEXT_WIDTH, 0) or field.width)
-    elif not field.is_coded:
-        digits = operators.get(RAISE_PRECISION, 0)
-        wider, finer = ((operators.get(key) or 128) - 128 for key in (CHANGE_WIDTH, CHANGE_SCALE))
+        field = field._replace(width=8 * operators.text_bytes or field.width)
+    elif field.code in operators.rebased:
+        field = field._replace(reference=1, role=REBASED)
+    if not field.is_text and not field.is_coded:
         field = field._replace(
-            width=field.width + wider + (10 * digits + 2) // 3,
-            scale=field.scale + finer + digits,
-            reference=field.reference * 10**digits,
+            width=field.width + operators.wider + (10 * operators.digits + 2) // 3,
+            scale=field.scale + operators.finer + operators.digits,
+            reference=field.reference * 10**operators.digits,
         )
-    extra_bits = operators.get(ASSOCIATED_FIELD)
-    associated = [Field(204_000 + extra_bits, extra_bits)] if extra_bits else []
-    return [_readable(each) for each in (*associated, field)]
+    if operators.next_width is not None:
+        field = field._replace(width=operators.next_width)
+    if field.width <= 0:
+        raise Undecodable(f"no bits left for descriptor {field.code:06}")
+    return [*_mark(operators), field], operators._replace(next_width=None)
+
+
+def _mark(operators: Operators) -> list[Field]:
+    return [Field(0, sum(operators.marks), role=SKIPPED)] if operators.marks else []
 
 
-def _readable(field: Field) -> Field | Undefined:
-    fits = field.width > 0 and (field.is_text or field.width <= MAX_NUMBER_BITS)
-    return field if fits else Undefined(field.code)
+def _unknown(code: int) -> Undecodable:
+    return Undecodable(f"unknown descriptor {code:06}")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsmill.functions.columns import named, not_null
+from obsmill.functions.columns import evaluate_once, named, not_null
 from obsmill.functions.documents import parse_json
 from obsmill.functions.geo import distance_between
 from obsmill.operators.content import claim_columns, inline_bytes
-from obsmill.operators.framing import report_headers
+from obsmill.operators.framing import logged_payloads, report_headers, split_sections
 from obsmill.operators.measurements import COORDINATES, first_value
-from obsmill.operators.reports import ANY_TEMPLATE, unpack_reports
+from obsmill.operators.reports import ANY_TEMPLATE, unpack_reports, unpacked
 from obsmill.sources.descriptors import DescriptorTables
 
 
@@ -32,6 +32,15 @@ def unknown_descriptors(log: DataFrame, elements: DataFrame, sequences: DataFram
     return named_in_reports.join(known, "fxxyyy", "left_anti").select(*named_in_reports.columns)
 
 
+def decoding_faults(log: DataFrame, tables: DescriptorTables) -> DataFrame:
+    """The records that the wider decoder rejects, counted by their origin, tables and fault."""
+    sections = split_sections(logged_payloads(log), ANY_TEMPLATE.editions)
+    fault = F.coalesce(F.nullif("status", F.lit("ok")), unpacked(tables, ANY_TEMPLATE)["fault"])
+    seen = named(reports=F.count("*"), first_seen=F.min("logged_at"), last_seen=F.max("logged_at"))
+    faulty = evaluate_once(sections, fault=fault).where("fault IS NOT NULL")
+    return faulty.groupBy("centre", "table_version", "local_version", "fault").agg(*seen)
+
+
 def position_mismatches(
     log: DataFrame, tables: DescriptorTables, tolerance_m: float = 1000
 ) -> DataFrame:

@@ -15,6 +15,8 @@ from obsmill.operators.stage import Stage
 from obsmill.schemas import POSITION
 from obsmill.sources.descriptors import DescriptorTables
 
+PROFILE = "urn:example:measurement:1"
+
 COUNTERS = {"decoding_errors_total": "count(reason)"}
 FEATURE = {
     "subset_no": "int",
@@ -48,28 +50,35 @@ def features(
     )
 
 
-def decode_stage(tables: DescriptorTables, dialect: Dialect = ORDINARY) -> Stage:
-    """Pair every feature with its notification. An undecodable report rejects only its record."""
+def decode_stage(
+    tables: DescriptorTables, dialect: Dialect = ORDINARY, profile: str = PROFILE
+) -> Stage:
+    """Pair every feature, which conforms to `profile`, with its notification.
+
+    An undecodable report rejects only its record. After an extended dialect nothing is left to
+    try, so its dead letters name the fault.
+    """
 
     def apply(log: DataFrame) -> DataFrame:
         decoded = F.col("decoded")
         pair = F.concat(
             *(F.lit('{"notification":'), "record_json"),
-            *(F.lit(',"data":'), json_text(_geojson(tables)), F.lit("}")),
+            *(F.lit(',"data":'), json_text(_geojson(tables, profile)), F.lit("}")),
         )
         record = named(
             record_key=F.expr("concat(data_id, '-', feature_no)"),
             record_json=F.when(decoded, pair).otherwise(F.col("record_json")),
             reason=F.when(~decoded, "decoding error"),
+            detail=F.when(F.lit(dialect.extended), F.col("fault")),
             source=F.struct(*POSITION),
         )
         rows = features(log, tables, dialect, with_qualifiers=True)
         return rows.select(*POSITION, "logged_at", *record, *FEATURE)
 
-    return Stage("decode", apply, COUNTERS, fans_out=True)
+    return Stage("decode", apply, COUNTERS, numbered_by="feature_no")
 
 
-def _geojson(tables: DescriptorTables) -> Column:
+def _geojson(tables: DescriptorTables, profile: str) -> Column:
     """A Point has only the coordinates that are known, so flattening can reject the others."""
     coordinates = F.expr("""CASE
         WHEN longitude IS NULL OR latitude IS NULL THEN array()
@@ -89,6 +98,7 @@ def _geojson(tables: DescriptorTables) -> Column:
     )
     feature = named(
         id=F.col("feature_id"),
+        conformsTo=F.array(F.lit(profile)),
         reportId=F.col("report_id"),
         type=F.lit("Feature"),
         geometry=F.struct(*named(type=F.lit("Point"), coordinates=coordinates)),

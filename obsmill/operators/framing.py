@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from obsmill.operators.content import inline_bytes, read_claims
 from obsmill.schemas import POSITION
+from obsmill.sources.descriptors import EVERY_CENTRE, table_key
 
 CURRENT_EDITION = (4,)
 ALL_EDITIONS = (2, 3, 4)
@@ -25,7 +27,8 @@ def split_sections(rows: DataFrame, editions: Sequence[int] = CURRENT_EDITION) -
     """Check the frame of each `payload`, adding `status` and, where that is ok, three sections.
 
     They are `identification` (section 1), `description` (section 3) and `data_bits` (section 4
-    without its head). Before edition 4, section 1 was shorter and had its flags in byte 7.
+    without its head). Section 1 also gives `centre`, `table_version` and `local_version`; before
+    edition 4 it was shorter and had another layout.
     """
     steps = {
         "edition": _unsigned("payload", 7, 1),
@@ -50,12 +53,21 @@ def split_sections(rows: DataFrame, editions: Sequence[int] = CURRENT_EDITION) -
         "identification": "substring(payload, 9, size_1)",
         "description": "substring(payload, start_3 + 1, size_3)",
         "data_bits": "substring(payload, start_3 + size_3 + 5, size_4 - 4)",
+        "centre": f"{_unsigned('identification', 4, 2)} & if(edition = 3, 255, 65535)",
+        "table_version": _unsigned("identification", "if(edition < 4, 10, 13)", 1),
+        "local_version": _unsigned("identification", "if(edition < 4, 11, 14)", 1),
     }
     measured = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in steps.items()))
     cut = (f"if(status = 'ok', {sql}, NULL) AS {name}" for name, sql in sections.items())
     return measured.selectExpr(*rows.columns, "status", *cut)
 
 
+def table_keys() -> Column:
+    """The table versions that a split report names, in order of precedence."""
+    local = table_key(F.col("centre"), F.col("local_version"))
+    return F.array(local, table_key(EVERY_CENTRE, F.col("table_version")))
+
+
 def logged_payloads(log: DataFrame) -> DataFrame:
     """Every record with the bytes of its content as `payload`, null if it has none."""
     payload = inline_bytes().alias("payload")
@@ -71,9 +83,9 @@ def report_headers(log: DataFrame) -> DataFrame:
     return split_sections(logged_payloads(log)).selectExpr(
         *POSITION,
         "status",
-        f"{_unsigned('identification', 4, 2)} AS centre",
+        "centre",
         f"{_unsigned('identification', 8, 1)} AS update_no",
-        f"{_unsigned('identification', 13, 1)} AS table_version",
+        "table_version",
         f"{_unsigned('description', 4, 2)} AS subsets",
         f"{IS_COMPRESSED} AS compressed",
         f"array_join({descriptors}, ',') AS descriptors",

@@ -10,10 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsmill.functions.bits import unpacker
+from obsmill.functions.bits import Table, unpacker
 from obsmill.functions.columns import evaluate_once
 from obsmill.functions.templates import Field
-from obsmill.operators.framing import ALL_EDITIONS, CURRENT_EDITION, IS_COMPRESSED, split_sections
+from obsmill.operators.framing import (
+    ALL_EDITIONS,
+    CURRENT_EDITION,
+    IS_COMPRESSED,
+    split_sections,
+    table_keys,
+)
 from obsmill.schemas import POSITION
 from obsmill.sources.descriptors import DescriptorTables
 
@@ -26,7 +32,10 @@ ELEMENT_KEY = (*POSITION, "subset_no", "element_index")
 
 @dataclass(frozen=True)
 class Dialect:
-    """Which reports to decode; `condition` is SQL over their sections."""
+    """Which reports to decode; `condition` is SQL over their sections.
+
+    An `extended` dialect follows operators, and the table versions that each report names.
+    """
 
     editions: tuple[int, ...]
     condition: str
@@ -41,7 +50,33 @@ ANY_TEMPLATE = Dialect(ALL_EDITIONS, "true", extended=True)
 def unpack_reports(
     payloads: DataFrame, tables: DescriptorTables, dialect: Dialect = ORDINARY
 ) -> DataFrame:
-    """Replace `payload` by `subsets`, which is null where the report is undecodable."""
+    """Replace `payload` by `subsets`, or by a `fault` that says why the report is undecodable.
+
+    The reports of an extended dialect also keep their `table_keys`.
+    """
+    kept = [name for name in payloads.columns if name != "payload"]
+    sections = split_sections(payloads, dialect.editions)
+    return evaluate_once(sections, report=unpacked(tables, dialect)).select(
+        *kept,
+        "report.subsets",
+        F.expr("if(status = 'ok', report.fault, status) AS fault"),
+        _keys(dialect).alias("table_keys"),
+    )
+
+
+def unpacked(tables: DescriptorTables, dialect: Dialect) -> Column:
+    """The `subsets` and `fault` of a report that is split into its sections."""
+    versions = {key: _layouts(version) for key, version in tables.versions.items()}
+    unpack = unpacker(_layouts(tables), versions, dialect.extended)
+    wanted = F.expr(f"if({dialect.condition}, description, NULL)")
+    return unpack(wanted, F.col("data_bits"), _keys(dialect))
+
+
+def _keys(dialect: Dialect) -> Column:
+    return table_keys() if dialect.extended else F.lit(None).cast("array<int>")
+
+
+def _layouts(tables: DescriptorTables) -> Table:
     fields = {
         code: Field(
             code,
@@ -53,12 +88,7 @@ def unpack_reports(
         )
         for code, row in tables.elements.items()
     }
-    unpack = unpacker(fields, tables.sequences, dialect.extended)
-    wanted = F.expr(f"if({dialect.condition}, description, NULL)")
-    kept = [name for name in payloads.columns if name != "payload"]
-    sections = split_sections(payloads, dialect.editions)
-    unpacked = evaluate_once(sections, subsets=unpack(wanted, F.col("data_bits")))
-    return unpacked.select(*kept, "subsets")
+    return Table(fields, tables.sequences)
 
 
 def elements(reports: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from obsmill.sources.logs import ACCEPTED, REJECTED, LogSink
 
 logger = logging.getLogger(__name__)
 
-_IDS_PER_TASK = 1 << 33
+OFFSETS_PER_INPUT = 1 << 12
+PARTITIONS_PER_LANE = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -28,13 +29,14 @@ class Stage:
     record, and optionally a `detail`. A rejected outcome keeps the input's `record_json`.
     `counters` maps metric names to SQL aggregates over the outcomes.
 
-    An output record keeps the position of its input, unless the stage `fans_out` into several.
+    An output record keeps the position of its input. A stage that makes several of one names the
+    column that numbers them from 0, `numbered_by`, and their positions are derived from both.
     """
 
     name: str
     apply: Callable[[DataFrame], DataFrame]
     counters: Mapping[str, str] = field(default_factory=dict)
-    fans_out: bool = False
+    numbered_by: str | None = None
 
 
 def run_stage(stage: Stage, records: DataFrame, sink: LogSink, batch: int = 0) -> dict[str, int]:
@@ -50,7 +52,7 @@ def run_stage(stage: Stage, records: DataFrame, sink: LogSink, batch: int = 0) -
         observation, *(F.expr(aggregate).alias(name) for name, aggregate in counters.items())
     )
     routed = route(stage.name, outcomes)
-    sink.write(_with_new_positions(routed, batch) if stage.fans_out else routed, batch)
+    sink.write(_fanned_out(routed, stage.numbered_by) if stage.numbered_by else routed, batch)
     totals = {name: total or 0 for name, total in observation.get.items()}
     logger.info("stage %s, batch %d: %s", stage.name, batch, totals)
     return totals
@@ -82,14 +84,15 @@ def error_log(runs: Iterable[tuple[Stage, DataFrame]]) -> DataFrame:
     return reduce(DataFrame.unionByName, (letters(*run) for run in runs))
 
 
-def _with_new_positions(routed: DataFrame, batch: int) -> DataFrame:
-    """Make each task a log partition, whose offsets rise from batch to batch."""
-    offset = f"{batch * _IDS_PER_TASK}L + monotonically_increasing_id() % {_IDS_PER_TASK}"
+def _fanned_out(routed: DataFrame, number: str) -> DataFrame:
+    """Give each input a range of offsets, and more in further partitions if it fills that."""
+    lane, slot = f"({number} div {OFFSETS_PER_INPUT})", f"{number} % {OFFSETS_PER_INPUT}"
+    derived = {
+        "partition_id": f"partition_id + {lane} * {PARTITIONS_PER_LANE}",
+        "koffset": f"koffset * {OFFSETS_PER_INPUT} + {slot}",
+    }
     return routed.withColumns(
-        {
-            "partition_id": F.expr("if(reason IS NULL, spark_partition_id(), partition_id)"),
-            "koffset": F.expr(f"if(reason IS NULL, {offset}, koffset)"),
-        }
+        {name: F.expr(f"if(reason IS NULL, {sql}, {name})") for name, sql in derived.items()}
     )
 
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from obsmill.monitoring.fields import field_census
+from obsmill.monitoring.reports import decoding_faults
 from obsmill.operators import content, decode, framing, measurements, reports, validation
+from obsmill.operators.corrections import version_corrections
 from obsmill.operators.flatten import typed_observations
 from obsmill.operators.notifications import typed_notifications
 from obsmill.schemas import POSITION
@@ -17,6 +20,11 @@ def parse_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_notifications(read_for_parsing(spark, data_dir, "notification_log"))
 
 
+def notification_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types that each topic sends, to see drift before it empties a column."""
+    return field_census(read_for_parsing(spark, data_dir, "notification_log"))
+
+
 def scan_observation_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat log in the columns of the observation table."""
     return typed_observations(read_for_parsing(spark, data_dir, "observation_log"))
@@ -107,9 +115,30 @@ def measurement_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def decode_any_template(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features from reports of editions 2 to 4, also compressed ones and those with operators."""
-    tables = DescriptorTables.read(spark, data_dir, meanings=True)
-    log = read_for_parsing(spark, data_dir, "content_log")
+def _features_of_any_template(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    tables = DescriptorTables.read(spark, data_dir, meanings=True, versions=True)
+    log = read_for_parsing(spark, data_dir, name)
     features = decode.features(log, tables, reports.ANY_TEMPLATE).where("element_index IS NOT NULL")
     return features.select(*POSITION, *decode.FEATURE, "phenomenon_time")
+
+
+def decode_any_template(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features from reports of editions 2 to 4, with compression, operators and table versions."""
+    return _features_of_any_template(spark, data_dir, "content_log")
+
+
+def decode_mixed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features from the log of the centres with other encoders and tables of their own."""
+    return _features_of_any_template(spark, data_dir, "mixed_content_log")
+
+
+def mixed_decoding_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per centre and table version, why reports defeat even the wider decoder, and how many."""
+    tables = DescriptorTables.read(spark, data_dir, versions=True)
+    return decoding_faults(read_for_parsing(spark, data_dir, "mixed_content_log"), tables)
+
+
+def table_version_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measurements that the ordinary decoder gets wrong by ignoring table versions."""
+    payloads = framing.logged_payloads(read_for_parsing(spark, data_dir, "mixed_content_log"))
+    return version_corrections(payloads, DescriptorTables.read(spark, data_dir, versions=True))

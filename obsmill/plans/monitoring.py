@@ -82,7 +82,7 @@ def notice_payload_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def notice_position_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, how often a notification places its station elsewhere than the report does."""
     log = read_for_parsing(spark, data_dir, "content_log")
-    return reports.position_mismatches(log, DescriptorTables.read(spark, data_dir))
+    return reports.position_mismatches(log, DescriptorTables.read(spark, data_dir, versions=True))
 
 
 def correction_changes(spark: SparkSession, data_dir: str) -> DataFrame:

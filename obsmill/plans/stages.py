@@ -86,16 +86,24 @@ def replay_decoding_failures(
 ) -> DataFrame:
     """Run the decode stage's dead letters through the wider decoder, and list what each gives.
 
-    Older editions and compressed bulletins reach the feature log; the rest stay dead letters.
+    Older editions and compressed bulletins reach the feature log. A report that can't be read to
+    its end stays a dead letter, whose `detail` says why.
     """
-    tables = DescriptorTables.read(spark, data_dir, meanings=True)
+    tables = DescriptorTables.read(spark, data_dir, meanings=True, versions=True)
     stage = decode.decode_stage(tables)
     errors = error_log([(stage, read_for_parsing(spark, data_dir, "content_log"))])
     records = rejected_records(materialize(errors, "errors"), stage.name)
     sink = _run(decode.decode_stage(tables, ANY_TEMPLATE), records, output)
-    outcomes = sink.read(decode.REPORT).groupBy("source.partition_id", "source.koffset")
-    recovered = F.bool_and(F.col("channel") == ACCEPTED)
-    return outcomes.agg(recovered.alias("recovered"), F.count("feature_no").alias("features"))
+    outcomes = sink.read(decode.REPORT | {"detail": "string"})
+    # A report without measurements is recovered, and yet writes nothing.
+    traced = outcomes.select("source.*", "feature_no", "detail").unionByName(
+        records.select(*POSITION), allowMissingColumns=True
+    )
+    return traced.groupBy(*POSITION).agg(
+        (F.count("detail") == 0).alias("recovered"),
+        F.count("feature_no").alias("features"),
+        F.max("detail").alias("detail"),
+    )
 
 
 def flatten_observations(

@@ -77,6 +77,26 @@ BUFR_SEQUENCE = {"fxxyyy": "string", "members": "array<string>"}
 
 BUFR_CODE = {"fxxyyy": "string", "code_figure": "int", "meaning": "string"}
 
+BUFR_VERSION = {**BUFR_ELEMENT, **BUFR_SEQUENCE, "centre": "int", "table_version": "int"}
+
+STORED_FOLDER = {
+    "folder_id": "bigint",
+    "table_name": "string",
+    "folder_path": "string",
+    "kind": "string",
+    "size_bytes": "bigint",
+    "written_at": "timestamp",
+    "published_at": "timestamp",
+    "covers_until": "timestamp",
+}
+
+TABLE_READER = {
+    "reader_id": "bigint",
+    "table_name": "string",
+    "opened_at": "timestamp",
+    "lease_until": "timestamp",
+}
+
 # The inputs of stages 2 to 6, in order.
 LOGS = ("notification_log", "pending_log", "content_log", "feature_log", "observation_log")
 
@@ -89,6 +109,10 @@ TABLES: Mapping[str, Schema] = {
     "bufr_elements": BUFR_ELEMENT,
     "bufr_sequences": BUFR_SEQUENCE,
     "bufr_codes": BUFR_CODE,
+    "bufr_versions": BUFR_VERSION,
+    "mixed_content_log": LOG_RECORD,
+    "stored_folders": STORED_FOLDER,
+    "table_readers": TABLE_READER,
 }
 
 

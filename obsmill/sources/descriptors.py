@@ -3,70 +3,113 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import constant
+from obsmill.sources.folders import Folder
 from obsmill.sources.tables import read_table
 
 # A descriptor has 16 bits, so the format itself keeps these tables small, however large the feed.
 MAX_TABLE_ROWS = 65_536
+EVERY_CENTRE = -1
+
+
+def table_key(centre: int | Column, version: int | Column) -> int | Column:
+    """One number for a centre and a version, which takes one byte."""
+    return centre * 256 + version
 
 
 @dataclass(frozen=True)
 class DescriptorTables:
-    """Elements, sequences and code meanings, keyed by the descriptor FXXYYY as an integer."""
+    """Elements, sequences and code meanings, keyed by the descriptor FXXYYY as an integer.
+
+    `versions` holds, by `table_key`, the entries that differ for some reports. If there are any,
+    names and units are looked up by a row's `table_keys` first.
+    """
 
     elements: dict[int, Row]
     sequences: dict[int, list[int]]
     meanings: dict[int, dict[int, str]] = field(default_factory=dict)
+    versions: dict[int, DescriptorTables] = field(default_factory=dict)
 
     @classmethod
     def collect(
-        cls, elements: DataFrame, sequences: DataFrame, codes: DataFrame | None = None
+        cls,
+        elements: DataFrame,
+        sequences: DataFrame,
+        codes: DataFrame | None = None,
+        versions: DataFrame | None = None,
     ) -> DescriptorTables:
         """Fetch the tables to send them to every task, refusing any that is too large for that."""
-        meanings = defaultdict(dict)
-        for row in [] if codes is None else _bounded(codes):
-            meanings[int(row.fxxyyy)][row.code_figure] = row.meaning
-        return cls(
-            {int(row.fxxyyy): row for row in _bounded(elements)},
-            {int(row.fxxyyy): list(map(int, row.members)) for row in _bounded(sequences)},
-            dict(meanings),
-        )
+        tables = cls({}, {})
+        for row in (*_bounded(elements), *_bounded(sequences)):
+            tables._add(row)
+        for row in _bounded(codes):
+            tables.meanings.setdefault(int(row.fxxyyy), {})[row.code_figure] = row.meaning
+        for row in _bounded(versions):
+            key = table_key(row.centre, row.table_version)
+            tables.versions.setdefault(key, cls({}, {}))._add(row)
+        return tables
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, meanings: bool = False) -> DescriptorTables:
-        """Read the tables from a data folder; the code table only if `meanings` are wanted."""
+    def read(
+        cls, spark: SparkSession, data_dir: str, meanings: bool = False, versions: bool = False
+    ) -> DescriptorTables:
+        """Read a data folder's tables; on request also its `meanings` and any `versions`."""
+        versions = versions and Folder(spark, f"{data_dir}/bufr_versions.parquet").exists()
         return cls.collect(
             read_table(spark, data_dir, "bufr_elements"),
             read_table(spark, data_dir, "bufr_sequences"),
             read_table(spark, data_dir, "bufr_codes") if meanings else None,
+            read_table(spark, data_dir, "bufr_versions") if versions else None,
         )
 
     def name_of(self, code: Column) -> Column:
-        return _look_up({key: row.element_name for key, row in self.elements.items()}, code)
+        return self._described(code, "element_name")
 
     def unit_of(self, code: Column) -> Column:
-        return _look_up({key: row.element_unit for key, row in self.elements.items()}, code)
+        return self._described(code, "element_unit")
 
     def meaning_of(self, code: Column, value: Column) -> Column:
         """What a code figure stands for, or null."""
         figure = F.when(value % 1 == 0, value.try_cast("int").cast("string"))
         return F.try_element_at(_look_up(self.meanings, code, "map<string,string>"), figure)
 
-
-def _bounded(table: DataFrame) -> list[Row]:
-    rows = table.limit(MAX_TABLE_ROWS + 1).collect()
+    def _add(self, row: Row) -> None:
+        if row.fxxyyy.startswith("3"):
+            self.sequences[int(row.fxxyyy)] = list(map(int, row.members))
+        else:
+            self.elements[int(row.fxxyyy)] = row
+
+    def _described(self, code: Column, column: str) -> Column:
+        common = _look_up({each: row[column] for each, row in self.elements.items()}, code)
+        if not self.versions:
+            return common
+        variants = defaultdict(dict)
+        for key, version in self.versions.items():
+            for each, row in version.elements.items():
+                variants[each][key] = row[column]
+        by_key = _look_up(variants, code, "map<string,string>")
+        keys = (F.get("table_keys", rank).cast("string") for rank in (0, 1))
+        return F.coalesce(*(F.try_element_at(by_key, key) for key in keys), common)
+
+
+def _bounded(table: DataFrame | None) -> list[Row]:
+    rows = [] if table is None else table.limit(MAX_TABLE_ROWS + 1).collect()
     if len(rows) > MAX_TABLE_ROWS:
         raise ValueError(f"a descriptor table has more than {MAX_TABLE_ROWS} rows")
     return rows
 
 
-def _look_up(values: dict, code: Column, value_type: str = "string") -> Column:
-    """Look a descriptor up in a map that Catalyst folds into one literal."""
-    keys = constant(list(values), "array<int>")
-    items = constant(list(values.values()), f"array<{value_type}>")
-    return F.try_element_at(F.map_from_arrays(keys, items), code)
+def _look_up(values: Mapping[int, object], code: Column, value_type: str = "string") -> Column:
+    """Index a literal by an element's class and number. A literal map would be searched instead."""
+    classes = [[] for _ in range(max(values, default=0) // 1000 + 1)]
+    for each in sorted(values):
+        members = classes[each // 1000]
+        members += [None] * (each % 1000 - len(members)) + [values[each]]
+    members = F.get(constant(classes, f"array<array<{value_type}>>"), (code / 1000).cast("int"))
+    return F.get(members, code % 1000)

@@ -45,6 +45,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.01 and the other data folders")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -331,6 +331,54 @@ def raw_messages():
         yield build.raw_message(number, value, after(seconds=seconds), topic)
 
 
+def versioned_reports():
+    """Each report under tables that rename, rescale, shift or lengthen what it holds."""
+    bits = head_bits() + bits_of(None, 16) + bits_of(28_535, 16)
+    return [
+        notification(f"versioned/{versions}", frame_report(template, bits, **options))
+        for template in ([*HEAD, "012101", "012101"], [*HEAD, "012101"])
+        for versions in ((0, 0), (1, 0), (1, 1), (2, 0), (3, 9), (4, 0))
+        for options in ({"versions": versions}, {"versions": versions, "edition": 2})
+    ]
+
+
+def table_versions():
+    temperature = {"fxxyyy": "012101", "element_name": "dry_bulb", "element_unit": "K"}
+    temperature |= {"bit_width": 16, "decimal_scale": 2, "reference_value": 0, "members": []}
+    changes = {
+        (-1, 1): {"decimal_scale": 1},
+        (901, 1): {"element_unit": "Celsius"},
+        (-1, 2): {"bit_width": 17},
+        (-1, 3): {"fxxyyy": "301021", "members": ["005001", "006001", "012101"]},
+        (-1, 4): {"fxxyyy": "301021", "members": ["301021"]},
+    }
+    return [
+        temperature | change | {"centre": centre, "table_version": version}
+        for (centre, version), change in changes.items()
+    ]
+
+
+def folders_and_readers():
+    """Times on a coarse grid, so that many of them tie."""
+    rng = random.Random(0)
+
+    def time(null_share=0.0):
+        return None if rng.random() < null_share else after(minutes=30 * rng.randrange(-12, 12))
+
+    folders = [
+        {"folder_id": number, "table_name": rng.choice("aaaAb"), "folder_path": f"/{number}"}
+        | {"kind": "batch", "written_at": time() - timedelta(hours=1)}
+        | {"published_at": time(0.2), "covers_until": time(0.8)}
+        for number in range(300)
+    ]
+    readers = [
+        {"reader_id": number, "table_name": rng.choice("aAbc")}
+        | {"opened_at": time(), "lease_until": time(0.3)}
+        for number in range(40)
+    ]
+    return {"stored_folders": folders, "table_readers": readers}
+
+
 def write_awkward_tables(folder, descriptors_from):
     encodings = ("base64", "base64", "gzip")
     reports = [
@@ -352,6 +400,9 @@ def write_awkward_tables(folder, descriptors_from):
             for partition, mark in marks.items()
         ],
         **{name: descriptors_from[name] for name in TABLES if name.startswith("bufr_")},
+        "bufr_versions": table_versions(),
+        "mixed_content_log": as_log([*BROKEN_TEXTS, *reports, *versioned_reports()]),
+        **folders_and_readers(),
     }
     for name, rows in tables.items():
         write_table(folder, name, rows)

@@ -1,4 +1,4 @@
-"""Well-formed input for tests to start from. Every station, host and reading here is made up."""
+"""Well-formed input for tests to start from. The stations, hosts and ids are made up."""
 
 import base64
 import gzip

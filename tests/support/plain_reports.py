@@ -19,13 +19,16 @@ def bits_of(value, width):
     return format(value, f"0{width}b")
 
 
-def frame_report(descriptors, bits, subsets=1, compressed=False, edition=4, local=None, pad=b""):
+def frame_report(
+    descriptors, bits, subsets=1, compressed=False, edition=4, local=None, pad=b"", versions=(0, 0)
+):
     def section(body):
         return (len(body) + 3).to_bytes(3) + body
 
     identification = bytearray(19 if edition == 4 else 15)
     identification[1:3] = (901).to_bytes(2)
     identification[6 if edition == 4 else 4] = 0 if local is None else 0x80
+    identification[slice(10, 12) if edition == 4 else slice(7, 9)] = versions
     words = [int(code[0]) << 14 | int(code[1:3]) << 8 | int(code[3:]) for code in descriptors]
     description = b"\0" + subsets.to_bytes(2) + (b"\xc0" if compressed else b"\x80")
     data = bytes(int(bits[i : i + 8].ljust(8, "0"), 2) for i in range(0, len(bits), 8))

@@ -49,7 +49,9 @@ def land(folder, name, rows):
     """Add one more file to a table that a stream follows."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    # A running stream must not see half a file.
+    pq.write_table(arrow_table(name, rows), table / "_landing")
+    (table / "_landing").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def rows_of(result):
