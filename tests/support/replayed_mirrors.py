@@ -69,9 +69,10 @@ class ReplayedMirrors:
         return answered.withColumn("url", F.col("link")).drop("link")
 
 
-def fetch_from_replayed_mirrors(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fetch_from_replayed_mirrors(spark: SparkSession, data_dir: str) -> DataFrame:
     """What `stages.fetch_from_live_mirrors` returns if the mirrors answer as recorded."""
-    stage = content.content_stage(ReplayedMirrors(read_table(spark, sf_dir, "mirror_responses")))
+    responses = read_table(spark, data_dir, "mirror_responses")
+    stage = content.content_stage(ReplayedMirrors(responses))
     sink = FolderSink(scratch(spark, "content"))
-    run_stage(stage, read_for_parsing(spark, sf_dir, "pending_log"), sink)
+    run_stage(stage, read_for_parsing(spark, data_dir, "pending_log"), sink)
     return content.outcomes(sink)

@@ -8,10 +8,12 @@ import pytest
 import requests
 
 from obsmill.operators.content import fetch_and_verify
+from obsmill.plans.stages import fetch_and_verify_content
 from obsmill.sources import http_mirrors
 from obsmill.sources.http_mirrors import HttpMirrors
 from tests.support.builders import log_record, notification
-from tests.support.tables import frame
+from tests.support.replayed_mirrors import fetch_from_replayed_mirrors
+from tests.support.tables import assert_rows, frame, rows_of
 
 
 def made_up_web(journal):
@@ -81,3 +83,9 @@ def test_body_that_trickles_in_for_too_long_is_given_up(tmp_path, monkeypatch):
     session = made_up_web(tmp_path / "requests.txt")()
     answer = http_mirrors._get(session, "https://a.example/good")
     assert (answer["ok"], answer["body"]) == (False, None)
+
+
+def test_replayed_downloads_give_the_recorded_outcomes(spark, sample):
+    recorded = rows_of(fetch_and_verify_content(spark, sample.path))
+    assert any(row["source_url"] for row in recorded)
+    assert_rows(fetch_from_replayed_mirrors(spark, sample.path), recorded)
