@@ -18,10 +18,14 @@ from obsmill.sources.folders import materialize
 
 
 def property_summary(observations: DataFrame) -> DataFrame:
-    """Per station and property: how many rows came in how many messages, their range and mean."""
+    """Per station and property: how many rows came in how many messages, their range and mean.
+
+    `first_of_message` marks one row per message, station and property. Counting those combines
+    before the shuffle, which counting distinct messages wouldn't.
+    """
     return observations.groupBy("wigos_id", "observed_property").agg(
         F.count("*").alias("observation_count"),
-        F.count_distinct("message_id").alias("message_count"),
+        F.count_if("first_of_message").alias("message_count"),
         F.min("observed_value").alias("min_value"),
         F.max("observed_value").alias("max_value"),
         snap_to_zero(F.avg("observed_value")).alias("mean_value"),

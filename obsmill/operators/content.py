@@ -18,6 +18,7 @@ from obsmill.functions.payloads import (
 from obsmill.operators.downloads import download, first_successes, link_rows
 from obsmill.operators.stage import Stage
 from obsmill.schemas import POSITION
+from obsmill.sources.folders import materialize
 from obsmill.sources.logs import FolderSink
 from obsmill.sources.mirrors import Mirrors
 
@@ -97,8 +98,12 @@ def verify(claims: DataFrame) -> DataFrame:
 
 
 def fetch_and_verify(log: DataFrame, mirrors: Mirrors) -> DataFrame:
-    """Every record with its `payload` and `outcome`. Inline records are never shuffled."""
-    claims = read_claims(log)
+    """Every record with its `payload` and `outcome`.
+
+    Both routes read the same stored claims, so the log is parsed once. Inline records are never
+    shuffled.
+    """
+    claims = materialize(read_claims(log), "claims")
     at_hand = claims.where("route != 'fetched'").withColumn("payload", inline_bytes())
     fetched = download(claims.where("route = 'fetched'"), mirrors)
     verified = verify(at_hand.drop("links").unionByName(fetched, allowMissingColumns=True))

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsmill.functions.columns import floor_div, not_null
+from obsmill.functions.columns import all_of, evaluate_once, floor_div, not_null
 from obsmill.functions.documents import parse_json
 from obsmill.functions.json_text import json_text
 from obsmill.functions.text import is_subscribed
@@ -135,7 +135,7 @@ def settle(screened: DataFrame, feed: Feed) -> DataFrame:
     claims = survivors.withColumns(announcement | content.claim_columns(notice) | {"route": route})
     obtained = claims.withColumn("payload", F.coalesce("body", content.inline_bytes()))
     verified = content.verify(obtained).selectExpr(
-        *("message_id", "text", "copies", "failed_tries", "outcome", *announcement),
+        *("message_id", *COPY_KEY, "text", "copies", "failed_tries", "outcome", *announcement),
         "if(outcome = 'ok', payload, NULL) AS payload",
     )
     reports = list_measurements(unpack_reports(verified, feed.tables, feed.dialect))
@@ -158,6 +158,20 @@ def observations(settled: DataFrame, feed: Feed) -> DataFrame:
     return measurement_rows(settled, feed.tables).where(not_null(*COORDINATES)).select(*STORED_ROW)
 
 
+def marked_observations(settled: DataFrame, feed: Feed) -> DataFrame:
+    """`observations`, with `first_of_message` on a message's first row per station and property."""
+
+    def series(item: Column) -> Column:
+        placed = all_of(item[name].isNotNull() for name in COORDINATES)
+        return F.struct(feed.tables.name_of(item["code"]), item["wigos_id"], placed)
+
+    firsts = F.expr("transform(series, (each, at) -> array_position(series, each) = at + 1)")
+    marked = evaluate_once(settled, series=F.transform("measured", series))
+    rows = measurement_rows(evaluate_once(marked, firsts=firsts), feed.tables)
+    placed = rows.where(not_null(*COORDINATES))
+    return placed.selectExpr(*STORED_ROW, "firsts[feature_no] AS first_of_message")
+
+
 def rejects(screened: DataFrame, settled: DataFrame, feed: Feed) -> DataFrame:
     """What any stage rejected, in the columns of `REJECT`."""
     reached_validation = "outcome NOT IN ('empty', 'bad_json')"

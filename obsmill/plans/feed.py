@@ -47,7 +47,7 @@ def messages_to_observations(
 def station_property_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, range and mean per station and property of the observations in the raw messages."""
     feed, _, settled = _trace(spark, data_dir)
-    return property_summary(steps.observations(settled, feed))
+    return property_summary(steps.marked_observations(settled, feed))
 
 
 def stage_counters(spark: SparkSession, data_dir: str) -> DataFrame:
