@@ -9,6 +9,7 @@ from obsmill.operators.feed import Feed
 from obsmill.operators.ingest import SURFACE_REPORTS
 from obsmill.operators.reports import ANY_TEMPLATE, ORDINARY
 from obsmill.operators.stage import Stage
+from obsmill.schemas import LOGS
 from obsmill.sources.descriptors import DescriptorTables
 from obsmill.sources.folders import Folder, scratch
 from obsmill.sources.http_mirrors import HttpMirrors
@@ -16,6 +17,9 @@ from obsmill.sources.mirrors import Mirrors, RecordedMirrors
 from obsmill.sources.tables import read_table
 from obsmill.warehouse.loader import Warehouse
 
+# Stages 2 to 5, in order.
+STAGE_NAMES = ("validate", "content", "decode", "flatten")
+
 
 def output_folder(spark: SparkSession, output: str | None) -> Folder:
     return Folder(spark, output) if output else scratch(spark, "output")
@@ -36,7 +40,7 @@ def feed_settings(
     live_mirrors: bool = False,
     any_template: bool = False,
 ) -> Feed:
-    tables = DescriptorTables.read(spark, data_dir)
+    tables = DescriptorTables.read(spark, data_dir, versions=any_template)
     dialect = ANY_TEMPLATE if any_template else ORDINARY
     return Feed(_mirrors(spark, data_dir, live_mirrors), tables, subscription, dialect)
 
@@ -45,19 +49,33 @@ def stages_by_input(
     spark: SparkSession, data_dir: str, live_mirrors: bool = False
 ) -> dict[str, Stage]:
     """Stages 2 to 5, by the name of the log that each reads."""
-    return {
-        "notification_log": dedup.dedup_stage(),
-        "pending_log": content.content_stage(_mirrors(spark, data_dir, live_mirrors)),
-        "content_log": decode.decode_stage(DescriptorTables.read(spark, data_dir, meanings=True)),
-        "feature_log": flatten.flatten_stage(),
-    }
+    stages = (stage_named(spark, data_dir, name, live_mirrors) for name in STAGE_NAMES)
+    return dict(zip(LOGS, stages))
+
+
+def stage_named(spark: SparkSession, data_dir: str, name: str, live_mirrors: bool = False) -> Stage:
+    """One of `STAGE_NAMES`. It reads only those tables of the data folder that it needs."""
+    match name:
+        case "validate":
+            return dedup.dedup_stage()
+        case "content":
+            return content.content_stage(_mirrors(spark, data_dir, live_mirrors))
+        case "decode":
+            return decode.decode_stage(DescriptorTables.read(spark, data_dir, meanings=True))
+        case "flatten":
+            return flatten.flatten_stage()
+    raise ValueError(f"the stage must be one of {', '.join(STAGE_NAMES)}")
 
 
 def marked_warehouse(
-    spark: SparkSession, data_dir: str, output: str | None, history: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    history: DataFrame | None = None,
+    database: str | None = None,
 ) -> Warehouse:
     """A warehouse that starts at the data folder's marks, unless it has its own already."""
-    warehouse = Warehouse(output_folder(spark, output), history)
+    warehouse = Warehouse(output_folder(spark, output), history, database=database)
     if not warehouse.offsets.batches():
         warehouse.set_marks(read_table(spark, data_dir, "load_offsets"))
     return warehouse

@@ -21,6 +21,8 @@ from obsmill.session import is_local, shuffle_partitions
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_parent: ContextVar[Folder | None] = ContextVar("scratch_parent", default=None)
+# The folders that this run has written and published. It removes no others.
+_published: set[str] = set()
 
 
 class Folder:
@@ -29,9 +31,12 @@ class Folder:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = uri.rstrip("/")
+        self._is_new = False
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.uri}/{name}")
+        child = Folder(self.spark, f"{self.uri}/{name}")
+        child._is_new = self._is_new
+        return child
 
     @cached_property
     def _path(self):
@@ -82,10 +87,23 @@ class Folder:
         if swallowed.exists():
             self._fs.rename(swallowed._path, self._path)
             raise FileExistsError(target.uri)
+        if self._is_new or self.uri in _published:
+            _published.discard(self.uri)
+            _published.add(target.uri)
+
+    def remove_if_own(self) -> bool:
+        """Remove this folder if this run wrote and published it, and tell whether it did."""
+        if self.uri not in _published:
+            return False
+        self._fs.delete(self._path, True)
+        _published.discard(self.uri)
+        return True
 
     def new_child(self, prefix: str) -> Folder:
         """A child with a name that nothing else has."""
-        return self / f"{prefix}-{uuid.uuid4().hex}"
+        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        child._is_new = True
+        return child
 
     @contextmanager
     def temporary_child(self, prefix: str = "_staging") -> Iterator[Folder]:

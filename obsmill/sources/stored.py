@@ -6,14 +6,14 @@ nothing. The files are plain Parquet or ORC in `name=value` folders that any too
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import timedelta
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
+from obsmill.functions.times import HOUR, slot_number
 from obsmill.schemas import Schema, ddl
 from obsmill.session import defaults
 from obsmill.sources.folders import Folder
@@ -32,6 +32,8 @@ class _Table:
     folder: Folder
     schema: Schema
     file_format: str = "parquet"
+    # Columns that only folder names hold. Undeclared, one of nothing but nulls would have no type.
+    partitions: Schema = field(default_factory=dict, kw_only=True)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**WRITE_OPTIONS[self.file_format])
@@ -41,18 +43,20 @@ class _Table:
         if not folders:
             columns = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.items())
             return spark.range(1).selectExpr(*columns).limit(0)
-        reader = spark.read.schema(ddl(self.schema)).format(self.file_format).options(**options)
-        return reader.load([folder.uri for folder in folders]).select(*self.schema)
+        reader = spark.read.schema(ddl({**self.schema, **self.partitions})).options(**options)
+        return reader.load([each.uri for each in folders], self.file_format).select(*self.schema)
 
 
 @dataclass(frozen=True)
 class BatchTable(_Table):
     """`<folder>/batch=N`. Read together the batches are a growing table; read alone, snapshots.
 
-    Tables that must change together share a folder, each as a `part` of every batch.
+    Tables that must change together share a folder, each as a `part` of every batch. A table of
+    snapshots may keep the batches between them in another, its `changes`.
     """
 
     part: str = ""
+    changes: BatchTable | None = None
 
     def batches(self) -> list[int]:
         return sorted(int(_label(child)) for child in self.folder.children("batch="))
@@ -83,10 +87,11 @@ class BatchTable(_Table):
             with self.staged(batch) as staging:
                 self.save(rows, staging, partition_by)
 
-    def read(self) -> DataFrame:
-        """All batches. A schema that declares a `batch` column gets each row's number in it."""
-        every_batch = [self.batch_folder(batch) / self.part for batch in self.batches()]
-        return self._load(every_batch, basePath=self.folder.uri)
+    def read(self, after: int = -1) -> DataFrame:
+        """All batches, or those `after` one. A declared `batch` column gets each row's number."""
+        folders = [self.batch_folder(each) / self.part for each in self.batches() if each > after]
+        whole = folders and after < 0 and not self.part
+        return self._load([self.folder] if whole else folders, basePath=self.folder.uri)
 
     def read_batch(self, batch: int) -> DataFrame:
         return self._load([self.batch_folder(batch) / self.part])
@@ -114,8 +119,11 @@ class SlottedTable(_Table):
         snapshots = map(self._snapshots, self.slots() if slots is None else slots)
         return self._load([folder for each in snapshots for folder in each.latest_folders(before)])
 
+    def snapshot_tables(self) -> list[BatchTable]:
+        return list(map(self._snapshots, self.slots()))
+
     def next_batch(self) -> int:
-        return max((self._snapshots(slot).next_batch() for slot in self.slots()), default=0)
+        return max((each.next_batch() for each in self.snapshot_tables()), default=0)
 
     def revise(self, rows: DataFrame, batch: int) -> None:
         """Make `rows` the content of the slots that their `slot` column names."""
@@ -131,44 +139,37 @@ class SlottedTable(_Table):
         return BatchTable(self.folder / f"slot={slot}", self.schema, self.file_format)
 
 
-class Ledger(_Table):
-    """`<folder>/span=N_first_last`: batches that carry their time span, in epoch seconds.
+class Ledger(SlottedTable):
+    """`<folder>/slot=H/batch=N`: rows appended by the hour H, from the epoch, that they concern.
 
-    A stream keeps here what it must remember without a time limit. Each batch only appends, and
-    reads back just the earlier batches that overlap it in time.
+    A stream keeps here what it must remember without a time limit. Each batch reads back only the
+    hours that it touches, so its cost doesn't grow with the history.
     """
 
-    def append(self, rows: DataFrame, batch: int, time: str) -> DataFrame:
-        """Publish `rows` as a batch, unless an earlier attempt has, and read them back."""
-        if batch not in self._spans():
-            with self.folder.temporary_child("writing") as staging:
-                self.writer(rows.select(*self.schema)).save(staging.uri)
-                bounds = (f"coalesce(unix_seconds({edge}({time})), 0)" for edge in ("min", "max"))
-                first, last = self._load([staging]).selectExpr(*bounds).first()
-                staging.publish_as(self.folder / f"span={batch}_{first}_{last}")
-        return self._load([self._spans()[batch][2]])
-
-    def earlier(self, batch: int, margin: timedelta = timedelta(0)) -> DataFrame:
-        """The rows of the earlier batches that come within `margin` of this one's span."""
-        spans = self._spans()
-        start, end, _ = spans[batch]
-        margin_s = math.ceil(margin.total_seconds())
-        near = [
-            folder
-            for other, (first, last, folder) in spans.items()
-            if other < batch and first <= end + margin_s and last >= start - margin_s
-        ]
-        return self._load(near)
-
-    def read(self) -> DataFrame:
-        return self._load(self.folder.children("span="))
-
-    def _spans(self) -> dict[int, tuple[int, int, Folder]]:
-        spans = {}
-        for child in self.folder.children("span="):
-            batch, first, last = map(int, _label(child).split("_"))
-            spans[batch] = first, last, child
-        return spans
+    def append(
+        self, rows: DataFrame, batch: int, start: Column | str, end: Column | str | None = None
+    ) -> None:
+        """File each row under the hours from `start` to `end`, unless an earlier attempt has."""
+        filed = rows.select(*self.schema, _hours(start, end))
+        self.revise(filed.hint("rebalance", "slot"), batch)
+
+    def earlier(
+        self, batch: int, rows: DataFrame, start: Column | str, end: Column | str | None = None
+    ) -> DataFrame:
+        """What earlier batches filed under the hours from `start` to `end` of any of `rows`."""
+        # The calendar bounds the hours of a batch.
+        hours = rows.select(_hours(start, end)).distinct().collect() if batch else []
+        return self.read((hour.slot for hour in hours), before=batch)
+
+    def read(self, slots: Iterable[object] | None = None, before: int | None = None) -> DataFrame:
+        hours = map(self._snapshots, self.slots() if slots is None else slots)
+        batches = ((hour, batch) for hour in hours for batch in hour.batches())
+        return self._load([h.batch_folder(n) for h, n in batches if before is None or n < before])
+
+
+def _hours(start: Column | str, end: Column | str | None) -> Column:
+    first, last = slot_number(start, HOUR), slot_number(start if end is None else end, HOUR)
+    return F.explode(F.sequence(first, last)).alias("slot")
 
 
 def _label(folder: Folder) -> str:

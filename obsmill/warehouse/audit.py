@@ -68,9 +68,13 @@ def count_recent(
 
     Without a clock, the log's newest record sets the time.
     """
-    as_of = log.agg(F.max("logged_at")).scalar() if clock is None else F.lit(clock)
+    as_of = F.lit(clock)
+    if clock is None:
+        newest = log.agg(F.unix_micros(F.max("logged_at"))).first()[0]
+        as_of = F.timestamp_micros(F.lit(newest).cast("bigint"))
     cut_off = F.date_trunc("second", as_of - F.lit(span))
-    recent = log.where(F.unix_millis("logged_at") > F.unix_millis(cut_off))
+    # Times count in whole milliseconds. As a literal, the bound lets the scan skip older files.
+    recent = log.where(F.col("logged_at") >= cut_off + F.lit(timedelta(milliseconds=1)))
     return recent.agg(F.count("*").alias("recent_records")).select(
         as_of.alias("as_of"), cut_off.alias("cut_off"), "recent_records"
     )

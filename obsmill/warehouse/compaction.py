@@ -32,16 +32,17 @@ def _merit() -> Column:
     return F.expr("struct(notification_pubtime, -unix_micros(meta_time_received) AS earliness)")
 
 
-def drop_superseded(rows: DataFrame) -> DataFrame:
-    """Keep each report's best delivery whole, and every row that belongs to no report.
+def superseded_positions(rows: DataFrame) -> DataFrame:
+    """Position and time of the rows that belong to a report, but not to its best delivery.
 
-    Only the few reports with more than one delivery take part in the join.
+    This reads only the columns that name a delivery, and only the few reports with more than one
+    take part in the join.
     """
-    reports = SaltedGroups(rows, REPORT, piece=F.shiftright("koffset", PIECE_BITS))
+    narrow = rows.select(*POSITION, *REPORT, *DELIVERY).where(_IN_REPORT)
+    reports = SaltedGroups(narrow, REPORT, piece=F.shiftright("koffset", PIECE_BITS))
     merits = reports.totals(best=(F.max, _merit()), worst=(F.min, _merit()))
-    contested = materialize(merits.where(f"{_IN_REPORT} AND best != worst"), "contested")
-    is_best = F.isnull("best") | (F.col("best") == _merit())
-    return reports.join(contested, "left").where(is_best).select(*rows.columns)
+    contested = materialize(merits.where("best != worst"), "contested")
+    return reports.join(contested).where(F.col("best") != _merit()).select(*POSITION, "result_time")
 
 
 def compact(observations: DataFrame) -> DataFrame:
@@ -52,16 +53,18 @@ def compact(observations: DataFrame) -> DataFrame:
 def _compacted_by_date(observations: DataFrame) -> DataFrame:
     """The compacted rows with their `slot`, sorted by it within each task.
 
-    One shuffle, into runs of offsets per date, both brings repeated rows together and lays the
-    result out for writing. If a count shows that repeats would flood a run, they are removed by a
-    shuffle of their own first, which drops most of them before it sends anything.
+    Whole rows are shuffled once, into runs of offsets per date. That brings repeated rows together,
+    with a tombstone if their position is superseded, and lays the result out for writing. If a
+    count shows that repeats would flood a run, they are removed by a shuffle of their own first,
+    which drops most of them before it sends anything.
     """
-    rows = drop_superseded(observations)
+    tombstones = superseded_positions(observations).distinct().withColumn("dead", F.lit(True))
+    rows = observations.unionByName(tombstones, allowMissingColumns=True)
     if not position_words(observations).where(F.col("row_count") > FLOODED_WORD).isEmpty():
         rows = _one_row_per(rows, *POSITION)
     run = ("slot", "partition_id", "run_no")
     runs = _dated(rows).withColumn("run_no", F.shiftright("koffset", RUN_BITS)).repartition(*run)
-    return _one_row_per(runs, *run, "koffset").drop("run_no")
+    return _one_row_per(runs, *run, "koffset").where("dead IS NULL").drop("run_no", "dead")
 
 
 def merge_actions(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -105,6 +108,9 @@ class CompactedTable:
     def read(self) -> DataFrame:
         return self._current().read()
 
+    def snapshot_tables(self) -> list[BatchTable]:
+        return [self._generations, *self._current().snapshot_tables()]
+
     def rebuild(self, observations: DataFrame) -> None:
         """Replace the whole table by the compaction of `observations`, once that is complete."""
         generation = self._generations.staged(self._generations.next_batch())
@@ -149,7 +155,7 @@ def _dates(rows: DataFrame) -> list[str]:
 
 
 def _one_row_per(rows: DataFrame, *keys: str) -> DataFrame:
-    copy_no = F.row_number().over(Window.partitionBy(*keys).orderBy("ktimestamp"))
+    copy_no = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("dead"), "ktimestamp"))
     return rows.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
 
 

@@ -6,19 +6,21 @@ from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from obsmill.functions.times import clock_time
-from obsmill.operators.flatten import read_flat_records, typed_observations
+from obsmill.operators.flatten import read_flat_records
 from obsmill.schemas import LOAD_OFFSET, LOG_RECORD, OBSERVATION, POSITION
 from obsmill.sources.folders import Folder, cached, scratch_scope
 from obsmill.sources.leases import LeaseTaken, hold_lease
 from obsmill.sources.stored import BatchTable
 from obsmill.sources.tables import spread
+from obsmill.warehouse.catalog import Catalog
 from obsmill.warehouse.offsets import advance_marks, beyond_marks, first_marks, within_marks
 from obsmill.warehouse.positions import not_held_by
 
-LOG_VIEW = "typed_observation_log"
 LEASE = timedelta(minutes=10)
+BY_DATE = {"result_date": "date"}
 
 
 class Warehouse:
@@ -29,13 +31,21 @@ class Warehouse:
     record and completes the same range.
 
     `history` is a table of observations stored elsewhere. It is read in place and never changed.
+    The warehouse's own rows and its marks are tables of `database`, which every load keeps current.
     """
 
-    def __init__(self, folder: Folder, history: DataFrame | None = None, lease: timedelta = LEASE):
+    def __init__(
+        self,
+        folder: Folder,
+        history: DataFrame | None = None,
+        lease: timedelta = LEASE,
+        database: str | None = None,
+    ):
         self.folder = folder
-        self.rows = BatchTable(folder / "observations", OBSERVATION, "orc")
+        self.rows = BatchTable(folder / "observations", OBSERVATION, "orc", partitions=BY_DATE)
         self.quarantine = BatchTable(folder / "quarantine", LOG_RECORD)
         self.offsets = BatchTable(folder / "offsets", LOAD_OFFSET)
+        self.catalog = Catalog(folder, self.rows, self.offsets, database)
         self.stream_folder = folder / "stream"
         self._intents = BatchTable(folder / "intents", LOAD_OFFSET)
         self._history = history
@@ -51,10 +61,27 @@ class Warehouse:
     def has_unfinished_load(self) -> bool:
         return self._intents.has(self.offsets.next_batch())
 
-    def set_marks(self, marks: DataFrame) -> None:
-        """Adopt the marks of a table that was loaded elsewhere so far."""
+    def snapshot_tables(self) -> list[BatchTable]:
+        return [self.offsets]
+
+    def set_marks(self, marks: DataFrame, observations: DataFrame | None = None) -> None:
+        """Adopt the marks of a table that was loaded elsewhere so far, and perhaps its rows."""
         with self.exclusive():
-            self.offsets.write(marks, self.offsets.next_batch())
+            batch = self.offsets.next_batch()
+            if observations is not None:
+                self._store(observations, batch)
+            self.publish_marks(marks, batch)
+
+    def declare(self, log: DataFrame) -> None:
+        """Give the log and the tables of an existing warehouse their names in this session."""
+        self.catalog.name_log(log)
+        self.publish_marks(self.marks(), self.offsets.next_batch() - 1)
+
+    def publish_marks(self, marks: DataFrame, batch: int) -> None:
+        """End a batch: let SQL see its rows, and then replace the marks."""
+        self.catalog.add_rows(batch)
+        self.offsets.write(marks, batch)
+        self.catalog.show_marks(batch)
 
     def set_up(self, log: DataFrame, clock: datetime | None = None) -> None:
         """Declare the log's typed view, create absent tables, and put the marks at the log's start.
@@ -62,13 +89,11 @@ class Warehouse:
         On a warehouse in use this is a reset. Stored rows stay, and the next load goes through the
         whole log again and adds only the positions that the table lacks.
         """
-        typed_observations(log).createOrReplaceTempView(LOG_VIEW)
+        self.catalog.name_log(log)
         with self.exclusive():
             batch = self.offsets.next_batch()
-            if not self.rows.batches():
-                self.rows.write(self.rows.read(), batch)
             self._reset_marker(batch).create()
-            self.offsets.write(first_marks(log).withColumn("insert_time", clock_time(clock)), batch)
+            self.publish_marks(first_marks(log).withColumn("insert_time", clock_time(clock)), batch)
 
     def load(self, log: DataFrame, clock: datetime | None = None) -> int:
         """Append the records beyond the marks and advance the marks; returns the batch number."""
@@ -98,7 +123,7 @@ class Warehouse:
             *OBSERVATION, f"if(readable, NULL, struct({', '.join(LOG_RECORD)})) AS rejected"
         )
         with cached(typed):
-            self.rows.write(typed.where("rejected IS NULL").drop("rejected"), batch)
+            self._store(typed.where("rejected IS NULL").drop("rejected"), batch)
             self.quarantine.write(typed.where("rejected IS NOT NULL").select("rejected.*"), batch)
 
     def exclusive(self) -> AbstractContextManager[None]:
@@ -109,8 +134,14 @@ class Warehouse:
 
     def _complete(self, new: DataFrame, batch: int) -> None:
         self.append(within_marks(new, self._intents.read_batch(batch)), batch, since=batch - 1)
+        self.catalog.add_rows(batch)
         self.offsets.folder.create()
         self._intents.batch_folder(batch).publish_as(self.offsets.batch_folder(batch))
+        self.catalog.show_marks(batch)
+
+    def _store(self, observations: DataFrame, batch: int) -> None:
+        dated = observations.withColumn("result_date", F.to_date("result_time"))
+        self.rows.write(dated, batch, partition_by=list(BY_DATE))
 
     def _reset_marker(self, batch: int) -> Folder:
         return self.folder / "resets" / str(batch)

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from obsmill.schemas import POSITION
 
-MAX_MARKS_IN_FILTER = 64
-
 
 def first_marks(log: DataFrame) -> DataFrame:
     """Marks just before each partition's oldest record."""
@@ -34,12 +32,18 @@ def within_marks(log: DataFrame, marks: DataFrame) -> DataFrame:
 def with_coverage(log: DataFrame, marks: DataFrame) -> DataFrame:
     """Add `covered`: whether a record lies at or below its partition's mark.
 
-    A few marks become an expression, with which the scan can skip loaded files. More are joined.
+    There is one mark per log partition, however long the log. They become one condition of
+    literals, with which the scan skips the files that are loaded already.
     """
-    marks = marks.select("partition_id", "max_offset")
-    listed = marks.take(MAX_MARKS_IN_FILTER + 1)
-    if len(listed) > MAX_MARKS_IN_FILTER:
-        marked = log.join(marks, "partition_id", "left")
-        return marked.selectExpr(*log.columns, "(koffset <= max_offset) IS TRUE AS covered")
-    terms = [f"(partition_id = {partition} AND koffset <= {mark})" for partition, mark in listed]
-    return log.withColumn("covered", F.expr(" OR ".join(terms) or "false"))
+    listed = sorted(marks.select("partition_id", "max_offset").collect())
+    return log.withColumn("covered", F.expr(_is_covered(listed) if listed else "false"))
+
+
+def _is_covered(marks: list[tuple[int, int]]) -> str:
+    """SQL that finds a record's mark by bisection, so that many marks cost few comparisons."""
+    middle = len(marks) // 2
+    partition, mark = marks[middle]
+    if len(marks) == 1:
+        return f"(partition_id = {partition} AND koffset <= {mark})"
+    below = f"partition_id < {partition} AND {_is_covered(marks[:middle])}"
+    return f"({below} OR partition_id >= {partition} AND {_is_covered(marks[middle:])})"

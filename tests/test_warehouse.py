@@ -7,16 +7,18 @@ import pytest
 from obsmill.operators.flatten import typed_observations
 from obsmill.plans import warehouse as jobs
 from obsmill.schemas import FLAT_OBSERVATION, OBSERVATION
+from obsmill.sources import relational
 from obsmill.sources.folders import Folder
 from obsmill.sources.leases import LeaseTaken
 from obsmill.sources.relational import RENAMED, RelationalTable
 from obsmill.sources.stored import BatchTable
 from obsmill.sources.tables import read_table
 from obsmill.warehouse import audit, offsets, repair
-from obsmill.warehouse.loader import LOG_VIEW, Warehouse
+from obsmill.warehouse.catalog import LOG_VIEW
+from obsmill.warehouse.loader import Warehouse
 from tests.support import plain_feed as plain
 from tests.support.builders import START, after, log_record
-from tests.support.tables import assert_rows, frame, rows_of
+from tests.support.tables import assert_rows, frame, rows_of, write_table
 
 # The second record is cut on purpose.
 RECORDS = [log_record(5, {"wigos_id": "a"}), log_record(6, "{"), log_record(2, {}, partition=1)]
@@ -76,7 +78,8 @@ def test_reload_restores_lost_rows(spark, data):
 def test_loading_and_resetting_again_add_nothing(spark, folder):
     warehouse, log = Warehouse(folder), frame(spark, "observation_log", RECORDS)
     warehouse.set_up(log, clock=START)
-    assert spark.read.orc(warehouse.rows.folder.uri).drop("batch").columns == list(OBSERVATION)
+    table = spark.table(warehouse.catalog.observations)
+    assert table.columns == [*OBSERVATION, "batch", "result_date"] and table.count() == 0
     assert spark.table(LOG_VIEW).count() == 2
 
     warehouse.load(log)
@@ -129,9 +132,7 @@ def test_load_that_outlasts_its_lease_keeps_it(folder):
             pass
 
 
-@pytest.mark.parametrize("listed_marks", [0, 64])
-def test_marks_split_the_log_as_a_filter_and_as_a_join(spark, awkward, monkeypatch, listed_marks):
-    monkeypatch.setattr(offsets, "MAX_MARKS_IN_FILTER", listed_marks)
+def test_marks_split_the_log(spark, awkward):
     log, marks = (read_table(spark, awkward.path, t) for t in ("observation_log", "load_offsets"))
     new = plain.unloaded(awkward, awkward["observation_log"])
     assert_rows(offsets.beyond_marks(log, marks), new)
@@ -145,6 +146,24 @@ def test_marks_reach_the_file_scan(spark, awkward, capsys):
     assert "GreaterThan(koffset,6100)" in capsys.readouterr().out.partition("PushedFilters")[2]
 
 
+@pytest.mark.parametrize("count", [65, 1000])
+def test_any_number_of_marks_reaches_the_file_scan(spark, tmp_path, capsys, count):
+    records = [log_record(7000 + at + at % 4, None, partition=at) for at in range(-1, 2 * count)]
+    write_table(tmp_path, "observation_log", records)
+    marks = [{"partition_id": at, "max_offset": 7001 + at} for at in range(0, 2 * count, 2)]
+    log = read_table(spark, str(tmp_path), "observation_log")
+    new = offsets.beyond_marks(log, frame(spark, "load_offsets", marks))
+    new.explain("formatted")
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2].splitlines()[0]
+    assert pushed.count("GreaterThan(koffset,") == count
+    assert_rows(new, [record for record in records if record["partition_id"] % 4])
+
+
+def test_the_cut_off_for_recent_records_reaches_the_file_scan(spark, awkward, capsys):
+    jobs.count_recent_records(spark, awkward.path).explain("formatted")
+    assert "GreaterThanOrEqual(logged_at," in capsys.readouterr().out.partition("PushedFilters")[2]
+
+
 def test_recent_records_by_a_given_clock(spark):
     times = [after(microseconds=999), after(milliseconds=1), after(days=1)]
     log = frame(spark, "observation_log", [log_record(n, None, t) for n, t in enumerate(times)])
@@ -183,3 +202,23 @@ def test_export_appends_and_ignores_rows_that_a_retried_task_repeats(spark, fold
     assert [row.observed_unit for row in quarantine.read().collect()] == ["far too long"]
     assert table.export(rows.union(rows), quarantine) == 2
     assert table.read().count() == 4
+
+
+def test_export_that_stopped_between_ranges_is_completed(spark, folder, monkeypatch):
+    def publish_or_stop(table, *arguments):
+        if arguments[-1] == 2:
+            raise InterruptedError
+        return publish(table, *arguments)
+
+    monkeypatch.setattr(relational, "ROWS_PER_RANGE", 10)
+    log = [log_record(offset, {"observed_value": offset}) for offset in range(40)]
+    rows = typed_observations(frame(spark, "observation_log", log))
+    table, publish = RelationalTable.embedded(folder.create()), RelationalTable._publish_range
+    quarantine = BatchTable(folder / "quarantine", OBSERVATION)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(RelationalTable, "_publish_range", publish_or_stop)
+        table.export(rows, quarantine, "today's")
+    before = table.read().count()
+
+    assert 0 < table.export(rows, quarantine, "today's") == 40 - before < 40
+    assert sorted(row.observed_value for row in table.read().collect()) == list(range(40))
