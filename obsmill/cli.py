@@ -5,20 +5,27 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from obsmill.plans.catalogue import jobs
+from obsmill.plans import catalogue
+from obsmill.plans.inputs import STAGE_NAMES
 from obsmill.session import session_builder
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
 def utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 OPTIONS = {
     "output": {"metavar": "FOLDER", "help": "where the job keeps its tables between runs"},
     "subscription": {"metavar": "PATTERNS", "help": "comma-separated MQTT topic filters"},
@@ -30,13 +37,24 @@ OPTIONS = {
     "latitude_first": {"action": "store_true", "help": "take the first coordinate as latitude"},
     "jdbc_url": {"metavar": "URL", "help": "the database to fill, instead of an embedded one"},
     "servers": {"metavar": "HOSTS", "help": "keep the logs in Kafka, on these bootstrap servers"},
+    "stage": {"choices": STAGE_NAMES, "help": "the stage to run"},
+    "input_log": {"metavar": "LOG", "help": "the path or topic to read"},
+    "output_log": {"metavar": "LOG", "help": "the path or topic for accepted records"},
+    "error_log": {"metavar": "LOG", "help": "the path or topic for dead letters; may be shared"},
+    "batch_size": {"type": int, "metavar": "RECORDS", "help": "the most records in one batch"},
+    "end_of_input": {"action": "store_true", "help": "close the sessions that are still open"},
+    "compact": {"action": "store_true", "help": "rewrite the table without withdrawn rows"},
+    "database": {"metavar": "NAME", "help": "the database of the warehouse's tables"},
+    "sql": {"metavar": "QUERY", "help": "the query to answer"},
+    "grace": {"type": minutes, "metavar": "MINUTES", "help": "how long a write may be silent"},
+    "export_id": {"metavar": "NAME", "help": "give the same name again to resume an export"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="obsmill", description="Run a job on a weather feed.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="obsmill", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (jobs or catalogue.jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -49,14 +67,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or print the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run one of `jobs`, by default the weather feed's, and save its result or print some rows."""
+    jobs = jobs or catalogue.jobs()
+    arguments = vars(build_parser(jobs).parse_args(argv))
     name, save = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("obsmill").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder(f"obsmill {name}").getOrCreate()
-    result = jobs()[name](spark, **arguments)
+    result = jobs[name](spark, **arguments)
     if save:
         result.write.parquet(save)
     else:

@@ -5,37 +5,51 @@ A job stops once it has caught up, unless it is told to take a batch `every` so
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from obsmill.operators import decode
 from obsmill.operators.flatten import flatten_stage
 from obsmill.operators.ingest import SURFACE_REPORTS, ingest_stage
 from obsmill.operators.stage import run_stage
 from obsmill.plans.inputs import (
+    STAGE_NAMES,
     feed_settings,
     marked_warehouse,
     output_folder,
     recorded_mirrors,
+    stage_named,
     stages_by_input,
 )
-from obsmill.schemas import FLAT_OBSERVATION, LOGS, POSITION
+from obsmill.schemas import FLAT_OBSERVATION, LOG_RECORD, LOGS, POSITION, ddl
 from obsmill.sources import logs
-from obsmill.sources.folders import scratch
-from obsmill.sources.logs import ACCEPTED, REJECTED, FolderSink, KafkaSink
+from obsmill.sources.folders import Folder, scratch
+from obsmill.sources.logs import ACCEPTED, REJECTED, ErrorLog, FolderSink, KafkaSink
 from obsmill.sources.tables import read_table, stream_table
 from obsmill.streaming.cache_delay import CacheDelays
 from obsmill.streaming.conditions import HourlyStatistics, LatestConditions
 from obsmill.streaming.feed import FeedStream
 from obsmill.streaming.health import ContentHealth, TopicSilences
 from obsmill.streaming.loading import start_loading
-from obsmill.streaming.runner import UNTIL_CAUGHT_UP, run_together, start, start_stage, trigger_of
+from obsmill.streaming.runner import (
+    UNTIL_CAUGHT_UP,
+    run_together,
+    start,
+    start_stage,
+    start_stage_in_polls,
+    trigger_of,
+)
 from obsmill.streaming.sessions import CopySessions
 from obsmill.warehouse.loader import Warehouse
 
-ERROR_TOPIC = "error_log"
+ERROR_LOG = "error_log"
+DEFAULT_POLLS = 4
+LIVE_BATCH_SIZE = 1_000_000
 
 
 def stream_messages_to_observations(
@@ -47,11 +61,17 @@ def stream_messages_to_observations(
     subscription: str = SURFACE_REPORTS,
     live_mirrors: bool = False,
     any_template: bool = False,
+    compact: bool = False,
 ) -> DataFrame:
-    """The observation table after streaming the raw messages, with copies merged per poll."""
+    """The observation table after streaming the raw messages, with copies merged per poll.
+
+    With `compact`, the table is then rewritten without the rows that late copies have withdrawn.
+    """
     feed = feed_settings(spark, data_dir, subscription, live_mirrors, any_template)
     job = FeedStream(output_folder(spark, output), feed)
     job.follow(stream_table(spark, data_dir, "raw_messages"), every)
+    if compact:
+        job.compact()
     return job.observations()
 
 
@@ -103,21 +123,25 @@ def run_on_live_logs(
     every: str | None = None,
     live_mirrors: bool = False,
 ) -> DataFrame:
-    """Run stages 2 to 6 side by side, each following its own log, and count their records."""
+    """Run stages 2 to 6 side by side, each following its own log, and count their records.
+
+    Stages 2 to 5 share one error log.
+    """
     folder, trigger = output_folder(spark, output), trigger_of(every)
-    warehouse, sinks = Warehouse(folder / "warehouse"), {}
+    warehouse, errors, sinks = Warehouse(folder / "warehouse"), ErrorLog(folder / ERROR_LOG), {}
     flat_log = stream_table(spark, data_dir, "observation_log")
     starts = [partial(start_loading, flat_log, warehouse, trigger)]
     for name, stage in stages_by_input(spark, data_dir, live_mirrors).items():
-        sink = sinks[stage.name] = FolderSink(folder / stage.name)
+        sink = sinks[stage.name] = FolderSink(folder / stage.name, errors.part_of(stage.name))
         log, checkpoint = stream_table(spark, data_dir, name), folder / "positions" / stage.name
         starts.append(partial(start_stage, stage, log, sink, checkpoint, trigger))
     run_together(starts)
-    return _record_counts(sinks, warehouse)
+    return _record_counts(sinks, logs.read_dead_letters(errors.read()), warehouse)
 
 
-def _record_counts(sinks: Mapping[str, FolderSink], warehouse: Warehouse) -> DataFrame:
-    errors = logs.read_dead_letters(logs.shared_error_log(sinks.values()))
+def _record_counts(
+    sinks: Mapping[str, FolderSink], errors: DataFrame, warehouse: Warehouse
+) -> DataFrame:
     accepted = {name: sink.accepted() for name, sink in sinks.items()}
     accepted["load"] = warehouse.observations()
     outcomes = [
@@ -129,6 +153,68 @@ def _record_counts(sinks: Mapping[str, FolderSink], warehouse: Warehouse) -> Dat
     return counts.withColumnRenamed("count", "records")
 
 
+def run_stage_alone(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stage: str = "decode",
+    input_log: str | None = None,
+    output_log: str | None = None,
+    error_log: str | None = None,
+    batch_size: int | None = None,
+    output: str | None = None,
+    every: str | None = None,
+    live_mirrors: bool = False,
+    servers: str | None = None,
+) -> DataFrame:
+    """Run one of the stages 2 to 5 by itself in batches of a set size, and list what it wrote.
+
+    The logs are paths, by default the stage's table in the data folder and two folders in `output`,
+    where the stage also keeps its position. With Kafka `servers` they are topics, and nothing is
+    listed. A run to the end of a stored log takes a quarter of it at a time unless told otherwise.
+    """
+    running = stage_named(spark, data_dir, stage, live_mirrors)
+    folder = output_folder(spark, output)
+    reads, writes = LOGS[STAGE_NAMES.index(stage) :][:2]
+    errors = ErrorLog(Folder(spark, error_log) if error_log and not servers else folder / ERROR_LOG)
+    written = Folder(spark, output_log) if output_log and not servers else folder / writes
+    sink = stored = FolderSink(written, errors.part_of(stage))
+    if servers:
+        log = logs.stream_kafka_log(spark, servers, input_log or reads)
+        sink = KafkaSink(servers, output_log or writes, error_log or ERROR_LOG)
+    else:
+        path = input_log or f"{data_dir}/{reads}.parquet"
+        log = logs.stream_stored_log(spark, path)
+        if not batch_size and not every:
+            records = spark.read.schema(ddl(LOG_RECORD)).parquet(path).count()
+            batch_size = math.ceil(records / DEFAULT_POLLS)
+    position, size = folder / "positions" / stage, batch_size or LIVE_BATCH_SIZE
+    start_stage_in_polls(running, log, sink, position, size, trigger_of(every)).awaitTermination()
+    return _written_records(stored, errors.read().where(F.col("stage") == stage))
+
+
+def _written_records(sink: FolderSink, errors: DataFrame) -> DataFrame:
+    """Both logs of a stage by the position of the input, with the main fields of any feature."""
+    feature = "id:string,reportId:string,conformsTo:array<string>,properties:struct<value:double>"
+    accepted = sink.accepted(decode.REPORT | {"batch": "bigint"})
+    accepted = accepted.withColumn("pair", F.from_json("record_json", f"data struct<{feature}>"))
+    outputs = accepted.selectExpr(
+        *(f"coalesce(source.{name}, {name}) AS {name}" for name in POSITION),
+        "coalesce(feature_no, 0) AS feature_no",
+        "'output' AS destination",
+        "record_key",
+        "pair.data.id AS feature_id",
+        "pair.data.reportId AS report_id",
+        "pair.data.conformsTo AS conforms_to",
+        "pair.data.properties.value AS observed_value",
+        "batch AS batch_no",
+    )
+    letters = errors.selectExpr(
+        *POSITION, "-1 AS feature_no", "'error' AS destination", "record_key", "batch AS batch_no"
+    )
+    return outputs.unionByName(letters, allowMissingColumns=True)
+
+
 def stream_through_logs(
     spark: SparkSession,
     data_dir: str,
@@ -142,14 +228,15 @@ def stream_through_logs(
     """Take the raw messages through all six stages, each a stream on the log of the one before.
 
     This costs more than the single job, but other consumers can follow the logs in between. Copies
-    merge within a batch. With Kafka `servers` the logs are topics, and the dead letters of all
-    stages go to the topic `error_log`.
+    merge within a batch. The dead letters of all stages go to `error_log`. With Kafka `servers`
+    the logs are topics.
     """
     folder, trigger = output_folder(spark, output), trigger_of(every)
     stages = [ingest_stage(subscription), *stages_by_input(spark, data_dir, live_mirrors).values()]
     log, starts = stream_table(spark, data_dir, "raw_messages"), []
     for stage, name in zip(stages, LOGS):
-        sink = KafkaSink(servers, name, ERROR_TOPIC) if servers else FolderSink(folder / name)
+        stored = FolderSink(folder / name, ErrorLog(folder / ERROR_LOG).part_of(stage.name))
+        sink = KafkaSink(servers, name, ERROR_LOG) if servers else stored
         checkpoint = folder / "positions" / stage.name
         starts.append(partial(start_stage, stage, log, sink, checkpoint, trigger))
         log = logs.stream_kafka_log(spark, servers, name) if servers else sink.follow()
@@ -164,12 +251,22 @@ def stream_through_logs(
 
 
 def stream_dedup_sessions(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    end_of_input: bool = False,
 ) -> DataFrame:
-    """Sessions of copies per data id, each with its first copy and all mirror links."""
+    """Sessions of copies per data id, each with its first copy and all mirror links.
+
+    The last sessions stay open for the next run, unless this one is told of the `end_of_input`.
+    """
     job = CopySessions(output_folder(spark, output))
     job.follow(stream_table(spark, data_dir, "notification_log"), every)
-    job.finish()
+    # Without a folder to resume from, there is no next run.
+    if end_of_input or not output:
+        job.finish()
     return job.sessions()
 
 

@@ -41,6 +41,9 @@ class HttpMirrors:
     connections: int = 8
     open_session: Callable[[], requests.Session] = requests.Session
 
+    def for_small_batches(self) -> HttpMirrors:
+        return self
+
     def request_each(self, links: DataFrame) -> DataFrame:
         return self._request(self._spread(links), keys=())
 

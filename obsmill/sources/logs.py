@@ -6,9 +6,7 @@ and its dead letters, told apart by a `channel` column so that one pass over the
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +16,7 @@ from obsmill.schemas import DEAD_LETTER, LOG_RECORD, POSITION, Schema, ddl
 from obsmill.session import configure
 from obsmill.sources.folders import Folder
 from obsmill.sources.stored import BatchTable
-from obsmill.sources.tables import MAX_BYTES_PER_BATCH
+from obsmill.sources.tables import MAX_BYTES_PER_BATCH, stream_files
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -40,15 +38,21 @@ class FolderSink:
 
     Any further columns of the stage are stored beside the records, for reports that would
     otherwise have to parse the JSON again.
+
+    With `errors`, the stage's own part of an `ErrorLog`, a published batch's dead letters move on
+    to there. If a stop comes between the two renames, the next look at that batch makes the second.
     """
 
     folder: Folder
+    errors: Folder | None = None
 
     def has(self, batch: int) -> bool:
+        self._hand_over_errors(batch)
         return BatchTable(self.folder, LOG_RECORD).has(batch)
 
     def write(self, routed: DataFrame, batch: int) -> None:
         BatchTable(self.folder, LOG_RECORD).write(routed, batch, partition_by=["channel"])
+        self._hand_over_errors(batch)
 
     def read(self, extra: Schema | None = None) -> DataFrame:
         """Both channels, with the given further columns."""
@@ -66,6 +70,26 @@ class FolderSink:
         reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
         return reader.parquet(f"{self.folder.uri}/batch=*/channel={ACCEPTED}")
 
+    def _hand_over_errors(self, batch: int) -> None:
+        letters = self.folder / f"batch={batch}/channel={REJECTED}"
+        if self.errors and letters.exists():
+            letters.publish_as(self.errors.create() / f"batch={batch}")
+
+
+@dataclass(frozen=True)
+class ErrorLog:
+    """`<folder>/stage=S/batch=N`: one log of dead letters, to which any number of stages write."""
+
+    folder: Folder
+
+    def part_of(self, stage: str) -> Folder:
+        return self.folder / f"stage={stage}"
+
+    def read(self) -> DataFrame:
+        """The log's records, with their `stage` and `batch`."""
+        schema = LOG_RECORD | {"stage": "string", "batch": "bigint"}
+        return self.folder.spark.read.schema(ddl(schema)).parquet(self.folder.create().uri)
+
 
 @dataclass(frozen=True)
 class KafkaSink:
@@ -92,6 +116,14 @@ class KafkaSink:
         writer.option("kafka.bootstrap.servers", self.servers).save()
 
 
+def stream_stored_log(spark: SparkSession, path: str) -> DataFrame:
+    """Follow a Parquet file, a folder of them, or the accepted records of another stage."""
+    folder = Folder(configure(spark), path)
+    if folder.children("batch="):
+        return FolderSink(folder).follow()
+    return stream_files(spark, folder.uri, LOG_RECORD)
+
+
 def stream_kafka_log(
     spark: SparkSession, servers: str, topic: str, max_records: int = 5_000_000
 ) -> DataFrame:
@@ -118,11 +150,6 @@ def from_kafka_columns(messages: DataFrame) -> DataFrame:
     )
 
 
-def shared_error_log(sinks: Iterable[FolderSink]) -> DataFrame:
-    """The dead letters of several stages as one log."""
-    return reduce(DataFrame.union, (sink.rejected() for sink in sinks))
-
-
 def read_dead_letters(error_log: DataFrame) -> DataFrame:
     """An error log as columns: the rejected record's position, stage, reason, detail and text."""
     return _opened(error_log).select("stage", *POSITION, "reason", "detail", "data")

@@ -6,12 +6,14 @@ Both take one row per link, with a `url` column, and add the columns of `ANSWER`
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsmill.sources.folders import materialize
+
 TIMEOUT_MS = 10_000
 FIRST_ERROR_STATUS = 400
 
@@ -25,6 +27,9 @@ class Mirrors(Protocol):
     def request_in_turn(self, links: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
         """Answer the links of each key in `order`, at least up to the first success."""
 
+    def for_small_batches(self) -> Mirrors:
+        """The same mirrors, for a stream that asks for few of their links at a time."""
+
 
 def request_succeeded() -> Column:
     """Whether a response came in time and without an error status; never null."""
@@ -37,15 +42,23 @@ class RecordedMirrors:
     """Responses held in a table with one row per url. A url without a row is unreachable.
 
     The table grows with the feed, so the lookup is an ordinary join, which adaptive execution
-    splits when many records share a link.
+    splits when many records share a link. If `selective`, the table is first cut down to the links
+    asked for. Those are stored, so that Spark broadcasts them if few, and shuffles no other body.
     """
 
     responses: DataFrame
+    selective: bool = False
+
+    def for_small_batches(self) -> RecordedMirrors:
+        return replace(self, selective=True)
 
     def request_each(self, links: DataFrame) -> DataFrame:
         ok = request_succeeded()
         body = F.when(ok, F.coalesce("response_body", F.lit(b""))).alias("body")
         answers = self.responses.select("url", "http_status", "latency_ms", body)
+        if self.selective:
+            asked = materialize(links.select("url").distinct(), "links")
+            answers = answers.join(asked, "url", "left_semi")
         return links.join(answers, "url", "left").withColumn("ok", ok)
 
     def request_in_turn(self, links: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -25,9 +25,16 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_bytes: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """Follow a table as a stream, taking whole files up to `max_bytes` in each batch."""
-    reader = configure(spark).readStream.schema(schemas.ddl(schemas.TABLES[name]))
+    return stream_files(spark, f"{data_dir}/{name}.parquet", schemas.TABLES[name], max_bytes)
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: schemas.Schema, max_bytes: int = MAX_BYTES_PER_BATCH
+) -> DataFrame:
+    reader = configure(spark).readStream.schema(schemas.ddl(schema))
+    parent, slash, name = path.rpartition("/")
     # The braces make the path a glob, which may name a single file as well as a folder.
-    return reader.option("maxBytesPerTrigger", max_bytes).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.option("maxBytesPerTrigger", max_bytes).parquet(f"{parent}{slash}{{{name}}}")
 
 
 def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
@@ -38,4 +45,5 @@ def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() * 2 > cores:
         return rows
-    return rows.repartition(cores, key or ("koffset" if "koffset" in rows.columns else "message_id"))
+    position = "koffset" if "koffset" in rows.columns else "message_id"
+    return rows.repartition(cores, key or position)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from obsmill.functions.columns import floor_div, named
 from obsmill.functions.times import MINUTE, micros
 from obsmill.operators.ingest import read_messages
-from obsmill.sources.folders import Folder
+from obsmill.sources.folders import Folder, materialize
 from obsmill.sources.stored import BatchTable, Ledger
 from obsmill.streaming.runner import StreamJob
 
@@ -46,8 +46,10 @@ class CacheDelays(StreamJob):
         is_origin = topic.startswith("origin/")
         messages, _ = read_messages(rows.where(is_origin | topic.startswith("cache/")))
         sightings = messages.where("data_id != ''").withColumn("is_origin", is_origin)
-        arrived = self._sightings.append(sightings, batch, "received_at")
-        earlier = self._sightings.earlier(batch, margin=max(self._range))
+        arrived = materialize(sightings.select(*SIGHTING), "sightings")
+        self._sightings.append(arrived, batch, "received_at")
+        time, margin = F.col("received_at"), F.lit(max(self._range))
+        earlier = self._sightings.earlier(batch, arrived, time - margin, time + margin)
         involved = arrived.withColumn("is_new", F.lit(True)).unionByName(
             earlier.join(arrived, "data_id", "left_semi").withColumn("is_new", F.lit(False))
         )

@@ -7,15 +7,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from obsmill.functions.columns import evaluate_once, named, not_null, snap_to_zero
 from obsmill.functions.times import HOUR, seconds_between
 from obsmill.operators.flatten import read_flat_records
-from obsmill.schemas import OBSERVATION, POSITION
-from obsmill.sources.folders import Folder
-from obsmill.sources.stored import SlottedTable
-from obsmill.streaming.runner import EVERY_MINUTE, StreamJob, Trigger, start
+from obsmill.schemas import OBSERVATION
+from obsmill.sources.folders import Folder, materialize
+from obsmill.sources.stored import BatchTable, Ledger, SlottedTable
+from obsmill.streaming.runner import StreamJob
 from obsmill.streaming.upsert import fold_into
 
 SENSOR = ("wigos_id", "observed_property")
@@ -46,53 +45,61 @@ def _complete_rows(log: DataFrame, columns: Sequence[str], required: Sequence[st
 class LatestConditions(StreamJob):
     """The latest value of every station and property, by observation time and then by log order.
 
-    The table has one row per sensor, in hash `buckets` whose number must not change later.
+    Every batch touches sensors all over the table, so it only appends its own latest values. Each
+    `fold_every` batches these are folded into a new snapshot, and readers fold in the rest.
     """
 
-    def __init__(self, folder: Folder, buckets: int = 8):
+    def __init__(self, folder: Folder, fold_every: int = 32):
         super().__init__(folder)
-        self._buckets = buckets
+        self._fold_every = fold_every
         columns = {name: OBSERVATION[name] for name in SENSOR + RECENCY + CONDITION}
-        self._table = SlottedTable(folder / "conditions", columns)
+        self._changes = BatchTable(folder / "changes", columns)
+        self._snapshots = BatchTable(folder / "conditions", columns, changes=self._changes)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        def latest(candidates: DataFrame) -> DataFrame:
-            newest = F.max(F.struct(*RECENCY, *CONDITION)).alias("newest")
-            return candidates.groupBy(*SENSOR).agg(newest).select(*SENSOR, "newest.*")
-
         required = (*SENSOR, "result_time", "observed_value")
         values = _complete_rows(rows, SENSOR + RECENCY + CONDITION, required)
-        bucket = F.pmod(F.xxhash64("wigos_id"), F.lit(self._buckets))
-        fold_into(self._table, values, batch, slot=bucket, fold=latest)
+        if batch % self._fold_every:
+            self._changes.write(_latest(values), batch)
+        else:
+            self._snapshots.write(_latest(self._stored().unionByName(values)), batch)
+
+    def snapshot_tables(self) -> list[BatchTable]:
+        return [self._snapshots]
 
     def conditions(self) -> DataFrame:
-        return self._table.read().select(*SENSOR, "result_time", *CONDITION)
+        return _latest(self._stored()).select(*SENSOR, "result_time", *CONDITION)
+
+    def _stored(self) -> DataFrame:
+        folded = self._snapshots.next_batch() - 1
+        return self._snapshots.latest(folded + 1).union(self._changes.read(after=folded))
+
+
+def _latest(candidates: DataFrame) -> DataFrame:
+    newest = F.max(F.struct(*RECENCY, *CONDITION)).alias("newest")
+    return candidates.groupBy(*SENSOR).agg(newest).select(*SENSOR, "newest.*")
 
 
 class HourlyStatistics(StreamJob):
     """Statistics per topic, property and hour of observation that count each measurement once.
 
-    Spark's stream state remembers the measurements seen, so a batch costs the same however long the
-    history is. A repeat may come days after the original, so by default none is forgotten. Give a
-    `memory` to bound the state. A repeat logged later than that may then count again, and a record
-    whose log time trails the newest by more than that is dropped.
+    A repeat may come days after the original, so no measurement is forgotten. They are kept in a
+    table by their hour, and a batch is compared with only the hours that it has records of.
 
     A measurement is late until some record of it proves to have been logged within `deadline`.
     """
 
-    def __init__(
-        self, folder: Folder, deadline: timedelta = 3 * HOUR, memory: timedelta | None = None
-    ):
+    def __init__(self, folder: Folder, deadline: timedelta = 3 * HOUR):
         super().__init__(folder)
-        self._deadline, self._memory = deadline, memory
+        self._deadline = deadline
+        fact = {name: OBSERVATION[name] for name in MEASUREMENT} | {"fact": "string"}
+        self._facts = Ledger(folder / "measurements", fact)
         self._totals = SlottedTable(folder / "statistics", HOURLY_TOTAL)
 
-    def start(self, stream: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-        # Parsing precedes the state here, so a batch of few files cannot be spread afterwards.
-        facts = self._new_facts(stream.repartition(*POSITION))
-        return start(facts, self.process, self.checkpoint, trigger)
+    def snapshot_tables(self) -> list[BatchTable]:
+        return self._totals.snapshot_tables()
 
-    def _new_facts(self, log: DataFrame) -> DataFrame:
+    def _new_facts(self, log: DataFrame, batch: int) -> DataFrame:
         """A record shows that its measurement `exists`, and perhaps that it was `timely`.
 
         Each fact passes only once, so the totals are the same in whatever order the records come.
@@ -100,16 +107,16 @@ class HourlyStatistics(StreamJob):
         in_time = seconds_between("result_time", "logged_at") <= self._deadline.total_seconds()
         shown = F.when(in_time, F.lit(["exists", "timely"])).otherwise(F.lit(["exists"]))
         records = _complete_rows(log, (*MEASUREMENT, "logged_at"), REQUIRED)
-        # The state compares bytes. Adding zero turns -0.0 into the 0.0 that it equals.
-        value = F.col("observed_value") + 0.0
-        facts = records.withColumn("observed_value", value).withColumn("fact", F.explode(shown))
-        if self._memory is None:
-            return facts.drop("logged_at").dropDuplicates()
-        remembered = facts.withWatermark("logged_at", f"{self._memory.total_seconds()} seconds")
-        return remembered.dropDuplicatesWithinWatermark([*MEASUREMENT, "fact"])
+        facts = records.select(*MEASUREMENT, F.explode(shown).alias("fact"))
+        facts = materialize(facts.distinct(), "facts")
+        known = self._facts.earlier(batch, facts, "result_time")
+        same = [facts[name].eqNullSafe(known[name]) for name in facts.columns]
+        new = facts.join(known, same, "left_anti")
+        self._facts.append(new, batch, "result_time")
+        return new
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        changes = rows.selectExpr(
+        changes = self._new_facts(rows, batch).selectExpr(
             "meta_topic",
             "observed_property",
             "date_trunc('hour', result_time) AS hour_start",

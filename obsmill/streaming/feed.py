@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsmill.functions.times import slot_start
 from obsmill.operators import feed as steps
 from obsmill.operators.feed import COPY_KEY, Feed
 from obsmill.schemas import Schema
@@ -18,56 +20,100 @@ from obsmill.streaming.runner import StreamJob
 logger = logging.getLogger(__name__)
 
 POLL = timedelta(seconds=10)
+# What a survivor gave when it was last settled.
+SETTLEMENT = {
+    **{name: steps.SCREENED[name] for name in (*COPY_KEY, "message_id")},
+    "copies": "bigint",
+    "result": "bigint",
+}
 
 
 class FeedStream(StreamJob):
     """Stores observations as soon as their messages arrive, and amends them if copies come late.
 
     A watermark would hold every poll back and still drop what comes after it. Instead, a batch that
-    adds copies to an earlier poll settles those data ids again and lists the earlier messages as
-    withdrawn. All tables only grow; the readers below leave out what was withdrawn.
+    adds copies to an earlier poll reads that poll's hour back and settles those data ids again.
+    Mostly only the count of copies changes. If the survivor or its download does, the earlier
+    result is listed as withdrawn; the readers below and `compact` leave it out.
     """
 
     def __init__(self, folder: Folder, feed: Feed, poll: timedelta = POLL):
         super().__init__(folder)
-        self._feed, self._poll = feed, poll
+        self._feed, self._poll = replace(feed, mirrors=feed.mirrors.for_small_batches()), poll
         self._messages = Ledger(folder / "messages", steps.SCREENED)
+        self._settlements = Ledger(folder / "settlements", SETTLEMENT)
         self._observations = self._part("observations", steps.STORED_ROW, "orc")
         self._dead_letters = self._part("dead_letters", steps.REJECT)
         self._verdicts = self._part("verdicts", steps.VERDICT)
-        self._withdrawn = self._part("withdrawn", {"message_id": "bigint"})
+        self._withdrawn = self._part("withdrawn", {"message_id": "bigint", "with_rows": "boolean"})
+        self.compacted = BatchTable(folder / "compacted", steps.STORED_ROW, "orc")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        if self._observations.has(batch):
-            return
+        poll_start = slot_start(F.col("poll"), self._poll)
+        if not self._observations.has(batch):
+            self._settle(rows, batch, poll_start)
+        # Taken from the published batch, because a repeated download may give another result.
+        settlements = BatchTable(self.folder / "output", SETTLEMENT, part="verdicts")
+        self._settlements.append(settlements.read_batch(batch), batch, poll_start)
+
+    def _settle(self, rows: DataFrame, batch: int, poll_start: Column) -> None:
         feed = self._feed
-        screened = self._messages.append(steps.screen(rows, feed, self._poll), batch, "received_at")
-        earlier = self._messages.earlier(batch, margin=self._poll)
-        revisited = earlier.where("valid").join(screened.where("valid"), COPY_KEY, "left_semi")
-        settled = materialize(steps.settle(screened.unionByName(revisited), feed), "settled")
+        screened = materialize(steps.screen(rows, feed, self._poll), "screened")
+        valid = screened.where("valid")
+        revisited, previous = (
+            ledger.earlier(batch, valid, poll_start).join(valid, COPY_KEY, "left_semi")
+            for ledger in (self._messages, self._settlements)
+        )
+        settled = steps.settle(screened.unionByName(revisited.where("valid")), feed)
+        result = F.xxhash64("fate", "outcome", "measured")
+        settled = materialize(settled.withColumn("result", result), "settled")
+        same = ["message_id", "result"]
+        latest = F.max_by(F.struct(*same), "copies").alias("latest")
+        previous = previous.groupBy(*COPY_KEY).agg(latest).select("latest.*")
+        changed = settled.join(previous, same, "left_anti")
+        withdrawn = previous.join(settled, same, "left").withColumn("with_rows", F.isnull("fate"))
+        self._messages.append(screened, batch, poll_start)
         with self._observations.staged(batch) as staging:
-            self._observations.save(steps.observations(settled, feed), staging)
-            self._dead_letters.save(steps.rejects(screened, settled, feed), staging)
-            self._verdicts.save(settled.select(*steps.VERDICT), staging)
-            self._withdrawn.save(revisited.select("message_id"), staging)
+            self._observations.save(steps.observations(changed, feed), staging)
+            self._dead_letters.save(steps.rejects(screened, changed, feed), staging)
+            self._verdicts.save(settled.select(*steps.VERDICT | SETTLEMENT), staging)
+            self._withdrawn.save(withdrawn.select("message_id", "with_rows"), staging)
         logger.info("feed batch %d: %s", batch, dict(steps.counters(screened, settled).collect()))
 
+    def compact(self) -> None:
+        """Write the current observations as one plain ORC table, from which readers then start."""
+        if last := self._observations.batches()[-1:]:
+            self.compacted.write(self._current_observations(*last), *last)
+
+    def snapshot_tables(self) -> list[BatchTable]:
+        return [self.compacted]
+
     def observations(self) -> DataFrame:
-        return self._current(self._observations)
+        return self._current_observations(self._observations.next_batch() - 1)
 
     def dead_letters(self) -> DataFrame:
-        return self._current(self._dead_letters)
+        last = self._dead_letters.next_batch() - 1
+        return self._current(self._dead_letters.read(), last, "with_rows")
 
     def counters(self) -> DataFrame:
         """The totals so far. Unlike the logged ones, they count an amended poll only once."""
-        return steps.counters(self._messages.read(), self._current(self._verdicts))
+        last = self._verdicts.next_batch() - 1
+        verdicts = self._current(self._verdicts.read(), last, "true")
+        return steps.counters(self._messages.read(before=last + 1), verdicts)
 
     def _part(self, name: str, schema: Schema, file_format: str = "parquet") -> BatchTable:
         return BatchTable(self.folder / "output", {**schema, "batch": "bigint"}, file_format, name)
 
-    def _current(self, table: BatchTable) -> DataFrame:
+    def _current_observations(self, last: int) -> DataFrame:
+        covered = max((each for each in self.compacted.batches() if each <= last), default=-1)
+        compacted = self.compacted.latest(covered + 1).withColumn("batch", F.lit(covered))
+        rows = compacted.unionByName(self._observations.read(after=covered))
+        return self._current(rows, last, "with_rows")
+
+    def _current(self, rows: DataFrame, last: int, applies: str) -> DataFrame:
         # Both tables are cut at the same batch, in case one is published between the two listings.
-        complete = F.col("batch") < table.next_batch()
-        withdrawn = self._withdrawn.read().where(complete).toDF("withdrawn_id", "withdrawn_in")
+        complete = F.col("batch") <= last
+        withdrawn = self._withdrawn.read().where(complete).where(applies)
+        withdrawn = withdrawn.selectExpr("message_id AS withdrawn_id", "batch AS withdrawn_in")
         amended = F.expr("message_id = withdrawn_id AND batch < withdrawn_in")
-        return table.read().where(complete).join(withdrawn, amended, "left_anti").drop("batch")
+        return rows.where(complete).join(withdrawn, amended, "left_anti").drop("batch")

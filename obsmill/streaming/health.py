@@ -38,7 +38,7 @@ class ContentHealth(StreamJob):
 
     def __init__(self, folder: Folder, mirrors: Mirrors):
         super().__init__(folder)
-        self._mirrors = mirrors
+        self._mirrors = mirrors.for_small_batches()
         self._counts = SlottedTable(folder / "counts", OUTCOME_COUNT)
 
     def process(self, rows: DataFrame, batch: int) -> None:
@@ -58,6 +58,9 @@ class ContentHealth(StreamJob):
             fold=lambda counts: counts.groupBy("hour_start", "route", "outcome").agg(*totals),
         )
 
+    def snapshot_tables(self) -> list[BatchTable]:
+        return self._counts.snapshot_tables()
+
     def counts(self) -> DataFrame:
         return self._counts.read()
 
@@ -92,6 +95,9 @@ class TopicSilences(StreamJob):
         timed = timed.withColumn("silent_s", seconds_between("last_seen", until))
         self._spells.write(timed.select(*SPELL), batch)
 
+    def snapshot_tables(self) -> list[BatchTable]:
+        return [self._spells]
+
     def alerts(self) -> DataFrame:
         """Every silence so far; `resumed_at` is null while it lasts."""
         silences = self._spells.latest().where(F.col("silent_s") > self._limit.total_seconds())

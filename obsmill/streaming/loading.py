@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from obsmill.schemas import LOAD_OFFSET
 from obsmill.sources.folders import Folder
+from obsmill.sources.stored import BatchTable
 from obsmill.streaming.runner import EVERY_MINUTE, Trigger, start
 from obsmill.warehouse.loader import Warehouse
 from obsmill.warehouse.offsets import advance_marks, beyond_marks
@@ -27,10 +29,13 @@ def start_loading(
         batch = first + stream_batch
         warehouse.append(records, batch, since=first - 1)
         marks = advance_marks(warehouse.offsets.latest(before=batch), records)
-        warehouse.offsets.write(marks.withColumn("insert_time", F.current_timestamp()), batch)
+        warehouse.publish_marks(marks.withColumn("insert_time", F.current_timestamp()), batch)
 
-    new = beyond_marks(log, warehouse.offsets.latest(before=first))
-    return start(new, load, _checkpoint(warehouse, first), trigger)
+    # A copy, because the offset table's old snapshots expire.
+    starting_marks = BatchTable(warehouse.stream_folder / "marks", LOAD_OFFSET)
+    starting_marks.write(warehouse.offsets.latest(before=first), batch=0)
+    new = beyond_marks(log, starting_marks.latest())
+    return start(new, load, _checkpoint(warehouse, first), trigger, warehouse.snapshot_tables)
 
 
 def _first_batch(warehouse: Warehouse) -> int:

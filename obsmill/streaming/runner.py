@@ -2,32 +2,27 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from obsmill.operators.ordered import with_preceding
 from obsmill.operators.stage import Stage, run_stage
-from obsmill.session import defaults
-from obsmill.sources.folders import Folder, scratch_scope
+from obsmill.sources.folders import Folder, scratch, scratch_scope
 from obsmill.sources.logs import LogSink
+from obsmill.sources.stored import BatchTable
 from obsmill.sources.tables import spread
+from obsmill.warehouse.expiry import RETENTION, expire_snapshots
 
 # When a stream runs its batches, as arguments of `DataStreamWriter.trigger`.
 Trigger = Mapping[str, object]
 EVERY_MINUTE: Trigger = {"processingTime": "1 minute"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-# Stream state lives on the executors' disks, so that it can outgrow their memory.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def trigger_of(every: str | None) -> Trigger:
     """A batch at every interval, such as `1 minute`; without one, only until caught up."""
@@ -39,20 +34,27 @@ def start(
     handle: Callable[[DataFrame, int], object],
     checkpoint: Folder,
     trigger: Trigger = EVERY_MINUTE,
+    snapshot_tables: Callable[[], Iterable[BatchTable]] = list,
 ) -> StreamingQuery:
     """Call `handle` with each batch and its number, one batch at a time.
 
     The position is kept in `checkpoint`. After a stop, the last unfinished batch comes again with
     the same number and rows, so `handle` must give the same result when repeated.
+    Now and then, the snapshots that the stream has replaced in `snapshot_tables` are expired.
     """
+    expired_at = time.monotonic()
 
     def handle_and_tidy(rows: DataFrame, batch: int) -> None:
+        nonlocal expired_at
+        # All earlier batches are committed by now, so none will start from an old snapshot again.
+        if time.monotonic() - expired_at > RETENTION.total_seconds():
+            expire_snapshots(checkpoint.spark, snapshot_tables(), retention=RETENTION)
+            expired_at = time.monotonic()
         with scratch_scope(checkpoint.spark):
             handle(rows, batch)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint.uri)
-    with defaults(stream.sparkSession, STATE_ON_DISK):
-        return writer.foreachBatch(handle_and_tidy).trigger(**trigger).start()
+    return writer.foreachBatch(handle_and_tidy).trigger(**trigger).start()
 
 
 def start_stage(
@@ -68,6 +70,46 @@ def start_stage(
     )
 
 
+def start_stage_in_polls(
+    stage: Stage,
+    log: DataFrame,
+    sink: LogSink,
+    position: Folder,
+    poll_size: int,
+    trigger: Trigger = EVERY_MINUTE,
+) -> StreamingQuery:
+    """Run a stage in polls of at most `poll_size` records, each a batch of its output.
+
+    A file source delivers whole files, so each delivery is cut into polls in offset order. How it
+    was cut is noted in `position` first, so that after a stop it is cut and numbered the same way.
+    """
+
+    def noted(delivery: int) -> list[tuple[int, ...]]:
+        notes = (position / "polls" / str(delivery)).children("cut=")
+        return [tuple(map(int, note.name.removeprefix("cut=").split("_"))) for note in notes]
+
+    def handle(records: DataFrame, delivery: int) -> None:
+        first = noted(delivery - 1)[0][1] if delivery else 0
+        if not noted(delivery):
+            until = first - records.count() // -poll_size
+            (position / "polls" / str(delivery) / f"cut={poll_size}_{until}").create()
+        ((size, until),) = noted(delivery)
+        polls = scratch(position.spark, "polls") / "records"
+        _with_poll(records, first, size).write.partitionBy("poll").parquet(polls.uri)
+        for poll in range(first, until):
+            own = position.spark.read.schema(records.schema).parquet((polls / f"poll={poll}").uri)
+            run_stage(stage, spread(own), sink, poll)
+
+    return start(log, handle, position / "checkpoint", trigger)
+
+
+def _with_poll(records: DataFrame, first: int, size: int) -> DataFrame:
+    block, order = F.shiftright("koffset", 12), ["koffset", "partition_id"]
+    ranked = with_preceding(records.withColumn("one", F.lit(1)), [], block, order, F.sum, "one")
+    poll = f"{first} + coalesce(preceding, 0) div {size} AS poll"
+    return ranked.selectExpr(*records.columns, poll)
+
+
 def run_together(starts: Iterable[Callable[[], StreamingQuery]]) -> None:
     """Start several streams and wait until all have ended. If one fails, the others are stopped."""
     with ExitStack() as cleanup:
@@ -90,11 +132,15 @@ class StreamJob:
         """Take one batch into the tables; taking it again must change nothing."""
         raise NotImplementedError
 
+    def snapshot_tables(self) -> list[BatchTable]:
+        """The tables in which each batch replaces those before it."""
+        return []
+
     def start(self, stream: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
         def handle(rows: DataFrame, batch: int) -> None:
             self.process(spread(rows), batch)
 
-        return start(stream, handle, self.checkpoint, trigger)
+        return start(stream, handle, self.checkpoint, trigger, self.snapshot_tables)
 
     def follow(self, stream: DataFrame, every: str | None = None) -> None:
         """Process all input that is there now and stop, or keep going at `every` interval."""

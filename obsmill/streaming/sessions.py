@@ -14,7 +14,7 @@ from obsmill.operators.notifications import valid_notifications
 from obsmill.operators.ordered import number_sessions
 from obsmill.schemas import LOG_RECORD
 from obsmill.sources.folders import Folder, materialize
-from obsmill.sources.stored import BatchTable
+from obsmill.sources.stored import BatchTable, Ledger
 from obsmill.streaming.runner import StreamJob
 
 SESSION = {
@@ -24,22 +24,26 @@ SESSION = {
     "copies": "bigint",
     "cache_links": "array<string>",
 }
+# A session only ever gains copies, so these name one version of it.
+VERSION = {"partition_id": "bigint", "koffset": "bigint", "copies": "bigint"}
 
 
 class CopySessions(StreamJob):
     """A data id's copies form a session until none comes for more than `gap`.
 
-    A session stays open until the newest log time is `gap` plus `patience` past it. Then its first
-    copy goes to the survivor log, with the links of all. A copy that comes even later still counts
-    in `sessions`, but doesn't send its session to the log a second time.
+    A session stays open, across restarts too, until the newest log time is `gap` plus `patience`
+    past it. Then its first copy goes to the survivor log, with the links of all. A copy that comes
+    even later reopens the sessions that it touches: their survivors are withdrawn, and one for the
+    whole takes their place. So each session has exactly one current survivor.
     """
 
     def __init__(self, folder: Folder, gap: timedelta = 10 * MINUTE, patience: timedelta = HOUR):
         super().__init__(folder)
         self._gap, self._patience = gap, patience
-        self._open = BatchTable(folder / "output", SESSION, part="open")
-        self._closed = BatchTable(folder / "output", SESSION, part="closed")
-        self._survivors = BatchTable(folder / "output", LOG_RECORD, part="survivors")
+        self._open = BatchTable(folder / "open", SESSION)
+        self._closed = Ledger(folder / "closed", SESSION | {"withdrawn": "boolean"})
+        self._survivors = BatchTable(folder / "output", LOG_RECORD | VERSION, part="survivors")
+        self._withdrawn = BatchTable(folder / "output", VERSION, part="withdrawn")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         # Batches take the even steps, which leaves an odd one after each for `finish`.
@@ -47,22 +51,28 @@ class CopySessions(StreamJob):
         if self._open.has(step):
             return
         slot = slot_number("logged_at", self._gap).alias("slot")
-        arrived = merge_copies(valid_notifications(rows), "data_id", slot).drop("slot")
-        pieces = arrived.unionByName(self._open.latest(step))
+        arrived = merge_copies(valid_notifications(rows), "data_id", slot).select(*SESSION)
+        arrived = materialize(arrived, "arrived")
+        reopened = self._touched_by(arrived, step)
+        pieces = arrived.union(reopened).union(self._open.latest(step))
         sessions = materialize(self._stitched(pieces), "sessions")
         clock = sessions.agg(F.max("last_seen")).scalar()
         is_over = F.col("last_seen") + F.lit(self._gap + self._patience) < clock
-        self._publish(sessions, is_over, step)
+        self._publish(sessions, is_over, reopened, step)
 
     def finish(self) -> None:
         """Close the open sessions, when the stream has stopped and no more input is expected."""
         step = self._open.next_batch()
         if step % 2:
-            self._publish(self._open.latest(), F.lit(True), step)
+            self._publish(self._open.latest(), F.lit(True), self._open.latest().limit(0), step)
+
+    def snapshot_tables(self) -> list[BatchTable]:
+        return [self._open]
 
     def sessions(self) -> DataFrame:
         """All sessions so far, open ones included."""
-        return self._stitched(self._closed.read().union(self._open.latest())).selectExpr(
+        closed = _standing(self._closed.read(before=self._open.next_batch()))
+        return closed.union(self._open.latest()).selectExpr(
             "data_id",
             "survivor.logged_at AS first_seen",
             "last_seen",
@@ -72,9 +82,11 @@ class CopySessions(StreamJob):
             "cache_links",
         )
 
-    def survivors(self) -> DataFrame:
-        """The log of the closed sessions' first copies, keyed by data id."""
-        return self._survivors.read()
+    def survivors(self, closed_only: bool = False) -> DataFrame:
+        """The current first copy of each session, as a log keyed by data id."""
+        logged = self._survivors.read().join(self._withdrawn.read(), list(VERSION), "left_anti")
+        current = logged if closed_only else logged.unionByName(_as_records(self._open.latest()))
+        return current.select(*LOG_RECORD)
 
     def _stitched(self, pieces: DataFrame) -> DataFrame:
         """Join the pieces of sessions that lie within `gap` of each other."""
@@ -88,33 +100,40 @@ class CopySessions(StreamJob):
         numbered = number_sessions(spans, ["data_id"], self._gap)
         return numbered.groupBy("data_id", "session_no").agg(*merged).select(*SESSION)
 
-    def _publish(self, sessions: DataFrame, is_over: Column, step: int) -> None:
-        over = sessions.where(is_over)
-        # The survivor log holds the text, so closed sessions go without it.
-        bare = F.col("survivor").withField("record_json", F.lit(None).cast("string"))
-        survivors = (
-            self._unannounced(over)
-            .select("*", "survivor.*")
-            .withColumns({"record_key": F.col("data_id"), "record_json": with_cache_links()})
-        )
-        with self._open.staged(step) as staging:
-            self._open.save(sessions.where(~is_over), staging)
-            self._closed.save(over.withColumn("survivor", bare), staging)
-            self._survivors.save(survivors.select(*LOG_RECORD), staging)
-
-    def _unannounced(self, over: DataFrame) -> DataFrame:
-        """Leave out the late pieces of sessions that were closed before."""
-        if not self._closed.batches():
-            return over
+    def _touched_by(self, arrived: DataFrame, step: int) -> DataFrame:
+        """The closed sessions within `gap` of some new piece."""
         gap = F.lit(self._gap)
-        # With a literal bound, the scan skips the files of sessions that ended long before these.
-        (earliest,) = over.agg(F.min(F.unix_micros(F.col("survivor.logged_at") - gap))).first()
-        is_recent = F.col("last_seen") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
         reach = named(
-            closed_id=F.col("data_id"),
+            piece_id=F.col("data_id"),
             since=F.col("survivor.logged_at") - gap,
             until=F.col("last_seen") + gap,
         )
-        touches = "data_id = closed_id AND survivor.logged_at <= until AND last_seen >= since"
-        closed = self._closed.read().where(is_recent).select(*reach)
-        return over.join(closed, F.expr(touches), "left_anti")
+        pieces = arrived.select(*reach)
+        touches = "data_id = piece_id AND survivor.logged_at <= until AND last_seen >= since"
+        closed = self._closed.earlier(step, pieces, "since", "until")
+        return _standing(closed.join(pieces, F.expr(touches), "left_semi"))
+
+    def _publish(self, sessions: DataFrame, is_over: Column, reopened: DataFrame, step: int):
+        """The step is complete once its open sessions appear; until then it can be repeated."""
+        over = sessions.where(is_over)
+        entries = over.withColumn("withdrawn", F.lit(False)).union(
+            reopened.withColumn("withdrawn", F.lit(True))
+        )
+        self._closed.append(entries, step, "survivor.logged_at", "last_seen")
+        if not self._survivors.has(step):
+            with self._survivors.staged(step) as staging:
+                self._survivors.save(_as_records(over), staging)
+                self._withdrawn.save(_as_records(reopened).select(*VERSION), staging)
+        self._open.write(sessions.where(~is_over), step)
+
+
+def _standing(entries: DataFrame) -> DataFrame:
+    """The versions that were closed and not withdrawn, each once however many hours list it."""
+    versions = entries.groupBy("survivor.partition_id", "survivor.koffset", "copies")
+    judged = versions.agg(F.max(F.struct("withdrawn", *SESSION)).alias("entry"))
+    return judged.select("entry.*").where("NOT withdrawn").select(*SESSION)
+
+
+def _as_records(sessions: DataFrame) -> DataFrame:
+    record = {"record_key": F.col("data_id"), "record_json": with_cache_links()}
+    return sessions.select("*", "survivor.*").withColumns(record).select(*LOG_RECORD, "copies")

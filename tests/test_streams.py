@@ -5,7 +5,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from operator import itemgetter
 from pathlib import Path
 from statistics import fmean
@@ -13,9 +13,11 @@ from statistics import fmean
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from obsmill.plans import streams
+from obsmill.plans import stages, streams
 from obsmill.plans.inputs import feed_settings, recorded_mirrors
 from obsmill.sources.leases import LeaseTaken
+from obsmill.sources.logs import read_dead_letters
+from obsmill.sources.stored import Ledger
 from obsmill.sources.tables import read_table, stream_table
 from obsmill.streaming.cache_delay import CacheDelays
 from obsmill.streaming.conditions import HourlyStatistics, LatestConditions
@@ -151,9 +153,9 @@ def test_whole_table(spark, data, job):
     assert_rows(job(spark, data.path), WHOLE_TABLE_RUNS[job](data))
 
 
-def test_stages_side_by_side(spark, data):
+def test_stages_side_by_side(spark, data, folder):
     counts = Counter()
-    for row in streams.run_on_live_logs(spark, data.path).collect():
+    for row in streams.run_on_live_logs(spark, data.path, output=folder.uri).collect():
         counts[row.stage, row.channel] += row.records
     assert counts["validate", "accepted"] == len({r["data_id"] for r in plain.valid_notices(data)})
     assert counts["content", "rejected"] == sum(r["outcome"] != "ok" for r in plain.verified(data))
@@ -161,6 +163,8 @@ def test_stages_side_by_side(spark, data):
     assert counts["flatten", "accepted"] + counts["flatten", "rejected"] == len(data["feature_log"])
     assert counts["load", "accepted"] == len(plain.flat_rows(data))
     assert not spark.streams.active
+    shared = read_dead_letters(spark.read.parquet((folder / streams.ERROR_LOG).uri))
+    assert_rows(shared, rows_of(stages.dead_letter_log(spark, data.path)))
 
 
 def test_chain_of_streams_gives_the_rows_of_the_single_job(spark, sample):
@@ -181,24 +185,6 @@ def test_one_failing_stream_stops_the_others(spark, folder, tmp_path):
     assert not spark.streams.active
 
 
-def test_bounded_memory_forgets_old_measurements(spark, folder, tmp_path):
-    job = HourlyStatistics(folder, memory=timedelta(hours=1))
-    measured = {"meta_topic": "t", "wigos_id": "s", "result_time": "2024-02-27T00:00:00Z"}
-
-    def counts_after(*arrivals):
-        records = [
-            log_record(hour, measured | {"observed_property": name, "observed_value": 1})
-            | {"logged_at": after(hours=hour)}
-            for name, hour in arrivals
-        ]
-        land(tmp_path, "observation_log", records)
-        job.follow(stream_table(spark, str(tmp_path), "observation_log"))
-        return dict(job.statistics().select("observed_property", "measurements").collect())
-
-    assert counts_after(("old", 0), ("old", 1), ("recent", 9)) == {"old": 1, "recent": 1}
-    assert counts_after(("old", 10), ("recent", 11)) == {"old": 2, "recent": 1}
-
-
 @pytest.mark.parametrize(
     ("job_type", "table", "result", "expected"),
     [
@@ -206,7 +192,6 @@ def test_bounded_memory_forgets_old_measurements(spark, folder, tmp_path):
         (HourlyStatistics, "observation_log", HourlyStatistics.statistics, hourly_statistics),
         (TopicSilences, "raw_messages", TopicSilences.alerts, silences),
         (CacheDelays, "raw_messages", CacheDelays.delays, cache_delays),
-        (CopySessions, "notification_log", CopySessions.sessions, sessions_of),
     ],
 )
 def test_result_does_not_depend_on_the_batches(
@@ -217,6 +202,29 @@ def test_result_does_not_depend_on_the_batches(
     assert_rows(result(job_type(folder)), expected(awkward))
 
 
+def test_a_batch_reads_only_its_own_hours_however_long_the_history(spark, folder, monkeypatch):
+    def sighting(number, hour, source):
+        notice = notification(f"report-{hour}")
+        return raw_message(number, notice, after(hours=hour, minutes=30), f"{source}/a")
+
+    def read_and_note(ledger, slots, before):
+        earlier = read(ledger, slots, before)
+        files_read.append(len(earlier.inputFiles()))
+        return earlier
+
+    # Each batch announces a report, and brings the mirror's copy of one from five hours before.
+    batches = [[sighting(n, n, "origin"), sighting(100 + n, n - 5, "cache")] for n in range(20)]
+    at_once, job = CacheDelays(folder / "at_once"), CacheDelays(folder / "in_batches")
+    at_once.process(frame(spark, "raw_messages", chain(*batches)), 0)
+    read, files_read = Ledger.read, []
+    monkeypatch.setattr(Ledger, "read", read_and_note)
+    for batch, rows in enumerate(batches):
+        job.process(frame(spark, "raw_messages", rows), batch)
+    assert files_read == [0] * 5 + [1] * 15
+    assert_rows(job.delays(), rows_of(at_once.delays()))
+    assert job.delays().where("cache_copies = 1").count() == 15
+
+
 def test_content_health_counts_nothing_twice(spark, folder, awkward, pieces):
     job = ContentHealth(folder, recorded_mirrors(spark, awkward.path))
     for stream in pieces("pending_log"):
@@ -236,6 +244,23 @@ def test_feed_amends_polls_that_get_late_copies(spark, folder, awkward, pieces):
     assert_rows(job.dead_letters().where("stage != 'flatten'").select("message_id"), rejected)
 
 
+def test_feed_stores_a_survivor_again_only_if_it_changes(spark, folder, awkward):
+    job = FeedStream(folder, feed_settings(spark, awkward.path))
+
+    def stored_after(batch, second):
+        copy = raw_message(second, notification(), after(seconds=second))
+        job.process(frame(spark, "raw_messages", [copy]), batch)
+        files = spark.read.orc(f"{folder.uri}/output/*/observations")
+        return sorted(row.message_id for row in files.collect())
+
+    assert stored_after(0, second=5) == stored_after(1, second=7) == [5]
+    assert stored_after(2, second=1) == [1, 5]
+    job.compact()
+    for rows in job.observations(), spark.read.orc(job.compacted.folder.uri):
+        assert [row.message_id for row in rows.collect()] == [1]
+    assert dict(job.counters().collect())["duplicate_messages_total"] == 2
+
+
 def test_loading_takes_offsets_in_any_order(spark, folder, awkward, pieces):
     warehouse = Warehouse(folder)
     warehouse.set_marks(read_table(spark, awkward.path, "load_offsets"))
@@ -265,23 +290,37 @@ def test_alert_opens_during_a_silence_and_a_late_message_removes_it(spark, folde
     assert alerts_after(2, ("a", 5)) == []
 
 
-def test_each_session_reaches_the_survivor_log_once(spark, folder):
+def links_in(survivor):
+    return json.loads(survivor.record_json)["_meta"]["cache_links"]
+
+
+def test_survivors_equal_the_sessions_after_restarts(spark, folder, awkward, pieces, tmp_path):
+    for _ in pieces("notification_log"):
+        sessions = streams.stream_dedup_sessions(spark, str(tmp_path), output=folder.uri)
+    expected, job = sessions_of(awkward), CopySessions(folder)
+    assert_rows(sessions, expected)
+    wanted = sorted((*plain.position(row), row["data_id"], row["cache_links"]) for row in expected)
+    with_open = job.survivors().collect()
+    job.finish()
+    for survivors in with_open, job.survivors(closed_only=True).collect():
+        found = ((*plain.position(row), row.record_key, links_in(row)) for row in survivors)
+        assert sorted(found) == wanted
+
+
+def test_a_late_copy_supersedes_the_survivors_that_it_touches(spark, folder):
     job = CopySessions(folder)
 
     def survivors_after(batch, *copies):
         rows = [
-            log_record(minute, notification(key, links=[f"link-{minute}"]), after(minutes=minute))
+            log_record(minute, notification(key, links=[str(minute)]), after(minutes=minute))
             for key, minute in copies
         ]
         job.process(frame(spark, "notification_log", rows), batch)
-        return sorted(row.koffset for row in job.survivors().collect())
+        return {row.koffset: links_in(row) for row in job.survivors(closed_only=True).collect()}
 
-    assert survivors_after(0, ("a", 10)) == []
-    assert survivors_after(1, ("a", 0), ("b", 200)) == [0]
-    assert survivors_after(2, ("a", 20), ("a", 31)) == [0, 31]
+    assert survivors_after(0, ("a", 50)) == {}
+    assert survivors_after(1, ("a", 48), ("a", 65), ("b", 300)) == {48: ["48", "50"], 65: ["65"]}
+    assert survivors_after(2, ("a", 58)) == {48: ["48", "50", "58", "65"]}
     job.finish()
     job.finish()
-    logged = {row.koffset: row for row in job.survivors().collect()}
-    assert job.survivors().count() == job.sessions().count() == 3
-    assert logged[200].record_key == "b"
-    assert json.loads(logged[0].record_json)["_meta"]["cache_links"] == ["link-0", "link-10"]
+    assert job.survivors(closed_only=True).count() == job.sessions().count() == 2
