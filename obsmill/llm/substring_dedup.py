@@ -45,7 +45,8 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     Earlier means in a document with a smaller id, or earlier in the same one, so the first
     occurrence stays. Passages compare byte for byte, and are whole words between ASCII white
-    space. One is found through the chunks inside it, which fifty words all but surely have.
+    space. One is found through the chunks inside it, which fifty words all but surely have. Of
+    a text that only stutters a few words, the first two chunks may stay.
 
     One row per document: `doc_id`, the remaining `text`, `removed_spans` in bytes of the original,
     and their total `n_removed_bytes`. Null and empty texts stay as they are. Rows that share an id

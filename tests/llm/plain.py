@@ -100,15 +100,15 @@ def nearest(vectors, queries, k):
             yield {"query_id": query_id, "rank": rank, "vec_id": vec_id, "score": score}
 
 
-def repeated_words(rows, size):
+def repeated_words(rows, size, other_documents_only=False):
     """For each id, the places of its words that lie in `size` words which stand earlier too."""
-    seen, repeated = set(), defaultdict(set)
+    first_place, repeated = {}, defaultdict(set)
     for doc_id, text in sorted(rows):
         data = (text or "").encode()
         spans = [match.span() for match in re.finditer(rb"\S+", data)]
         for first in range(len(spans) - size + 1):
             passage = data[spans[first][0] : spans[first + size - 1][1]]
-            if passage in seen:
+            place = doc_id, 0 if other_documents_only else first
+            if first_place.setdefault(passage, place) != place:
                 repeated[doc_id].update(spans[first : first + size])
-            seen.add(passage)
     return repeated

@@ -26,7 +26,8 @@ def test_repeated_keys_are_refused():
 @pytest.mark.parametrize("max_broadcast_lines", [line_dedup.MAX_BROADCAST_LINES, 0])
 def test_lines_go_alike_wherever_the_index_is_probed(spark, monkeypatch, max_broadcast_lines):
     monkeypatch.setattr(line_dedup, "PROBES_PER_TASK", 10)
-    forty, thirty_nine, in_four = "é" * 40, "é" * 39, "This line stands in four documents and no more."
+    forty, thirty_nine = "é" * 40, "é" * 39
+    in_four = "This line stands in four documents and no more."
     rows = [
         *enumerate(ODD_TEXTS, 100),
         *((at, f"{forty}\n{prose(at, 20)}\n{thirty_nine}\n\n{forty}") for at in range(5)),

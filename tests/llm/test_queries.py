@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from obsmill.llm import queries
+from obsmill.llm.__main__ import JOBS
 from obsmill.llm.license_texts import PHRASES
 from obsmill.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tests.llm import plain
@@ -15,18 +16,6 @@ from tests.llm.corpus import write_odd_tables
 from tests.support.tables import assert_rows, rows_of
 
 STATEMENTS = sorted(Path(queries.__file__).with_name("sql").glob("*.sql"))
-JOBS = (
-    queries.bpe_round_trip,
-    queries.benchmark_contamination,
-    queries.simhash_groups,
-    queries.license_labels,
-    queries.repeated_lines,
-    queries.packed_token_files,
-    queries.toxicity_scores,
-    queries.repeated_passages,
-    queries.nearest_embeddings,
-    queries.token_totals,
-)
 
 
 def texts_of(corpus):
@@ -119,11 +108,11 @@ def test_toxicity_is_predicted_on_held_out_documents(spark, corpus):
 
 def test_repeated_passages_go_and_nothing_else(spark, corpus):
     texts = texts_of(corpus)
+    copied = plain.repeated_words(texts.items(), 50, other_documents_only=True)
     # A passage may start or end with a word that is only part of a word in its source.
     must_go, may_go = (plain.repeated_words(texts.items(), size) for size in (50, 48))
     rows = rows_of(queries.repeated_passages(spark, corpus.path))
     assert len(rows) == len(texts)
-    missed = 0
     for row in rows:
         spans = [(span["start"], span["end"]) for span in row["removed_spans"]]
         original = (texts[row["doc_id"]] or "").encode()
@@ -133,8 +122,7 @@ def test_repeated_passages_go_and_nothing_else(spark, corpus):
         assert bool(must_go[row["doc_id"]]) <= bool(spans) <= bool(may_go[row["doc_id"]])
         words_cut = sum(len(original[start:end].split()) for start, end in spans)
         assert words_cut <= sum(start in cut for start, _ in may_go[row["doc_id"]]) + 2 * len(spans)
-        missed += sum(start not in cut for start, _ in must_go[row["doc_id"]])
-    assert missed <= 0.001 * sum(map(len, must_go.values()))
+        assert all(start in cut for start, _ in copied[row["doc_id"]])
 
 
 def test_token_totals_equal_direct_counts(spark, corpus, byte_tokenizer, word_tokenizer):
