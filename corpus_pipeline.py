@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsmill.cli import main
 from obsmill.llm import queries
 from obsmill.llm.decontamination import find_contamination
 from obsmill.llm.line_dedup import drop_repeated_lines
@@ -68,3 +69,7 @@ def _with_text(docs: DataFrame, new_text: str) -> DataFrame:
     n_chars = F.when(changed, F.length(new_text)).otherwise(F.col("n_chars"))
     revised = docs.withColumns({"text": F.col(new_text), "n_chars": n_chars})
     return revised.select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
