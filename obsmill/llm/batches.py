@@ -33,6 +33,19 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
 
 
+def row_key() -> list[Column]:
+    """`doc_id` and `text_hash`, which name a text even where ids are null or repeated."""
+    return [doc_id(), F.xxhash64(text_bytes()).alias("text_hash")]
+
+
+def with_notes(docs: DataFrame, notes: DataFrame) -> DataFrame:
+    """Add the other columns of `notes`, which has at most one row per `row_key`; else nulls."""
+    same_id = docs["doc_id"].eqNullSafe(notes["doc_id"])
+    same = same_id & (F.xxhash64(text_bytes()) == notes["text_hash"])
+    joined = docs.drop(*notes.drop("doc_id", "text_hash").columns).join(notes, same, "left")
+    return joined.drop(notes["doc_id"], notes["text_hash"])
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size with its code. A worker keeps it from task to task."""
     return spark.sparkContext.broadcast(_WithCode(value))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.llm.automaton import SuffixAutomaton
-from obsmill.llm.batches import annotate, share, text_bytes
+from obsmill.llm.batches import annotate, row_key, share, text_bytes, with_notes
 from obsmill.llm.spans import SPANS, merge_spans, without_spans
 from obsmill.llm.words import split_words
 from obsmill.session import ship_with_tasks
@@ -29,6 +30,7 @@ _FIELDS = (
     f"n_words long, n_hit long, longest_match long, hit_spans {SPANS}, item_ids array<string>, "
     "clean_text binary"
 )
+_HITS = {"longest_match": "long", "hit_spans": SPANS, "item_ids": "array<string>"}
 
 
 def find_contamination(
@@ -54,30 +56,28 @@ def find_contamination(
     listed, and repeated items count once. Each document is judged by its own text, so its id may
     be null or repeated.
 
-    The documents aren't shuffled. The benchmark is measured first, and dealt into as many
-    automata of about `bytes_per_automaton` as it needs; each takes one pass over the documents.
+    The benchmark is measured first, and dealt into as many automata of about `bytes_per_automaton`
+    as it needs. Each takes one pass over the documents. With one, nothing is shuffled; with more,
+    the last pass is joined with the hits of the others.
     """
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 1
     passes = math.ceil(size / bytes_per_automaton)
-    so_far = {
-        "longest_match": F.lit(0).cast("long"),
-        "hit_spans": F.array().cast(SPANS),
-        "item_ids": F.array().cast("array<string>"),
-    }
-    docs = docs.withColumns(so_far)
-    for number in range(passes):
+
+    def scan(rows: DataFrame, number: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         matcher = share(docs.sparkSession, _Matcher(part.toArrow(), window))
-
-        def describe(*columns, matcher=matcher):
-            return matcher.value.describe(*columns)
-
-        docs = materialize(docs.drop("clean_text"), "hits") if number else docs
-        docs = annotate(docs, _FIELDS, describe, *map(F.col, so_far))
+        return annotate(rows, _FIELDS, lambda *so_far: matcher.value(*so_far), *map(F.col, _HITS))
+
+    docs = docs.withColumns({name: F.lit(None).cast(kind) for name, kind in _HITS.items()})
+    hits = (scan(docs, number).where("n_hit > 0") for number in range(1, passes))
+    if stored := [materialize(each.select(*row_key(), *_HITS), "hits") for each in hits]:
+        by_text = reduce(DataFrame.union, stored).distinct().groupBy("doc_id", "text_hash")
+        lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "item_ids"))
+        docs = with_notes(docs, by_text.agg(F.max("longest_match").alias("longest_match"), *lists))
     hit, words = F.col("n_hit"), F.col("n_words")
     covered = hit * max_coverage.denominator >= words * max_coverage.numerator
-    return docs.withColumns(
+    return scan(docs, 0).withColumns(
         {
             "clean_text": F.coalesce(F.col("clean_text").cast("string"), "text"),
             "contaminated": (hit > 0) & covered,
@@ -97,11 +97,11 @@ class _Matcher:
         self._endings = self._automaton.endings(self._items)
         self._shortest = min((length for _, length in self._items), default=window)
 
-    def describe(self, texts: pa.Array, longest: pa.Array, spans: pa.Array, items: pa.Array):
+    def __call__(self, texts: pa.Array, longest: pa.Array, spans: pa.Array, items: pa.Array):
         """Add these items' hits to those of earlier passes."""
         words = split_words(texts)
-        longest, items = longest.to_pylist(), items.to_pylist()
-        spans = [[(span["start"], span["end"]) for span in own] for own in spans.to_pylist()]
+        longest, items = longest.fill_null(0).to_pylist(), [own or [] for own in items.to_pylist()]
+        spans = [[(span["start"], span["end"]) for span in own or ()] for own in spans.to_pylist()]
         for text, matches in self._automaton.scan(words, self._shortest):
             found = set()
             for end, state, matched in matches:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.llm.batches import (
@@ -26,9 +26,11 @@ from obsmill.llm.batches import (
     doc_id,
     list_bounds,
     owners_of,
+    row_key,
     share,
     slices,
     text_bytes,
+    with_notes,
 )
 from obsmill.llm.perfect_hash import PerfectHash
 from obsmill.session import ship_with_tasks
@@ -72,8 +74,7 @@ def drop_repeated_lines(
     """
     if min_documents < 2:
         raise ValueError("a repeated line is in at least two documents")
-    text = text_bytes()
-    texts = docs.select(doc_id(), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    texts = docs.select(*row_key(), text_bytes().alias("text"))
     hashes = texts.mapInArrow(partial(_hash_lines, min_length), _HASHES)
     repeated = (
         hashes.groupBy("high", "low")
@@ -89,7 +90,10 @@ def drop_repeated_lines(
         decide, argument = _probe_in_place(index, shards, min_documents), doc_id()
     else:
         dropped = _probe_at_shards(index, hashes.withColumn("shard", shard), min_documents)
-        docs, decide, argument = _with_dropped(docs, dropped), _listed_lines, F.col("n_dropped")
+        # Until they are counted, `n_dropped` holds the numbers of the lines.
+        numbers = F.collect_set("line_no").alias("n_dropped")
+        docs = with_notes(docs, dropped.groupBy("doc_id", "text_hash").agg(numbers))
+        decide, argument = _listed_lines, F.col("n_dropped")
     cut = annotate(docs, _FIELDS, partial(_cut_lines, min_length, decide), argument)
     return cut.withColumn("kept_text", F.coalesce(F.col("kept_text").cast("string"), "text"))
 
@@ -197,20 +201,11 @@ def _probe_at_shards(index: DataFrame, probes: DataFrame, min_documents: int) ->
     load = materialize(load, "shard_load")
     dealt = probes.join(load, "shard").withColumn("copy", F.pmod(F.xxhash64("turn"), "copies"))
     each_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
-    copies = index.join(load.select(F.col("shard").alias("shard"), each_copy), "shard")
+    copies = index.join(load.select("shard", each_copy), "shard")
     paired = dealt.groupBy("shard", "copy").cogroup(copies.groupBy("shard", "copy"))
     return paired.applyInArrow(answer, "doc_id long, text_hash long, line_no int")
 
 
-def _with_dropped(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Put the numbers of each document's dropped lines in `n_dropped`, until they are counted."""
-    listed = dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("n_dropped"))
-    same: Column = docs["doc_id"].eqNullSafe(listed["doc_id"])
-    same &= F.xxhash64(text_bytes()) == listed["text_hash"]
-    joined = docs.drop("n_dropped").join(listed, same, "left")
-    return joined.drop(listed["doc_id"], listed["text_hash"])
-
-
 def _listed_lines(lines: _Lines, numbers: pa.ListArray) -> np.ndarray:
     counts = pc.list_value_length(numbers).fill_null(0).to_numpy()
     return np.repeat(lines.bounds[:-1], counts) + numbers.flatten().to_numpy()
