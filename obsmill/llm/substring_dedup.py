@@ -56,7 +56,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     texts = docs.select(doc_id(), F.col("text").cast("string"))
     named = texts.where("doc_id IS NOT NULL").select("doc_id", text_bytes().alias("text"))
     runs = _with_surroundings(_repeated_runs(named), texts)
-    listed = runs.groupBy("run_doc").agg(F.collect_list("run").alias("runs"))
+    listed = runs.groupBy("run_doc").agg(F.collect_set("run").alias("runs"))
     joined = texts.join(listed, F.col("doc_id").eqNullSafe(F.col("run_doc")), "left")
     fields = f"kept binary, removed_spans {SPANS}, n_removed_bytes long"
     cut = annotate(joined, fields, partial(_cut_passages, min_words), F.col("runs"))
@@ -92,6 +92,7 @@ def chunk_bounds(text: bytes) -> list[int]:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per chunk. Its `span` holds its start in the upper 32 bits and its end in the lower."""
     for batch in batches:
         for rows in slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             counts, starts, ends, digests = [], [], [], []
@@ -128,6 +129,8 @@ def _repeated_runs(texts: DataFrame) -> DataFrame:
             "first.doc_id AS source",
             "shiftright(first.span, 32) - shiftright(span, 32) AS shift",
         )
+        # However often a row is repeated, the window below then sees no more than one text.
+        .distinct()
     )
     aligned = ["run_doc", "source", "shift"]
     in_order = Window.partitionBy(*aligned).orderBy("start")
@@ -141,13 +144,13 @@ def _repeated_runs(texts: DataFrame) -> DataFrame:
 
 
 def _with_surroundings(runs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Give each run a hash of its source's bytes, and the bytes on both sides of them."""
+    """Give each run a digest of its source's bytes, and the bytes on both sides of them."""
     text, first, last = text_bytes(), F.expr("start + shift"), F.expr("end + shift")
     reach_back = F.least(first, F.lit(REACH_BYTES))
     run = F.struct(
         "start",
         "end",
-        F.xxhash64(F.substring(text, first + 1, last - first)).alias("hash"),
+        F.xxhash64(F.substring(text, first + 1, last - first)).alias("digest"),
         F.substring(text, first - reach_back + 1, reach_back).alias("before"),
         F.substring(text, last + 1, REACH_BYTES).alias("after"),
     )
@@ -168,10 +171,10 @@ def _cut_passages(min_words: int, texts: pa.Array, runs: pa.Array):
 
 
 def _passage(
-    text: bytes, start: int, end: int, hash: int, before: bytes, after: bytes
+    text: bytes, start: int, end: int, digest: int, before: bytes, after: bytes
 ) -> Span | None:
     """The whole words around a run that equal its source, unless the run itself differs."""
-    if xxhash.xxh64_intdigest(text[start:end], _SPARK_SEED) != hash % (1 << 64):
+    if xxhash.xxh64_intdigest(text[start:end], _SPARK_SEED) != digest % (1 << 64):
         return None
     own_before = text[max(start - REACH_BYTES, 0) : start]
     start -= len(os.path.commonprefix([own_before[::-1], before[::-1]]))

@@ -54,9 +54,9 @@ class BlockMaxIndex:
 
     def __init__(self, vectors: DataFrame, vectors_per_segment: int = VECTORS_PER_SEGMENT):
         vectors = materialize(vectors.select("vec_id", "weights").distinct(), "vectors")
-        self.segments = max(math.ceil(vectors.count() / vectors_per_segment), 1)
+        wanted = max(math.ceil(vectors.count() / vectors_per_segment), 1)
         order = F.col("vec_id"), F.xxhash64("weights")
-        in_order = vectors.repartitionByRange(self.segments, *order).sortWithinPartitions(*order)
+        in_order = vectors.repartitionByRange(wanted, *order).sortWithinPartitions(*order)
         self.blocks = materialize(in_order.mapInArrow(_build_blocks, _BLOCK), "vector_blocks")
         self.segments = (self.blocks.agg(F.max("segment")).first()[0] or 0) + 1
 
