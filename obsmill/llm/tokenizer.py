@@ -37,7 +37,7 @@ _STOP_BYTES = byte_set(_STOPS.encode())
 _LETTER_BYTES = byte_set(string.ascii_letters.encode())
 # The last byte but one of each white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = byte_set([0x80, 0x81, 0x9A, 0xC2])
-_PROBE = "It's  a probe,\n\nof 12 words.\tÉté  ends; (here)! "
+_PROBE = "It's  a probe,\n\nof 12 words.\tÉté\u00a0 ends; (here)! "
 
 
 class Tokenizer:

@@ -31,8 +31,8 @@ ODD_TEXTS = (
     "Two words",
     "!!! ... ???",
     "It's 12,345.67 -- isn't it?\r\n\tTabs\x0band\x0cfeeds \x00 \x1c end ",
-    "ÉCOLE école ΟΔΟΣ İstanbul ǅ ß ﬁ ́alone. Ⅷ ½",
-    "no  break  em　\nwide\u0085 next  line​ zero᠎ x",
+    "ÉCOLE e\u0301cole ΟΔΟΣ İstanbul ǅ ß ﬁ \u0301alone. Ⅷ ½",
+    "no\u00a0 break\u2003 em\u3000\nwide\u0085 next\u2028 line\u200b zero\u180e x",
     "日本語のテキスト、句読点。 😀👍🏽 \U000e0041",
     "a<|endoftext|>b\n\n<|endoftext|> <|startoftext|>. <|ENDOFTEXT|>",
     "x" * 30_000,

@@ -13,7 +13,7 @@ from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.tables import assert_rows, rows_of
 
-PIECES = [*"aZé1'.,!<_ \n\t\r\x0b\x1c\x85\xa0́ 　日", "'s", "<|endoftext|>"]
+PIECES = [*"aZé1'.,!<_ \n\t\r\x0b\x1c\x85\xa0\u0301\u2003\u3000日", "'s", "<|endoftext|>"]
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
 
 
