@@ -17,7 +17,7 @@ from obsmill.schemas import FLAT_OBSERVATION, LOG_RECORD, POSITION
 from obsmill.sources.descriptors import DescriptorTables
 from obsmill.sources.folders import materialize
 from obsmill.sources.http_mirrors import HttpMirrors
-from obsmill.sources.logs import ACCEPTED, FolderSink, read_dead_letters, rejected_records
+from obsmill.sources.logs import FolderSink, read_dead_letters, rejected_records
 from obsmill.sources.stored import BatchTable
 from obsmill.sources.tables import read_for_parsing
 
