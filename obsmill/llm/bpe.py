@@ -31,6 +31,7 @@ from obsmill.llm.batches import (
     whole_runs,
 )
 from obsmill.llm.tokenizer import Tokenizer, words_of
+from obsmill.llm.words import cut_bytes, flat_bytes
 from obsmill.session import defaults, ship_with_tasks, shuffle_partitions
 from obsmill.sources.folders import materialize, materialize_bucketed
 
@@ -41,7 +42,7 @@ WORDS_PER_SLICE = 1 << 18
 
 _BLOCK = (
     "block long, doc_ids array<long>, word_counts array<int>, positions binary, ranks binary, "
-    "shards array<struct<shard: int, words: array<string>>>"
+    "shards array<struct<shard: int, letters: binary, ends: array<int>>>"
 )
 # A block is a row of several megabytes, so Parquet must check its buffers after each.
 _LARGE_ROWS = {
@@ -94,7 +95,9 @@ def _ids_of_words(blocks: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     wanted = (
         blocks.select("block", F.inline("shards"))
         .repartition(shuffle_partitions(spark), "shard")
-        .select("block", "shard", F.posexplode("words").alias("slot", "word"))
+        .select("*", F.posexplode("ends").alias("slot", "end"))
+        .withColumn("start", F.expr("if(slot = 0, 0, ends[slot - 1])"))
+        .selectExpr("block", "shard", "slot", "substring(letters, start + 1, end - start) AS word")
     )
     word_table = (
         wanted.groupBy("shard", "word")
@@ -128,20 +131,28 @@ def _gather_blocks(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         shard = np.fromiter(map(zlib.crc32, raw), np.int64) % shards
         listed = np.argsort(shard, kind="stable")
         used, sizes = np.unique(shard.astype(np.int32), return_counts=True)
-        by_shard = [used, as_lists(bounds_of(sizes), distinct.take(listed))]
+        by_shard = _in_shards(used, sizes, distinct.take(listed))
         row = {
             "block": [block],
             "doc_ids": as_lists([0, len(batch)], batch["doc_id"]),
             "word_counts": as_lists([0, len(batch)], pc.list_value_length(batch["words"])),
             "positions": [_pack(rank[codes])],
             "ranks": [_pack(rank[listed])],
-            "shards": as_lists(
-                [0, len(used)], pa.StructArray.from_arrays(by_shard, ["shard", "words"])
-            ),
+            "shards": as_lists([0, len(used)], by_shard),
         }
         yield pa.record_batch(row)
 
 
+def _in_shards(shards: np.ndarray, sizes: np.ndarray, words: pa.Array) -> pa.StructArray:
+    """Each shard's words as one run of `letters`, which is half the size of an array of them."""
+    letters, ends = flat_bytes(words)
+    bounds = bounds_of(sizes)
+    own_ends = (ends[1:] - np.repeat(ends[bounds[:-1]], sizes)).astype(np.int32)
+    runs = cut_bytes(letters, ends[bounds]).cast(pa.binary())
+    columns = [shards, runs, as_lists(bounds, own_ends)]
+    return pa.StructArray.from_arrays(columns, ["shard", "letters", "ends"])
+
+
 def _pack_words(groups: pa.Array) -> pa.Array:
     """The ids of each group of words in slot order: every id plus one, and 0 after each word."""
     packed = []
