@@ -79,9 +79,14 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     table, separator = tokenizer.pieces()
     pieces = F.broadcast(encoded.sparkSession.createDataFrame(table))
-    numbered = encoded.select(doc_id(), "ids", F.monotonically_increasing_id().alias("row"))
-    each_id = F.explode_outer(F.col("ids").cast("array<int>")).alias("id")
-    spelled = numbered.select("row", "doc_id", each_id).join(pieces, "id", "left")
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
+    # A document asks for each of its ids once, and its own ids travel on the first such row.
+    spelled = (
+        encoded.select(doc_id(), ids, F.monotonically_increasing_id().alias("row"))
+        .select("*", F.posexplode_outer(F.array_distinct("ids")).alias("turn", "id"))
+        .join(pieces, "id", "left")
+        .selectExpr("row", "id", "piece", "if(turn > 0, NULL, struct(doc_id, ids)) AS document")
+    )
     schema = "doc_id long, ids array<int>, text binary"
     texts = spelled.mapInArrow(partial(_join_pieces, separator), schema)
     return texts.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
@@ -183,16 +188,18 @@ def _ids_by_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _join_pieces(separator: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put texts together from their pieces, which a broadcast join leaves in order."""
-    for rows, bounds in whole_runs(batches, "row"):
-        known = rows["piece"].is_valid()
-        kept = bounds_of(known.to_numpy(zero_copy_only=False))[bounds]
-        pieces = as_lists(kept, rows["piece"].drop_null())
+    """Put texts together from their pieces, which a broadcast join leaves side by side."""
+    for rows, _ in whole_runs(batches, "row"):
+        doc_ids, ids = rows["document"].drop_null().flatten()
+        pieces = rows["piece"].take(pc.index_in(ids.flatten(), rows["id"]))
+        known = pieces.is_valid()
+        kept = bounds_of(known.to_numpy(zero_copy_only=False))[list_bounds(ids)]
+        spelled = as_lists(kept, pieces.drop_null())
         yield pa.record_batch(
             {
-                "doc_id": rows["doc_id"].take(bounds[:-1]),
-                "ids": as_lists(kept, rows["id"].filter(known)),
-                "text": pc.binary_join(pieces, pa.scalar(separator, rows["piece"].type)),
+                "doc_id": doc_ids,
+                "ids": as_lists(kept, ids.flatten().filter(known)),
+                "text": pc.binary_join(spelled, pa.scalar(separator, pieces.type)),
             }
         )
 
