@@ -126,10 +126,12 @@ def token_totals(spark: SparkSession, data_dir: str, *, output: str | None = Non
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """The token `ids` of documents, with digests of them and of the text that they decode to."""
     tokenizer = Tokenizer(WORD_TOKENIZER)
+    # The JSON writer spells numbers much faster than a cast of each.
+    decimals = F.expr("replace(btrim(to_json(ids), '[]'), ',', ' ')")
     return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decimals, 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
         "ids",
     )
