@@ -11,8 +11,8 @@ import hashlib
 import json
 import os
 import string
+from array import array
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,13 +21,14 @@ import tokenizers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from obsmill.llm.batches import as_lists, bounds_of, merge_lists
+from obsmill.llm.batches import as_lists, merge_lists
 from obsmill.llm.words import WordCache, byte_set, cut_bytes, flat_bytes
 from obsmill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-WORDS_PER_CALL = 2048
+# Few enough for the library's results to stay in the processor's cache.
+WORDS_PER_CALL = 128
 
 _STOPS = ".,;:!?"
 _WHITE = r"\s\p{Z}\x85"
@@ -85,16 +86,14 @@ class Tokenizer:
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word, straight from the library."""
-        raw = words.cast(pa.large_binary())
-        parts = [pa.array([], pa.list_(pa.int32()))]
+        raw = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        ids, ends = array("i"), [0]
         for start in range(0, len(raw), WORDS_PER_CALL):
-            some = raw[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-            texts = [word.decode(errors="replace") for word in some]
-            encoded = self._library.encode_batch_fast(texts, add_special_tokens=False)
-            ids = [each.ids for each in encoded]
-            flat = np.fromiter(chain.from_iterable(ids), np.int32)
-            parts.append(as_lists(bounds_of(list(map(len, ids))), flat))
-        return pa.concat_arrays(parts)
+            texts = [word.decode(errors="replace") for word in raw[start : start + WORDS_PER_CALL]]
+            for encoded in self._library.encode_batch_fast(texts, add_special_tokens=False):
+                ids.fromlist(encoded.ids)
+                ends.append(len(ids))
+        return as_lists(ends, np.frombuffer(ids, np.int32))
 
     def pieces(self) -> tuple[pa.Table, bytes]:
         """The bytes that each `id` decodes to, as `piece`, and what stands between two pieces."""

@@ -69,7 +69,10 @@ def split_words(texts: pa.Array) -> Words:
 
 
 class WordCache:
-    """Applies `compute` only to words that it hasn't met. Once full, it starts afresh."""
+    """Applies `compute` only to words that it hasn't met.
+
+    Once full it forgets its newer half, because frequent words are met early.
+    """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array]):
         self._compute = compute
@@ -87,6 +90,11 @@ class WordCache:
         new_words = coded.dictionary.take(unknown)
         values = pa.concat_arrays([self._values, self._compute(new_words)])
         known = pa.concat_arrays([self._words, new_words])
-        full = len(known) > CACHED_WORDS or known.nbytes + values.nbytes > CACHED_BYTES
-        self._words, self._values = (known[:0], values[:0]) if full else (known, values)
+        self._words, self._values = known, values
+        while len(self._words) > CACHED_WORDS or self._bytes() > CACHED_BYTES:
+            half = len(self._words) // 2
+            self._words, self._values = known[:half], values[:half]
         return values.take(slots).take(coded.indices)
+
+    def _bytes(self) -> int:
+        return self._words.nbytes + self._values.nbytes

@@ -73,7 +73,7 @@ def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
         Tokenizer(str(tmp_path / "joining.json"))
 
 
-def test_a_full_word_cache_starts_afresh(monkeypatch):
+def test_a_full_word_cache_forgets_its_newer_half(monkeypatch):
     monkeypatch.setattr(words, "CACHED_WORDS", 3)
     computed = []
 
@@ -82,6 +82,6 @@ def test_a_full_word_cache_starts_afresh(monkeypatch):
         return new
 
     cache = words.WordCache(echo)
-    for batch in ([b"a", b"b", b"a"], [b"b", b"c", b"d"], [b"a"]):
+    for batch in ([b"a", b"b", b"a"], [b"b", b"c", b"d"], [b"a", b"d"]):
         assert cache(pa.array(batch)).to_pylist() == batch
-    assert computed == [b"a", b"b", b"c", b"d", b"a"]
+    assert computed == [b"a", b"b", b"c", b"d", b"d"]
