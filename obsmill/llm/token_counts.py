@@ -58,7 +58,13 @@ class TokenRollup:
         touched = upserts.select(doc_id())
         if deletes is not None:
             touched = touched.union(deletes.select(doc_id()))
-        self._commit(batch, upserts, lambda deltas: _matching(deltas, touched.distinct(), "semi"))
+
+        def affected(deltas: DataFrame) -> DataFrame:
+            # As literals, the bounds let the scan skip the batches that hold other ids.
+            near = F.col("doc_id").between(*touched.agg(F.min("doc_id"), F.max("doc_id")).first())
+            return _matching(deltas.where(near | F.isnull("doc_id")), touched.distinct(), "semi")
+
+        self._commit(batch, upserts, affected)
 
     def synchronize(self, batch: int, docs: DataFrame) -> None:
         """Commit the inserts, deletes and revisions that lead to exactly these documents."""
