@@ -22,8 +22,9 @@ def test_search_equals_brute_force_under_many_ties(spark, per_segment, per_group
     assert_rows(found, list(plain.nearest(vectors, vectors[::25], 7)))
 
 
-def test_few_short_and_huge_vectors(spark):
-    vectors = [(1, [2**62, 1]), (2, [-(2**62)]), (3, []), (4, [1, 1, 9]), (5, [2**40, -3])]
+@pytest.mark.parametrize("large", [2**11 + 1, 2**28 + 1, 2**62])
+def test_few_short_and_huge_vectors(spark, large):
+    vectors = [(1, [large, 1]), (2, [-large]), (3, []), (4, [1, 1, 9]), (5, [large - 2, -3])]
     found = BlockMaxIndex(frame(spark, vectors)).search(frame(spark, vectors), 9)
     assert_rows(found, list(plain.nearest(vectors, vectors, 9)))
 
