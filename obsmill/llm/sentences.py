@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from obsmill.llm.batches import bounds_of, owners_of, ranges
+from obsmill.llm.batches import bounds_of, owners_of
 from obsmill.llm.string_kernel import SYMBOL_BITS, Strings
 from obsmill.llm.words import byte_set, cut_bytes, flat_bytes
 from obsmill.session import ship_with_tasks
@@ -81,8 +81,7 @@ class Alphabet:
         word = owners_of(bounds)
         skipped = (np.arange(len(word)) - bounds[word]) * stride
         sizes = np.minimum(lengths[word] - skipped, WINDOW)
-        places = ranges(edges[word] + skipped, sizes)
-        return Strings(symbol[points][places], bounds_of(sizes)), bounds
+        return Strings.cut_from(symbol[points], edges[word] + skipped, sizes), bounds
 
 
 def _code_points(words: pa.Array) -> np.ndarray:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from obsmill.llm.batches import bounds_of, ranges
+from obsmill.llm.batches import bounds_of, ranges, slices
 from obsmill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,13 +32,17 @@ class Strings(NamedTuple):
     symbols: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def cut_from(cls, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Strings:
+        parts = (symbols[ranges(starts[at], lengths[at])] for at in slices(lengths, CELLS_PER_STEP))
+        return cls(np.concatenate([symbols[:0], *parts]), bounds_of(lengths))
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.bounds)
 
     def take(self, chosen: np.ndarray) -> Strings:
-        lengths = self.lengths[chosen]
-        return Strings(self.symbols[ranges(self.bounds[chosen], lengths)], bounds_of(lengths))
+        return self.cut_from(self.symbols, self.bounds[chosen], self.lengths[chosen])
 
 
 class KernelMachine:

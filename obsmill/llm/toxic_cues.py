@@ -7,6 +7,8 @@ occur in the fewest clean ones. They only start the training, and play no part i
 
 from __future__ import annotations
 
+from itertools import compress
+
 import numpy as np
 
 from obsmill.llm.batches import owners_of, ranges
@@ -21,24 +23,25 @@ MIN_GAIN = 0.2
 CHANCE_PENALTY = 2.0
 
 
-def suspect_strings(
-    strings: Strings, held: np.ndarray, holder: np.ndarray, toxic: np.ndarray
-) -> np.ndarray:
-    """Whether each string holds a cue, given that document `holder[i]` has string `held[i]`.
+def suspect_strings(strings: Strings, held: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Whether each string holds a cue, given the distinct strings `held` by each document.
 
     Every suspect string in a toxic document halves what is left to explain of it. So a frequent
     insult is chosen even beside others, and the rare words of a much copied document are not.
     """
-    in_toxic = toxic[holder]
     suspect = np.zeros(len(strings.lengths), bool)
-    if in_toxic.all() or not in_toxic.any():
+    of_toxic, of_clean = (
+        np.concatenate([np.empty(0, np.int32), *compress(held, label)]) for label in (toxic, ~toxic)
+    )
+    if not len(of_toxic) or not len(of_clean):
         return suspect
-    share = in_toxic.mean()
-    toxic_count = np.bincount(held[in_toxic], minlength=len(suspect))
-    clean_count = np.bincount(held[~in_toxic], minlength=len(suspect))
+    share = len(of_toxic) / (len(of_toxic) + len(of_clean))
+    toxic_count = np.bincount(of_toxic, minlength=len(suspect))
+    clean_count = np.bincount(of_clean, minlength=len(suspect))
     cue, string, in_clean = _candidates(strings, toxic_count, clean_count, share)
     penalty = CHANCE_PENALTY * in_clean * share / (1 - share)
-    holders_by_string = holder[in_toxic][np.argsort(held[in_toxic], kind="stable")]
+    holders = np.repeat(np.flatnonzero(toxic), list(map(len, compress(held, toxic))))
+    holders_by_string = holders[np.argsort(of_toxic, kind="stable")]
     first_holder = np.cumsum(toxic_count) - toxic_count
     document = holders_by_string[ranges(first_holder[string], toxic_count[string])]
     cue, string = (np.repeat(each, toxic_count[string]) for each in (cue, string))
@@ -74,16 +77,9 @@ def _candidates(
     strings: Strings, toxic_count: np.ndarray, clean_count: np.ndarray, share: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of a surprising cue and a string that holds it, and each cue's clean occurrences."""
-    owner = owners_of(strings.bounds).astype(np.int32)
     cues, holding, clean = [], [], []
     for length in CUE_LENGTHS:
-        starts = np.flatnonzero(owner[: 1 - length] == owner[length - 1 :])
-        codes = np.zeros(len(starts), np.int64)
-        for step in range(length):
-            codes = codes << SYMBOL_BITS | strings.symbols[starts + step]
-        order = np.argsort(codes)
-        string, codes = owner[starts[order]], codes[order]
-        cue = np.cumsum(np.diff(codes, prepend=codes[:1]) > 0)
+        cue, string = _sequences(strings, length)
         in_clean = np.bincount(cue, clean_count[string])
         promising = _surprising(np.bincount(cue, toxic_count[string]), in_clean, share)
         number = sum(map(len, clean)) + np.cumsum(promising) - 1
@@ -91,3 +87,16 @@ def _candidates(
         holding.append(string[promising[cue]])
         clean.append(in_clean[promising])
     return np.concatenate(cues), np.concatenate(holding), np.concatenate(clean)
+
+
+def _sequences(strings: Strings, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every run of `length` symbols, a number that equal runs share, and its string."""
+    owner = owners_of(strings.bounds).astype(np.int32)
+    inside = owner[: 1 - length] == owner[length - 1 :]
+    codes = np.zeros(inside.sum(), np.int64)
+    for step in range(length):
+        codes <<= SYMBOL_BITS
+        codes |= strings.symbols[step : step + len(inside)][inside]
+    string = owner[: len(inside)][inside][np.argsort(codes)]
+    codes.sort()
+    return np.cumsum(codes != np.roll(codes, 1), dtype=np.int32), string

@@ -9,6 +9,7 @@ of its greatest margin and of how many of its words offend.
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 from obsmill.llm.batches import (
     SLICE_BYTES,
     annotate,
+    as_lists,
     bounds_of,
     doc_id,
-    owners_of,
-    ranges,
+    list_bounds,
     share,
     slices,
     text_bytes,
@@ -131,20 +132,10 @@ class _LabelledSentences:
     """
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray):
-        pieces = slices(np.diff(flat_bytes(texts)[1]), SLICE_BYTES) or [slice(0)]
-        words, *bounds = zip(*(split_sentences(texts[rows]) for rows in pieces))
-        coded = pa.concat_arrays(words).dictionary_encode()
-        codes = coded.indices.to_numpy()
-        self.alphabet = Alphabet(coded.dictionary)
-        self.strings, windows = self.alphabet.windows(coded.dictionary)
-        sizes = np.diff(windows)[codes]
-        self.tokens = ranges(windows[codes], sizes).astype(np.int32)
-        self.sentence_bounds, self.text_bounds = (
-            bounds_of(sizes)[bounds_of(np.concatenate(list(map(np.diff, each))))] for each in bounds
-        )
-        pairs = np.sort(owners_of(self.text_bounds) << 32 | self.tokens)
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        self._suspect = suspect_strings(self.strings, pairs & 0xFFFFFFFF, pairs >> 32, toxic)
+        self._read(texts)
+        pa.default_memory_pool().release_unused()
+        held = [np.unique(self.tokens[start:end]) for start, end in pairwise(self.text_bounds)]
+        self._suspect = suspect_strings(self.strings, held, toxic)
         text = np.searchsorted(self.text_bounds, self.sentence_bounds[:-1], "right") - 1
         self._clean = ~toxic[text]
         self._toxic = toxic[text] & self._suspect[self._worst(self._suspect)]
@@ -178,22 +169,34 @@ class _LabelledSentences:
             margins = machine.margins(self.strings)
         return machine
 
+    def _read(self, texts: pa.Array) -> None:
+        pieces = slices(np.diff(flat_bytes(texts)[1]), SLICE_BYTES) or [slice(0)]
+        parts = [split_sentences(texts[rows]) for rows in pieces]
+        coded = pa.concat_arrays([part.words for part in parts]).dictionary_encode()
+        self.alphabet = Alphabet(coded.dictionary)
+        self.strings, windows = self.alphabet.windows(coded.dictionary)
+        of_word = as_lists(windows, np.arange(windows[-1], dtype=np.int32))
+        tokens, sentence_sizes, text_sizes = [], [], []
+        for part, first in zip(parts, bounds_of([len(part.words) for part in parts])):
+            own = of_word.take(coded.indices.slice(first, len(part.words)))
+            tokens.append(own.flatten().to_numpy())
+            sentence_sizes.append(np.diff(list_bounds(own)[part.sentence_bounds]))
+            text_sizes.append(np.diff(list_bounds(own)[part.text_bounds]))
+        self.tokens = np.concatenate(tokens)
+        self.sentence_bounds = bounds_of(np.concatenate(sentence_sizes))
+        self.text_bounds = bounds_of(np.concatenate(text_sizes))
+
     def _worst(self, margins: np.ndarray) -> np.ndarray:
         """The string with the greatest margin in each sentence."""
-        return self.tokens[_greatest(margins[self.tokens], self.sentence_bounds)]
+        rising = np.argsort(margins, kind="stable")
+        ranks = np.argsort(rising).astype(np.int32)
+        return rising[np.maximum.reduceat(ranks[self.tokens], self.sentence_bounds[:-1])]
 
 
 def _by_margin(strings: np.ndarray, margins: np.ndarray) -> np.ndarray:
     return strings[np.argsort(-margins[strings], kind="stable")]
 
 
-def _greatest(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The place of the first greatest value in each range; none may be empty."""
-    greatest = np.repeat(np.maximum.reduceat(values, bounds[:-1]), np.diff(bounds))
-    places = np.flatnonzero(values == greatest)
-    return places[np.searchsorted(places, bounds[:-1])]
-
-
 def _evidence(margins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each text: its greatest margin, how many of its words offend, their share, and 1."""
     places = np.flatnonzero(margins > _CLEAN)
