@@ -38,6 +38,7 @@ from obsmill.sources.folders import materialize, materialize_bucketed
 ship_with_tasks(__name__)
 
 SHARDS_PER_PARTITION = 4
+WORDS_PER_BLOCK = 6_000_000
 WORDS_PER_SLICE = 1 << 18
 
 _BLOCK = (
@@ -51,8 +52,14 @@ _LARGE_ROWS = {
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "1",
 }
-# Lets a join on (shard, word) use partitions that are already dealt by shard.
-_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+_WHILE_STORING = {
+    # Blocks are put together from small batches, so that no task holds one as plain text.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Lets a join on (shard, word) use partitions that are already dealt by shard.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Once a table is stored, nothing reads the shuffles that made it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -64,9 +71,11 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shards = SHARDS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     words = docs.select(doc_id(), words_of(F.col("text")).alias("words"))
     blocks = words.mapInArrow(partial(_gather_blocks, shards), _BLOCK)
-    blocks = materialize_bucketed(blocks, "word_blocks", "block", **_LARGE_ROWS)
+    with defaults(docs.sparkSession, _WHILE_STORING):
+        blocks = materialize_bucketed(blocks, "word_blocks", "block", **_LARGE_ROWS)
+        found = materialize(_ids_of_words(blocks, tokenizer), "word_ids")
     in_order = F.sort_array(F.collect_list(F.struct("shard", "packed")))["packed"]
-    found = _ids_of_words(blocks, tokenizer).groupBy("block").agg(in_order.alias("word_ids"))
+    found = found.groupBy("block").agg(in_order.alias("word_ids"))
     joined = blocks.drop("shards").join(found.hint("merge"), "block", "left")
     return joined.mapInArrow(_ids_by_position, "doc_id long, ids array<int>")
 
@@ -111,25 +120,23 @@ def _ids_of_words(blocks: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         .where("blocks > 0")
         .select("shard", "word", encode_once("word").alias("ids"))
     )
-    found = (
+    return (
         wanted.join(word_table.hint("merge"), ["shard", "word"])
         .groupBy("shard", "block")
         .agg(F.collect_list(F.struct("slot", "ids")).alias("words"))
         .select("block", "shard", F.arrow_udf(_pack_words, "binary")("words").alias("packed"))
     )
-    with defaults(spark, _JOIN_IN_PLACE):
-        return materialize(found, "word_ids")
 
 
 def _gather_blocks(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Make a block of each Arrow batch.
+    """Make one row of each block of documents.
 
     Its distinct words are listed shard by shard. `positions` names each occurrence's word by its
     rank in frequency, which compresses best, and `ranks` gives the rank of each listed word.
     """
     first_block = TaskContext.get().partitionId() << 32
-    for block, batch in enumerate(batches, first_block):
-        coded = batch["words"].flatten().dictionary_encode()
+    for block, batch in enumerate(_coded_blocks(batches), first_block):
+        coded = batch["words"].flatten()
         distinct, codes = coded.dictionary, coded.indices.to_numpy()
         rank = np.argsort(np.argsort(-np.bincount(codes), kind="stable")).astype(np.uint32)
         raw = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -148,6 +155,22 @@ def _gather_blocks(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch(row)
 
 
+def _coded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of about `WORDS_PER_BLOCK` words, each with one dictionary for all of them."""
+    held, size = [], 0
+    for batch in batches:
+        coded = batch["words"].flatten().dictionary_encode()
+        # The ids are copied, because a view would keep the whole batch in memory.
+        doc_ids, bounds = pa.concat_arrays([batch["doc_id"]]), list_bounds(batch["words"])
+        held.append(pa.record_batch({"doc_id": doc_ids, "words": as_lists(bounds, coded)}))
+        size += len(coded) + len(batch)
+        if size >= WORDS_PER_BLOCK:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _in_shards(shards: np.ndarray, sizes: np.ndarray, words: pa.Array) -> pa.StructArray:
     """Each shard's words as one run of `letters`, which is half the size of an array of them."""
     letters, ends = flat_bytes(words)

@@ -35,7 +35,8 @@ def test_byte_level_round_trip_restores_every_row(spark, byte_tokenizer):
     assert_rows(bpe.decode(encoded, byte_tokenizer), expected)
 
 
-def test_documents_may_span_many_arrow_batches(spark, byte_tokenizer):
+def test_documents_may_span_many_arrow_batches_and_blocks(spark, byte_tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "WORDS_PER_BLOCK", 100)
     rows = [(number, prose(number, number)) for number in range(30)]
     with defaults(spark, SMALL_BATCHES):
         encoded = bpe.encode(documents(spark, rows).coalesce(2), byte_tokenizer)
