@@ -22,6 +22,7 @@ ship_with_tasks(__name__)
 
 # Working arrays take some twenty times the size of the text that they describe.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def doc_id() -> Column:
@@ -46,6 +47,15 @@ def with_notes(docs: DataFrame, notes: DataFrame) -> DataFrame:
     return joined.drop(notes["doc_id"], notes["text_hash"])
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session's owner has chosen a size, send Python two slices of text at a time.
+
+    By default a batch holds ten thousand texts, and both the JVM and the worker keep its buffers.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size with its code. A worker keeps it from task to task."""
     return spark.sparkContext.broadcast(_WithCode(value))
@@ -67,6 +77,7 @@ def annotate(
     `describe` gets a slice of the texts as bytes, then the same rows of `more`, and returns one
     sequence per field. All other columns stay in the JVM.
     """
+    use_small_batches(docs.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 

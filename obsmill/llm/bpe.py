@@ -28,6 +28,7 @@ from obsmill.llm.batches import (
     merge_lists,
     share,
     slices,
+    use_small_batches,
     whole_runs,
 )
 from obsmill.llm.tokenizer import Tokenizer, words_of
@@ -53,8 +54,6 @@ _LARGE_ROWS = {
     "parquet.page.size.row.check.min": "1",
 }
 _WHILE_STORING = {
-    # Blocks are put together from small batches, so that no task holds one as plain text.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Lets a join on (shard, word) use partitions that are already dealt by shard.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Once a table is stored, nothing reads the shuffles that made it.
@@ -68,6 +67,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Each distinct word of the corpus goes through the tokenizer exactly once. A null or empty text
     has no ids. Null ids and repeated rows pass through like any others; other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     shards = SHARDS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     words = docs.select(doc_id(), words_of(F.col("text")).alias("words"))
     blocks = words.mapInArrow(partial(_gather_blocks, shards), _BLOCK)
@@ -153,6 +153,7 @@ def _gather_blocks(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             "shards": as_lists([0, len(used)], by_shard),
         }
         yield pa.record_batch(row)
+        pa.default_memory_pool().release_unused()
 
 
 def _coded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,6 +209,7 @@ def _ids_by_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 words = by_rank.take(positions[bounds[rows.start] : bounds[rows.stop]])
                 ids = merge_lists(words, bounds_of(counts[rows]))
                 yield pa.record_batch({"doc_id": block["doc_ids"].values[rows], "ids": ids})
+        pa.default_memory_pool().release_unused()
 
 
 def _join_pieces(separator: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,7 @@ from obsmill.llm.batches import (
     share,
     slices,
     text_bytes,
+    use_small_batches,
     with_notes,
 )
 from obsmill.llm.perfect_hash import PerfectHash
@@ -74,6 +75,7 @@ def drop_repeated_lines(
     """
     if min_documents < 2:
         raise ValueError("a repeated line is in at least two documents")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(*row_key(), text_bytes().alias("text"))
     hashes = texts.mapInArrow(partial(_hash_lines, min_length), _HASHES)
     repeated = (
