@@ -41,7 +41,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; report its length and both digests."""
-    return encode_and_decode(read_documents(spark, data_dir)).drop("ids")
+    tokenizer = Tokenizer(WORD_TOKENIZER)
+    encoded = bpe.encode(read_documents(spark, data_dir), tokenizer)
+    return decode_and_digest(encoded, tokenizer).drop("ids")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,12 +125,11 @@ def token_totals(spark: SparkSession, data_dir: str, *, output: str | None = Non
     return rollup.totals()
 
 
-def encode_and_decode(docs: DataFrame) -> DataFrame:
+def decode_and_digest(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """The token `ids` of documents, with digests of them and of the text that they decode to."""
-    tokenizer = Tokenizer(WORD_TOKENIZER)
     # The JSON writer spells numbers much faster than a cast of each.
     decimals = F.expr("replace(btrim(to_json(ids), '[]'), ',', ' ')")
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.decode(encoded, tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(decimals, 256).alias("ids_sha256"),
