@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsmill.cli import main
-from obsmill.llm import queries
+from obsmill.llm import bpe, queries
 from obsmill.llm.decontamination import find_contamination
 from obsmill.llm.line_dedup import drop_repeated_lines
 from obsmill.llm.simhash import drop_near_duplicates
+from obsmill.llm.tokenizer import Tokenizer
 from obsmill.sources.folders import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -44,7 +45,10 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its token ids, with digests of them and of the text that they decode to."""
-    return queries.encode_and_decode(docs)
+    tokenizer = Tokenizer(queries.WORD_TOKENIZER)
+    # With the ids stored in between, a task needs one Python worker instead of two.
+    encoded = materialize(bpe.encode(docs, tokenizer), "token_ids")
+    return queries.decode_and_digest(encoded, tokenizer)
 
 
 STAGES = [
