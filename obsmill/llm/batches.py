@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -56,6 +58,13 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
 
 
+def release_memory() -> None:
+    """Give back what a worker's allocators still hold from earlier blocks and tasks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size with its code. A worker keeps it from task to task."""
     return spark.sparkContext.broadcast(_WithCode(value))

@@ -26,6 +26,7 @@ from obsmill.llm.batches import (
     doc_id,
     list_bounds,
     merge_lists,
+    release_memory,
     share,
     slices,
     use_small_batches,
@@ -153,7 +154,7 @@ def _gather_blocks(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             "shards": as_lists([0, len(used)], by_shard),
         }
         yield pa.record_batch(row)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def _coded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,11 +210,13 @@ def _ids_by_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 words = by_rank.take(positions[bounds[rows.start] : bounds[rows.stop]])
                 ids = merge_lists(words, bounds_of(counts[rows]))
                 yield pa.record_batch({"doc_id": block["doc_ids"].values[rows], "ids": ids})
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def _join_pieces(separator: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put texts together from their pieces, which a broadcast join leaves side by side."""
+    # Straight after `encode`, this is a task's second worker, and it needs little.
+    release_memory()
     for rows, _ in whole_runs(batches, "row"):
         doc_ids, ids = rows["document"].drop_null().flatten()
         pieces = rows["piece"].take(pc.index_in(ids.flatten(), rows["id"]))
