@@ -33,7 +33,6 @@ from obsmill.llm.batches import (
     whole_runs,
 )
 from obsmill.llm.tokenizer import Tokenizer, words_of
-from obsmill.llm.words import cut_bytes, flat_bytes
 from obsmill.session import defaults, ship_with_tasks, shuffle_partitions
 from obsmill.sources.folders import materialize, materialize_bucketed
 
@@ -43,9 +42,11 @@ SHARDS_PER_PARTITION = 4
 WORDS_PER_BLOCK = 6_000_000
 WORDS_PER_SLICE = 1 << 18
 
+# White space only ever leads a word, so no word holds this.
+_BETWEEN_WORDS = "_ "
 _BLOCK = (
-    "block long, doc_ids array<long>, word_counts array<int>, positions binary, ranks binary, "
-    "shards array<struct<shard: int, letters: binary, ends: array<int>>>"
+    "block long, doc_ids array<long>, word_counts array<int>, positions binary, "
+    "word_shards binary, shards array<struct<shard: int, words: string>>"
 )
 # A block is a row of several megabytes, so Parquet must check its buffers after each.
 _LARGE_ROWS = {
@@ -107,20 +108,15 @@ def _ids_of_words(blocks: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     spark = blocks.sparkSession
     shared = share(spark, tokenizer)
     encode_once = F.arrow_udf(lambda words: shared.value.encode_words(words), "array<int>")
+    words = F.split("words", _BETWEEN_WORDS)
     wanted = (
         blocks.select("block", F.inline("shards"))
         .repartition(shuffle_partitions(spark), "shard")
-        .select("*", F.posexplode("ends").alias("slot", "end"))
-        .withColumn("start", F.expr("if(slot = 0, 0, ends[slot - 1])"))
-        .selectExpr("block", "shard", "slot", "substring(letters, start + 1, end - start) AS word")
-    )
-    word_table = (
-        wanted.groupBy("shard", "word")
-        # Both sides of the join then read the same columns, and so share one shuffle.
-        .agg(F.count("block").alias("blocks"))
-        .where("blocks > 0")
-        .select("shard", "word", encode_once("word").alias("ids"))
+        .select("block", "shard", F.posexplode(words).alias("slot", "word"))
     )
+    word_table = wanted.select("shard", "word").distinct().withColumn("ids", encode_once("word"))
+    # Spark forgets a partitioning at a Python function. The buckets restore it without a shuffle.
+    word_table = materialize_bucketed(word_table, "word_table", "shard", compression="zstd")
     return (
         wanted.join(word_table.hint("merge"), ["shard", "word"])
         .groupBy("shard", "block")
@@ -132,25 +128,28 @@ def _ids_of_words(blocks: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 def _gather_blocks(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Make one row of each block of documents.
 
-    Its distinct words are listed shard by shard. `positions` names each occurrence's word by its
-    rank in frequency, which compresses best, and `ranks` gives the rank of each listed word.
+    `positions` names each occurrence's word by its rank in frequency, which compresses best. The
+    distinct words are listed shard by shard in that order, and `word_shards` has each rank's shard.
     """
     first_block = TaskContext.get().partitionId() << 32
     for block, batch in enumerate(_coded_blocks(batches), first_block):
         coded = batch["words"].flatten()
-        distinct, codes = coded.dictionary, coded.indices.to_numpy()
-        rank = np.argsort(np.argsort(-np.bincount(codes), kind="stable")).astype(np.uint32)
+        codes = coded.indices.to_numpy()
+        frequent_first = np.argsort(-np.bincount(codes), kind="stable")
+        distinct = coded.dictionary.take(frequent_first)
+        rank = np.argsort(frequent_first).astype(np.uint32)
         raw = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         shard = np.fromiter(map(zlib.crc32, raw), np.int64) % shards
         listed = np.argsort(shard, kind="stable")
         used, sizes = np.unique(shard.astype(np.int32), return_counts=True)
-        by_shard = _in_shards(used, sizes, distinct.take(listed))
+        words = pc.binary_join(as_lists(bounds_of(sizes), distinct.take(listed)), _BETWEEN_WORDS)
+        by_shard = pa.StructArray.from_arrays([used, words], ["shard", "words"])
         row = {
             "block": [block],
             "doc_ids": as_lists([0, len(batch)], batch["doc_id"]),
             "word_counts": as_lists([0, len(batch)], pc.list_value_length(batch["words"])),
             "positions": [_pack(rank[codes])],
-            "ranks": [_pack(rank[listed])],
+            "word_shards": [_pack(shard)],
             "shards": as_lists([0, len(used)], by_shard),
         }
         yield pa.record_batch(row)
@@ -173,16 +172,6 @@ def _coded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.concat_batches(held)
 
 
-def _in_shards(shards: np.ndarray, sizes: np.ndarray, words: pa.Array) -> pa.StructArray:
-    """Each shard's words as one run of `letters`, which is half the size of an array of them."""
-    letters, ends = flat_bytes(words)
-    bounds = bounds_of(sizes)
-    own_ends = (ends[1:] - np.repeat(ends[bounds[:-1]], sizes)).astype(np.int32)
-    runs = cut_bytes(letters, ends[bounds]).cast(pa.binary())
-    columns = [shards, runs, as_lists(bounds, own_ends)]
-    return pa.StructArray.from_arrays(columns, ["shard", "letters", "ends"])
-
-
 def _pack_words(groups: pa.Array) -> pa.Array:
     """The ids of each group of words in slot order: every id plus one, and 0 after each word."""
     packed = []
@@ -202,7 +191,8 @@ def _ids_by_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for block in batch.to_struct_array():
             listed = _unpack_words(block["word_ids"].as_py() or [])
-            by_rank = listed.take(np.argsort(_unpack(block["ranks"].as_py())))
+            ranks = np.argsort(_unpack(block["word_shards"].as_py()), kind="stable")
+            by_rank = listed.take(np.argsort(ranks))
             positions = _unpack(block["positions"].as_py())
             counts = block["word_counts"].values.to_numpy()
             bounds = bounds_of(counts)
