@@ -4,6 +4,9 @@ A text is cut wherever a gear rolling hash is lower than anywhere else nearby. A
 the bytes around it, so an insertion moves no cut but its neighbours, and a passage has the same
 chunks wherever it stands. Chunks are grouped by digest, and each later one points to the first.
 Runs of such chunks are then checked against the earlier text and grown to the passage's true ends.
+
+Shorter quotations can hold the first copy of all chunks of a passage. Its whole copies then leave
+those quotations at the same chunks, so these seams are grouped too, and point to a second source.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ MAX_CHUNK_BYTES = 128
 REACH_BYTES = 400
 
 _SPARK_SEED = 42
+_ALIGNED = ("run_doc", "source", "shift")
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
 _REST_OF_WORD = re.compile(rb"\S*")
 
@@ -45,8 +49,9 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     Earlier means in a document with a smaller id, or earlier in the same one, so the first
     occurrence stays. Passages compare byte for byte, and are whole words between ASCII white
-    space. One is found through the chunks inside it, which fifty words all but surely have. Of
-    a text that only stutters a few words, the first two chunks may stay.
+    space. One is found through the chunks inside it, which fifty words all but surely have. It is
+    missed if shorter quotations come first for each of its chunks and each of its seams. Of a text
+    that only stutters a few words, the first two chunks may stay.
 
     One row per document: `doc_id`, the remaining `text`, `removed_spans` in bytes of the original,
     and their total `n_removed_bytes`. Null and empty texts stay as they are. Rows that share an id
@@ -115,11 +120,33 @@ def _repeated_runs(texts: DataFrame) -> DataFrame:
     """Runs of chunks of `run_doc` that first stand in document `source`, `shift` bytes further."""
     # Cutting the texts twice costs less than storing their chunks.
     chunks = texts.mapInArrow(_chunks, "digest long, doc_id long, span long")
+    in_order = Window.partitionBy(*_ALIGNED).orderBy("start")
+    runs = (
+        _later_copies(chunks)
+        .withColumn("opens", F.col("start") > F.lag("end").over(in_order))
+        .withColumn("run_no", F.count_if("opens").over(in_order))
+        .groupBy(*_ALIGNED, "run_no")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.min("end").alias("head_end"),
+            F.max("start").alias("tail_start"),
+            F.min_by("digest", "start").alias("head"),
+            F.max_by("digest", "start").alias("tail"),
+        )
+    )
+    runs = materialize(runs, "runs")
+    across = _later_copies(materialize(_seams(runs), "seams")).drop("digest")
+    return runs.select(across.columns).union(across.distinct())
+
+
+def _later_copies(chunks: DataFrame) -> DataFrame:
+    """Every chunk but the first of its digest, with the `source` and `shift` of that first."""
     shared = chunks.groupBy("digest").count().where("count > 1").select("digest")
     copies = materialize(chunks.join(materialize(shared, "digests"), "digest"), "shared_chunks")
     firsts = copies.groupBy("digest").agg(F.min(F.struct("doc_id", "span")).alias("first"))
     # Both sides are stored tables, so Spark can split the rows of a hot digest among tasks.
-    later = (
+    return (
         copies.join(materialize(firsts, "first_chunks"), "digest")
         .where("struct(doc_id, span) > first")
         .selectExpr(
@@ -128,19 +155,24 @@ def _repeated_runs(texts: DataFrame) -> DataFrame:
             "span & 4294967295 AS end",
             "first.doc_id AS source",
             "shiftright(first.span, 32) - shiftright(span, 32) AS shift",
+            "digest",
         )
-        # However often a row is repeated, the window below then sees no more than one text.
+        # However often a row is repeated, a window over a document then sees only one text.
         .distinct()
     )
-    aligned = ["run_doc", "source", "shift"]
-    in_order = Window.partitionBy(*aligned).orderBy("start")
-    runs = (
-        later.withColumn("opens", F.col("start") > F.lag("end").over(in_order))
-        .withColumn("run_no", F.count_if("opens").over(in_order))
-        .groupBy(*aligned, "run_no")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+
+
+def _seams(runs: DataFrame) -> DataFrame:
+    """As one chunk each, the ends of short runs, together with the end of any that they touch."""
+    short = runs.where(F.col("end") - F.col("start") < REACH_BYTES)
+    tails = short.selectExpr("run_doc", "end AS place", "tail", "tail_start AS start", "end")
+    heads = short.selectExpr("run_doc", "start AS place", "head", "start", "head_end AS end")
+    ends = tails.unionByName(heads, allowMissingColumns=True)
+    seams = ends.groupBy(F.col("run_doc").alias("doc_id"), "place").agg(
+        F.expr("xxhash64(coalesce(max(tail), 0), coalesce(max(head), 0)) AS digest"),
+        F.expr("shiftleft(min(start), 32) | max(end) AS span"),
     )
-    return runs.drop("run_no")
+    return seams.drop("place")
 
 
 def _with_surroundings(runs: DataFrame, texts: DataFrame) -> DataFrame:

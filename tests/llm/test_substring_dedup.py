@@ -59,6 +59,18 @@ def test_a_passage_in_many_documents_stays_only_in_the_first(spark):
     assert remaining(spark, rows) == sorted(expected, key=str)
 
 
+def test_earlier_quotations_of_its_parts_do_not_hide_a_passage(spark):
+    rows, expected = [], []
+    for number in range(40):
+        words = prose(f"quoted {number}", 60).split()
+        passage = " ".join(words)
+        earlier = [" ".join(words[:45]), " ".join(words[15:]), f"1 {passage} 2"]
+        kept = list(enumerate(earlier, 10 * number))
+        rows += [*kept, (10 * number + 3, f"{prose(number, 9)} 3 {passage} 4")]
+        expected += [*kept, (10 * number + 3, f"{prose(number, 9)} 3  4")]
+    assert remaining(spark, rows) == sorted(expected, key=str)
+
+
 def test_a_repeat_within_one_document_goes(spark):
     passage = prose("twice", 70)
     assert remaining(spark, [(1, f"{passage} 1 {passage}")]) == [(1, f"{passage} 1 ")]
