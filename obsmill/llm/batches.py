@@ -25,6 +25,8 @@ ship_with_tasks(__name__)
 # Working arrays take some twenty times the size of the text that they describe.
 SLICE_BYTES = 2 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Once a table is stored, nothing reads the shuffles that made it.
+FREE_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def doc_id() -> Column:

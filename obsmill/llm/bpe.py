@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.llm.batches import (
+    FREE_FINISHED_SHUFFLES,
     as_lists,
     bounds_of,
     doc_id,
@@ -58,8 +59,7 @@ _LARGE_ROWS = {
 _WHILE_STORING = {
     # Lets a join on (shard, word) use partitions that are already dealt by shard.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    # Once a table is stored, nothing reads the shuffles that made it.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    **FREE_FINISHED_SHUFFLES,
 }
 
 

@@ -24,9 +24,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsmill.llm.batches import SLICE_BYTES, annotate, doc_id, slices, text_bytes
+from obsmill.llm.batches import (
+    FREE_FINISHED_SHUFFLES,
+    SLICE_BYTES,
+    annotate,
+    doc_id,
+    slices,
+    text_bytes,
+)
 from obsmill.llm.spans import SPANS, Span, merge_spans, without_spans
-from obsmill.session import ship_with_tasks
+from obsmill.session import defaults, ship_with_tasks
 from obsmill.sources.folders import materialize
 
 ship_with_tasks(__name__)
@@ -60,7 +67,8 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     """
     texts = docs.select(doc_id(), F.col("text").cast("string"))
     named = texts.where("doc_id IS NOT NULL").select("doc_id", text_bytes().alias("text"))
-    runs = _with_surroundings(_repeated_runs(named), texts)
+    with defaults(docs.sparkSession, FREE_FINISHED_SHUFFLES):
+        runs = _with_surroundings(_repeated_runs(named), texts)
     listed = runs.groupBy("run_doc").agg(F.collect_set("run").alias("runs"))
     joined = texts.join(listed, F.col("doc_id").eqNullSafe(F.col("run_doc")), "left")
     fields = f"kept binary, removed_spans {SPANS}, n_removed_bytes long"
