@@ -33,7 +33,7 @@ from obsmill.llm.batches import (
     text_bytes,
 )
 from obsmill.llm.spans import SPANS, Span, merge_spans, without_spans
-from obsmill.session import defaults, ship_with_tasks
+from obsmill.session import defaults, ship_with_tasks, shuffle_partitions
 from obsmill.sources.folders import materialize
 
 ship_with_tasks(__name__)
@@ -44,6 +44,7 @@ CUT_RADIUS = 24
 MAX_CHUNK_BYTES = 128
 # How far a run of chunks may grow at each end.
 REACH_BYTES = 400
+COPIES_PER_PIECE = 256
 
 _SPARK_SEED = 42
 _ALIGNED = ("run_doc", "source", "shift")
@@ -149,13 +150,24 @@ def _repeated_runs(texts: DataFrame) -> DataFrame:
 
 
 def _later_copies(chunks: DataFrame) -> DataFrame:
-    """Every chunk but the first of its digest, with the `source` and `shift` of that first."""
-    shared = chunks.groupBy("digest").count().where("count > 1").select("digest")
-    copies = materialize(chunks.join(materialize(shared, "digests"), "digest"), "shared_chunks")
-    firsts = copies.groupBy("digest").agg(F.min(F.struct("doc_id", "span")).alias("first"))
-    # Both sides are stored tables, so Spark can split the rows of a hot digest among tasks.
+    """Every chunk but the first of its digest, with the `source` and `shift` of that first.
+
+    The copies of a frequent digest are dealt into pieces, which meet the first in different tasks.
+    """
+    most = F.lit(shuffle_partitions(chunks.sparkSession))
+    pieces = F.least(F.ceil(F.col("count") / COPIES_PER_PIECE), most).alias("pieces")
+    shared = chunks.groupBy("digest").count().where("count > 1").select("digest", pieces)
+    piece = F.pmod(F.xxhash64("doc_id", "span"), F.col("pieces")).alias("piece")
+    # This join is stored as it is, so adaptive execution can split the rows of a frequent digest.
+    copies = chunks.join(materialize(shared, "digests"), "digest")
+    copies = materialize(copies.select("digest", "doc_id", "span", piece), "shared_chunks")
+    firsts = (
+        copies.groupBy("digest")
+        .agg(F.min(F.struct("doc_id", "span")).alias("first"), F.max("piece").alias("last_piece"))
+        .selectExpr("digest", "first", "explode(sequence(0, last_piece)) AS piece")
+    )
     return (
-        copies.join(materialize(firsts, "first_chunks"), "digest")
+        copies.join(materialize(firsts, "first_chunks"), ["digest", "piece"])
         .where("struct(doc_id, span) > first")
         .selectExpr(
             "doc_id AS run_doc",
@@ -164,9 +176,11 @@ def _later_copies(chunks: DataFrame) -> DataFrame:
             "first.doc_id AS source",
             "shiftright(first.span, 32) - shiftright(span, 32) AS shift",
             "digest",
+            "piece",
         )
         # However often a row is repeated, a window over a document then sees only one text.
         .distinct()
+        .drop("piece")
     )
 
 

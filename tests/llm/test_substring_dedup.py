@@ -1,6 +1,7 @@
 from itertools import pairwise
 
 from obsmill.llm.substring_dedup import (
+    COPIES_PER_PIECE,
     CUT_RADIUS,
     chunk_bounds,
     drop_repeated_passages,
@@ -59,6 +60,14 @@ def test_a_passage_in_many_documents_stays_only_in_the_first(spark):
     assert remaining(spark, rows) == sorted(expected, key=str)
 
 
+def test_every_piece_of_a_frequent_passage_meets_its_first_copy(spark):
+    passage = prose("frequent", 60)
+    later = [*range(1, 12 * COPIES_PER_PIECE), 7, 7]
+    rows = [(0, passage), *((number, f"{number} {passage}") for number in later)]
+    expected = [(0, passage), *((number, f"{number} ") for number in later)]
+    assert remaining(spark, rows) == sorted(expected, key=str)
+
+
 def test_earlier_quotations_of_its_parts_do_not_hide_a_passage(spark):
     rows, expected = [], []
     for number in range(40):
