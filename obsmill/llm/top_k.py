@@ -122,7 +122,9 @@ class Segment:
             better = new.max(axis=1) >= scores[active, -1]
             rows, block = active[better], block[better]
             allowed = self.filled[block] & (self.ids[block] != query_ids[rows, None])
-            pairs = (scores, new[better]), (ids, self.ids[block]), (found, allowed)
+            # Until k neighbours are found, the kth score must be one that prunes nothing.
+            new = np.where(allowed, new[better], _LONG.min)
+            pairs = (scores, new), (ids, self.ids[block]), (found, allowed)
             all_scores, all_ids, all_found = (np.hstack([old[rows], more]) for old, more in pairs)
             top = np.lexsort((all_ids, ~all_scores, ~all_found))[:, :k]
             for kept, offered in (scores, all_scores), (ids, all_ids), (found, all_found):

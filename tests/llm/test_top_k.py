@@ -46,6 +46,19 @@ def test_blocks_that_cannot_reach_the_kth_score_are_skipped():
     assert segment.blocks_scored == 2 * 20
 
 
+@pytest.mark.parametrize("tail", range(1, 6))
+@pytest.mark.parametrize("others", [[3, 9], [-3, 9]])
+def test_the_query_and_the_padding_of_a_short_block_prune_nothing(tail, others):
+    vectors = list(enumerate([others] * 96 + [[10, 0]] * tail))
+    ids, weights = map(np.array, zip(*vectors))
+    segment = Segment(pa.table(blocks_of(pa.array(ids), pa.array(weights.tolist()))), terms=2)
+    found = segment.best(ids[-1:], weights[-1:], 5).to_pylist()
+    expected = plain.nearest(vectors, vectors[-1:], 5)
+    assert [(row["vec_id"], row["score"]) for row in found] == [
+        (row["vec_id"], row["score"]) for row in expected
+    ]
+
+
 def test_quantizing_floors_and_leaves_out_unusable_rows(spark):
     rows = [(1, [-0.001, 0.5]), (None, [1.0]), (2, None), (3, [None]), (4, [float("nan")])]
     vectors = quantize(spark.createDataFrame(rows, "vec_id int, embedding array<float>"))
