@@ -2,17 +2,18 @@
 
 A text is cut wherever a gear rolling hash is lower than anywhere else nearby. A cut depends only on
 the bytes around it, so an insertion moves no cut but its neighbours, and a passage has the same
-chunks wherever it stands. Chunks are grouped by digest, and each later one points to the first.
-Runs of such chunks are then checked against the earlier text and grown to the passage's true ends.
+chunks wherever it stands. Chunks are grouped by digest, and one that stands only once rules out
+every passage around it.
 
-Shorter quotations can hold the first copy of all chunks of a passage. Its whole copies then leave
-those quotations at the same chunks, so these seams are grouped too, and point to a second source.
+The windows of words that are left are grouped by their own digests, and all but the first of a
+group go, whoever holds shorter pieces of them. To move fewer rows, the neighbouring windows that
+lead up to one cut are first compared as a whole, and only the first copy of such a run is taken
+apart.
 """
 
 from __future__ import annotations
 
-import os
-import re
+import string
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -21,19 +22,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.llm.batches import (
     FREE_FINISHED_SHUFFLES,
     SLICE_BYTES,
     annotate,
+    as_lists,
+    bounds_of,
     doc_id,
+    row_key,
+    run_bounds,
     slices,
     text_bytes,
+    use_small_batches,
+    with_notes,
 )
-from obsmill.llm.spans import SPANS, Span, merge_spans, without_spans
-from obsmill.session import defaults, ship_with_tasks, shuffle_partitions
+from obsmill.llm.spans import SPANS, merge_spans, without_spans
+from obsmill.llm.words import byte_set
+from obsmill.session import defaults, ship_with_tasks
 from obsmill.sources.folders import materialize
 
 ship_with_tasks(__name__)
@@ -42,38 +50,41 @@ MIN_WORDS = 50
 # A cut has the least hash within so many bytes on both sides, so chunks average twice that.
 CUT_RADIUS = 24
 MAX_CHUNK_BYTES = 128
-# How far a run of chunks may grow at each end.
-REACH_BYTES = 400
-COPIES_PER_PIECE = 256
 
-_SPARK_SEED = 42
-_ALIGNED = ("run_doc", "source", "shift")
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
-_REST_OF_WORD = re.compile(rb"\S*")
+# A hash depends on its own byte and on so many before it.
+_GEAR_MEMORY = 15
+_IN_WORD = ~byte_set(string.whitespace.encode())
+_RUN = "doc_id long, text_hash long, word int, anchor long, again boolean, windows array<long>"
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Cut out every passage of at least `min_words` that stands earlier in the corpus.
 
-    Earlier means in a document with a smaller id, or earlier in the same one, so the first
-    occurrence stays. Passages compare byte for byte, and are whole words between ASCII white
-    space. One is found through the chunks inside it, which fifty words all but surely have. It is
-    missed if shorter quotations come first for each of its chunks and each of its seams. Of a text
-    that only stutters a few words, the first two chunks may stay.
+    Earlier means in a document with a smaller id, or starting earlier in the same one, so the first
+    occurrence stays. Passages compare by digests of their bytes, and in both places are whole words
+    between ASCII white space. Of a text that only stutters a few words, they stay once.
 
     One row per document: `doc_id`, the remaining `text`, `removed_spans` in bytes of the original,
     and their total `n_removed_bytes`. Null and empty texts stay as they are. Rows that share an id
     are one document, and no copies of each other. Rows without an id take no part, and pass
     unchanged. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(doc_id(), F.col("text").cast("string"))
     named = texts.where("doc_id IS NOT NULL").select("doc_id", text_bytes().alias("text"))
     with defaults(docs.sparkSession, FREE_FINISHED_SHUFFLES):
-        runs = _with_surroundings(_repeated_runs(named), texts)
-    listed = runs.groupBy("run_doc").agg(F.collect_set("run").alias("runs"))
-    joined = texts.join(listed, F.col("doc_id").eqNullSafe(F.col("run_doc")), "left")
+        marked = named.join(_shared_chunks(named), "doc_id", "left")
+        runs = marked.select(*row_key(), "text", "shared").mapInArrow(
+            partial(_runs, min_words), _RUN
+        )
+        repeats = _repeated_windows(materialize(runs, "runs"))
+    listed = repeats.groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.struct("word", "size")).alias("repeats")
+    )
+    joined = with_notes(texts, listed)
     fields = f"kept binary, removed_spans {SPANS}, n_removed_bytes long"
-    cut = annotate(joined, fields, partial(_cut_passages, min_words), F.col("runs"))
+    cut = annotate(joined, fields, partial(_cut_passages, min_words), F.col("repeats"))
     text = F.coalesce(F.col("kept").cast("string"), "text").alias("text")
     return cut.select("doc_id", text, "removed_spans", "n_removed_bytes")
 
@@ -88,6 +99,11 @@ def gear_hashes(text: bytes) -> np.ndarray:
 
 def chunk_bounds(text: bytes) -> list[int]:
     """Where each chunk of a text starts, and where the last ends."""
+    return _cuts_and_bounds(text)[1]
+
+
+def _cuts_and_bounds(text: bytes) -> tuple[np.ndarray, list[int]]:
+    """The lone minima of the hash, and all bounds: those, both ends and the cuts of long chunks."""
     hashes = gear_hashes(text)
     least, width = hashes, 1
     while width < CUT_RADIUS:
@@ -102,140 +118,131 @@ def chunk_bounds(text: bytes) -> list[int]:
             middle = bounds[-1] + MAX_CHUNK_BYTES // 2
             bounds.append(middle + int(hashes[middle : bounds[-1] + MAX_CHUNK_BYTES].argmin()))
         bounds.append(cut)
-    return bounds
+    return cuts, bounds
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per chunk. Its `span` holds its start in the upper 32 bits and its end in the lower."""
+    """A row per chunk."""
     for batch in batches:
         for rows in slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
-            counts, starts, ends, digests = [], [], [], []
+            counts, starts, digests = [], [], []
             for text in batch["text"][rows].to_pylist():
                 bounds = chunk_bounds(text)
                 counts.append(len(bounds) - 1)
                 starts += bounds[:-1]
-                ends += bounds[1:]
                 digests += [xxhash.xxh3_64_digest(text[a:b]) for a, b in pairwise(bounds)]
             yield pa.record_batch(
                 {
                     "digest": np.frombuffer(b"".join(digests), "<i8"),
                     "doc_id": np.repeat(batch["doc_id"][rows].to_numpy(), counts),
-                    "span": np.array(starts, np.int64) << 32 | np.array(ends, np.int64),
+                    "start": np.array(starts, np.int32),
                 }
             )
 
 
-def _repeated_runs(texts: DataFrame) -> DataFrame:
-    """Runs of chunks of `run_doc` that first stand in document `source`, `shift` bytes further."""
+def _shared_chunks(texts: DataFrame) -> DataFrame:
+    """For each `doc_id`, as `shared`, the starts of its chunks that stand more than once."""
     # Cutting the texts twice costs less than storing their chunks.
-    chunks = texts.mapInArrow(_chunks, "digest long, doc_id long, span long")
-    in_order = Window.partitionBy(*_ALIGNED).orderBy("start")
-    runs = (
-        _later_copies(chunks)
-        .withColumn("opens", F.col("start") > F.lag("end").over(in_order))
-        .withColumn("run_no", F.count_if("opens").over(in_order))
-        .groupBy(*_ALIGNED, "run_no")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.min("end").alias("head_end"),
-            F.max("start").alias("tail_start"),
-            F.min_by("digest", "start").alias("head"),
-            F.max_by("digest", "start").alias("tail"),
-        )
-    )
-    runs = materialize(runs, "runs")
-    across = _later_copies(materialize(_seams(runs), "seams")).drop("digest")
-    return runs.select(across.columns).union(across.distinct())
+    chunks = texts.mapInArrow(_chunks, "digest long, doc_id long, start int")
+    digests = chunks.groupBy("digest").count().where("count > 1").select("digest")
+    # This join is stored as it is, so adaptive execution can split the rows of a frequent digest.
+    copies = chunks.join(materialize(digests, "digests"), "digest").drop("digest")
+    copies = materialize(copies, "shared_chunks")
+    return copies.groupBy("doc_id").agg(F.collect_set("start").alias("shared"))
+
+
+def _windows(text: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the window that begins at each word starts and ends."""
+    inside = _IN_WORD[np.frombuffer(b" " + text + b" ", np.uint8)]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    ends = edges[2 * min_words - 1 :: 2]
+    return edges[: 2 * len(ends) : 2], ends
 
 
-def _later_copies(chunks: DataFrame) -> DataFrame:
-    """Every chunk but the first of its digest, with the `source` and `shift` of that first.
+def _runs(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per run of windows that may repeat: its first `word`, and the digests of its `windows`.
 
-    The copies of a frequent digest are dealt into pieces, which meet the first in different tasks.
+    `anchor` is a digest of the bytes around their first cut, which all their copies share. `again`
+    says that they stand earlier in the same text.
     """
-    most = F.lit(shuffle_partitions(chunks.sparkSession))
-    pieces = F.least(F.ceil(F.col("count") / COPIES_PER_PIECE), most).alias("pieces")
-    shared = chunks.groupBy("digest").count().where("count > 1").select("digest", pieces)
-    piece = F.pmod(F.xxhash64("doc_id", "span"), F.col("pieces")).alias("piece")
-    # This join is stored as it is, so adaptive execution can split the rows of a frequent digest.
-    copies = chunks.join(materialize(shared, "digests"), "digest")
-    copies = materialize(copies.select("digest", "doc_id", "span", piece), "shared_chunks")
-    firsts = (
-        copies.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "span")).alias("first"), F.max("piece").alias("last_piece"))
-        .selectExpr("digest", "first", "explode(sequence(0, last_piece)) AS piece")
-    )
-    return (
-        copies.join(materialize(firsts, "first_chunks"), ["digest", "piece"])
-        .where("struct(doc_id, span) > first")
-        .selectExpr(
-            "doc_id AS run_doc",
-            "shiftright(span, 32) AS start",
-            "span & 4294967295 AS end",
-            "first.doc_id AS source",
-            "shiftright(first.span, 32) - shiftright(span, 32) AS shift",
-            "digest",
-            "piece",
-        )
-        # However often a row is repeated, a window over a document then sees only one text.
-        .distinct()
-        .drop("piece")
+    for batch in batches:
+        for rows in slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+            part, owners, found = batch[rows], [], []
+            pairs = zip(part["text"].to_pylist(), part["shared"].to_pylist())
+            for row, (text, shared) in enumerate(pairs):
+                if runs := _runs_of(text, set(shared or ()), min_words):
+                    owners += [row] * len(runs[0])
+                    found.append(runs)
+            if found:
+                words, anchors, again, sizes, digests = map(np.concatenate, zip(*found))
+                keys = {name: part[name].take(owners) for name in ("doc_id", "text_hash")}
+                heads = {"word": words.astype(np.int32), "anchor": anchors, "again": again}
+                windows = {"windows": as_lists(bounds_of(sizes), digests)}
+                yield pa.record_batch(keys | heads | windows)
+
+
+def _runs_of(text: bytes, shared: set[int], min_words: int) -> tuple[np.ndarray, ...] | None:
+    """The first word, anchor, `again` and size of each run of a text, and all their digests."""
+    starts, ends = _windows(text, min_words)
+    if not len(starts):
+        return None
+    cuts, bounds = _cuts_and_bounds(text)
+    lone = [start for start in bounds[:-1] if start not in shared]
+    lone_before = np.append(np.searchsorted(lone, cuts), len(lone))
+    # Only the cuts that a window's own bytes decide are the same in all its copies. A window with
+    # fewer than two of them has no chunk to rule it out.
+    first = cuts.searchsorted(starts + CUT_RADIUS + _GEAR_MEMORY)
+    last = cuts.searchsorted(ends - CUT_RADIUS) - 1
+    words = np.flatnonzero(lone_before[first] == lone_before[np.maximum(first, last)])
+    if not len(words):
+        return None
+    digests = _digests(text, starts[words], ends[words])
+    again = np.ones(len(words), bool)
+    again[np.unique(digests, return_index=True)[1]] = False
+    cut = np.where(first <= last, np.append(cuts, 0)[first], 0)[words]
+    alike = cut, again, words - np.arange(len(words))
+    runs = np.unique(np.concatenate([run_bounds(each) for each in alike]))
+    heads = runs[:-1]
+    reach = np.minimum(cut[heads], CUT_RADIUS)
+    anchors = _digests(text, cut[heads] - reach, cut[heads] + reach)
+    return words[heads], anchors, again[heads], np.diff(runs), digests
+
+
+def _digests(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    digests = [xxhash.xxh3_64_digest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+    return np.frombuffer(b"".join(digests), "<i8")
+
+
+def _repeated_windows(runs: DataFrame) -> DataFrame:
+    """By text, the ranges of `size` windows from `word` on that stand earlier."""
+    key, place = ["anchor", "digest"], ["doc_id", "text_hash", "word"]
+    runs = runs.withColumns({"digest": F.xxhash64("windows"), "size": F.size("windows")})
+    copied = F.expr("again OR coalesce(doc_id > first, false)")
+    rest = F.when(~copied, F.struct("anchor", "windows")).alias("rest")
+    # Both joins are stored as they are, for the same reason as that of the chunks.
+    judged = runs.join(_first_holders(runs, key), key, "left").select(*place, "size", rest)
+    judged = materialize(judged, "judged_runs")
+    windows = judged.select(*place, "rest.anchor", F.posexplode("rest.windows")).selectExpr(
+        "doc_id", "text_hash", "word + pos AS word", "anchor", "col AS digest"
     )
+    later = windows.join(_first_holders(windows, key), key).where("doc_id > first")
+    later = materialize(later.selectExpr(*place, "1 AS size"), "later_windows")
+    return judged.where("rest IS NULL").drop("rest").union(later)
 
 
-def _seams(runs: DataFrame) -> DataFrame:
-    """As one chunk each, the ends of short runs, together with the end of any that they touch."""
-    short = runs.where(F.col("end") - F.col("start") < REACH_BYTES)
-    tails = short.selectExpr("run_doc", "end AS place", "tail", "tail_start AS start", "end")
-    heads = short.selectExpr("run_doc", "start AS place", "head", "start", "head_end AS end")
-    ends = tails.unionByName(heads, allowMissingColumns=True)
-    seams = ends.groupBy(F.col("run_doc").alias("doc_id"), "place").agg(
-        F.expr("xxhash64(coalesce(max(tail), 0), coalesce(max(head), 0)) AS digest"),
-        F.expr("shiftleft(min(start), 32) | max(end) AS span"),
-    )
-    return seams.drop("place")
-
-
-def _with_surroundings(runs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Give each run a digest of its source's bytes, and the bytes on both sides of them."""
-    text, first, last = text_bytes(), F.expr("start + shift"), F.expr("end + shift")
-    reach_back = F.least(first, F.lit(REACH_BYTES))
-    run = F.struct(
-        "start",
-        "end",
-        F.xxhash64(F.substring(text, first + 1, last - first)).alias("digest"),
-        F.substring(text, first - reach_back + 1, reach_back).alias("before"),
-        F.substring(text, last + 1, REACH_BYTES).alias("after"),
-    )
-    # Null-safe like the final join, so that the two share one shuffle of the texts.
-    sourced = runs.join(texts, F.col("source").eqNullSafe(F.col("doc_id")))
-    return sourced.select("run_doc", run.alias("run"))
+def _first_holders(rows: DataFrame, key: list[str]) -> DataFrame:
+    """For each key that several documents hold, the `first` of them."""
+    holders = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return materialize(holders.where("first < last").drop("last"), "first_holders")
 
 
-def _cut_passages(min_words: int, texts: pa.Array, runs: pa.Array):
+def _cut_passages(min_words: int, texts: pa.Array, repeats: pa.Array):
     kept, spans, removed = [None] * len(texts), [[]] * len(texts), [0] * len(texts)
-    for row in pc.indices_nonzero(runs.is_valid()).to_pylist():
+    for row in pc.indices_nonzero(repeats.is_valid()).to_pylist():
         text = texts[row].as_py()
-        passages = filter(None, (_passage(text, **run) for run in runs[row].as_py()))
-        if long := merge_spans((a, b) for a, b in passages if len(text[a:b].split()) >= min_words):
-            kept[row], spans[row] = without_spans(text, long), long
-            removed[row] = len(text) - len(kept[row])
+        starts, ends = _windows(text, min_words)
+        words, sizes = (each.to_numpy() for each in repeats[row].values.flatten())
+        spans[row] = merge_spans(zip(starts[words].tolist(), ends[words + sizes - 1].tolist()))
+        kept[row] = without_spans(text, spans[row])
+        removed[row] = len(text) - len(kept[row])
     return kept, spans, removed
-
-
-def _passage(
-    text: bytes, start: int, end: int, digest: int, before: bytes, after: bytes
-) -> Span | None:
-    """The whole words around a run that equal its source, unless the run itself differs."""
-    if xxhash.xxh64_intdigest(text[start:end], _SPARK_SEED) != digest % (1 << 64):
-        return None
-    own_before = text[max(start - REACH_BYTES, 0) : start]
-    start -= len(os.path.commonprefix([own_before[::-1], before[::-1]]))
-    end += len(os.path.commonprefix([text[end : end + REACH_BYTES], after]))
-    if start and not text[start - 1 : start].isspace():
-        start = _REST_OF_WORD.match(text, start, end).end()
-    if end < len(text) and not text[end : end + 1].isspace():
-        end -= _REST_OF_WORD.match(text[start:end][::-1]).end()
-    inner = text[start:end]
-    return end - len(inner.lstrip()), start + len(inner.rstrip())

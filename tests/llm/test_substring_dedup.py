@@ -1,12 +1,14 @@
+import random
+import re
 from itertools import pairwise
 
 from obsmill.llm.substring_dedup import (
-    COPIES_PER_PIECE,
     CUT_RADIUS,
     chunk_bounds,
     drop_repeated_passages,
     gear_hashes,
 )
+from tests.llm import plain
 from tests.llm.corpus import documents, prose
 from tests.support.tables import rows_of
 
@@ -20,6 +22,16 @@ def remaining(spark, rows):
     return sorted(((row["doc_id"], row["text"]) for row in cut), key=str)
 
 
+def assert_equals_brute_force(spark, rows):
+    expected, texts = plain.repeated_words(rows, 50), dict(rows)
+    assert expected
+    for row in rows_of(drop_repeated_passages(documents(spark, rows))):
+        text, word = texts[row["doc_id"]].encode(), re.compile(rb"\S+")
+        spans = ((span["start"], span["end"]) for span in row["removed_spans"])
+        cut = {match.span() for span in spans for match in word.finditer(text, *span)}
+        assert cut == expected[row["doc_id"]]
+
+
 def test_doubling_equals_the_rolling_hash():
     text, rolling, expected = prose(0, 50).encode(), 0, []
     for byte in text:
@@ -60,9 +72,9 @@ def test_a_passage_in_many_documents_stays_only_in_the_first(spark):
     assert remaining(spark, rows) == sorted(expected, key=str)
 
 
-def test_every_piece_of_a_frequent_passage_meets_its_first_copy(spark):
+def test_every_copy_of_a_frequent_passage_meets_the_first(spark):
     passage = prose("frequent", 60)
-    later = [*range(1, 12 * COPIES_PER_PIECE), 7, 7]
+    later = [*range(1, 3072), 7, 7]
     rows = [(0, passage), *((number, f"{number} {passage}") for number in later)]
     expected = [(0, passage), *((number, f"{number} ") for number in later)]
     assert remaining(spark, rows) == sorted(expected, key=str)
@@ -80,6 +92,33 @@ def test_earlier_quotations_of_its_parts_do_not_hide_a_passage(spark):
     assert remaining(spark, rows) == sorted(expected, key=str)
 
 
+def test_boilerplate_in_two_earlier_documents_does_not_hide_a_passage_around_it(spark):
+    texts = []
+    for number in range(40):
+        boilerplate = prose(f"boilerplate {number}", 48)
+        texts += [f"1 {boilerplate} 2", f"3 {boilerplate} 4"]
+        texts += [f"{prose(f'{number} {n}', 9)} {n} a b {boilerplate} c d {n}" for n in (5, 6, 7)]
+    assert_equals_brute_force(spark, list(enumerate(texts)))
+
+
+def test_a_large_group_of_near_copies_equals_brute_force(spark):
+    rng, texts = random.Random(0), []
+    for _ in range(400):
+        words = prose("near", 200).split()
+        for place in rng.sample(range(200), 6):
+            words[place] = rng.choice("xy")
+        texts.append(" ".join(words))
+    assert_equals_brute_force(spark, list(enumerate(texts)))
+
+
+def test_passages_without_a_whole_chunk_equal_brute_force(spark):
+    rng, texts = random.Random(0), ["ha " * 200, "1 " + "ha " * 50, "to and fro " * 40]
+    for number in range(40):
+        letters = " ".join(rng.choices("abcdefgh", k=49 + number % 3))
+        texts += [f"{prose(f'{number} {n}', 20)} {n} {letters} {n}" for n in (1, 2)]
+    assert_equals_brute_force(spark, list(enumerate(texts)))
+
+
 def test_a_repeat_within_one_document_goes(spark):
     passage = prose("twice", 70)
     assert remaining(spark, [(1, f"{passage} 1 {passage}")]) == [(1, f"{passage} 1 ")]
