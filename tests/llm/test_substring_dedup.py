@@ -119,6 +119,15 @@ def test_passages_without_a_whole_chunk_equal_brute_force(spark):
     assert_equals_brute_force(spark, list(enumerate(texts)))
 
 
+def test_a_quotation_does_not_hide_a_passage_of_long_words(spark):
+    rng, texts = random.Random(0), []
+    for number in range(30):
+        words = ["".join(rng.choices("абвгдежзиклмн", k=4 + number)) for _ in range(55)]
+        passage = " ".join(words)
+        texts += [" ".join(words[:45]), f"1 {passage} 2", f"3 {passage} 4"]
+    assert_equals_brute_force(spark, list(enumerate(texts)))
+
+
 def test_a_repeat_within_one_document_goes(spark):
     passage = prose("twice", 70)
     assert remaining(spark, [(1, f"{passage} 1 {passage}")]) == [(1, f"{passage} 1 ")]
