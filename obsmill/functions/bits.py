@@ -7,6 +7,7 @@ all reports at once. What the values mean is worked out in Spark.
 
 from collections import ChainMap
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
@@ -39,8 +40,11 @@ INCREMENT_WIDTH_BITS = 6
 COMPRESSED_FLAG = 0x40
 # Within these, doubles are exact. Python's integers read the rare numbers beyond them.
 EXACT_BITS, EXACT_DIGITS = 50, 22
-# A few malformed bytes can describe more values, or idle repeats, than any task could hold.
-MAX_STEPS_PER_REPORT = 1 << 21
+# A few compressed bytes can describe more values than a row can hold. Those are read in ranges.
+MAX_VALUES_PER_ROW = 1 << 21
+VALUES_PER_RANGE = 1 << 16
+# A malformed template can repeat for ever without reading a bit.
+MAX_IDLE_REPEATS = 1 << 21
 MAX_CACHED_FIELDS = 1 << 16
 
 
@@ -95,6 +99,37 @@ def unpacker(
     return unpack_bits
 
 
+def range_planner(
+    common: Table, versions: Mapping[int, Table], extended: bool
+) -> Callable[[Column, Column, Column], Column]:
+    """A function from a compressed report, given as to `unpacker`, to its subsets per range.
+
+    That is null for a report that fits one row or is undecodable.
+    """
+
+    @F.arrow_udf("int")
+    def plan_ranges(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        reader = _Reader(common, versions, extended)
+        for columns in batches:
+            reports = zip(*(column.to_pylist() for column in columns))
+            yield pa.array([reader.range_size(*report) for report in reports], pa.int32())
+
+    return plan_ranges
+
+
+def unpack_ranges(
+    common: Table, versions: Mapping[int, Table], extended: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each `report` by its `range_size` `subsets` from `first_subset` on."""
+    reader = _Reader(common, versions, extended)
+    for batch in batches:
+        for row in (batch.slice(number, 1) for number in range(len(batch))):
+            first, size = (row[name][0].as_py() for name in ("first_subset", "range_size"))
+            report = tuple(row["report"][0].as_py().values())
+            subsets = reader.read([report], slice(first, first + size)).field("subsets")
+            yield row.drop_columns("report").append_column("subsets", subsets)
+
+
 class _Stretch(dict):
     """The run of some descriptors under each set of operators that reports reach them with."""
 
@@ -115,16 +150,32 @@ class _Reader:
         self._common, self._versions, self._extended = common, versions, extended
         self._templates, self._table = {}, []
 
-    def read(self, reports: list[tuple[bytes | None, bytes | None, list | None]]) -> pa.Array:
-        if len(self._table) > MAX_CACHED_FIELDS:
-            self._templates, self._table = {}, []
+    def range_size(self, description: bytes, stream: bytes, keys: list | None) -> int | None:
+        """All subsets of a compressed report have the same fields, so the first tells their size."""
+        self._trim_cache()
+        cursor = _Cursor(stream, 0, 8 * len(stream))
+        try:
+            values = sum(map(len, self._locate(description, keys or (), cursor, slice(1))))
+        except (Undecodable, RecursionError):
+            return None
+        if values * _subset_count(description) <= MAX_VALUES_PER_ROW:
+            return None
+        return max(VALUES_PER_RANGE // values, 1)
+
+    def read(
+        self,
+        reports: list[tuple[bytes | None, bytes | None, list | None]],
+        part: slice | None = None,
+    ) -> pa.Array:
+        self._trim_cache()
         # The padding lets even the last value be read as part of a 64-bit word.
         data = b"".join(stream or b"" for _, stream, _ in reports) + bytes(8)
         spans, subset_ends, report_ends, faults, end = [], [0], [0], [], 0
         for description, stream, keys in reports:
             start, end = end, end + 8 * len(stream or b"")
+            cursor = _Cursor(data, start, end)
             try:
-                for subset in self._locate(description, keys or (), _Cursor(data, start, end)):
+                for subset in self._locate(description, keys or (), cursor, part):
                     spans += subset
                     subset_ends.append(len(spans))
                 faults.append(None)
@@ -141,15 +192,24 @@ class _Reader:
         listed = pa.ListArray.from_arrays(report_ends, subsets, mask=faults.is_valid())
         return pa.StructArray.from_arrays([listed, faults], ["subsets", "fault"])
 
-    def _locate(self, description: bytes | None, keys: Sequence[int], cursor: "_Cursor") -> list:
-        """The spans of each subset of one report."""
+    def _trim_cache(self) -> None:
+        if len(self._table) > MAX_CACHED_FIELDS:
+            self._templates, self._table = {}, []
+
+    def _locate(
+        self, description: bytes | None, keys: Sequence[int], cursor: "_Cursor", part: slice | None
+    ) -> list:
+        """The spans of each subset of one report, or of a `part` of a compressed one."""
         if description is None:
             raise Undecodable("not a report of this kind")
-        subsets = [[] for _ in range(int.from_bytes(description[4:6], "big"))]
+        count = _subset_count(description)
+        numbers = range(count)[part] if part else range(count)
+        subsets = [[] for _ in numbers]
         steps = self._template(description[7:], *keys) if subsets else []
         operators = Operators() if self._extended else None
         if description[6] & COMPRESSED_FLAG:
-            cursor.follow(steps, operators, cursor.place_columns, subsets)
+            place = partial(cursor.place_columns, count, numbers.start)
+            cursor.follow(steps, operators, place, subsets)
         else:
             for subset in subsets:
                 cursor.follow(steps, operators, cursor.place_row, subset)
@@ -218,7 +278,7 @@ class _Cursor:
 
     def __init__(self, data: bytes, bit: int, end: int):
         self._data, self._bit, self._end = data, bit, end
-        self._steps = 0
+        self._idle_repeats = 0
         # The width, bit, increment width and base bit of the latest value.
         self._latest = None
 
@@ -227,9 +287,11 @@ class _Cursor:
         for step in steps:
             if type(step) is Repeat:
                 times = step.times or _stored(self._data, *self._latest)[0]
-                self._spend(times)
                 for _ in range(times):
+                    before = self._bit
                     operators = self.follow(step.body, operators, place, target)
+                    if self._bit == before:
+                        self._note_idle_repeat()
             else:
                 run = step[operators]
                 operators = run.operators_after
@@ -242,16 +304,18 @@ class _Cursor:
         subset.append(_Span(run.first, len(run.fields), self._take(run.bits)))
         self._latest = run.fields[-1].width, self._bit - run.fields[-1].width, 0, 0
 
-    def place_columns(self, run: _Run, subsets: list) -> None:
+    def place_columns(self, count: int, first: int, run: _Run, subsets: list) -> None:
         """A compressed field is a base, an increment width, and then one increment per subset."""
-        self._spend(len(run.fields) * len(subsets))
+        values = (len(subsets[0]) + len(run.fields)) * len(subsets)
+        if values > MAX_VALUES_PER_ROW and len(subsets) > 1:
+            raise Undecodable("too many values for one row")
         for row, field in enumerate(run.fields, run.first):
             base = self._take(field.width)
             step = _bits(self._data, self._take(INCREMENT_WIDTH_BITS), INCREMENT_WIDTH_BITS)
             step *= 8 if field.is_text else 1
             # Without increments, every subset reads the base itself.
-            start = self._take(step * len(subsets)) if step else base
-            for number, subset in enumerate(subsets):
+            start = self._take(step * count) if step else base
+            for number, subset in enumerate(subsets, first):
                 subset.append(_Span(row, 1, start + step * number, step, base))
             self._latest = field.width, start, step, base
 
@@ -261,10 +325,14 @@ class _Cursor:
             raise Undecodable("too few bits")
         return self._bit - bits
 
-    def _spend(self, steps: int) -> None:
-        self._steps += steps
-        if self._steps > MAX_STEPS_PER_REPORT:
-            raise Undecodable("too many values for one row")
+    def _note_idle_repeat(self) -> None:
+        self._idle_repeats += 1
+        if self._idle_repeats > MAX_IDLE_REPEATS:
+            raise Undecodable("too many repeats of nothing")
+
+
+def _subset_count(description: bytes) -> int:
+    return int.from_bytes(description[4:6], "big")
 
 
 def _in_words(field: Field) -> tuple[int, ...]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsmill.functions.columns import named
@@ -10,7 +10,7 @@ from obsmill.functions.json_text import json_text
 from obsmill.functions.times import ISO_SECONDS
 from obsmill.operators.framing import logged_payloads
 from obsmill.operators.measurements import described_qualifiers, list_measurements, measurement_rows
-from obsmill.operators.reports import ORDINARY, Dialect, unpack_reports
+from obsmill.operators.reports import ORDINARY, Dialect, unpack_oversized, unpack_reports
 from obsmill.operators.stage import Stage
 from obsmill.schemas import POSITION
 from obsmill.sources.descriptors import DescriptorTables
@@ -42,9 +42,26 @@ def features(
 ) -> DataFrame:
     """The measurements of a log's reports, each with its `report_id` and `feature_id`."""
     reports = unpack_reports(logged_payloads(log), tables, dialect)
+    return _identified(list_measurements(reports, with_qualifiers), tables)
+
+
+def oversized_features(log: DataFrame, tables: DescriptorTables, dialect: Dialect) -> DataFrame:
+    """The measurements of the bulletins that `features` finds too large for one row."""
+    ranges = list_measurements(unpack_oversized(logged_payloads(log), tables, dialect))
+    in_order = Window.partitionBy(*POSITION).orderBy("first_subset")
+    before = F.sum(F.size("measured")).over(in_order) - F.size("measured")
+    return _identified(ranges.withColumn("first_feature", before), tables).withColumns(
+        {
+            "subset_no": F.expr("first_subset + subset_no"),
+            "feature_no": F.expr("int(first_feature + feature_no)"),
+        }
+    )
+
+
+def _identified(listed: DataFrame, tables: DescriptorTables) -> DataFrame:
     time = F.date_format("result_time", "yyyyMMdd'T'HHmmss")
     return (
-        measurement_rows(list_measurements(reports, with_qualifiers), tables)
+        measurement_rows(listed, tables)
         .withColumn("report_id", F.concat(F.lit("WIGOS_"), "wigos_id", F.lit("_"), time))
         .withColumn("feature_id", F.expr("concat(report_id, '-', element_index)"))
     )

@@ -21,6 +21,7 @@ def _unsigned(source: str, at: int | str, size: int) -> str:
 
 
 IS_COMPRESSED = f"({_unsigned('description', 6, 1)} & 64) != 0"
+SUBSET_COUNT = _unsigned("description", 4, 2)
 
 
 def split_sections(rows: DataFrame, editions: Sequence[int] = CURRENT_EDITION) -> DataFrame:

@@ -6,17 +6,26 @@ A subset's elements stay together in three parallel arrays: `codes`, `numbers` a
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsmill.functions.bits import Table, unpacker
+from obsmill.functions.bits import (
+    MAX_VALUES_PER_ROW,
+    SUBSETS_TYPE,
+    Table,
+    range_planner,
+    unpack_ranges,
+    unpacker,
+)
 from obsmill.functions.columns import evaluate_once
 from obsmill.functions.templates import Field
 from obsmill.operators.framing import (
     ALL_EDITIONS,
     CURRENT_EDITION,
     IS_COMPRESSED,
+    SUBSET_COUNT,
     split_sections,
     table_keys,
 )
@@ -64,6 +73,30 @@ def unpack_reports(
     )
 
 
+def unpack_oversized(payloads: DataFrame, tables: DescriptorTables, dialect: Dialect) -> DataFrame:
+    """The logged bulletins that are too large for `unpack_reports`, in ranges of `subsets`.
+
+    Each range is a row, with its record's position, `table_keys` and its `first_subset`.
+    """
+    versions = {key: _layouts(version) for key, version in tables.versions.items()}
+    settings = _layouts(tables), versions, dialect.extended
+    # Every field takes more than the six bits of its increment width.
+    most_values = f"{SUBSET_COUNT} * (bit_length(data_bits) DIV 6)"
+    large = f"({dialect.condition}) AND {IS_COMPRESSED} AND {most_values} > {MAX_VALUES_PER_ROW}"
+    sections = split_sections(payloads, dialect.editions).withColumn("table_keys", _keys(dialect))
+    report = F.col("description"), F.col("data_bits"), F.col("table_keys")
+    size = range_planner(*settings)(*report).alias("range_size")
+    ranges = (
+        evaluate_once(sections, large=F.expr(large))
+        .where("large")
+        .select(*POSITION, "table_keys", F.struct(*report).alias("report"), size, "description")
+        .selectExpr("*", f"explode(sequence(0, {SUBSET_COUNT} - 1, range_size)) AS first_subset")
+        .drop("description")
+    )
+    schema = f"{ranges.drop('report').schema.toDDL()}, subsets {SUBSETS_TYPE}"
+    return ranges.mapInArrow(partial(unpack_ranges, *settings), schema)
+
+
 def unpacked(tables: DescriptorTables, dialect: Dialect) -> Column:
     """The `subsets` and `fault` of a report that is split into its sections."""
     versions = {key: _layouts(version) for key, version in tables.versions.items()}
@@ -91,10 +124,11 @@ def _layouts(tables: DescriptorTables) -> Table:
     return Table(fields, tables.sequences)
 
 
-def elements(reports: DataFrame) -> DataFrame:
+def elements(reports: DataFrame, first_subset: Column | int = 0) -> DataFrame:
     """One row per element of unpacked log records, missing values and repeat counts included."""
     return (
-        reports.select(*POSITION, F.posexplode_outer("subsets").alias("subset_no", "subset"))
+        reports.select("*", F.posexplode_outer("subsets").alias("subset_no", "subset"))
+        .select(*POSITION, (F.col("subset_no") + first_subset).alias("subset_no"), "subset")
         .select("*", F.posexplode("subset.codes").alias("element_index", "code"))
         .select(
             *ELEMENT_KEY,

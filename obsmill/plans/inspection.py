@@ -96,7 +96,10 @@ def decode_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_compressed_bulletins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of each compressed multi-station bulletin."""
     tables = DescriptorTables.read(spark, data_dir)
-    return reports.elements(_unpacked(spark, data_dir, tables, reports.COMPRESSED))
+    payloads = framing.logged_payloads(read_for_parsing(spark, data_dir, "content_log"))
+    whole = reports.unpack_reports(payloads, tables, reports.COMPRESSED)
+    ranges = reports.unpack_oversized(payloads, tables, reports.COMPRESSED)
+    return reports.elements(whole).union(reports.elements(ranges, ranges["first_subset"]))
 
 
 def measurement_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +121,10 @@ def measurement_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def _features_of_any_template(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     tables = DescriptorTables.read(spark, data_dir, meanings=True, versions=True)
     log = read_for_parsing(spark, data_dir, name)
-    features = decode.features(log, tables, reports.ANY_TEMPLATE).where("element_index IS NOT NULL")
-    return features.select(*POSITION, *decode.FEATURE, "phenomenon_time")
+    columns = *POSITION, *decode.FEATURE, "phenomenon_time"
+    whole = decode.features(log, tables, reports.ANY_TEMPLATE).select(*columns)
+    oversized = decode.oversized_features(log, tables, reports.ANY_TEMPLATE).select(*columns)
+    return whole.union(oversized).where("element_index IS NOT NULL")
 
 
 def decode_any_template(spark: SparkSession, data_dir: str) -> DataFrame:

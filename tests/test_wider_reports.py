@@ -5,7 +5,7 @@ from functools import cache
 
 import pytest
 
-from obsmill.operators import reports
+from obsmill.operators import decode, framing, reports
 from obsmill.plans import inspection, monitoring, stages
 from obsmill.sources.descriptors import DescriptorTables
 from tests.support import plain_feed as plain
@@ -95,6 +95,24 @@ def test_each_report_is_read_whole_or_names_its_fault(spark, sample):
             assert [text or number for text, number in pairs] == expected, row
 
 
+def test_a_bulletin_too_large_for_one_row_is_read_in_ranges(spark, sample, monkeypatch):
+    count = 20_000
+    increments = "".join(bits_of(number, 15) for number in range(count))
+    bits = bits_of(10_000, 16) + bits_of(15, 6) + increments + ("1" * 16 + "0" * 6) * 109
+    whole, cut_short = (
+        report("101110 012101", each, subsets=count, compressed=True) for each in (bits, bits[:-99])
+    )
+    schema = "partition_id long, koffset long, payload binary"
+    payloads = spark.createDataFrame([(0, 0, whole), (0, 1, cut_short)], schema).coalesce(1)
+    for module in framing, decode:
+        monkeypatch.setattr(module, "logged_payloads", lambda log: payloads)
+    elements = inspection.decode_compressed_bulletins(spark, sample.path)
+    right = "count_if(round(number_value * 100) = 10000 + subset_no)"
+    assert elements.selectExpr("count(*)", right).first() == (110 * count, count)
+    features = inspection.decode_any_template(spark, sample.path).select("subset_no", "feature_no")
+    assert sorted(features.collect()) == [(number, number) for number in range(count)]
+
+
 def test_mixed_reports_are_read_with_their_own_tables(spark, data):
     decoder = WiderDecoder(data)
     expected, faults = [], Counter()
