@@ -29,6 +29,8 @@ END_OF_DOCUMENT = 2
 FOLDS = 5
 QUERY_EVERY = 50
 NEIGHBOURS = 5
+CHANGE_EVERY = 10
+DRAFT_CHARS = 100
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -117,11 +119,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_totals(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Documents, bytes and tokens by source, language and tokenizer.
 
-    Run again with the same `output`, it commits only what has changed in the table since.
+    Without `output`, the table arrives as a feed of inserts, revisions and deletes. With it, only
+    what has changed in the table since the last run is committed.
     """
     tokenizers = [Tokenizer(BYTE_TOKENIZER), Tokenizer(WORD_TOKENIZER)]
     rollup = TokenRollup(_folder(spark, output, "token_rollup"), tokenizers)
-    rollup.synchronize(rollup.next_batch(), read_documents(spark, data_dir))
+    docs = read_documents(spark, data_dir)
+    if output:
+        rollup.synchronize(rollup.next_batch(), docs)
+    else:
+        for batch, upserts, deletes in _change_feed(docs):
+            rollup.apply(batch, upserts, deletes)
     return rollup.totals()
 
 
@@ -144,6 +152,19 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
 
 
+def _change_feed(docs: DataFrame) -> list[tuple[int, DataFrame, DataFrame | None]]:
+    """Numbered batches of upserts and deletes that end in exactly `docs`.
+
+    Some documents come as drafts and are revised, and others are deleted and restored. The batch
+    that deleted them is then delivered again, which must change nothing.
+    """
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(CHANGE_EVERY))
+    draft = F.when(lot == 0, F.substring("text", 1, DRAFT_CHARS)).otherwise(F.col("text"))
+    revised, withdrawn = docs.where(lot == 0), docs.where(lot == 1)
+    changes = 1, revised, withdrawn
+    return [(0, docs.withColumn("text", draft), None), changes, (2, withdrawn, None), changes]
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
 

@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from obsmill.llm import queries
 from obsmill.llm.queries import BYTE_TOKENIZER
 from obsmill.llm.token_counts import TokenRollup
 from obsmill.sources.folders import Folder
@@ -72,6 +73,22 @@ def test_a_batch_that_stops_before_its_commit_changes_nothing(spark, rollup, mon
     assert_totals(rollup, REVISED)
 
 
+def test_the_job_revises_deletes_and_replays_its_way_to_the_totals(spark, odd, monkeypatch):
+    sent, apply = [], TokenRollup.apply
+
+    def noted(self, batch, *changes):
+        apply(self, batch, *changes)
+        sent.append((batch, {sign for _, sign in signs(self, batch)}))
+
+    monkeypatch.setattr(TokenRollup, "apply", noted)
+    totals = rows_of(queries.token_totals(spark, odd.path))
+    assert sent == [(0, {1}), (1, {-1, 1}), (2, {1}), (1, {-1, 1})]
+    names = BYTE_TOKENIZER, queries.WORD_TOKENIZER
+    counts = [len(plain.token_ids(name, row["text"])) for name in names for row in odd["documents"]]
+    assert sum(row["n_docs"] for row in totals) == len(counts)
+    assert sum(row["n_tokens"] for row in totals) == sum(counts)
+
+
 def test_a_new_tokenizer_version_counts_beside_the_old(spark, folder, rollup, word_tokenizer):
     newer = TokenRollup(folder, [word_tokenizer])
     newer.synchronize(1, documents(spark, FIRST[1:]))
