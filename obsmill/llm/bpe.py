@@ -11,12 +11,13 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,26 +29,30 @@ from obsmill.llm.batches import (
     list_bounds,
     merge_lists,
     release_memory,
+    run_bounds,
     share,
     slices,
+    text_bytes,
     use_small_batches,
     whole_runs,
 )
-from obsmill.llm.tokenizer import Tokenizer, words_of
+from obsmill.llm.tokenizer import Tokenizer, cut_words
+from obsmill.llm.words import WordCache, cut_bytes, flat_bytes
 from obsmill.session import defaults, ship_with_tasks, shuffle_partitions
 from obsmill.sources.folders import materialize, materialize_bucketed
 
 ship_with_tasks(__name__)
 
 SHARDS_PER_PARTITION = 4
+MIN_SHARDS = 256
 WORDS_PER_BLOCK = 6_000_000
 WORDS_PER_SLICE = 1 << 18
 
-# White space only ever leads a word, so no word holds this.
-_BETWEEN_WORDS = "_ "
+# A space after a visible character starts a new word, so no word holds this.
+_BETWEEN_WORDS = b"_ "
 _BLOCK = (
     "block long, doc_ids array<long>, word_counts array<int>, positions binary, "
-    "word_shards binary, shards array<struct<shard: int, words: string>>"
+    "word_shards binary, shards array<struct<shard: int, words: binary>>"
 )
 # A block is a row of several megabytes, so Parquet must check its buffers after each.
 _LARGE_ROWS = {
@@ -56,30 +61,28 @@ _LARGE_ROWS = {
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "1",
 }
-_WHILE_STORING = {
-    # Lets a join on (shard, word) use partitions that are already dealt by shard.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    **FREE_FINISHED_SHUFFLES,
-}
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """One row per document: `doc_id` and the `ids` of its whole text.
 
-    Each distinct word of the corpus goes through the tokenizer exactly once. A null or empty text
-    has no ids. Null ids and repeated rows pass through like any others; other columns are ignored.
+    Each distinct word of the corpus goes through the tokenizer once, unless its shard outgrows a
+    `WordCache`. A null or empty text has no ids. Null ids and repeated rows pass through like any
+    others; other columns are ignored.
     """
-    use_small_batches(docs.sparkSession)
-    shards = SHARDS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
-    words = docs.select(doc_id(), words_of(F.col("text")).alias("words"))
-    blocks = words.mapInArrow(partial(_gather_blocks, shards), _BLOCK)
-    with defaults(docs.sparkSession, _WHILE_STORING):
+    spark = docs.sparkSession
+    use_small_batches(spark)
+    shards = max(SHARDS_PER_PARTITION * shuffle_partitions(spark), MIN_SHARDS)
+    id_type = np.min_scalar_type(tokenizer.largest_id + 1).newbyteorder("<")
+    texts = docs.select(doc_id(), text_bytes().alias("text"))
+    blocks = texts.mapInArrow(partial(_gather_blocks, shards), _BLOCK)
+    with defaults(spark, FREE_FINISHED_SHUFFLES):
         blocks = materialize_bucketed(blocks, "word_blocks", "block", **_LARGE_ROWS)
-        found = materialize(_ids_of_words(blocks, tokenizer), "word_ids")
+        found = materialize(_ids_of_words(blocks, tokenizer, id_type), "word_ids")
     in_order = F.sort_array(F.collect_list(F.struct("shard", "packed")))["packed"]
     found = found.groupBy("block").agg(in_order.alias("word_ids"))
     joined = blocks.drop("shards").join(found.hint("merge"), "block", "left")
-    return joined.mapInArrow(_ids_by_position, "doc_id long, ids array<int>")
+    return joined.mapInArrow(partial(_ids_by_position, id_type), "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -103,28 +106,34 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return texts.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
 
-def _ids_of_words(blocks: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def _ids_of_words(blocks: DataFrame, tokenizer: Tokenizer, id_type: np.dtype) -> DataFrame:
     """Per block and shard, the `packed` ids of its words in their order."""
     spark = blocks.sparkSession
-    shared = share(spark, tokenizer)
-    encode_once = F.arrow_udf(lambda words: shared.value.encode_words(words), "array<int>")
-    words = F.split("words", _BETWEEN_WORDS)
-    wanted = (
+    look_up = partial(_look_up_words, share(spark, tokenizer), id_type)
+    return (
         blocks.select("block", F.inline("shards"))
         .repartition(shuffle_partitions(spark), "shard")
-        .select("block", "shard", F.posexplode(words).alias("slot", "word"))
-    )
-    word_table = wanted.select("shard", "word").distinct().withColumn("ids", encode_once("word"))
-    # Spark forgets a partitioning at a Python function. The buckets restore it without a shuffle.
-    word_table = materialize_bucketed(word_table, "word_table", "shard", compression="zstd")
-    return (
-        wanted.join(word_table.hint("merge"), ["shard", "word"])
-        .groupBy("shard", "block")
-        .agg(F.collect_list(F.struct("slot", "ids")).alias("words"))
-        .select("block", "shard", F.arrow_udf(_pack_words, "binary")("words").alias("packed"))
+        .sortWithinPartitions("shard")
+        .mapInArrow(look_up, "block long, shard int, packed binary")
     )
 
 
+def _look_up_words(
+    tokenizer: Broadcast, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Join the words of all blocks with the table of distinct words, one shard of it at a time."""
+    shard = table = None
+    for batch in filter(len, batches):
+        shards = batch["shard"].to_numpy()
+        for start, end in pairwise(run_bounds(shards).tolist()):
+            if shards[start] != shard:
+                shard, table = shards[start], WordCache(tokenizer.value.encode_words)
+            rows = batch[start:end]
+            words = pc.split_pattern(rows["words"], _BETWEEN_WORDS)
+            packed = _pack_words(table(words.flatten()), list_bounds(words), id_type)
+            yield rows.drop_columns("words").append_column("packed", packed)
+
+
 def _gather_blocks(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Make one row of each block of documents.
 
@@ -138,7 +147,7 @@ def _gather_blocks(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         frequent_first = np.argsort(-np.bincount(codes), kind="stable")
         distinct = coded.dictionary.take(frequent_first)
         rank = np.argsort(frequent_first).astype(np.uint32)
-        raw = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        raw = distinct.to_numpy(zero_copy_only=False)
         shard = np.fromiter(map(zlib.crc32, raw), np.int64) % shards
         listed = np.argsort(shard, kind="stable")
         used, sizes = np.unique(shard.astype(np.int32), return_counts=True)
@@ -160,9 +169,10 @@ def _coded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Batches of about `WORDS_PER_BLOCK` words, each with one dictionary for all of them."""
     held, size = [], 0
     for batch in batches:
-        coded = batch["words"].flatten().dictionary_encode()
+        words, bounds = cut_words(batch["text"])
+        coded = words.cast(pa.binary()).dictionary_encode()
         # The ids are copied, because a view would keep the whole batch in memory.
-        doc_ids, bounds = pa.concat_arrays([batch["doc_id"]]), list_bounds(batch["words"])
+        doc_ids = pa.concat_arrays([batch["doc_id"]])
         held.append(pa.record_batch({"doc_id": doc_ids, "words": as_lists(bounds, coded)}))
         size += len(coded) + len(batch)
         if size >= WORDS_PER_BLOCK:
@@ -172,25 +182,26 @@ def _coded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.concat_batches(held)
 
 
-def _pack_words(groups: pa.Array) -> pa.Array:
-    """The ids of each group of words in slot order: every id plus one, and 0 after each word."""
-    packed = []
-    for group in groups:
-        ids = group.values.field("ids").take(pc.sort_indices(group.values.field("slot")))
-        packed.append(_pack(np.insert(ids.flatten().to_numpy() + 1, list_bounds(ids)[1:], 0)))
-    return pa.array(packed, pa.binary())
+def _pack_words(ids: pa.ListArray, bounds: np.ndarray, id_type: np.dtype) -> pa.Array:
+    """The ids of each range of words as bytes: every id plus one, and 0 after each word."""
+    ends = list_bounds(ids)
+    values = np.insert(ids.flatten().to_numpy() + 1, ends[1:], 0).astype(id_type)
+    packed = cut_bytes(values.view(np.uint8), (ends[bounds] + bounds) * id_type.itemsize)
+    return packed.cast(pa.binary())
 
 
-def _unpack_words(packed: list[bytes]) -> pa.ListArray:
-    values = np.concatenate([np.empty(0, np.int32), *map(_unpack, packed)])
+def _unpack_words(packed: list[bytes], id_type: np.dtype) -> pa.ListArray:
+    values = np.frombuffer(b"".join(packed), id_type).astype(np.int32)
     ends = np.flatnonzero(values == 0)
     return as_lists(np.append(0, ends - np.arange(len(ends))), values[values > 0] - 1)
 
 
-def _ids_by_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ids_by_position(
+    id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in batch.to_struct_array():
-            listed = _unpack_words(block["word_ids"].as_py() or [])
+            listed = _unpack_words(block["word_ids"].as_py() or [], id_type)
             ranks = np.argsort(_unpack(block["word_shards"].as_py()), kind="stable")
             by_rank = listed.take(np.argsort(ranks))
             positions = _unpack(block["positions"].as_py())

@@ -18,8 +18,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tokenizers
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from obsmill.llm.batches import as_lists, merge_lists
 from obsmill.llm.words import WordCache, byte_set, cut_bytes, flat_bytes
@@ -31,8 +29,6 @@ ship_with_tasks(__name__)
 WORDS_PER_CALL = 128
 
 _STOPS = ".,;:!?"
-_WHITE = r"\s\p{Z}\x85"
-_WORD_PATTERN = rf"[{_WHITE}]*+(?:\p{{L}}++(?=[\s{_STOPS}])|[^{_WHITE}]++)|[{_WHITE}]++"
 _SPACE_BYTES = byte_set(string.whitespace.encode())
 _STOP_BYTES = byte_set(_STOPS.encode())
 _LETTER_BYTES = byte_set(string.ascii_letters.encode())
@@ -81,7 +77,7 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        words, bounds = _cut(texts)
+        words, bounds = cut_words(texts)
         return merge_lists(self._cached_ids(words), bounds)
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -109,15 +105,10 @@ class Tokenizer:
         return pa.table({"id": ids, "piece": pieces}), separator
 
 
-def words_of(text: Column) -> Column:
-    """Cut a text, in the JVM, into words that encode independently. Null has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD_PATTERN), 0)
-
-
-def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words that encode independently, and the bounds of each text among them."""
     data, text_bounds = flat_bytes(texts)
-    places = np.flatnonzero((_SPACE_BYTES | _STOP_BYTES)[data[2:]]) + 2
+    places = np.flatnonzero((_SPACE_BYTES | _STOP_BYTES)[data[1:]]) + 1
     last, last_but_one = data[places - 1], data[places - 2]
     after_ink = np.where(last < 0x80, last > ord(" "), ~_WIDE_SPACE_BYTES[last_but_one])
     is_cut = np.zeros(len(data) + 1, bool)

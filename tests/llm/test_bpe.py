@@ -60,6 +60,30 @@ def test_each_distinct_word_is_encoded_once(spark, tmp_path):
     assert sum(map(int, log.read_text().split())) == 3
 
 
+def test_words_are_stored_in_lists_and_never_as_a_row_each(spark, word_tokenizer, monkeypatch):
+    stored = []
+
+    def noting(store):
+        return lambda *args, **options: stored.append(store(*args, **options)) or stored[-1]
+
+    for name in "materialize", "materialize_bucketed":
+        monkeypatch.setattr(bpe, name, noting(getattr(bpe, name)))
+    text = "_ " + " ".join(f"word{number}_" for number in range(5000))
+    encoded = bpe.encode(documents(spark, [(1, text)]), word_tokenizer)
+    assert_rows(encoded, [{"doc_id": 1, "ids": plain.token_ids(WORD_TOKENIZER, text)}])
+    assert max(table.count() for table in stored) < 500
+
+
+def test_a_vocabulary_may_have_gaps_and_ids_beyond_two_bytes(spark, tmp_path):
+    model = {"type": "BPE", "vocab": {"a": 0, "b": 65_535, "ab": 70_000}, "merges": [["a", "b"]]}
+    definition = {"model": model, "pre_tokenizer": {"type": "Whitespace"}}
+    (tmp_path / "wide.json").write_text(json.dumps(definition | {"decoder": None}))
+    tokenizer = Tokenizer(str(tmp_path / "wide.json"))
+    encoded = bpe.encode(documents(spark, [(1, "ab b a")]), tokenizer)
+    decoded = bpe.decode(encoded.selectExpr("doc_id", "ids || array(7, -1) AS ids"), tokenizer)
+    assert_rows(decoded, [{"doc_id": 1, "ids": [70_000, 65_535, 0], "text": "ab b a"}])
+
+
 def test_decoding_skips_null_and_unknown_ids(spark, byte_tokenizer):
     hello, broken = plain.token_ids(BYTE_TOKENIZER, "hello"), plain.token_ids(BYTE_TOKENIZER, "日")
     rows = [(1, None), (2, []), (3, [None, *hello, 999_999]), (4, broken[:1])]
