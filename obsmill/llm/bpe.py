@@ -8,6 +8,7 @@ table, once per block, and only their ids travel back; the positions never move.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -18,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmill.llm.batches import (
@@ -34,7 +35,6 @@ from obsmill.llm.batches import (
     slices,
     text_bytes,
     use_small_batches,
-    whole_runs,
 )
 from obsmill.llm.tokenizer import Tokenizer, cut_words
 from obsmill.llm.words import WordCache, cut_bytes, flat_bytes
@@ -85,25 +85,70 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return joined.mapInArrow(partial(_ids_by_position, id_type), "doc_id long, ids array<int>")
 
 
-def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """One row per input row: `doc_id`, the `ids` that were decoded, and their `text`.
+def decode(encoded: DataFrame, tokenizer: Tokenizer, *more: Column) -> DataFrame:
+    """One row per input row: `doc_id`, the `ids` that were decoded, their `text`, and `more`.
 
     Special tokens are spelled out. Null and unknown ids are skipped, and no ids give an empty text.
-    The vocabulary bounds the broadcast table, and nothing is shuffled.
+    The vocabulary bounds the broadcast table, and nothing is shuffled. `more` are columns over the
+    input; Arrow functions among them share the decoder's worker.
     """
-    table, separator = tokenizer.pieces()
-    pieces = F.broadcast(encoded.sparkSession.createDataFrame(table))
-    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
-    # A document asks for each of its ids once, and its own ids travel on the first such row.
-    spelled = (
-        encoded.select(doc_id(), ids, F.monotonically_increasing_id().alias("row"))
-        .select("*", F.posexplode_outer(F.array_distinct("ids")).alias("turn", "id"))
-        .join(pieces, "id", "left")
-        .selectExpr("row", "id", "piece", "if(turn > 0, NULL, struct(doc_id, ids)) AS document")
-    )
-    schema = "doc_id long, ids array<int>, text binary"
-    texts = spelled.mapInArrow(partial(_join_pieces, separator), schema)
-    return texts.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+    use_small_batches(encoded.sparkSession)
+    pieces = share(encoded.sparkSession, _Pieces(*tokenizer.pieces()))
+
+    def spell(ids):
+        known = pieces.value.known(ids)
+        # Unless some were skipped, the ids need not travel back.
+        whole = len(known.flatten()) == len(ids.flatten())
+        fields = pa.nulls(len(ids), known.type) if whole else known, pieces.value.join(known)
+        return pa.StructArray.from_arrays(fields, ["known", "text"])
+
+    # Unless it is marked so, a filter on the text runs the function a second time.
+    once = F.arrow_udf(spell, "known array<int>, text binary").asNondeterministic()
+    spelled = encoded.select(doc_id(), _ids().alias("ids"), once(_ids()).alias("text"), *more)
+    text = F.make_valid_utf8(F.col("text")["text"].cast("string"))
+    return spelled.withColumns({"ids": F.coalesce(F.col("text")["known"], "ids"), "text": text})
+
+
+def ids_digest(encoded: DataFrame, tokenizer: Tokenizer) -> Column:
+    """SHA-256, in hex, of the `ids` that `decode` keeps, as decimals joined by one space."""
+    ids = tokenizer.pieces()[0]["id"]
+    table = pa.table({"id": ids, "piece": ids.cast(pa.string())})
+    decimals = share(encoded.sparkSession, _Pieces(table, b" "))
+
+    def digest(ids):
+        spelled = decimals.value.join(decimals.value.known(ids))
+        return pa.array([hashlib.sha256(each.as_buffer()).hexdigest() for each in spelled])
+
+    return F.arrow_udf(digest, "string")(_ids())
+
+
+def _ids() -> Column:
+    return F.coalesce(F.col("ids").cast("array<int>"), F.array())
+
+
+class _Pieces:
+    """A table of pieces in the order of their ids, so that a whole batch joins with it at once."""
+
+    def __init__(self, table: pa.Table, separator: bytes):
+        every_id = pa.array(np.arange(pc.max(table["id"]).as_py() + 1, dtype=np.int32))
+        pieces = table["piece"].combine_chunks().cast(pa.binary())
+        led = pc.binary_replace_slice(pieces, 0, 0, separator)
+        self._by_id = led.take(pc.index_in(every_id, table["id"]))
+        self._lead = len(separator)
+
+    def known(self, ids: pa.ListArray) -> pa.ListArray:
+        """Each list without the ids that have no piece."""
+        flat, size = ids.flatten().fill_null(-1).to_numpy(), len(self._by_id)
+        known = (flat >= 0) & (flat < size)
+        if self._by_id.null_count:
+            known &= self._by_id.is_valid().to_numpy(zero_copy_only=False)[flat % size]
+        return ids if known.all() else as_lists(bounds_of(known)[list_bounds(ids)], flat[known])
+
+    def join(self, known: pa.ListArray) -> pa.Array:
+        """The pieces of each list of ids, with the separator between them."""
+        data, bounds = flat_bytes(self._by_id.take(known.flatten()))
+        texts = cut_bytes(data, bounds[list_bounds(known)]).cast(pa.binary())
+        return pc.binary_replace_slice(texts, 0, self._lead, b"")
 
 
 def _ids_of_words(blocks: DataFrame, tokenizer: Tokenizer, id_type: np.dtype) -> DataFrame:
@@ -214,25 +259,6 @@ def _ids_by_position(
         release_memory()
 
 
-def _join_pieces(separator: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put texts together from their pieces, which a broadcast join leaves side by side."""
-    # Straight after `encode`, this is a task's second worker, and it needs little.
-    release_memory()
-    for rows, _ in whole_runs(batches, "row"):
-        doc_ids, ids = rows["document"].drop_null().flatten()
-        pieces = rows["piece"].take(pc.index_in(ids.flatten(), rows["id"]))
-        known = pieces.is_valid()
-        kept = bounds_of(known.to_numpy(zero_copy_only=False))[list_bounds(ids)]
-        spelled = as_lists(kept, pieces.drop_null())
-        yield pa.record_batch(
-            {
-                "doc_id": doc_ids,
-                "ids": as_lists(kept, ids.flatten().filter(known)),
-                "text": pc.binary_join(spelled, pa.scalar(separator, pieces.type)),
-            }
-        )
-
-
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress integers with their first bytes together, then their second bytes, and so on."""
     planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T

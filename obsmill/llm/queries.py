@@ -135,12 +135,11 @@ def token_totals(spark: SparkSession, data_dir: str, *, output: str | None = Non
 
 def decode_and_digest(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """The token `ids` of documents, with digests of them and of the text that they decode to."""
-    # The JSON writer spells numbers much faster than a cast of each.
-    decimals = F.expr("replace(btrim(to_json(ids), '[]'), ',', ' ')")
-    return bpe.decode(encoded, tokenizer).select(
+    digest = bpe.ids_digest(encoded, tokenizer).alias("ids_sha256")
+    return bpe.decode(encoded, tokenizer, digest).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(decimals, 256).alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("text", 256).alias("decoded_sha256"),
         "ids",
     )

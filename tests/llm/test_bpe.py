@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from obsmill.llm import bpe, words
-from obsmill.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from obsmill.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, decode_and_digest
 from obsmill.llm.tokenizer import Tokenizer
 from obsmill.session import defaults
 from tests.llm import plain
@@ -91,6 +91,27 @@ def test_decoding_skips_null_and_unknown_ids(spark, byte_tokenizer):
     assert [row["text"] for row in rows_of(decoded.orderBy("doc_id"))] == ["", "", "hello", "�"]
 
 
+def test_decoding_and_digests_take_one_worker_and_no_row_per_id(spark, word_tokenizer, capsys):
+    ids = plain.token_ids(WORD_TOKENIZER, prose(1, 200))
+    rows = [(1, [*ids, None, 999_999]), (2, None)]
+    encoded = spark.createDataFrame(rows, "doc_id int, ids array<int>")
+    digested = decode_and_digest(encoded, word_tokenizer)
+    digested.explain()
+    plan = capsys.readouterr().out
+    assert "Generate" not in plan and plan.count("Arrow") == 1
+    expected = [
+        {
+            "doc_id": doc_id,
+            "ids": kept,
+            "n_tokens": len(kept),
+            "ids_sha256": plain.sha256(" ".join(map(str, kept))),
+            "decoded_sha256": plain.sha256(plain.library(WORD_TOKENIZER).decode(kept, False)),
+        }
+        for doc_id, kept in ((1, ids), (2, []))
+    ]
+    assert_rows(digested, expected)
+
+
 def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
     model = {"type": "BPE", "vocab": {"a": 0, " ": 1, "a ": 2}, "merges": [["a", " "]]}
     (tmp_path / "joining.json").write_text(json.dumps({"model": model}))
