@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsmill.functions.columns import constant
+from obsmill.functions.columns import constant, evaluate_once
 from obsmill.operators.framing import split_sections, table_keys
 from obsmill.operators.measurements import list_measurements, measurement_rows
-from obsmill.operators.reports import ANY_TEMPLATE, ELEMENT_KEY, ORDINARY, unpacked
+from obsmill.operators.reports import ELEMENT_KEY, ORDINARY, unpacked_twice
 from obsmill.schemas import POSITION
 from obsmill.sources.descriptors import DescriptorTables
 
@@ -24,14 +24,15 @@ def version_corrections(payloads: DataFrame, tables: DescriptorTables) -> DataFr
     """
     has_entries = F.arrays_overlap(table_keys(), constant(list(tables.versions), "array<int>"))
     origin = ("centre", "table_version")
-    readings = F.array(*(unpacked(tables, each)["subsets"] for each in (ORDINARY, ANY_TEMPLATE)))
+    takes_part = has_entries & F.expr(ORDINARY.condition)
+    sections = evaluate_once(split_sections(payloads), takes_part=takes_part).where("takes_part")
+    readings = "if(report.ordinary IS NULL, NULL, array(report.ordinary, report.extended))"
     both = (
-        split_sections(payloads)
-        .where(has_entries)
-        .select(*POSITION, *origin, table_keys().alias("table_keys"), readings.alias("readings"))
-        .selectExpr("*", "posexplode(if(readings[0] IS NULL, NULL, readings)) AS (is_new, subsets)")
+        evaluate_once(sections, report=unpacked_twice(tables))
+        .select(*POSITION, *origin, table_keys().alias("table_keys"), "report")
+        .selectExpr("*", f"posexplode({readings}) AS (is_new, subsets)")
         .withColumn("table_keys", F.expr("if(is_new = 1, table_keys, NULL)"))
-        .drop("readings")
+        .drop("report")
     )
     reading = "struct(observed_value AS value, observed_property AS name)"
     paired = (

@@ -15,6 +15,7 @@ from obsmill.functions.bits import (
     MAX_VALUES_PER_ROW,
     SUBSETS_TYPE,
     Table,
+    double_unpacker,
     range_planner,
     unpack_ranges,
     unpacker,
@@ -105,6 +106,13 @@ def unpacked(tables: DescriptorTables, dialect: Dialect) -> Column:
     return unpack(wanted, F.col("data_bits"), _keys(dialect))
 
 
+def unpacked_twice(tables: DescriptorTables) -> Column:
+    """The `ordinary` and `extended` subsets of a split report, null where that reading fails."""
+    versions = {key: _layouts(version) for key, version in tables.versions.items()}
+    unpack = double_unpacker(_layouts(tables), versions)
+    return unpack(F.col("description"), F.col("data_bits"), table_keys())
+
+
 def _keys(dialect: Dialect) -> Column:
     return table_keys() if dialect.extended else F.lit(None).cast("array<int>")
 

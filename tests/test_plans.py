@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from obsmill.operators.content import fetch_and_verify
-from obsmill.plans import feed
+from obsmill.plans import feed, inspection
 from obsmill.plans.inputs import recorded_mirrors
 from obsmill.sources.descriptors import DescriptorTables
 from obsmill.sources.tables import read_table
@@ -26,6 +26,12 @@ def shuffled_columns(plan):
     return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
 
 
+def workers_per_task(plan):
+    """Each Python step between a scan or shuffle and the next shuffle holds a process."""
+    stages = re.split(r"\n\(\d+\) (?:Exchange|Scan)", plan)
+    return max(len(re.findall(r"\n\(\d+\) (?:ArrowEval|MapInArrow)", each)) for each in stages)
+
+
 def test_the_content_stage_parses_its_log_once(spark, sample, plan_of):
     log = read_table(spark, sample.path, "pending_log")
     plan = plan_of(fetch_and_verify(log, recorded_mirrors(spark, sample.path)))
@@ -58,3 +64,7 @@ def test_descriptors_are_looked_up_by_index(spark, sample, plan_of):
     names = spark.range(12_101, 70_000, 57_000).select(tables.name_of(F.col("id").cast("int")))
     assert [row[0] for row in names.collect()] == ["air_temperature", None]
     assert "element_at" not in plan_of(names)
+
+
+def test_both_readings_of_a_report_share_a_worker(spark, awkward, plan_of):
+    assert workers_per_task(plan_of(inspection.table_version_corrections(spark, awkward.path))) == 2
