@@ -40,24 +40,44 @@ def _unpack_texts(texts: pa.Array, zipped: pa.Array) -> pa.Array:
     return pa.array(map(_unpack, texts.to_pylist(), zipped.to_pylist()), pa.binary())
 
 
+def _digest(payload: bytes | None, method: str) -> bytes | None:
+    return None if payload is None else hashlib.new(method.replace("-", "_"), payload).digest()
+
+
 @F.arrow_udf(BinaryType())
 def _sha3(payloads: pa.Array, methods: pa.Array) -> pa.Array:
-    digests = (
-        None if payload is None else hashlib.new(method.replace("-", "_"), payload).digest()
-        for payload, method in zip(payloads.to_pylist(), methods.to_pylist())
-    )
-    return pa.array(digests, pa.binary())
+    return pa.array(map(_digest, payloads.to_pylist(), methods.to_pylist()), pa.binary())
 
 
-def decode_content(encoding: Column, value: Column) -> Column:
-    """The bytes of inline content under a lower-case encoding, or null if it is undecodable."""
+@F.arrow_udf(BinaryType())
+def _digest_texts(texts: pa.Array, zipped: pa.Array, methods: pa.Array) -> pa.Array:
+    payloads = map(_unpack, texts.to_pylist(), zipped.to_pylist())
+    return pa.array(map(_digest, payloads, methods.to_pylist()), pa.binary())
+
+
+def _read_plain(encoding: Column, value: Column) -> tuple[Column, Column]:
+    """The bytes of content that the JVM can decode, and the text of content that it can't."""
     is_base64, is_gzip = encoding == "base64", encoding == "gzip"
     tidy = (F.octet_length(value) % 4 == 0) & value.rlike(r"\A[\p{Alnum}+/]*+={0,2}\z")
-    return (
-        F.when(encoding.isin("utf-8", "utf8"), value.cast("binary"))
-        .when(is_base64 & tidy, F.unbase64(value))
-        .otherwise(_unpack_texts(F.when(is_gzip | (is_base64 & ~tidy), value), is_gzip))
-    )
+    plain = F.when(encoding.isin("utf-8", "utf8"), value.cast("binary"))
+    rest = F.when(is_gzip | (is_base64 & ~tidy), value)
+    return plain.when(is_base64 & tidy, F.unbase64(value)), rest
+
+
+def decode_content(encoding: Column, value: Column) -> Column:
+    """The bytes of inline content under a lower-case encoding, or null if it is undecodable."""
+    plain, rest = _read_plain(encoding, value)
+    return plain.otherwise(_unpack_texts(rest, encoding == "gzip"))
+
+
+def content_checksum(fetched: Column, encoding: Column, value: Column, method: Column) -> Column:
+    """The `checksum` of the `fetched` bytes, or else of inline content.
+
+    It takes no result of `decode_content`, so one Python worker can serve both.
+    """
+    plain, rest = _read_plain(encoding, value)
+    of_rest = _digest_texts(F.when(method.isin(*DIGEST_METHODS), rest), encoding == "gzip", method)
+    return base64_text(F.coalesce(raw_digest(F.coalesce(fetched, plain), method), of_rest))
 
 
 def raw_digest(payload: Column, method: Column) -> Column:

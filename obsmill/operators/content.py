@@ -12,6 +12,7 @@ from obsmill.functions.payloads import (
     DIGEST_METHODS,
     base64_text,
     checksum,
+    content_checksum,
     decode_content,
     raw_digest,
 )
@@ -82,8 +83,13 @@ def inline_bytes() -> Column:
 
 
 def verify(claims: DataFrame) -> DataFrame:
-    """Compare each `payload` with its claims; `outcome` names the first check that fails."""
+    """Compare each `payload` with its claims; `outcome` names the first check that fails.
+
+    A record without a fetched `payload` gets that of its inline content.
+    """
     payload, method = F.col("payload"), F.col("method")
+    found = content_checksum(payload, F.col("encoding"), F.col("content_value"), method)
+    obtained = claims.withColumns({"payload": F.coalesce(payload, inline_bytes()), "found": found})
     outcome = (
         F.when(F.expr("route = 'none'"), "unreadable")
         .when(F.expr("route = 'fetched' AND payload IS NULL"), "no_mirror")
@@ -91,10 +97,10 @@ def verify(claims: DataFrame) -> DataFrame:
         .when(~method.isin(*DIGEST_METHODS), "bad_method")
         .when(payload.isNull(), "undecodable")
         .when(F.expr("route = 'inline' AND NOT content_size <=> length(payload)"), "size_mismatch")
-        .when(checksum(payload, method) != F.col("announced"), "checksum_mismatch")
+        .when(F.expr("found != announced"), "checksum_mismatch")
         .otherwise("ok")
     )
-    return evaluate_once(claims, outcome=outcome)
+    return evaluate_once(obtained, outcome=outcome).drop("found")
 
 
 def fetch_and_verify(log: DataFrame, mirrors: Mirrors) -> DataFrame:
@@ -104,7 +110,7 @@ def fetch_and_verify(log: DataFrame, mirrors: Mirrors) -> DataFrame:
     shuffled.
     """
     claims = materialize(read_claims(log), "claims")
-    at_hand = claims.where("route != 'fetched'").withColumn("payload", inline_bytes())
+    at_hand = claims.where("route != 'fetched'").withColumn("payload", F.expr("binary(NULL)"))
     fetched = download(claims.where("route = 'fetched'"), mirrors)
     verified = verify(at_hand.drop("links").unionByName(fetched, allowMissingColumns=True))
     size = F.expr("CASE WHEN outcome = 'ok' THEN bigint(length(payload)) END")

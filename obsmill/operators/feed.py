@@ -133,8 +133,7 @@ def settle(screened: DataFrame, feed: Feed) -> DataFrame:
     }
     route = F.expr("if(inline, 'inline', 'fetched')")
     claims = survivors.withColumns(announcement | content.claim_columns(notice) | {"route": route})
-    obtained = claims.withColumn("payload", F.coalesce("body", content.inline_bytes()))
-    verified = content.verify(obtained).selectExpr(
+    verified = content.verify(claims.withColumnRenamed("body", "payload")).selectExpr(
         *("message_id", *COPY_KEY, "text", "copies", "failed_tries", "outcome", *announcement),
         "if(outcome = 'ok', payload, NULL) AS payload",
     )

@@ -68,3 +68,7 @@ def test_descriptors_are_looked_up_by_index(spark, sample, plan_of):
 
 def test_both_readings_of_a_report_share_a_worker(spark, awkward, plan_of):
     assert workers_per_task(plan_of(inspection.table_version_corrections(spark, awkward.path))) == 2
+
+
+def test_the_station_summary_takes_two_workers_per_task(spark, awkward, plan_of):
+    assert workers_per_task(plan_of(feed.station_property_summary(spark, awkward.path))) == 2
