@@ -31,6 +31,7 @@ from obsmill.operators.framing import (
     table_keys,
 )
 from obsmill.schemas import POSITION
+from obsmill.session import shuffle_partitions
 from obsmill.sources.descriptors import DescriptorTables
 
 # Units to which the BUFR standard gives a fixed role.
@@ -90,6 +91,8 @@ def unpack_oversized(payloads: DataFrame, tables: DescriptorTables, dialect: Dia
     ranges = (
         evaluate_once(sections, large=F.expr(large))
         .where("large")
+        # Such bulletins are rare, so the scan that finds them starts no workers to decode them.
+        .repartition(shuffle_partitions(payloads.sparkSession), *POSITION)
         .select(*POSITION, "table_keys", F.struct(*report).alias("report"), size, "description")
         .selectExpr("*", f"explode(sequence(0, {SUBSET_COUNT} - 1, range_size)) AS first_subset")
         .drop("description")

@@ -72,3 +72,7 @@ def test_both_readings_of_a_report_share_a_worker(spark, awkward, plan_of):
 
 def test_the_station_summary_takes_two_workers_per_task(spark, awkward, plan_of):
     assert workers_per_task(plan_of(feed.station_property_summary(spark, awkward.path))) == 2
+
+
+def test_the_scan_for_oversized_bulletins_starts_no_decoders(spark, awkward, plan_of):
+    assert workers_per_task(plan_of(inspection.decode_any_template(spark, awkward.path))) == 2
