@@ -76,3 +76,10 @@ def test_the_station_summary_takes_two_workers_per_task(spark, awkward, plan_of)
 
 def test_the_scan_for_oversized_bulletins_starts_no_decoders(spark, awkward, plan_of):
     assert workers_per_task(plan_of(inspection.decode_any_template(spark, awkward.path))) == 2
+
+
+def test_the_content_stage_unpacks_and_hashes_in_one_worker(spark, awkward, plan_of):
+    log = read_table(spark, awkward.path, "pending_log")
+    plan = plan_of(fetch_and_verify(log, recorded_mirrors(spark, awkward.path)))
+    steps = re.findall(r"\) ArrowEvalPython\n.*\nArguments: (.*)", plan)
+    assert steps and all("_unpack_texts(" in step and "_sha3(" in step for step in steps)
