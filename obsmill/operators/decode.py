@@ -11,9 +11,11 @@ from obsmill.functions.times import ISO_SECONDS
 from obsmill.operators.framing import logged_payloads
 from obsmill.operators.measurements import described_qualifiers, list_measurements, measurement_rows
 from obsmill.operators.reports import ORDINARY, Dialect, unpack_oversized, unpack_reports
-from obsmill.operators.stage import Stage
+from obsmill.operators.stage import SMALL_ARROW_BATCHES, Stage
 from obsmill.schemas import POSITION
+from obsmill.session import defaults
 from obsmill.sources.descriptors import DescriptorTables
+from obsmill.sources.folders import materialize
 
 PROFILE = "urn:example:measurement:1"
 
@@ -38,10 +40,22 @@ REPORT = {"source": "struct<partition_id:bigint,koffset:bigint>", **FEATURE}
 
 
 def features(
-    log: DataFrame, tables: DescriptorTables, dialect: Dialect, with_qualifiers: bool = False
+    log: DataFrame,
+    tables: DescriptorTables,
+    dialect: Dialect,
+    with_qualifiers: bool = False,
+    store_payloads: bool = False,
 ) -> DataFrame:
-    """The measurements of a log's reports, each with its `report_id` and `feature_id`."""
-    reports = unpack_reports(logged_payloads(log), tables, dialect)
+    """The measurements of a log's reports, each with its `report_id` and `feature_id`.
+
+    Unpacking content and reading its bits take a Python worker each. With `store_payloads`, a
+    scratch table stands between the two, so that a task holds only one.
+    """
+    payloads = logged_payloads(log)
+    if store_payloads:
+        with defaults(log.sparkSession, SMALL_ARROW_BATCHES):
+            payloads = materialize(payloads, "payloads")
+    reports = unpack_reports(payloads, tables, dialect)
     return _identified(list_measurements(reports, with_qualifiers), tables)
 
 
@@ -89,7 +103,7 @@ def decode_stage(
             detail=F.when(F.lit(dialect.extended), F.col("fault")),
             source=F.struct(*POSITION),
         )
-        rows = features(log, tables, dialect, with_qualifiers=True)
+        rows = features(log, tables, dialect, with_qualifiers=True, store_payloads=True)
         return rows.select(*POSITION, "logged_at", *record, *FEATURE)
 
     return Stage("decode", apply, COUNTERS, numbered_by="feature_no")

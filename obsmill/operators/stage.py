@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from obsmill.functions.columns import named
 from obsmill.functions.json_text import json_text
 from obsmill.schemas import POSITION
+from obsmill.session import defaults
 from obsmill.sources.logs import ACCEPTED, REJECTED, LogSink
 
 logger = logging.getLogger(__name__)
 
 OFFSETS_PER_INPUT = 1 << 12
 PARTITIONS_PER_LANE = 1 << 32
+# A Python worker holds its Arrow batch several times over, by default ten thousand payloads.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "256k"}
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,8 @@ def run_stage(stage: Stage, records: DataFrame, sink: LogSink, batch: int = 0) -
         observation, *(F.expr(aggregate).alias(name) for name, aggregate in counters.items())
     )
     routed = route(stage.name, outcomes)
-    sink.write(_fanned_out(routed, stage.numbered_by) if stage.numbered_by else routed, batch)
+    with defaults(records.sparkSession, SMALL_ARROW_BATCHES):
+        sink.write(_fanned_out(routed, stage.numbered_by) if stage.numbered_by else routed, batch)
     totals = {name: total or 0 for name, total in observation.get.items()}
     logger.info("stage %s, batch %d: %s", stage.name, batch, totals)
     return totals

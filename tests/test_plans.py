@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from obsmill.operators.content import fetch_and_verify
+from obsmill.operators.decode import decode_stage
 from obsmill.plans import feed, inspection
 from obsmill.plans.inputs import recorded_mirrors
 from obsmill.sources.descriptors import DescriptorTables
@@ -83,3 +84,9 @@ def test_the_content_stage_unpacks_and_hashes_in_one_worker(spark, awkward, plan
     plan = plan_of(fetch_and_verify(log, recorded_mirrors(spark, awkward.path)))
     steps = re.findall(r"\) ArrowEvalPython\n.*\nArguments: (.*)", plan)
     assert steps and all("_unpack_texts(" in step and "_sha3(" in step for step in steps)
+
+
+def test_the_decode_stage_takes_one_worker_per_task(spark, awkward, plan_of):
+    stage = decode_stage(DescriptorTables.read(spark, awkward.path, meanings=True))
+    log = read_table(spark, awkward.path, "content_log")
+    assert workers_per_task(plan_of(stage.apply(log))) == 1
