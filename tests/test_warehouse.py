@@ -204,6 +204,17 @@ def test_export_appends_and_ignores_rows_that_a_retried_task_repeats(spark, fold
     assert table.read().count() == 4
 
 
+@pytest.mark.parametrize("scheme", ["file:", "file://"])
+def test_embedded_database_is_kept_in_a_folder_given_as_a_uri(spark, tmp_path, scheme):
+    folder = Folder(spark, f"{scheme}{tmp_path}/daily export").create()
+    rows = typed_observations(frame(spark, "observation_log", [log_record(1, {"wigos_id": "a"})]))
+    table = RelationalTable.embedded(folder)
+
+    assert table.export(rows, BatchTable(folder / "quarantine", OBSERVATION)) == 1
+    assert [row.wigosid for row in table.read().collect()] == ["a"]
+    assert (tmp_path / "daily export" / "database").is_dir()
+
+
 def test_export_that_stopped_between_ranges_is_completed(spark, folder, monkeypatch):
     def publish_or_stop(table, *arguments):
         if arguments[-1] == 2:
